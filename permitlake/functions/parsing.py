@@ -7,7 +7,7 @@ Each reader tries the usual, unpadded shape before anything else, which settles
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from permitlake.functions.text import strip
+from permitlake.functions.text import stripped_sql
 
 # Readable days lie in these years. That bounds the calendar at 213,301 days and 7,008 months,
 # which is the size bound behind every per-day window, array and broadcast in this library.
@@ -22,28 +22,41 @@ _MONTH_FIRST_DAY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 def parse_id(name: str) -> Column:
     """The person's number, if the stripped text is only ASCII digits and fits a signed 64-bit integer."""
-    text = F.col(name)
-    digits = F.when(text.rlike(_DIGITS), text).when(strip(text).rlike(_DIGITS), strip(text))
-    return digits.try_cast("bigint")
+    text = stripped_sql(name)
+    return F.expr(f"""
+        try_cast(CASE
+            WHEN {name} RLIKE r'{_DIGITS}' THEN {name}
+            WHEN {text} RLIKE r'{_DIGITS}' THEN {text}
+        END AS bigint)
+    """)
 
 
 def parse_whole_number(name: str) -> Column:
-    """The value of a decimal number that is whole and fits 32 bits: '3', '-2', '3.0' or '1e1', not '1.5'."""
-    text = F.col(name)
-    number = strip(text)
-    value = number.try_cast("double")
-    # Such a number has at most ten significant digits. With so few, a double cannot lose a fraction,
-    # except by underflowing to zero.
-    significant = F.length(F.btrim(F.regexp_replace(number, r"[eE].*|[^0-9]", ""), F.lit("0")))
-    whole = (significant <= 10) & (value == F.rint(value)) & ((value != 0) | (significant == 0))
-    return F.when(text.rlike(_DIGITS), text.try_cast("int")).when(
-        number.rlike(_DECIMAL) & whole, value.try_cast("int")
-    )
+    """The value of a decimal number that is whole and fits 32 bits: '3', '-2', '3.0' or '1e1', not '1.5'.
+
+    Such a number has at most ten significant digits. With so few, a double cannot lose a fraction,
+    except by underflowing to zero.
+    """
+    text = stripped_sql(name)
+    value = f"try_cast({text} AS double)"
+    significant_digits = f"length(btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0'))"
+    return F.expr(f"""
+        CASE
+            WHEN {name} RLIKE r'{_DIGITS}' THEN try_cast({name} AS int)
+            WHEN {text} NOT RLIKE r'{_DECIMAL}' THEN NULL
+            WHEN {significant_digits} > if({value} = 0, 0, 10) THEN NULL
+            WHEN {value} % 1 = 0 THEN try_cast({value} AS int)
+        END
+    """)
 
 
 def parse_day(name: str) -> Column:
     """The real day named by `yyyy-MM-dd`, by that with a time `HH:mm:ss`, or by `MM/dd/yyyy`."""
-    text = F.col(name)
-    iso = F.regexp_extract(F.regexp_replace(strip(text), _MONTH_FIRST_DAY, "$3-$1-$2"), _ISO_DAY, 1)
-    in_range = iso.between(f"{FIRST_YEAR}-01-01", f"{LAST_YEAR}-12-31")
-    return F.when(text.rlike(_USUAL_DAY), text).when(in_range, iso).try_cast("date")
+    year_first = f"regexp_replace({stripped_sql(name)}, r'{_MONTH_FIRST_DAY}', '$3-$1-$2')"
+    day = f"regexp_extract({year_first}, r'{_ISO_DAY}')"
+    return F.expr(f"""
+        try_cast(CASE
+            WHEN {name} RLIKE r'{_USUAL_DAY}' THEN {name}
+            WHEN {day} BETWEEN '{FIRST_YEAR}-01-01' AND '{LAST_YEAR}-12-31' THEN {day}
+        END AS date)
+    """)

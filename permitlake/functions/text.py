@@ -1,4 +1,7 @@
-"""Cleaning and fingerprinting of typed text."""
+"""Cleaning and fingerprinting of typed text.
+
+The expressions that every plan contains are written as SQL, which reaches the JVM in one call each.
+"""
 
 from collections.abc import Sequence
 
@@ -7,39 +10,41 @@ from pyspark.sql import functions as F
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_TIDY_NAME = r"^\p{Lu}\p{Ll}*+(?:[ -]\p{Lu}\p{Ll}*+)*+\z"
+_TIDY_NAME = r"^\p{Lu}\p{Ll}*(?:[ -]\p{Lu}\p{Ll}*)*+\z"
 
 
-def strip(text: Column | str) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def stripped_sql(name: str) -> str:
+    """SQL for a column without Unicode white space at either end."""
+    return f"btrim({name}, '{WHITE_SPACE}')"
 
 
-def clean_category(name: str) -> Column:
-    """A type, result or status: stripped and lower-cased."""
-    text = F.col(name)
-    # Comparing the first and last byte is several times cheaper than stripping, and most values pass.
-    unpadded = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
-    return F.lower(F.when(unpadded, text).otherwise(strip(text)))
+def is_filled(name: str) -> Column:
+    """Whether the column holds more than white space; false for a null."""
+    return F.expr(f"({stripped_sql(name)} != '') IS TRUE")
 
 
-def title_case(text: Column | str) -> Column:
-    """Each run of letters as a capital followed by lower case: "o'neil DE-la" becomes "O'Neil De-La".
+def clean_category(name: str) -> Column:
+    """A type, result or status: stripped and lower-cased.
 
-    `initcap` starts a word only after a space, so every run borrows one and then gives it back.
+    Looking at the first and last byte is several times cheaper than stripping, and most values pass.
     """
-    spaced = F.regexp_replace(text, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    unpadded = f"{name} >= '!' AND {name} < '~' AND substr(binary({name}), -1) BETWEEN X'21' AND X'7E'"
+    return F.expr(f"lower(if({unpadded}, {name}, {stripped_sql(name)}))")
 
 
 def clean_name(name: str) -> Column:
-    """A person's name: stripped and title-cased. Names that are tidy already skip the work."""
-    text = F.col(name)
-    return F.when(text.rlike(_TIDY_NAME), text).otherwise(title_case(strip(text)))
+    """A person's name, stripped and with each run of letters capitalised: "o'neil DE-la" is "O'Neil De-La".
+
+    `initcap` starts a word only after a space, so every run borrows one and then gives it back. Names
+    that are tidy already skip the work.
+    """
+    spaced = rf"regexp_replace({stripped_sql(name)}, r'\pL+', ' $0')"
+    titled = rf"regexp_replace(initcap({spaced}), r' (?=\pL)', '')"
+    return F.expr(f"if({name} RLIKE r'{_TIDY_NAME}', {name}, {titled})")
 
 
 def unaccent(text: Column | str) -> Column:
@@ -49,7 +54,7 @@ def unaccent(text: Column | str) -> Column:
 
 def fold_accents(text: Column | str) -> Column:
     """Like `unaccent`, and also without accents that were typed as separate combining marks."""
-    return F.regexp_replace(unaccent(text), "[̀-ͯ]", "")
+    return F.regexp_replace(unaccent(text), r"[\x{300}-\x{36f}]", "")
 
 
 def is_one_of(name: str, words: Sequence[str]) -> Column:
@@ -62,4 +67,5 @@ def row_hash(fields: Sequence[str]) -> Column:
 
     The separator is not escaped, so different rows can share a hash: never deduplicate on it.
     """
-    return F.md5(F.concat_ws("|", *(F.coalesce(field, F.lit("nan")) for field in fields)))
+    texts = ", ".join(f"coalesce({field}, 'nan')" for field in fields)
+    return F.expr(f"md5(concat_ws('|', {texts}))")

@@ -54,12 +54,19 @@ def _probability(weights: Sequence[float], intercept: float) -> Column:
     return 1 / (1 + F.exp(-F.aggregate(products, F.lit(intercept), lambda so_far, product: so_far + product)))
 
 
+def _fit(examples: DataFrame, regularisation: float) -> tuple[list[float], float]:
+    """Weights and intercept, rounded so that the order in which Spark adds up gradients leaves no trace."""
+    learner = LogisticRegression(regParam=regularisation, maxIter=25)
+    fitted = learner.fit(examples.select("label", array_to_vector(F.col("terms")).alias("features")))
+    return fitted.coefficients.toArray().round(5).tolist(), round(fitted.intercept, 5)
+
+
 def train_classifier(
-    stored_people: DataFrame, model: Warehouse, names: Sequence[str] = FEATURES, penalty: float = 5.0
+    stored_people: DataFrame, model: Warehouse, names: Sequence[str] = FEATURES, penalty: float = 30.0
 ) -> None:
     """Fit on the 'train' people only, and store the model with its settings and its result on the 'test' ones.
 
-    `penalty` is the L2 weight against the summed loss, so it matters less the more verdicts there are.
+    The L2 `penalty` is shared out among the verdicts, so it matters less the more there are.
     """
     scaling = Scaling.fit(stored_people, names)
     labelled = materialize(
@@ -73,9 +80,7 @@ def train_classifier(
 
     weights = intercept = test_auc = None
     if 0 < train_frauds < train_people:
-        learner = LogisticRegression(regParam=penalty / train_people, standardization=False, maxIter=30, tol=1e-4)
-        fitted = learner.fit(labelled.where(is_train).select("label", array_to_vector(F.col("terms")).alias("features")))
-        weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
+        weights, intercept = _fit(labelled.where(is_train), penalty / train_people)
         if 0 < test_frauds < test_people:
             scored = labelled.where(is_test).select("label", _probability(weights, intercept).alias("score"))
             test_auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored)

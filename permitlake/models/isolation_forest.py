@@ -131,4 +131,4 @@ def score_with_forest(features: DataFrame, model: Warehouse) -> DataFrame:
         return pd.Series(2 ** (-mean_path_length(np.stack(points), shared.value) / usual_depth))
 
     score = anomaly_score(_point(settings.features, settings.medians)) if usual_depth else F.lit(0.5)
-    return spread(features, "subject_id").select("subject_id", score.alias("anomaly_score"))
+    return spread(features, "subject_id", min_bytes=256 << 10).select("subject_id", score.alias("anomaly_score"))

@@ -39,9 +39,9 @@ class Scaling(NamedTuple):
         return cls(model.features, model.means, model.deviations)
 
     def point(self) -> Column:
-        """A person's scaled features as an array, a null standing for the mean."""
-        scales = zip(*self, strict=True)
-        return F.array(*(F.expr(f"coalesce(({_signed_log(n)} - {mean}D) / {unit}D, 0)") for n, mean, unit in scales))
+        """A person's scaled features as an array. A null, and a feature that never varies, is exactly 0."""
+        scaled = (f"({_signed_log(name)} - {mean}D) / {unit}D" for name, mean, unit in zip(*self, strict=True))
+        return F.array(*(F.expr(f"coalesce(rint({value} * 10000) / 10000, 0)") for value in scaled))
 
 
 def strongest(contributions: Mapping[str, Column]) -> Column:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# The default of `spark.sql.files.openCostInBytes`.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few known rows as a DataFrame. They travel inside the plan, so no Python worker is started."""
@@ -37,7 +40,17 @@ def keep_where_defined(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value))).where(F.isnotnull(name))
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large scan is returned as it is."""
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files that a plan reads, from the listing that Spark holds. Runs no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
+
+
+def spread(rows: DataFrame, unique_key: str, min_bytes: int = 2 << 20) -> DataFrame:
+    """Give every core a share of a scan that is worth sharing but too small for Spark to split.
+
+    A large scan has enough splits of its own and is returned as it is.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_key) if rows.rdd.getNumPartitions() * 2 < cores else rows
+    has_few_splits = min_bytes <= source_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES // 2
+    return rows.repartition(cores, unique_key) if has_few_splits else rows

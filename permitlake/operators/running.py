@@ -6,17 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from permitlake.functions.numbers import or_else
+from permitlake.operators.frames import source_bytes
 
 ROWS_PER_TASK = 2_000_000
 
 # Any key after the thousand largest holds under a thousandth of the rows and goes through one window.
 _MOST_SPLIT_KEYS = 1_000
+_SAMPLED_ROWS_PER_TASK = 200
+_STORED_BYTES_PER_ROW = 8
 
 
 def crowded_keys(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> list:
-    """The keys with more rows than one task should sort. Reads only the key column."""
-    sizes = rows.groupBy(key).count().where(F.col("count") > rows_per_task)
-    return [row[key] for row in sizes.orderBy(F.desc("count")).take(_MOST_SPLIT_KEYS)]
+    """The keys with more rows than one task should sort, estimated from a sample of the key column."""
+    if source_bytes(rows) < rows_per_task * _STORED_BYTES_PER_ROW:
+        return []
+    fraction = min(_SAMPLED_ROWS_PER_TASK / rows_per_task, 1.0)
+    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    largest = sizes.where(F.col("count") > rows_per_task * fraction).orderBy(F.desc("count"))
+    return [row[key] for row in largest.take(_MOST_SPLIT_KEYS)]
 
 
 def with_running_total(

@@ -89,15 +89,21 @@ def _labelled(rule: Rule, found: DataFrame, *identity: Column | str) -> DataFram
     return found.select(*labels, "event_date", "detail", *identity)
 
 
-def findings(silver: Feeds, conflicts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def findings(
+    silver: Feeds, conflicts: DataFrame, policy: Policy = DEFAULT_POLICY, uncorrected: Feeds | None = None
+) -> DataFrame:
     """What the four rules find, in one shape.
 
     A finding has an `alert_type`, `severity`, `event_date` and `detail`, and is about a `subject_id`,
     a `topic` (an exam type or an instructor), or both. `precedence` serves the order of alert keys.
+
+    If silver is not stored, pass the `uncorrected` rows that it is made from: the rules that only ask who
+    had a class or an exam when will read those, and save a shuffle.
     """
-    students = silver.classes.select("subject_id").distinct().withColumn("in_classes", F.lit(True))
+    attended = uncorrected or silver
+    students = class_summary(attended.classes).select("subject_id", (F.col("span_days") >= 0).alias("in_classes"))
     unexamined = (
-        licence_without_exams(silver.registry, silver.exams)
+        licence_without_exams(silver.registry, attended.exams)
         .join(students, "subject_id", "left")
         .withColumns({"in_exams": F.lit(False), "licence_date": F.col("event_date")})
     )
@@ -105,7 +111,7 @@ def findings(silver: Feeds, conflicts: DataFrame, policy: Policy = DEFAULT_POLIC
     overloads = instructor_overload(silver.classes, policy)
     return stack(
         [
-            _labelled(FAST_TRAINING, fast_training(silver.classes, policy), "subject_id"),
+            _labelled(FAST_TRAINING, fast_training(attended.classes, policy), "subject_id"),
             _labelled(LICENCE_WITHOUT_EXAMS, unexamined, "subject_id", subject_precedence().alias("precedence")),
             _labelled(CONFLICTING_RESULTS, reversals, "subject_id", F.col("exam_type").alias("topic")),
             _labelled(INSTRUCTOR_OVERLOAD, overloads, F.col("instructor").alias("topic")),

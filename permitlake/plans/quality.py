@@ -10,7 +10,7 @@ from permitlake.feeds import CLASSES, EXAMS, FEEDS, REGISTRY, Feeds, FeedSpec
 from permitlake.functions.dates import month_start, utc_day
 from permitlake.functions.numbers import or_else, percentage, total
 from permitlake.functions.parsing import parse_day, parse_id, parse_whole_number
-from permitlake.functions.text import clean_category, is_one_of, strip
+from permitlake.functions.text import clean_category, is_filled, is_one_of
 from permitlake.operators.frames import literal_table, stack
 from permitlake.operators.groups import ALL, NONE, group_including
 from permitlake.operators.profile import completeness, numeric_statistics
@@ -137,7 +137,7 @@ def check_rules(raw: Feeds, rules: DataFrame) -> DataFrame:
         .agg(F.count("cell").alias("rows"))
         .withColumns(
             {
-                "is_filled": or_else(strip("value") != "", False),
+                "is_filled": is_filled("value"),
                 "as_id": parse_id("value"),
                 "as_word": clean_category("value"),
                 "as_number": parse_whole_number("value"),

@@ -16,7 +16,7 @@ from permitlake.config import DEFAULT_POLICY, Policy, RunContext
 from permitlake.feeds import CLASSES, EXAMS, REGISTRY, FeedSpec, arrival_order
 from permitlake.functions.numbers import or_else
 from permitlake.functions.parsing import parse_day
-from permitlake.functions.text import clean_category, clean_name, fold_accents, is_one_of, strip
+from permitlake.functions.text import clean_category, clean_name, fold_accents, is_filled, is_one_of
 from permitlake.operators.dedup import keep_latest
 from permitlake.operators.frames import keep_where_defined
 from permitlake.operators.ordering import with_position
@@ -71,7 +71,7 @@ def clean_raw(raw: DataFrame, spec: FeedSpec, policy: Policy = DEFAULT_POLICY) -
 
 def undated_rows(bronze: DataFrame) -> DataFrame:
     """The rows that `clean` drops, with the `reason`: a 'missing' date or an 'unreadable' one."""
-    reason = F.when(strip("event_date") != "", "unreadable").otherwise("missing")
+    reason = F.when(is_filled("event_date"), "unreadable").otherwise("missing")
     return bronze.where(F.isnull(parse_day("event_date"))).withColumn("reason", reason)
 
 

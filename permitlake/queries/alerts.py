@@ -14,7 +14,7 @@ from permitlake.sources.tables import read_table
 
 def find_alerts(cleaned: Feeds) -> DataFrame:
     """The findings of all four rules, from rows to which corrections have not been applied yet."""
-    return alerts.findings(cleaned.map(current), exam_conflicts(cleaned.exams))
+    return alerts.findings(cleaned.map(current), exam_conflicts(cleaned.exams), uncorrected=cleaned)
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from permitlake.storage.scratch import scratch_path
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "feed_files"), "file_id")
+    return spread(read_table(spark, data_dir, "feed_files"), "file_id", min_bytes=256 << 10)
 
 
 def restored_folder(spark: SparkSession, data_dir: str) -> DeliveryFolder:

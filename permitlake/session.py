@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike the legacy encoding, this one has statistics, so filters on loading time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A run compiles several hundred plan fragments, and micro-batches repeat theirs.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Otherwise every stream gets a class loader of its own, and compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -49,6 +49,10 @@ class BatchLog:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+def _live(versions: DataFrame) -> DataFrame:
+    return versions.where("NOT _deleted").drop("_batch", "_deleted")
+
+
 class KeyedTable:
     """A table with one row per key, where a batch writes only the rows that it changes.
 
@@ -79,14 +83,15 @@ class KeyedTable:
             versions = lookup(versions, among, among.columns, "left_semi").select(*versions.columns)
         if len(snapshot) + len(changes) > 1:
             versions = keep_latest(versions, self.key, ["_batch"])
-        return versions.where("NOT _deleted").drop("_batch", "_deleted")
+        return _live(versions)
 
-    def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Insert or replace rows and delete keys, as one batch. A key may come only once."""
+    def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
+        """Insert or replace rows and delete keys, each key once. Returns the batch's upserts as stored."""
         versions = upserts.withColumn("_deleted", F.lit(False))
         if deletes is not None:
             versions = stack([versions, deletes.select(*self.key, F.lit(True).alias("_deleted"))])
         self._commit(batch, versions)
+        return _live(self._changes.read_batches([batch]))
 
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Merge the result of `differences`, reading it only once."""

@@ -1,22 +1,21 @@
 """Fraud rules on streams: alerts are raised, and withdrawn, as the evidence arrives."""
 
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitlake.feeds import CLASSES, EXAMS, REGISTRY
-from permitlake.functions.numbers import or_else, total
+from permitlake.functions.numbers import total
 from permitlake.incremental.classes import CLASS_SCHEMA
 from permitlake.operators.changes import ADDED, REMOVED, differences
 from permitlake.operators.frames import stack
 from permitlake.operators.joins import same_key
 from permitlake.plans.alerts import CONFLICTING_RESULTS, LICENCE_WITHOUT_EXAMS, conflicting_results
 from permitlake.plans.silver import current, exam_conflicts
-from permitlake.session import concurrently
 from permitlake.storage.batches import BatchLog, KeyedTable
-from permitlake.streaming.job import StreamJob, held
+from permitlake.streaming.job import AggregatingStreamJob, StreamJob
 from permitlake.streaming.status import registry_update
 
 
@@ -44,7 +43,7 @@ class OpenAlerts:
         self.table.merge(batch, events.where("event != 'withdrawn'"), events.where("event = 'withdrawn'"))
 
 
-class ConflictingResults(StreamJob):
+class ConflictingResults(AggregatingStreamJob):
     """Appends an alert, once, when a pass and a failure of one exam have both arrived.
 
     The state is two flags per exam.
@@ -66,7 +65,7 @@ class ConflictingResults(StreamJob):
         return self.alerts.read()
 
 
-class LicenceWithoutExams(StreamJob):
+class LicenceWithoutExams(AggregatingStreamJob):
     """Keeps an alert open while a person's licence is active and no exam of theirs has arrived.
 
     The state is one update and one flag per person, where a join of the streams would keep every row.
@@ -107,7 +106,8 @@ class InstructorOverload(StreamJob):
 
     def __init__(self, *args, **settings) -> None:
         super().__init__(*args, **settings)
-        self._classes = KeyedTable(self.spark, f"{self.root}/classes", CLASS_SCHEMA, CLASSES.grain)
+        with_replaced = f"{CLASS_SCHEMA}, old_instructor string, old_hours int"
+        self._classes = KeyedTable(self.spark, f"{self.root}/classes", with_replaced, CLASSES.grain)
         self.days = KeyedTable(self.spark, f"{self.root}/instructor_days", self._DAY_SCHEMA, self._DAY)
         self.alerts = OpenAlerts(self.spark, self.root, self._DAY_SCHEMA, self._DAY)
 
@@ -115,7 +115,7 @@ class InstructorOverload(StreamJob):
         return self.cleaned_stream(CLASSES).select("row_seq", "loaded_at", *CLASSES.fields)
 
     def absorb(self, batch: int, rows: DataFrame) -> None:
-        stored = self._classes.read(before=batch, among=rows.select("subject_id").distinct())
+        stored = self._classes.read(before=batch, among=rows.select("subject_id", "event_date").distinct())
         replacements = (
             current(rows, CLASSES)
             .alias("new")
@@ -123,27 +123,17 @@ class InstructorOverload(StreamJob):
             .where("old.row_seq IS NULL OR (new.loaded_at, new.row_seq) > (old.loaded_at, old.row_seq)")
             .selectExpr("new.*", "old.instructor AS old_instructor", "old.class_hours AS old_hours")
         )
-        with held(replacements), held(self._adjusted_days(batch, replacements)) as days:
-            overloaded = days.where(F.col("classes") > self.policy.max_daily_classes)
-            concurrently(
-                self.spark,
-                partial(self._classes.merge, batch, replacements),
-                partial(self.days.merge, batch, days),
-                partial(self.alerts.revise, batch, days, overloaded),
-            )
+        days = self.days.merge(batch, self._adjusted_days(batch, self._classes.merge(batch, replacements)))
+        self.alerts.revise(batch, days, days.where(F.col("classes") > self.policy.max_daily_classes))
 
     def _adjusted_days(self, batch: int, replacements: DataFrame) -> DataFrame:
         """The new totals of every instructor's day that gains or loses a class."""
-
-        def entry(instructor: str, hours: str, sign: int):
-            signed_hours = or_else(hours, 0).cast("bigint") * sign
-            return F.struct(F.col(instructor).alias("instructor"), F.lit(sign).alias("sign"), signed_hours.alias("hours"))
-
-        entries = F.array(entry("instructor", "class_hours", 1), entry("old_instructor", "old_hours", -1))
-        moves = replacements.select("event_date", F.inline(entries)).where(F.isnotnull("instructor"))
-        before = self.days.read(before=batch, among=moves.select(*self._DAY).distinct())
+        gained = replacements.selectExpr("instructor", "event_date", "1 AS classes", "class_hours AS total_hours")
+        lost = replacements.selectExpr("old_instructor", "event_date", "-1", "-bigint(old_hours)")
+        moves = gained.union(lost).where(F.isnotnull("instructor"))
         return (
-            stack([before, moves.withColumnsRenamed({"sign": "classes", "hours": "total_hours"})])
+            self.days.read(before=batch, among=moves.select(*self._DAY).distinct())
+            .unionByName(moves)
             .groupBy(*self._DAY)
             .agg(total("classes").alias("classes"), total("total_hours").alias("total_hours"))
         )

@@ -16,10 +16,10 @@ from permitlake.jobs.ingest import store_scan
 from permitlake.operators.frames import literal_table, stack
 from permitlake.operators.joins import lookup, without_keys
 from permitlake.plans.bronze import as_delivered, bronze_rows, last_copies, rejected_rows, stamp, typed
-from permitlake.sources.csv_lines import scan_lines
+from permitlake.sources.csv_lines import scan_lines, scanned_files
 from permitlake.sources.deliveries import STANDARD_LAYOUT, DeliveryFolder, Layout
 from permitlake.storage.batches import BatchLog, KeyedTable
-from permitlake.streaming.job import StreamJob, held
+from permitlake.streaming.job import AggregatingStreamJob, StreamJob
 
 LATE_AFTER_DAYS = 7
 
@@ -50,19 +50,16 @@ class FileIngest(StreamJob):
 
     def absorb(self, batch: int, rows: DataFrame) -> None:
         earlier = self.deliveries.read(before=batch)
-        arrived = stack([rows, self.folder.empty_and_large_files(known=earlier)])
+        arrived = self.stage("files", stack([rows, self.folder.empty_and_large_files(known=earlier)]))
         logged = self.deliveries.append(batch, self._mark_redeliveries(arrived, earlier))
-        fresh = arrived.drop("file_hash").join(
-            logged.where("NOT is_redelivery").select("file_path", "file_hash"), "file_path"
-        )
+        fresh = arrived.join(logged.where("NOT is_redelivery"), "file_path", "left_semi")
 
         def append(name: str, table: DataFrame) -> DataFrame:
             return BatchLog(self.spark, f"{self.root}/{name}", table.schema).append(batch, table)
 
-        with held(scan_lines(fresh, self.folder.layout)) as scan:
-            files = store_scan(scan, RunContext(datetime.now(UTC)), append)
-            self.refused.append(batch, files.where("NOT accepted"))
-            self.audit.append(batch, files)
+        scan = self.stage("scan", scan_lines(fresh, self.folder.layout))
+        self.refused.append(batch, scanned_files(scan).where("NOT accepted"))
+        self.audit.append(batch, store_scan(scan, RunContext(datetime.now(UTC)), append))
 
     def _mark_redeliveries(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         """The first file of a content is one from an earlier batch, or else the earliest of this one."""
@@ -109,7 +106,7 @@ class BronzeIngest(StreamJob):
         return self.bronze.read()
 
 
-class FeedMonitor(StreamJob):
+class FeedMonitor(AggregatingStreamJob):
     """Volume, rejects and lateness of each feed per UTC day of loading."""
 
     @cached_property

@@ -1,32 +1,19 @@
 """What all streaming jobs share: their sources, saved progress and exactly-once handling of batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from permitlake.config import DEFAULT_POLICY, Policy
 from permitlake.feeds import FeedSpec
-from permitlake.operators.frames import literal_table
 from permitlake.plans.silver import clean_raw
 from permitlake.storage.filesystem import Folder, escape_glob
+from permitlake.storage.warehouse import Warehouse
 
 MAX_FILES_PER_BATCH = 20_000
 
 
-@contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for the length of a block. A lost executor's share is simply recomputed."""
-    rows.persist()
-    try:
-        rows.write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class StreamJob(ABC):
     """Reads what lands under `landing` and keeps tables and its own progress under `root`.
 
@@ -51,7 +38,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def stream(self) -> DataFrame:
-        """The streaming plan. Of an aggregate, each micro-batch yields the groups that it changed."""
+        """The streaming plan."""
 
     @abstractmethod
     def absorb(self, batch: int, rows: DataFrame) -> None:
@@ -81,8 +68,18 @@ class StreamJob(ABC):
     def cleaned_stream(self, spec: FeedSpec) -> DataFrame:
         return clean_raw(self.raw_stream(spec), spec, self.policy)
 
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute rows once for this micro-batch. The next one overwrites them, so nothing piles up."""
+        return Warehouse(self.spark, self.root).write(f"staging/{name}", rows)
+
+    def _handle(self, rows: DataFrame, batch: int) -> None:
+        self.absorb(batch, rows)
+
+
+class AggregatingStreamJob(StreamJob):
+    """A job whose plan is an aggregate kept in Spark's state store. It absorbs the groups that changed."""
+
     def _handle(self, rows: DataFrame, batch: int) -> None:
-        # The batch comes from the stream's own session, where adaptive execution is off; the union moves it
-        # to ours. It is computed in full even on a replay, because that is what commits the stream's state.
-        with held(literal_table(self.spark, [], rows.schema).union(rows)) as own_rows:
-            self.absorb(batch, own_rows)
+        # Computing the batch in full is what commits the state, so it must happen even on a replay
+        # that finds the tables up to date.
+        self.absorb(batch, self.stage("changed_groups", rows))

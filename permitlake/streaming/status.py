@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from permitlake.feeds import FEEDS, REGISTRY, Feeds
 from permitlake.incremental.people import ComplianceRefresh, evidence
 from permitlake.storage.batches import KeyedTable
-from permitlake.streaming.job import StreamJob
+from permitlake.streaming.job import AggregatingStreamJob, StreamJob
 
 
 def registry_update() -> Column:
@@ -16,7 +16,7 @@ def registry_update() -> Column:
     return F.struct("event_date", "loaded_at", "row_seq", "licence_status", "is_active")
 
 
-class RegistryState(StreamJob):
+class RegistryState(AggregatingStreamJob):
     """The current licence of each person. The state is one update and one count per person."""
 
     @cached_property

@@ -102,9 +102,9 @@ def sql_result(name: str, data_dir: str) -> pa.Table:
     return _database(data_dir).sql(plain_sql.statement(name)).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """The same columns, types and rows, in any row order. Doubles may differ in their last digits."""
-    got, wanted = actual.toArrow(), expected if isinstance(expected, pa.Table) else expected.toArrow()
+    got, wanted = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
     assert got.column_names == wanted.column_names
     assert [kind.id for kind in got.schema.types] == [kind.id for kind in wanted.schema.types]
     assert got.num_rows == wanted.num_rows
