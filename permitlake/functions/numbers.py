@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def two_places(value: Column) -> Column:
     """Rounded to two decimal places, half to even."""
-    return F.rint(value * 100) / 100
+    return F.bround(value, 2)
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -14,6 +14,8 @@ from permitlake.functions.text import stripped_sql
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 _DIGITS = r"^[0-9]+\z"
+# A number after a document prefix or a sign, with dots between thousands or with a spreadsheet's '.0'.
+_DECORATED_ID = r"^(?:[A-Za-z]{1,3} ?|[+-])?([0-9]{1,3}(?:\.[0-9]{3})+|[0-9]+)(?:\.0)?\z"
 _DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _USUAL_DAY = r"^20[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 _ISO_DAY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
@@ -31,6 +33,15 @@ def parse_id(name: str) -> Column:
     """)
 
 
+def repair_id(name: str) -> Column:
+    """The number in an id such as 'DOC123', '+123', '1.234.567' or '123.0', also in full-width digits.
+
+    '1.2E+10' has lost digits, and stays null.
+    """
+    text = f"translate({stripped_sql(name)}, '０１２３４５６７８９', '0123456789')"
+    return F.expr(f"try_cast(replace(nullif(regexp_extract({text}, r'{_DECORATED_ID}'), ''), '.') AS bigint)")
+
+
 def parse_whole_number(name: str) -> Column:
     """The value of a decimal number that is whole and fits 32 bits: '3', '-2', '3.0' or '1e1', not '1.5'.
 

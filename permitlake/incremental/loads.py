@@ -1,5 +1,6 @@
 """Remembering how far loading has got, so that each raw row is taken in exactly one numbered batch."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitlake.operators.frames import stack
+from permitlake.storage.batches import BatchLog, KeyedTable
 from permitlake.storage.filesystem import Folder
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -62,8 +64,10 @@ def _end_of(feeds: Sequence[DataFrame]) -> datetime | None:
     return None if newest is None else _EPOCH + (newest + 1) * _MICROSECOND
 
 
-class IncrementalJob:
-    """A job that keeps tables under `root` current. Subclasses say how one batch is merged."""
+class IncrementalJob(ABC):
+    """A job that keeps its `table` under `root` current. Subclasses say how one batch is merged."""
+
+    table: BatchLog | KeyedTable
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -73,6 +77,6 @@ class IncrementalJob:
         """Merge the raw rows loaded since the last call, and before `until` if given, as the next batch."""
         self._cursor.advance(raw, self.merge, until)
 
+    @abstractmethod
     def merge(self, batch: int, *raw: DataFrame) -> None:
         """Merge one batch of raw rows. Doing so again under the same number changes nothing."""
-        raise NotImplementedError

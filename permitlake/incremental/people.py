@@ -9,7 +9,7 @@ from permitlake.functions.numbers import or_else
 from permitlake.incremental.loads import IncrementalJob
 from permitlake.operators.changes import differences
 from permitlake.operators.frames import stack
-from permitlake.operators.joins import lookup
+from permitlake.operators.joins import restrict_to
 from permitlake.operators.ordering import with_dense_keys
 from permitlake.plans.compliance import standing
 from permitlake.plans.history import daily_updates, licence_history
@@ -52,7 +52,7 @@ class LicenceHistory(IncrementalJob):
     def merge(self, batch: int, raw: DataFrame) -> None:
         arrived = self._updates.append(batch, daily_updates(clean_raw(raw, REGISTRY)))
         touched = arrived.select("subject_id").distinct()
-        earlier = lookup(self._updates.read(before=batch), touched, "subject_id", "left_semi")
+        earlier = restrict_to(self._updates.read(before=batch), touched)
         versions = licence_history(daily_updates(earlier.unionByName(arrived)))
         changes = differences(
             self.table.read(before=batch, among=touched),
@@ -109,7 +109,7 @@ class ComplianceRefresh(IncrementalJob):
         """`merge` for rows that have been through `evidence` already."""
         arrived = self._evidence.append(batch, new_evidence)
         touched = arrived.select("subject_id").distinct()
-        earlier = lookup(self._evidence.read(before=batch), touched, "subject_id", "left_semi")
+        earlier = restrict_to(self._evidence.read(before=batch), touched)
         history = earlier.unionByName(arrived)
         verdicts = standing(Feeds(*(history.where(F.col("feed") == spec.name) for spec in FEEDS)), self.policy)
         previous = self.table.read(before=batch, among=touched).select(

@@ -41,13 +41,17 @@ def refine_feed(
     warehouse: Warehouse, bronze: DataFrame, spec: FeedSpec, run: RunContext, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """`store_silver`, with the feed's metrics logged and, for exams, the unknown types reported."""
-    silver = store_silver(warehouse, bronze, spec, run, policy)
+    silver, bad_dates = concurrently(
+        warehouse.spark,
+        partial(store_silver, warehouse, bronze, spec, run, policy),
+        partial(quality.count_bad_dates, bronze, spec),
+    )
     stamps = {"run_key": F.lit(run.run_key), "evaluated_at": F.lit(run.run_time)}
 
     def log(name: str, records: DataFrame) -> None:
         warehouse.append_log(name, f"{run.run_key}-{spec.name}", records.withColumns(stamps))
 
-    reports = [partial(log, METRICS_LOG, quality.silver_metrics(silver, bronze, spec, policy))]
+    reports = [partial(log, METRICS_LOG, quality.silver_metrics(silver, spec, bad_dates, policy))]
     if spec in quality.BREAKDOWNS:
         reports.append(partial(log, BREAKDOWN_LOG, quality.breakdown(silver, spec)))
     if spec == EXAMS:

@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitlake.models.scoring import SCALING_SCHEMA, Scaling, strongest
@@ -22,6 +22,8 @@ from permitlake.storage.warehouse import Warehouse
 
 ship_with_tasks(__name__)
 
+_MOMENTUM_DECAY, _VARIANCE_DECAY = 0.9, 0.999
+_FEWEST_SHARDS = 4
 _MODEL_SCHEMA = f"""
     hidden array<int>, passes int, steps int, batch_size int, learning_rate double, shard_size int, seed int,
     {SCALING_SCHEMA}, losses array<double>, weights array<double>
@@ -47,7 +49,9 @@ class Network:
         shapes = [(fan_in + 1, fan_out) for fan_in, fan_out in pairwise([inputs, *hidden, inputs])]
         ends = np.cumsum([math.prod(shape) for shape in shapes])
         self.weights = np.zeros(ends[-1]) if weights is None else np.array(weights)
-        self.layers = [part.reshape(shape) for part, shape in zip(np.split(self.weights, ends[:-1]), shapes, strict=True)]
+        parts = np.split(self.weights, ends[:-1])
+        # A layer's last row holds its biases.
+        self.layers = [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
 
     def randomise(self, random: np.random.Generator) -> None:
         for layer in self.layers:
@@ -77,9 +81,10 @@ class Network:
         momentum, variance = np.zeros_like(self.weights), np.zeros_like(self.weights)
         for step, batch in enumerate(batches, start=1):
             gradient = self.gradient(batch)
-            momentum += 0.1 * (gradient - momentum)
-            variance += 0.001 * (gradient**2 - variance)
-            self.weights -= learning_rate * momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-8)
+            momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
+            variance += (1 - _VARIANCE_DECAY) * (gradient**2 - variance)
+            direction = momentum / (1 - _MOMENTUM_DECAY**step)
+            self.weights -= learning_rate * direction / (np.sqrt(variance / (1 - _VARIANCE_DECAY**step)) + 1e-8)
 
 
 def _training_pass(
@@ -92,14 +97,18 @@ def _training_pass(
         network = Network(points.shape[1], settings.hidden, weights)
         loss = network.squared_errors(points).mean()
         order = np.random.default_rng([settings.seed, number, shard["shard"].iloc[0]]).permutation(len(points))
-        network.descend(points[np.resize(order, (settings.steps, settings.batch_size))], settings.learning_rate / number)
-        return pd.DataFrame({"slot": range(len(weights)), "weight": network.weights, "loss": loss, "people": len(points)})
+        batches = points[np.resize(order, (settings.steps, settings.batch_size))]
+        network.descend(batches, settings.learning_rate / number)
+        copy = pd.DataFrame({"slot": range(len(weights)), "weight": network.weights})
+        return copy.assign(loss=loss, people=len(points))
+
+    def average(name: str) -> Column:
+        # A decimal sum does not depend on the order of adding, so a rerun trains the very same model.
+        return F.expr(f"double(sum(CAST({name} * people AS decimal(38, 15)))) / sum(people)").alias(name)
 
     copies = shards.groupBy("shard").applyInPandas(improve, "slot int, weight double, loss double, people bigint")
-    # Decimal sums do not depend on the order of adding, so a rerun trains the very same model.
-    averages = (F.expr(f"double(sum(CAST({name} * people AS decimal(38, 15)))) / sum(people)") for name in ("weight", "loss"))
-    averaged = np.array(sorted(copies.groupBy("slot").agg(*averages).collect()))
-    return averaged[:, 1], float(averaged[0, 2])
+    slots = sorted(copies.groupBy("slot").agg(average("weight"), average("loss")).collect())
+    return np.array([slot.weight for slot in slots]), slots[0].loss
 
 
 def train_autoencoder(
@@ -110,7 +119,7 @@ def train_autoencoder(
 ) -> None:
     """Train on everyone, and store the weights with the settings, the scaling and the loss before each pass."""
     scaling, population = Scaling.fit(stored_features, names), stored_features.count()
-    shard_count = max(math.ceil(population / settings.shard_size), 1)
+    shard_count = max(math.ceil(population / settings.shard_size), _FEWEST_SHARDS)
     shard = F.pmod(F.xxhash64("subject_id"), F.lit(shard_count)).alias("shard")
     points = stored_features.select(shard, "subject_id", scaling.point().alias("point"))
 

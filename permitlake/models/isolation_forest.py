@@ -7,6 +7,7 @@ depends only on its settings.
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,6 @@ from permitlake.storage.warehouse import Warehouse
 ship_with_tasks(__name__)
 
 _SETTINGS_SCHEMA = "trees int, sample_size int, max_depth int, seed int, features array<string>, medians array<double>"
-# Node n of a tree has the children 2n + 1 and 2n + 2. `path_length` is given for the deepest level.
 _TREE_SCHEMA = "tree int, feature array<int>, threshold array<double>, path_length array<double>"
 
 
@@ -35,13 +35,25 @@ class ForestSettings:
     seed: int = 1
 
 
+class Tree(NamedTuple):
+    """A full binary tree in which node n has the children 2n + 1 and 2n + 2.
+
+    Inner nodes have a feature and a threshold, and the deepest level has the path lengths. Below an
+    early leaf the thresholds are infinite, so all its points end up in its leftmost descendant.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    path_length: np.ndarray
+
+
 def expected_depth(size: int) -> float:
     """The mean number of further splits needed to isolate one of `size` points."""
     return max(size - 1, 0) if size <= 2 else 2 * (math.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size
 
 
-def grow_tree(points: np.ndarray, max_depth: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
-    """One tree as a full binary heap. Below an early leaf the thresholds are infinite, so all points go left."""
+def grow_tree(points: np.ndarray, max_depth: int, random: np.random.Generator) -> Tree:
+    """Split a random feature that varies at a uniform point, until the points are alike or the tree is deep."""
     inner_nodes = 2**max_depth - 1
     feature, threshold = np.zeros(inner_nodes, dtype=np.int32), np.full(inner_nodes, np.inf)
     path_length = np.zeros(inner_nodes + 1)
@@ -58,10 +70,10 @@ def grow_tree(points: np.ndarray, max_depth: int, random: np.random.Generator) -
         threshold[node] = min(random.uniform(values.min(), values.max()), np.nextafter(values.max(), -np.inf))
         right = values > threshold[node]
         pending += [(2 * node + 1, depth + 1, members[~right]), (2 * node + 2, depth + 1, members[right])]
-    return feature, threshold, path_length
+    return Tree(feature, threshold, path_length)
 
 
-def mean_path_length(points: np.ndarray, trees: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
+def mean_path_length(points: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
     """Send all points down each tree together, one level at a time."""
     cells, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
     summed = np.zeros(len(points))
@@ -106,11 +118,11 @@ def train_forest(
     spark, population = stored_features.sparkSession, stored_features.count()
     medians = [median or 0.0 for median in exact_medians(stored_features, names).values()]
     people = stored_features.select("subject_id", _point(names, medians).alias("point"))
-    seed, max_depth = settings.seed, settings.max_depth
 
     def grow(sample: pd.DataFrame) -> pd.DataFrame:
-        tree = int(sample["tree"].iloc[0])
-        return pd.DataFrame([(tree, *grow_tree(np.stack(sample["point"]), max_depth, np.random.default_rng([seed, tree])))])
+        number = int(sample["tree"].iloc[0])
+        grown = grow_tree(np.stack(sample["point"]), settings.max_depth, np.random.default_rng([settings.seed, number]))
+        return pd.DataFrame([{"tree": number, **grown._asdict()}])
 
     samples = _deal_samples(people, population, settings).select("tree", "point")
     tasks = min(settings.trees, spark.sparkContext.defaultParallelism)
@@ -122,13 +134,12 @@ def train_forest(
 def score_with_forest(features: DataFrame, model: Warehouse) -> DataFrame:
     """Each person's `anomaly_score` under a stored forest: from 0 to 1, about 0.5 or less if ordinary."""
     settings = model.read_json("settings", _SETTINGS_SCHEMA).first()
-    trees = [tuple(map(np.array, row[1:])) for row in sorted(model.read("trees").collect())]
-    shared = features.sparkSession.sparkContext.broadcast(trees)
+    trees = [Tree(*(np.array(row[name]) for name in Tree._fields)) for row in sorted(model.read("trees").collect())]
     usual_depth = expected_depth(settings.sample_size)
 
     @F.pandas_udf("double")
     def anomaly_score(points: pd.Series) -> pd.Series:
-        return pd.Series(2 ** (-mean_path_length(np.stack(points), shared.value) / usual_depth))
+        return pd.Series(2 ** (-mean_path_length(np.stack(points), trees) / usual_depth))
 
     score = anomaly_score(_point(settings.features, settings.medians)) if usual_depth else F.lit(0.5)
     return spread(features, "subject_id", min_bytes=256 << 10).select("subject_id", score.alias("anomaly_score"))

@@ -46,9 +46,8 @@ class Scaling(NamedTuple):
 
 def strongest(contributions: Mapping[str, Column]) -> Column:
     """A struct of the greatest `value` among the contributions and the `feature` that it belongs to."""
-    return F.array_max(
-        F.array(*(F.struct(value.alias("value"), F.lit(name).alias("feature")) for name, value in contributions.items()))
-    )
+    labelled = (F.struct(value.alias("value"), F.lit(name).alias("feature")) for name, value in contributions.items())
+    return F.array_max(F.array(*labelled))
 
 
 def flag_top_percent(scores: DataFrame, percent: float = 1) -> DataFrame:

@@ -5,7 +5,7 @@ cliques vanish at once and chains shrink geometrically, so passes are logarithmi
 and each works on fewer edges than the last. No step gathers a node's neighbours in one place.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitlake.operators.joins import lookup
@@ -20,11 +20,12 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each linked `node`, the `leader` that it merges into."""
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
     one_hop = links.groupBy("dst").agg(F.min(F.least(priority("src"), priority("dst"))).alias("best"))
-    return lookup(links, one_hop, "dst").groupBy(F.col("src").alias("node")).agg(F.min("best")["node"].alias("leader"))
+    two_hops = lookup(links, one_hop, "dst").groupBy("src").agg(F.min("best").alias("best"))
+    return two_hops.selectExpr("src AS node", "best.node AS leader")
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:

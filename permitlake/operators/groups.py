@@ -1,4 +1,4 @@
-"""Grouping for reports, where some rows must appear even if no data falls in them."""
+"""Ways of grouping: with rows that must appear even if no data falls in them, and in shards."""
 
 from collections.abc import Iterable, Sequence
 
@@ -10,6 +10,8 @@ from permitlake.operators.frames import literal_table, stack
 # Labels of the total row and of the group without a value.
 ALL, NONE = "ALL", "NONE"
 
+_SHARDS = 512
+
 
 def group_including(rows: DataFrame, by: Sequence[str], always: Iterable[Sequence]) -> GroupedData:
     """Group the rows so that the groups listed in `always` exist even when they are empty.
@@ -24,3 +26,11 @@ def group_with_total(rows: DataFrame, name: str, label: Column | None = None) ->
     """Group by a label, with 'NONE' for null, plus a group 'ALL' of every row that always exists."""
     own = F.coalesce((F.col(name) if label is None else label).cast("string"), F.lit(NONE))
     return group_including(rows.withColumn(name, F.explode(F.array(own, F.lit(ALL)))), [name], [(ALL,)])
+
+
+def group_in_shards(rows: DataFrame, *by: str) -> GroupedData:
+    """Split each group by where its rows are read, to aggregate sketches that a second step then merges.
+
+    Otherwise one reducer would have to merge a sketch from every map task, and there can be a million.
+    """
+    return rows.withColumn("_shard", F.spark_partition_id() % _SHARDS).groupBy(*by, "_shard")

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from permitlake.operators.frames import stack
+from permitlake.operators.frames import source_bytes, stack
+
+# 4 million words of 64 bits: about 70 MB to broadcast at the very most.
+_BITMAP_WORDS = 1 << 22
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -18,6 +21,23 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return rows.join(dimension.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
 
 
+def restrict_to(history: DataFrame, keys: DataFrame, screen_above_bytes: int = 1 << 30) -> DataFrame:
+    """The rows of a stored table that match one of the distinct, non-null `keys` in all of their columns.
+
+    Too many keys to broadcast would make Spark shuffle all of a large history for every batch. So it is
+    first screened, where it is read, against a bitmap of the keys' hashes. The bitmap has a fixed greatest
+    size however many keys there are; more keys only let more rows through to the exact join.
+    """
+    candidates = history
+    if source_bytes(history) > screen_above_bytes:
+        hashed = F.xxhash64(*(F.col(name).cast(history.schema[name].dataType) for name in keys.columns))
+        word, bit = F.pmod(F.shiftright("_hash", 6), _BITMAP_WORDS), F.expr("shiftleft(1L, int(_hash & 63))")
+        bitmap = keys.select(hashed.alias("_hash")).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        candidates = history.withColumn("_hash", hashed).join(F.broadcast(bitmap), is_set, "left_semi")
+    return lookup(candidates, keys, keys.columns, "left_semi").select(*history.columns)
+
+
 def same_key(left: str, right: str, key: Sequence[str]) -> Column:
     """A join condition between two aliased frames in which a null matches a null."""
     return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in key))

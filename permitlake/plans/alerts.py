@@ -12,7 +12,7 @@ from permitlake.functions.numbers import or_else, total
 from permitlake.operators.frames import stack
 from permitlake.operators.joins import sliced_join
 from permitlake.operators.ordering import with_dense_keys
-from permitlake.plans.compliance import class_summary
+from permitlake.plans.compliance import class_summary, exam_summary
 from permitlake.plans.star import subject_precedence
 from permitlake.storage.scratch import materialize
 
@@ -134,17 +134,21 @@ def alerts_table(found: DataFrame, run: RunContext) -> DataFrame:
     )
 
 
+def student_links(classes: DataFrame) -> DataFrame:
+    """Each pair of a person and a named instructor who taught them, once."""
+    return classes.where(F.isnotnull("instructor")).select("subject_id", "instructor").distinct()
+
+
 def instructor_collusion(classes: DataFrame, exams: DataFrame, max_pass_ratio: float = 0.5) -> DataFrame:
     """Exam days on which an instructor's students passed more than the given share of their exams.
 
     Exams name no instructor, so an exam counts once for everyone who ever taught the examinee.
     """
-    taught = classes.where(F.isnotnull("instructor")).select("subject_id", "instructor").distinct()
     sittings = exams.groupBy("subject_id", "event_date").agg(
         F.count("*").alias("exams"), F.count_if("passed").alias("passed_exams")
     )
     return (
-        sliced_join(taught, materialize(sittings), "subject_id", month_start("event_date"))
+        sliced_join(student_links(classes), materialize(sittings), "subject_id", month_start("event_date"))
         .groupBy("instructor", "event_date")
         .agg(
             F.count("*").alias("subjects"),
@@ -156,6 +160,25 @@ def instructor_collusion(classes: DataFrame, exams: DataFrame, max_pass_ratio: f
     )
 
 
+def instructor_pass_outliers(classes: DataFrame, exams: DataFrame, max_z_score: float = 3.0) -> DataFrame:
+    """How far each instructor's share of students who never failed lies from that of all examinees.
+
+    Most people pass, so a fixed ratio flags nearly every instructor. This z-score weighs the difference
+    by the number of students instead, and counts people, whose own exams are not independent.
+    """
+    examinees = materialize(exam_summary(exams).select("subject_id", "all_passed"))
+    usual = F.lit(examinees.agg(F.avg(F.col("all_passed").cast("int"))).first()[0]).cast("double")
+    students, unfailed = F.count("*"), F.count_if("all_passed")
+    z_score = or_else(F.try_divide(unfailed - students * usual, F.sqrt(students * usual * (1 - usual))), 0.0)
+    return (
+        student_links(classes)
+        .join(examinees, "subject_id")
+        .groupBy("instructor")
+        .agg(students.alias("examinees"), unfailed.alias("never_failed"), z_score.alias("z_score"))
+        .withColumn("is_outlier", F.col("z_score") > max_z_score)
+    )
+
+
 def compare_policies(classes: DataFrame, policies: DataFrame, defaults: Policy = DEFAULT_POLICY) -> DataFrame:
     """How many alerts each row of thresholds in `policies` would raise; a null takes the default.
 

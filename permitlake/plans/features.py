@@ -7,7 +7,7 @@ from permitlake.config import DEFAULT_POLICY, Policy
 from permitlake.functions.dates import is_weekend
 from permitlake.functions.numbers import or_else
 from permitlake.operators.joins import lookup
-from permitlake.plans.alerts import instructor_overload
+from permitlake.plans.alerts import instructor_overload, student_links
 from permitlake.plans.compliance import exam_summary
 
 FEATURES = (
@@ -25,9 +25,8 @@ FEATURES = (
 
 def instructor_pass_rates(classes: DataFrame, examinees: DataFrame) -> DataFrame:
     """Passes over all exams of each instructor's distinct students, given their `exam_summary`."""
-    pairs = classes.where(F.isnotnull("instructor")).select("subject_id", "instructor").distinct()
     return (
-        lookup(pairs, examinees, "subject_id", "inner")
+        lookup(student_links(classes), examinees, "subject_id", "inner")
         .groupBy("instructor")
         .agg((F.sum("passed_exams") / F.sum("exams")).alias("pass_rate"))
     )

@@ -1,6 +1,7 @@
 """Questions about when: licence history, what was known on a given day, and how fast people got through."""
 
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from permitlake.functions.dates import month_start
 from permitlake.functions.numbers import or_else
 from permitlake.operators.dedup import keep_latest
 from permitlake.operators.frames import stack
+from permitlake.operators.groups import group_including
 from permitlake.operators.joins import as_of_join
 from permitlake.operators.quantiles import grouped_quantiles
 from permitlake.plans.compliance import RISK_TIERS, risk_tier
@@ -135,45 +137,36 @@ def risk_at_month_ends(progress: DataFrame, cleaned_registry: DataFrame, first:
     The feeds are read once, not once per month: each person is one row, with their `milestones` and
     the months at whose end their licence was active, and is counted into the months on the map side.
     """
-    first_month, last_month = month_start(F.lit(first)), month_start(F.lit(last))
+    last_month = (last.year - first.year) * 12 + last.month - first.month
 
-    def report_month(day: Column | str) -> Column:
-        return F.greatest(month_start(day), first_month)
+    def month_of(day: str) -> Column:
+        """Months are numbered from 0, and everything earlier belongs to month 0 too."""
+        elapsed = (F.year(day) - first.year) * 12 + F.month(day) - first.month
+        return F.when(elapsed < 0, 0).otherwise(elapsed)
 
-    def months(since: Column | str, through: Column) -> Column:
-        return F.sequence(since, through, F.expr("INTERVAL 1 MONTH"))
-
-    dated = cleaned_registry.withColumn("month", report_month("event_date")).where(F.col("month") <= last_month)
+    dated = cleaned_registry.withColumn("month", month_of("event_date")).where(F.col("month") <= last_month)
     monthly = keep_latest(dated, ["subject_id", "month"], ["event_date", *arrival_order(dated)])
-    next_update = F.lead("month").over(Window.partitionBy("subject_id").orderBy("month"))
-    in_force = months("month", F.coalesce(F.add_months(next_update, -1), last_month))
+    next_update = F.lead("month", default=last_month + 1).over(Window.partitionBy("subject_id").orderBy("month"))
     licences = (
-        monthly.withColumn("active_months", F.when(F.col("is_active"), in_force))
+        monthly.withColumn("active_months", F.when(F.col("is_active"), F.sequence("month", next_update - 1)))
         .groupBy("subject_id")
-        .agg(
-            F.min("month").alias("registered_in"),
-            F.flatten(F.collect_list("active_months")).alias("active_months"),
-        )
+        .agg(F.min("month").alias("registered_on"), F.flatten(F.collect_list("active_months")).alias("active_months"))
     )
-    complete = _exams_complete_on("month_end") & _reached("trained_on", "month_end")
+    complete = _exams_complete_on("month") & _reached("trained_on", "month")
     active = or_else(F.array_contains("active_months", F.col("month")), False)
     person_months = (
-        progress.join(licences, "subject_id", "full")
-        .withColumn("since", report_month(F.least("started_on", "registered_in")))
+        progress.withColumns({name: month_of(name) for name in progress.columns if name != "subject_id"})
+        .join(licences, "subject_id", "full")
+        .withColumn("since", F.least("started_on", "registered_on"))
         .where(F.col("since") <= last_month)
-        .withColumn("month", F.explode(months("since", last_month)))
-        .withColumn("month_end", F.last_day("month"))
+        .withColumn("month", F.explode(F.sequence("since", F.lit(last_month))))
         .select("month", risk_tier(complete, active).alias("risk_tier"), "subject_id")
     )
-    every_cell = (
-        progress.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(months(first_month, last_month)).alias("month"))
-        .withColumn("risk_tier", F.explode(F.lit(list(RISK_TIERS))))
-    )
+    every_cell = product(range(last_month + 1), RISK_TIERS)
     return (
-        stack([person_months, every_cell])
-        .groupBy(F.last_day("month").alias("month_end"), "risk_tier")
+        group_including(person_months, ["month", "risk_tier"], every_cell)
         .agg(F.count("subject_id").alias("subjects"))
+        .select(F.last_day(F.add_months(F.lit(first), "month")).alias("month_end"), "risk_tier", "subjects")
     )
 
 

@@ -1,4 +1,4 @@
-"""What investigators work from: a ranked queue and a dossier per person."""
+"""What investigators work from: a ranked queue, what each record lacks, and a dossier per person."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,20 @@ def investigation_queue(people: DataFrame, alerts: DataFrame, size: int = 100) -
     )
 
 
+def completion_gaps(people: DataFrame) -> DataFrame:
+    """Everyone whose process is incomplete, with the `gaps` that make it so. Takes the result of `assess`."""
+    requirements = {
+        "no_theory_class": F.col("theory_classes") > 0,
+        "no_practice_class": F.col("practice_classes") > 0,
+        "no_medical_exam": F.col("has_medical"),
+        "no_psychological_exam": F.col("has_psychological"),
+        "no_coordination_exam": F.col("has_coordination"),
+        "failed_exam": or_else("all_passed", True),
+    }
+    gaps = F.array_compact(F.array(*(F.when(~or_else(met, False), gap) for gap, met in requirements.items())))
+    return people.where("NOT process_complete").select("subject_id", "risk_tier", gaps.alias("gaps"))
+
+
 def timeline_entries(silver: Feeds) -> DataFrame:
     """One line of text per silver row, starting with its day so that the lines sort by time."""
 

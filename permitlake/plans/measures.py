@@ -152,20 +152,32 @@ def _activity(classes: DataFrame, exams: DataFrame, *by: Column | str) -> DataFr
 def calendar_measures(classes: DataFrame, exams: DataFrame) -> DataFrame:
     """Activity by month, quarter, year and kind of day, with subtotals and exact counts of people.
 
-    Rows are reduced to one per person, month and kind of day before they are copied to the eight levels.
+    A person counts in a period on their first row there: the one whose previous active month lies outside
+    it. That makes people additive like the other measures, so only a small summary is copied to the
+    eight levels. A person's window has at most two rows per calendar month.
     """
     day_kind = F.when(is_weekend("event_date"), "weekend").otherwise("weekday")
-    finest = _activity(
-        classes, exams, "subject_id", month_start("event_date").alias("month"), day_kind.alias("day_kind")
-    )
+    finest = _activity(classes, exams, "subject_id", month_start("event_date").alias("month"), day_kind.alias("kind"))
+    previous_months = {
+        "before_any": F.lag("month").over(Window.partitionBy("subject_id").orderBy("month", "kind")),
+        "before_same": F.lag("month").over(Window.partitionBy("subject_id", "kind").orderBy("month")),
+    }
+    totals = [F.sum(name).alias(name) for name in _ACTIVITY_TOTALS]
+    summary = (
+        finest.withColumns(previous_months)
+        .groupBy("month", "kind", *previous_months)
+        .agg(*totals, F.count("*").alias("people"))
+    )
+    period_before = F.get(F.array(*period_labels("before"), F.lit(ALL)), "level")
+    is_first = F.isnull("before") | (period_before != F.col("period_label"))
     return (
-        finest.withColumn("period_label", F.explode(F.array(*period_labels("month"), F.lit(ALL))))
-        .withColumn("day_kind", F.explode(F.array("day_kind", F.lit(ALL))))
+        summary.select("*", F.posexplode(F.array(*period_labels("month"), F.lit(ALL))).alias("level", "period_label"))
+        .selectExpr("*", f"stack(2, kind, before_same, '{ALL}', before_any) AS (day_kind, before)")
         .groupBy("period_label", "day_kind")
         .agg(
-            *(F.sum(name).alias(name) for name in _ACTIVITY_TOTALS),
+            *totals,
             F.try_divide(F.sum("passed_exams"), F.sum("exams")).alias("pass_ratio"),
-            F.count_distinct("subject_id").alias("subjects"),
+            F.sum(F.when(is_first, F.col("people"))).alias("subjects"),
         )
     )
 

@@ -8,7 +8,8 @@ from permitlake.functions.text import WHITE_SPACE, unaccent
 from permitlake.operators.components import with_component
 from permitlake.operators.joins import lookup
 from permitlake.operators.near_matches import digest, one_edit_links
-from permitlake.plans.alerts import fast_training, instructor_overload
+from permitlake.operators.ordering import with_dense_keys
+from permitlake.plans.alerts import fast_training, instructor_days, instructor_overload, student_links
 from permitlake.plans.compliance import CRITICAL
 from permitlake.storage.scratch import materialize
 
@@ -21,12 +22,9 @@ def fraud_rings(stored_classes: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
 
     Each person ties their instructors to one of them, so components are found among instructors alone.
     """
-    links = materialize(
-        stored_classes.join(fast_training(stored_classes, policy).hint("rebalance"), "subject_id", "left_semi")
-        .join(instructor_overload(stored_classes, policy).hint("rebalance"), ["instructor", "event_date"], "left_semi")
-        .select("subject_id", "instructor")
-        .distinct()
-    )
+    rushed = lookup(stored_classes, fast_training(stored_classes, policy), "subject_id", "left_semi")
+    crowded = lookup(rushed, instructor_overload(stored_classes, policy), ["instructor", "event_date"], "left_semi")
+    links = materialize(crowded.select("subject_id", "instructor").distinct())
     anchors = links.groupBy("subject_id").agg(F.min("instructor").alias("anchor"))
     anchored = lookup(links, anchors, "subject_id")
     edges = anchored.select(F.col("instructor").alias("src"), F.col("anchor").alias("dst"))
@@ -47,23 +45,22 @@ def risk_propagation(classes: DataFrame, people: DataFrame, iterations: int = 10
     mean score of their people, and then a person takes half their base plus half their instructors' mean.
     """
     bases = people.select("subject_id", (F.col("risk_tier") == CRITICAL).cast("int").alias("base"))
-    pairs = classes.where(F.isnotnull("instructor")).select("subject_id", "instructor").distinct()
-    links = materialize(lookup(pairs, bases, "subject_id"))
-
-    def instructor_scores(scored_links: DataFrame) -> DataFrame:
-        return scored_links.groupBy("instructor").agg(
-            F.count("*").alias("subjects"),
-            F.sum("base").alias("critical_subjects"),
-            F.avg((F.col("base") + F.col("company")) / 2).alias("risk_score"),
-        )
+    named_links = materialize(lookup(student_links(classes), bases, "subject_id"))
+    tallies = named_links.groupBy("instructor").agg(
+        F.count("*").alias("subjects"), F.sum("base").alias("critical_subjects")
+    )
+    # Names can be long, and the links are joined twice per iteration, so they travel as numbers.
+    instructors = with_dense_keys(tallies, "node", ["instructor"])
+    links = materialize(named_links.join(instructors, "instructor").select("subject_id", "node", "base"))
 
-    scores = instructor_scores(links.withColumn("company", F.col("base")))
+    scores = instructors.selectExpr("node", "critical_subjects / subjects AS risk_score")
     for done in range(1, iterations):
-        company = lookup(links, scores, "instructor").groupBy("subject_id").agg(F.avg("risk_score").alias("company"))
-        scores = instructor_scores(lookup(links, company, "subject_id"))
+        person_score = F.avg((F.col("base") + F.col("risk_score")) / 2).alias("person_score")
+        students = lookup(links, scores, "node").groupBy("subject_id").agg(person_score)
+        scores = lookup(links, students, "subject_id").groupBy("node").agg(F.avg("person_score").alias("risk_score"))
         if done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-    return scores
+    return instructors.join(scores, "node").drop("node")
 
 
 def instructor_aliases(classes: DataFrame, min_length: int = 12) -> DataFrame:
@@ -87,3 +84,17 @@ def instructor_aliases(classes: DataFrame, min_length: int = 12) -> DataFrame:
         F.sum("classes").alias("group_classes"),
     )
     return lookup(members, groups, "component").drop("component", "plain")
+
+
+def overload_by_alias(classes: DataFrame, aliases: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Overloaded days once all spellings of a name are one instructor. `hidden` ones escape the plain rule."""
+    return (
+        lookup(instructor_days(classes), aliases.select("instructor", "canonical_name"), "instructor")
+        .groupBy("canonical_name", "event_date")
+        .agg(
+            F.sum("classes").alias("classes"),
+            F.count("*").alias("spellings"),
+            (F.max("classes") <= policy.max_daily_classes).alias("hidden"),
+        )
+        .where(F.col("classes") > policy.max_daily_classes)
+    )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from permitlake.config import DEFAULT_POLICY, Policy
 from permitlake.feeds import CLASSES, EXAMS, FEEDS, REGISTRY, Feeds, FeedSpec
 from permitlake.functions.dates import month_start, utc_day
-from permitlake.functions.numbers import or_else, percentage, total
-from permitlake.functions.parsing import parse_day, parse_id, parse_whole_number
+from permitlake.functions.numbers import or_else, percentage, total, two_places
+from permitlake.functions.parsing import parse_day, parse_id, parse_whole_number, repair_id
 from permitlake.functions.text import clean_category, is_filled, is_one_of
-from permitlake.operators.frames import literal_table, stack
+from permitlake.operators.frames import keep_where_defined, literal_table, stack
 from permitlake.operators.groups import ALL, NONE, group_including
+from permitlake.operators.joins import lookup
 from permitlake.operators.profile import completeness, numeric_statistics
 from permitlake.plans.bronze import as_delivered, last_copies
 from permitlake.plans.silver import clean_raw, current, undated_rows
@@ -40,23 +41,24 @@ FOREIGN_KEYS = (
 )
 
 
-def silver_metrics(
-    silver: DataFrame, bronze: DataFrame, spec: FeedSpec, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """One record that describes a silver table and counts the bronze rows dropped for their date."""
+def count_bad_dates(bronze: DataFrame, spec: FeedSpec) -> int:
+    """How many bronze rows silver drops for their date. Exact copies count once, removed already or not."""
+    return last_copies(undated_rows(as_delivered(bronze, spec)), spec).count()
+
+
+def silver_metrics(silver: DataFrame, spec: FeedSpec, bad_dates: int, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One record that describes a silver table."""
     formulas = {
         "rows": F.count("subject_id"),
         "subjects": F.count_distinct("subject_id"),
-        "bad_dates": F.count("reason"),
+        "bad_dates": F.lit(bad_dates),
         "pct_practice": percentage(F.count_if("is_practice"), F.count("subject_id")),
-        "mean_hours": percentage(F.sum("class_hours"), F.count("class_hours") * 100),
+        "mean_hours": two_places(F.avg("class_hours")),
         "pct_passed": percentage(F.count_if("passed"), F.count("subject_id")),
         "invalid_types": F.count("subject_id") - F.count_if(is_one_of("exam_type", policy.required_exams)),
         "pct_active": percentage(F.count_if("is_active"), F.count("subject_id")),
     }
-    # Exact copies count once, whether or not they have been removed already.
-    undated = last_copies(undated_rows(as_delivered(bronze, spec)), spec)
-    return stack([silver, undated.select("reason")]).agg(
+    return silver.agg(
         F.lit(spec.name).alias("feed"),
         *(formulas[name].alias(name) for name in (*_COMMON_METRICS, *_OWN_METRICS[spec])),
     )
@@ -109,42 +111,32 @@ def table_profile(name: str, stored: DataFrame) -> DataFrame:
 def _rule_failures() -> dict[str, Column]:
     """For each kind of check, whether `value` fails it."""
 
-    def outside(parsed: str, low: str, high: str) -> Column:
-        return F.expr(f"value IS NOT NULL AND ({parsed} IS NULL OR {parsed} < {low} OR {parsed} > {high})")
+    def outside(parsed: Column, low: str, high: str) -> Column:
+        return F.isnotnull("value") & (F.isnull(parsed) | (parsed < F.col(low)) | (parsed > F.col(high)))
 
+    allowed = or_else(F.array_contains("allowed_values", clean_category("value")), False)
     return {
-        "not_null": ~F.col("is_filled"),
-        "valid_id": F.isnull("as_id"),
-        "one_of": F.isnotnull("value") & ~or_else(F.array_contains("allowed_values", F.col("as_word")), False),
-        "number_between": outside("as_number", "min_number", "max_number"),
-        "date_between": outside("as_day", "min_date", "max_date"),
+        "not_null": ~is_filled("value"),
+        "valid_id": F.isnull(parse_id("value")),
+        "one_of": F.isnotnull("value") & ~allowed,
+        "number_between": outside(parse_whole_number("value"), "min_number", "max_number"),
+        "date_between": outside(parse_day("value"), "min_date", "max_date"),
     }
 
 
 def check_rules(raw: Feeds, rules: DataFrame) -> DataFrame:
     """Evaluate a table of declared rules against the raw feeds.
 
-    Each feed is scanned once and reduced to its distinct values per field, so a value is parsed once
-    however many rows hold it and however many rules ask. Rules for unknown fields or kinds are 'invalid'.
+    Each feed is scanned once and reduced to its distinct values per field, so a rule judges a value
+    once however many rows hold it. Rules for unknown fields or kinds are 'invalid'.
     """
     cells = stack(
         rows.withColumn("feed", F.lit(spec.name)).unpivot("feed", list(spec.fields), "field_name", "value")
         for spec, rows in raw.items()
     )
     known_fields = [(spec.name, name, None) for spec in FEEDS for name in spec.fields]
-    values = (
-        group_including(cells.withColumn("cell", F.lit(1)), ["feed", "field_name", "value"], known_fields)
-        .agg(F.count("cell").alias("rows"))
-        .withColumns(
-            {
-                "is_filled": is_filled("value"),
-                "as_id": parse_id("value"),
-                "as_word": clean_category("value"),
-                "as_number": parse_whole_number("value"),
-                "as_day": parse_day("value"),
-            }
-        )
-    )
+    by_value = group_including(cells.withColumn("cell", F.lit(1)), ["feed", "field_name", "value"], known_fields)
+    values = by_value.agg(F.count("cell").alias("rows"))
     failures = _rule_failures()
     fails = F.coalesce(*(F.when(F.col("check_kind") == kind, test) for kind, test in failures.items()))
     tallies = (
@@ -168,9 +160,10 @@ def star_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def keys(child: str, parent: str, column: str) -> DataFrame:
-        key = F.col(column).alias("key")
-        sides = [tables[child].select(key, F.lit(1).alias("child")), tables[parent].select(key, F.lit(1).alias("parent"))]
-        counts = stack(sides).groupBy("key").agg(F.count("child").alias("children"), F.count("parent").alias("parents"))
+        children = tables[child].selectExpr(f"{column} AS key", "1 AS children")
+        parents = tables[parent].selectExpr(f"{column} AS key", "1 AS parents")
+        sides = (F.count(side).alias(side) for side in ("children", "parents"))
+        counts = stack([children, parents]).groupBy("key").agg(*sides)
         return counts.withColumns({"child_table": F.lit(child), "parent_table": F.lit(parent)})
 
     per_key = stack(keys(*foreign_key) for foreign_key in FOREIGN_KEYS)
@@ -213,6 +206,18 @@ def reconcile_layers(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
+def recoverable_ids(raw: Feeds) -> DataFrame:
+    """Rows rejected for their id whose id is merely decorated, with the number and whether it is a known person."""
+    rows = stack(
+        feed.select(F.lit(spec.name).alias("feed"), "row_seq", F.col("subject_id").alias("raw_subject_id"))
+        for spec, feed in raw.items()
+    )
+    known = rows.select(parse_id("raw_subject_id").alias("subject_id"), F.lit(True).alias("is_known")).distinct()
+    rejected = rows.where(F.isnull(parse_id("raw_subject_id")))
+    repaired = keep_where_defined(rejected, "subject_id", repair_id("raw_subject_id"))
+    return lookup(repaired, known, "subject_id").select(*repaired.columns, "is_known").fillna(False)
+
+
 def feed_coverage(people: DataFrame) -> DataFrame:
     """How the feeds overlap in people, and how much inconsistency each overlap holds."""
     return people.groupBy("in_classes", "in_exams", "in_registry").agg(

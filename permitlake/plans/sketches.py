@@ -1,6 +1,6 @@
 """Estimates from summaries of bounded size, for questions whose exact answer needs a full shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitlake.feeds import Feeds
@@ -8,29 +8,32 @@ from permitlake.functions.dates import month_start, period_labels
 from permitlake.functions.parsing import parse_id
 from permitlake.functions.text import clean_name
 from permitlake.operators.frames import stack
-from permitlake.operators.groups import ALL
+from permitlake.operators.groups import ALL, group_in_shards
 from permitlake.operators.profile import HLL_PRECISION
 
 
+def _merged(sketches: DataFrame, *by: str) -> DataFrame:
+    return sketches.groupBy(*by).agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("people").alias("people"))
+
+
 def monthly_people_sketches(cleaned: Feeds) -> DataFrame:
     """Per feed and month: the rows, and a mergeable HyperLogLog sketch of their people."""
     rows = stack(
         feed.select(F.lit(spec.name).alias("feed"), month_start("event_date").alias("month"), "subject_id")
         for spec, feed in cleaned.items()
     )
-    return rows.groupBy("feed", "month").agg(
+    shards = group_in_shards(rows, "feed", "month").agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg("subject_id", HLL_PRECISION).alias("people")
     )
+    return _merged(shards, "feed", "month")
 
 
 def distinct_people(sketches: DataFrame) -> DataFrame:
     """Estimated people per feed and month, quarter or year, and over all of either, from the sketches alone."""
-    return (
-        sketches.withColumn("feed", F.explode(F.array("feed", F.lit(ALL))))
-        .withColumn("period_label", F.explode(F.array(*period_labels("month"), F.lit(ALL))))
-        .groupBy("feed", "period_label")
-        .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("people")).alias("subjects"))
-    )
+    by_feed = sketches.withColumn("feed", F.explode(F.array("feed", F.lit(ALL))))
+    by_period = by_feed.withColumn("period_label", F.explode(F.array(*period_labels("month"), F.lit(ALL))))
+    merged = _merged(by_period, "feed", "period_label")
+    return merged.withColumn("subjects", F.hll_sketch_estimate("people")).drop("people")
 
 
 def frequent_keys(raw_classes: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -42,13 +45,18 @@ def frequent_keys(raw_classes: DataFrame, min_share: float = 0.01) -> DataFrame:
     tracked, reported = round(21 / min_share), round(2 / min_share)
     keys = raw_classes.select(parse_id("subject_id").alias("subject"), clean_name("instructor").alias("instructor"))
 
-    def top(kind: str):
-        found = F.call_function("approx_top_k", F.col(kind), F.lit(reported), F.lit(tracked))
+    def sketch(kind: str) -> Column:
+        return F.expr(f"approx_top_k_accumulate({kind}, {tracked})").alias(kind)
+
+    def top(kind: str) -> Column:
+        found = F.expr(f"approx_top_k_estimate(approx_top_k_combine({kind}, {tracked}), {reported})")
         as_text = found.cast("array<struct<key_value: string, estimated_rows: bigint>>")
         return F.struct(F.lit(kind).alias("key_kind"), as_text.alias("top"))
 
+    shards = group_in_shards(keys).agg(*map(sketch, keys.columns), F.count("*").alias("rows"))
     return (
-        keys.agg(F.array(*map(top, keys.columns)).alias("kinds"), F.count("*").alias("total_rows"))
+        shards.groupBy(F.lit(ALL))
+        .agg(F.array(*map(top, keys.columns)).alias("kinds"), F.sum("rows").alias("total_rows"))
         .select(F.inline("kinds"), "total_rows")
         .select("key_kind", F.inline("top"), "total_rows")
         .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= F.col("total_rows") * 0.75 * min_share))

@@ -8,7 +8,7 @@ from permitlake.jobs.publish import write_digests, write_dossiers
 from permitlake.plans import alerts, compliance, investigation
 from permitlake.plans.silver import current, exam_conflicts
 from permitlake.plans.star import with_subject_keys
-from permitlake.queries.inputs import cleaned_feed, cleaned_feeds, current_feed, new_run, new_warehouse, stored_classes
+from permitlake.queries.inputs import cleaned_feed, cleaned_feeds, current_feed, new_run, new_warehouse, stored
 from permitlake.sources.tables import read_table
 
 
@@ -48,9 +48,14 @@ def alert_instructor_collusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.instructor_collusion(current_feed(spark, data_dir, CLASSES), current_feed(spark, data_dir, EXAMS))
 
 
+def instructor_pass_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find instructors whose students fail far more rarely than chance explains, given how many they are."""
+    return alerts.instructor_pass_outliers(current_feed(spark, data_dir, CLASSES), current_feed(spark, data_dir, EXAMS))
+
+
 def alert_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the alerts that each configured set of thresholds would raise."""
-    classes = stored_classes(cleaned_feed(spark, data_dir, CLASSES))
+    (classes,) = stored(current_feed(spark, data_dir, CLASSES))
     return alerts.compare_policies(classes, read_table(spark, data_dir, "alert_policies"))
 
 
@@ -67,10 +72,15 @@ def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.investigation_queue(compliance.standing(cleaned), find_alerts(cleaned))
 
 
+def completion_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for everyone whose process is incomplete which classes or exams are missing, or that they failed one."""
+    return investigation.completion_gaps(compliance.assess(compliance.settle_outcomes(cleaned_feeds(spark, data_dir))))
+
+
 def subject_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one JSON document per person, with their tier, alerts and timeline, for lookup by id."""
     cleaned = cleaned_feeds(spark, data_dir)
-    silver = cleaned.map(current)._replace(classes=stored_classes(cleaned.classes))
+    silver = Feeds(*stored(*cleaned.map(current)))
     people = compliance.compliance_table(with_subject_keys(compliance.assess(silver)), new_run())
     dossiers = investigation.dossiers(people, alerts.findings(silver, exam_conflicts(cleaned.exams)), silver)
     written = write_dossiers(new_warehouse(spark), dossiers, people.count())

@@ -12,21 +12,14 @@ from permitlake.plans import features, networks
 from permitlake.plans.compliance import standing
 from permitlake.plans.history import daily_updates
 from permitlake.plans.silver import current
-from permitlake.queries.inputs import (
-    HOLDOUT_START,
-    cleaned_feed,
-    cleaned_feeds,
-    current_feed,
-    new_warehouse,
-    stored_classes,
-)
+from permitlake.queries.inputs import HOLDOUT_START, cleaned_feeds, current_feed, new_warehouse, stored
 from permitlake.sources.tables import read_table
 from permitlake.storage.scratch import materialize
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connect people who trained too fast, through overloaded instructors, into rings that may be colluding."""
-    return networks.fraud_rings(stored_classes(cleaned_feed(spark, data_dir, CLASSES)))
+    return networks.fraud_rings(*stored(current_feed(spark, data_dir, CLASSES)))
 
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +33,16 @@ def instructor_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.instructor_aliases(current_feed(spark, data_dir, CLASSES))
 
 
+def alert_overload_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag instructors' days with over ten classes across all spellings of their name."""
+    (classes,) = stored(current_feed(spark, data_dir, CLASSES))
+    return networks.overload_by_alias(classes, networks.instructor_aliases(classes))
+
+
 def subject_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each person's fraud features on speed, timing and their instructors' pass rates."""
     cleaned = cleaned_feeds(spark, data_dir)
-    classes, exams = stored_classes(cleaned.classes), current(cleaned.exams, EXAMS)
+    classes, exams = stored(current(cleaned.classes, CLASSES), current(cleaned.exams, EXAMS))
     return features.subject_features(classes, exams, daily_updates(cleaned.registry))
 
 

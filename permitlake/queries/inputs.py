@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from permitlake.config import RunContext
-from permitlake.feeds import CLASSES, Feeds, FeedSpec
+from permitlake.feeds import Feeds, FeedSpec, arrival_order
 from permitlake.jobs.layers import store_exam_conflicts, store_silver
 from permitlake.plans.bronze import typed
 from permitlake.plans.silver import clean_raw, current
@@ -45,9 +45,13 @@ def cleaned_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return read_feeds(spark, data_dir).map(clean_raw)
 
 
-def stored_classes(cleaned_classes: DataFrame) -> DataFrame:
-    """The classes in force as a narrow scratch table, for plans that read them several times."""
-    return materialize(current(cleaned_classes, CLASSES).select(*CLASSES.fields, "is_theory", "is_practice"))
+def stored(*tables: DataFrame) -> list[DataFrame]:
+    """Cleaned tables in scratch space, without raw text or arrival order, for plans that read them often."""
+
+    def store(rows: DataFrame) -> DataFrame:
+        return materialize(rows.drop(*arrival_order(rows), *(n for n in rows.columns if n.startswith("raw_"))))
+
+    return concurrently(tables[0].sparkSession, *(partial(store, rows) for rows in tables))
 
 
 def warehouse_with_silver(spark: SparkSession, data_dir: str, run: RunContext) -> Warehouse:

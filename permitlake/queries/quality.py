@@ -31,6 +31,11 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(read_feeds(spark, data_dir).map(quality.reconcile_layers))
 
 
+def recoverable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the quarantined rows whose id only needs tidying, and say whether it then names a known person."""
+    return quality.recoverable_ids(read_feeds(spark, data_dir))
+
+
 def exam_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the exams of each type that is not one of the three recognised."""
     return quality.exam_type_violations(current_feed(spark, data_dir, EXAMS))

@@ -17,7 +17,7 @@ WITH records(table_name, record) AS (
         round_even(duplicate_rows * 10000 / row_count, 0) / 100 AS pct_duplicates,
         count(*) FILTER (kind = 'NULL') AS null_count,
         round_even(null_count * 10000 / row_count, 0) / 100 AS pct_null,
-        round_even(avg(number) * 100, 0) / 100 AS mean_value,
+        round_even(avg(number::HUGEINT * 100), 0) / 100 AS mean_value,
         round_even(stddev_samp(number) * 100, 0) / 100 AS std_value, min(number)::DOUBLE AS min_value,
         quantile_cont(number, 0.25) AS p25, quantile_cont(number, 0.5) AS p50,
         quantile_cont(number, 0.75) AS p75, max(number)::DOUBLE AS max_value

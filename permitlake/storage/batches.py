@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from permitlake.operators.changes import REMOVED
 from permitlake.operators.dedup import keep_latest
 from permitlake.operators.frames import literal_table, stack
-from permitlake.operators.joins import lookup
+from permitlake.operators.joins import restrict_to
 from permitlake.storage.filesystem import Folder, escape_glob
 from permitlake.storage.warehouse import replacing
 
@@ -80,7 +80,7 @@ class KeyedTable:
         snapshot, changes = self._parts(before)
         versions = self._snapshots.read_batches(snapshot).unionByName(self._changes.read_batches(changes))
         if among is not None:
-            versions = lookup(versions, among, among.columns, "left_semi").select(*versions.columns)
+            versions = restrict_to(versions, among)
         if len(snapshot) + len(changes) > 1:
             versions = keep_latest(versions, self.key, ["_batch"])
         return _live(versions)

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,7 +20,7 @@ class Folder:
         self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(unqualified).toString()
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._path_class(f"{self.uri}/{name}")
 
     def create(self) -> None:

@@ -1,7 +1,6 @@
 """Fraud rules on streams: alerts are raised, and withdrawn, as the evidence arrives."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +48,9 @@ class ConflictingResults(AggregatingStreamJob):
     The state is two flags per exam.
     """
 
-    @cached_property
-    def alerts(self) -> BatchLog:
+    def __post_init__(self) -> None:
         schema = "subject_id bigint, exam_type string, event_date date, severity string, detail string"
-        return BatchLog(self.spark, f"{self.root}/alerts", schema)
+        self.alerts = BatchLog(self.spark, f"{self.root}/alerts", schema)
 
     def stream(self) -> DataFrame:
         found = conflicting_results(exam_conflicts(self.cleaned_stream(EXAMS)))
@@ -71,9 +69,9 @@ class LicenceWithoutExams(AggregatingStreamJob):
     The state is one update and one flag per person, where a join of the streams would keep every row.
     """
 
-    @cached_property
-    def alerts(self) -> OpenAlerts:
-        return OpenAlerts(self.spark, self.root, "subject_id bigint, event_date date, severity string", ["subject_id"])
+    def __post_init__(self) -> None:
+        schema = "subject_id bigint, event_date date, severity string"
+        self.alerts = OpenAlerts(self.spark, self.root, schema, ["subject_id"])
 
     def stream(self) -> DataFrame:
         updates = self.cleaned_stream(REGISTRY).select("subject_id", registry_update().alias("licence"))
@@ -104,8 +102,7 @@ class InstructorOverload(StreamJob):
     _DAY = ("instructor", "event_date")
     _DAY_SCHEMA = "instructor string, event_date date, classes bigint, total_hours bigint"
 
-    def __init__(self, *args, **settings) -> None:
-        super().__init__(*args, **settings)
+    def __post_init__(self) -> None:
         with_replaced = f"{CLASS_SCHEMA}, old_instructor string, old_hours int"
         self._classes = KeyedTable(self.spark, f"{self.root}/classes", with_replaced, CLASSES.grain)
         self.days = KeyedTable(self.spark, f"{self.root}/instructor_days", self._DAY_SCHEMA, self._DAY)

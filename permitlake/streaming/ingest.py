@@ -1,7 +1,7 @@
 """Continuous ingestion of CSV files and of raw rows, and monitoring of what arrives."""
 
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from permitlake.functions.parsing import parse_day, parse_id
 from permitlake.functions.text import row_hash
 from permitlake.jobs.ingest import store_scan
 from permitlake.operators.frames import literal_table, stack
-from permitlake.operators.joins import lookup, without_keys
+from permitlake.operators.joins import lookup, restrict_to, without_keys
 from permitlake.plans.bronze import as_delivered, bronze_rows, last_copies, rejected_rows, stamp, typed
 from permitlake.sources.csv_lines import scan_lines, scanned_files
 from permitlake.sources.deliveries import STANDARD_LAYOUT, DeliveryFolder, Layout
@@ -24,6 +24,7 @@ from permitlake.streaming.job import AggregatingStreamJob, StreamJob
 LATE_AFTER_DAYS = 7
 
 
+@dataclass
 class FileIngest(StreamJob):
     """Ingests each landed CSV file into `bronze/<feed>` and `quarantine/<feed>`, unless its bytes came before.
 
@@ -31,6 +32,8 @@ class FileIngest(StreamJob):
     them whose header or feed is wrong, with where to find the file.
     """
 
+    layout: Layout = STANDARD_LAYOUT
+
     _CONTENT = ("feed", "file_hash")
     _FILE = "file_id bigint, feed string, file_name string, file_path string, received_at timestamp, file_hash string"
     _COUNTS = """
@@ -38,9 +41,8 @@ class FileIngest(StreamJob):
         malformed_rows bigint, invalid_id_rows bigint, duplicate_rows bigint
     """
 
-    def __init__(self, *args, layout: Layout = STANDARD_LAYOUT, **settings) -> None:
-        super().__init__(*args, **settings)
-        self.folder = DeliveryFolder(self.spark, self.landing, layout)
+    def __post_init__(self) -> None:
+        self.folder = DeliveryFolder(self.spark, self.landing, self.layout)
         self.deliveries = BatchLog(self.spark, f"{self.root}/deliveries", f"{self._FILE}, is_redelivery boolean")
         self.audit = BatchLog(self.spark, f"{self.root}/audit", f"{self._FILE}, accepted boolean, {self._COUNTS}")
         self.refused = BatchLog(self.spark, f"{self.root}/refused", f"{self._FILE}, missing_columns array<string>")
@@ -75,6 +77,7 @@ class FileIngest(StreamJob):
         return counts.join(self.audit.read(), list(self._CONTENT)).select(*counts.columns, "accepted", *stored)
 
 
+@dataclass
 class BronzeIngest(StreamJob):
     """Appends each distinct valid row of one feed to `bronze`, and every other row to `quarantine`.
 
@@ -82,10 +85,11 @@ class BronzeIngest(StreamJob):
     no second copy of the feed is held as stream state.
     """
 
-    def __init__(self, *args, spec: FeedSpec = CLASSES, **settings) -> None:
-        super().__init__(*args, **settings)
-        self.spec = spec
-        no_rows, run = literal_table(self.spark, [], spec.raw_schema), RunContext(datetime.now(UTC))
+    spec: FeedSpec = CLASSES
+
+    def __post_init__(self) -> None:
+        spec, run = self.spec, RunContext(datetime.now(UTC))
+        no_rows = literal_table(self.spark, [], spec.raw_schema)
         kept, rejected = bronze_rows(no_rows, spec, run), rejected_rows(no_rows, spec, run, no_rows)
         self.bronze = BatchLog(self.spark, f"{self.root}/bronze/{spec.name}", kept.schema)
         self.quarantine = BatchLog(self.spark, f"{self.root}/quarantine/{spec.name}", rejected.schema)
@@ -97,7 +101,7 @@ class BronzeIngest(StreamJob):
         spec, run = self.spec, RunContext(datetime.now(UTC))
         # Hashes only narrow the history down to likely repeats; the fields themselves decide.
         hashes = rows.select(row_hash(spec.fields).alias("row_hash")).distinct()
-        likely = lookup(self.bronze.read(before=batch), hashes, "row_hash", "left_semi")
+        likely = restrict_to(self.bronze.read(before=batch), hashes)
         unseen = without_keys(last_copies(rows, spec), as_delivered(likely, spec), spec.fields)
         stored = self.bronze.append(batch, typed(stamp(unseen, spec, run), spec))
         self.quarantine.append(batch, rejected_rows(rows, spec, run, stored))
@@ -109,13 +113,12 @@ class BronzeIngest(StreamJob):
 class FeedMonitor(AggregatingStreamJob):
     """Volume, rejects and lateness of each feed per UTC day of loading."""
 
-    @cached_property
-    def table(self) -> KeyedTable:
+    def __post_init__(self) -> None:
         schema = """
             feed string, load_date date, raw_rows bigint, invalid_id_rows bigint, bad_date_rows bigint,
             late_rows bigint, future_rows bigint, max_delay_days int
         """
-        return KeyedTable(self.spark, f"{self.root}/daily_figures", schema, ["feed", "load_date"])
+        self.table = KeyedTable(self.spark, f"{self.root}/daily_figures", schema, ["feed", "load_date"])
 
     def stream(self) -> DataFrame:
         raw = stack(self.raw_stream(spec).withColumn("feed", F.lit(spec.name)) for spec in FEEDS)

@@ -1,6 +1,7 @@
 """What all streaming jobs share: their sources, saved progress and exactly-once handling of batches."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +12,8 @@ from permitlake.plans.silver import clean_raw
 from permitlake.storage.filesystem import Folder, escape_glob
 from permitlake.storage.warehouse import Warehouse
 
-MAX_FILES_PER_BATCH = 20_000
-
 
+@dataclass
 class StreamJob(ABC):
     """Reads what lands under `landing` and keeps tables and its own progress under `root`.
 
@@ -22,19 +22,15 @@ class StreamJob(ABC):
     can come months late and still has to count.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        landing: str,
-        root: str,
-        policy: Policy = DEFAULT_POLICY,
-        max_files_per_batch: int = MAX_FILES_PER_BATCH,
-    ) -> None:
-        self.spark = spark
-        self.landing = landing
-        self.root = root
-        self.policy = policy
-        self.max_files_per_batch = max_files_per_batch
+    spark: SparkSession
+    landing: str
+    root: str
+    policy: Policy = DEFAULT_POLICY
+    max_files_per_batch: int = 20_000
+
+    @abstractmethod
+    def __post_init__(self) -> None:
+        """Declare the tables that the job keeps."""
 
     @abstractmethod
     def stream(self) -> DataFrame:

@@ -1,7 +1,5 @@
 """Each person's licence status and risk tier, kept current from out-of-order rows."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +17,12 @@ def registry_update() -> Column:
 class RegistryState(AggregatingStreamJob):
     """The current licence of each person. The state is one update and one count per person."""
 
-    @cached_property
-    def table(self) -> KeyedTable:
+    def __post_init__(self) -> None:
         schema = """
             subject_id bigint, row_seq bigint, event_date date, licence_status string, is_active boolean,
             updates_seen bigint
         """
-        return KeyedTable(self.spark, f"{self.root}/licences", schema, ["subject_id"])
+        self.table = KeyedTable(self.spark, f"{self.root}/licences", schema, ["subject_id"])
 
     def stream(self) -> DataFrame:
         return (
@@ -49,9 +46,8 @@ class ComplianceState(StreamJob):
     state. Each micro-batch is a batch of the incremental refresh.
     """
 
-    @cached_property
-    def _refresh(self) -> ComplianceRefresh:
-        return ComplianceRefresh(self.spark, self.root, self.policy)
+    def __post_init__(self) -> None:
+        self._refresh = ComplianceRefresh(self.spark, self.root, self.policy)
 
     def stream(self) -> DataFrame:
         return evidence(Feeds(*map(self.raw_stream, FEEDS)), self.policy)

@@ -114,6 +114,7 @@ def _rules() -> list[tuple]:
         ("exams", "exam_type", "one_of", ["medico", None, "Visual", ""], None, None, None, None, 0.9),
         ("exams", "exam_result", "one_of", None, None, None, None, None, 1.0),
         ("classes", "class_hours", "number_between", None, 1, 2, None, None, 0.0),
+        ("classes", "class_hours", "number_between", None, 2, 1, None, None, 0.0),
         ("classes", "subject_id", "number_between", None, None, None, None, None, -1.0),
         ("registry", "event_date", "date_between", None, None, None, date(2025, 3, 1), date(2025, 3, 2), 0.4),
         ("registry", "event_date", "date_between", None, None, None, None, None, 0.4),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from permitlake.functions.csv import content_lines, first_line, split_fields
 from permitlake.functions.dates import is_weekend, period_labels, utc_day
 from permitlake.functions.numbers import percentage, two_places
-from permitlake.functions.parsing import parse_day, parse_id, parse_whole_number
+from permitlake.functions.parsing import parse_day, parse_id, parse_whole_number, repair_id
 from permitlake.functions.text import WHITE_SPACE, clean_category, clean_name, fold_accents, row_hash
 from permitlake.operators.frames import literal_table
 from tests.support import instant
@@ -37,6 +37,12 @@ def test_ids_are_ascii_digits_that_fit_64_bits(spark):
     check(spark, parse_id("x"), valid | dict.fromkeys(invalid))
 
 
+def test_decorated_ids_are_repaired_unless_digits_were_lost(spark):
+    repairable = ["DOC1234567", "cc 1234567", "+1234567", "1.234.567", " 1234567.0", "１２３４５６７"]
+    lost = [None, "", "sin documento", "1.234E+6", "1234567.5", "12.34.567", "DOC" + "9" * 20]
+    check(spark, repair_id("x"), dict.fromkeys(repairable, 1_234_567) | dict.fromkeys(lost))
+
+
 def test_hours_are_whole_decimal_numbers_that_fit_32_bits(spark):
     valid = {"3": 3, "-2": -2, "+1": 1, "3.0": 3, "1e1": 10, "20E-1": 2, " 02\t": 2, "4.": 4, "-0.0": 0, "0e999": 0}
     bounds = {"2147483647": 2**31 - 1, "-2147483648": -(2**31), "2147483648": None, "-2147483649": None}

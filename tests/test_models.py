@@ -14,7 +14,7 @@ from permitlake.models.scoring import flag_top_percent
 from permitlake.operators.frames import literal_table
 from permitlake.plans.features import FEATURES
 from permitlake.queries import fraud
-from tests.support import instant, rows_of, sql_result
+from tests.support import TABLE_SCHEMAS, instant, rows_of, sql_result
 
 NAMES = ("a", "b", "c")
 SCHEMA = "subject_id bigint, a double, b double, c double"
@@ -135,15 +135,14 @@ def test_the_label_is_the_latest_decided_verdict(spark):
         *[(1, "01", before, True), (2, " 1", before, False), (2, " 1", before, False), (3, "1", cut, None)],
         *[(4, "2", before, False), (5, "2", cut, True), (6, "x", cut, True), (7, "99", cut, True)],
     ]
-    reviews = literal_table(spark, verdicts, "review_id int, subject_id string, reviewed_at timestamp, fraud_confirmed boolean")
+    reviews = literal_table(spark, verdicts, TABLE_SCHEMAS["case_reviews"])
     labelled = label_people(spark.range(1, 4).toDF("subject_id"), reviews, cut)
     assert rows_of(labelled) == [(1, False, "train"), (2, True, "test"), (3, None, "unlabelled")]
 
 
 def test_held_out_labels_reach_the_metrics_but_not_the_probabilities(spark, warehouse):
-    people = spark.range(120).selectExpr(
-        "id AS subject_id", "id AS a", "id % 7 AS b", "nullif(id % 2, 0) AS c", "if(id % 3 = 0, 'test', 'train') AS data_split"
-    )
+    features = spark.range(120).selectExpr("id AS subject_id", "id AS a", "id % 7 AS b", "nullif(id % 2, 0) AS c")
+    people = features.withColumn("data_split", F.expr("if(subject_id % 3 = 0, 'test', 'train')"))
     outcomes = []
     for label in ("a > 80", "(a > 80) != (data_split = 'test')"):
         train_classifier(people.withColumn("label", F.expr(label)), warehouse, NAMES)

@@ -13,7 +13,7 @@ from permitlake.operators.components import connected_components
 from permitlake.operators.dedup import keep_latest
 from permitlake.operators.frames import literal_table, select_present
 from permitlake.operators.groups import group_with_total
-from permitlake.operators.joins import as_of_join, sliced_join, without_keys
+from permitlake.operators.joins import as_of_join, restrict_to, sliced_join, without_keys
 from permitlake.operators.near_matches import digest, one_edit_links
 from permitlake.operators.ordering import number_by_position, with_dense_keys, with_position
 from permitlake.operators.profile import completeness
@@ -147,8 +147,10 @@ def test_as_of_join_takes_the_newest_state_not_after_the_day(spark):
         "day",
         "state",
     )
-    expected = [(key, day, [None, *(s for s in states if s[0] == key and s[1] <= day)][-1]) for key, day in sorted(asked)]
-    assert rows_of(joined) == expected
+    assert rows_of(joined) == [
+        (key, day, max((state for state in states if state[0] == key and state[1] <= day), default=None))
+        for key, day in sorted(asked)
+    ]
 
 
 def test_sliced_join_equals_a_plain_join(spark):
@@ -157,6 +159,13 @@ def test_sliced_join_equals_a_plain_join(spark):
     assert rows_of(sliced_join(left, right, "key", F.col("b") % 4)) == rows_of(left.join(right, "key"))
 
 
+def test_screening_a_history_by_bitmap_loses_and_adds_no_row(spark):
+    history = spark.range(-30_000, 30_000).selectExpr("id DIV 3 AS person", "string(id % 2) AS kind", "id")
+    keys = spark.range(-12_000, 12_000, 7).selectExpr("int(id) AS person", "'0' AS kind")
+    expected = history.join(keys, ["person", "kind"], "left_semi")
+    assert rows_of(restrict_to(history, keys, screen_above_bytes=0)) == rows_of(expected) != []
+
+
 def test_differences_and_anti_join_match_null_keys(spark):
     old = literal_table(spark, [(None, 1), ("gone", 1), ("same", None), ("set", None)], "k string, v int")
     new = literal_table(spark, [(None, 2), ("same", None), ("set", 0), ("young", None)], "k string, v int")

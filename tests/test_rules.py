@@ -157,7 +157,8 @@ def test_licence_history_joins_equal_neighbours(spark):
     statuses = [None, None, "Activa", "activa ", "Suspendida", "Activa"]
     raw = raw_feed(spark, REGISTRY, [("1", status, f"2025-01-0{day}") for day, status in enumerate(statuses, 1)])
     versions = history.licence_history(history.daily_updates(clean_raw(raw, REGISTRY)))
-    assert rows_of(versions.selectExpr("version_no", "licence_status", "day(valid_from)", "day(valid_to)", "updates")) == [
+    columns = ("version_no", "licence_status", "day(valid_from)", "day(valid_to)", "updates")
+    assert rows_of(versions.selectExpr(*columns)) == [
         (1, None, 1, 3, 2),
         (2, "activa", 3, 5, 2),
         (3, "suspendida", 5, 6, 1),
@@ -167,7 +168,8 @@ def test_licence_history_joins_equal_neighbours(spark):
 
 def test_integrity_check_notices_orphans(spark):
     def keyed(*keys):
-        return literal_table(spark, [(key,) * 4 for key in keys], "subject_id int, subject_key int, date_key int, instructor_key int")
+        schema = "subject_id int, subject_key int, date_key int, instructor_key int"
+        return literal_table(spark, [(key,) * 4 for key in keys], schema)
 
     tables = {parent: keyed(1, 2, 3) for _, parent, _ in quality.FOREIGN_KEYS}
     tables |= {child: keyed(1, 1, 1, 9, 9, None, None, None, None) for child, _, _ in quality.FOREIGN_KEYS}

@@ -70,7 +70,8 @@ def test_spanish_layout_maps_file_and_column_names(spark, tmp_path):
 
 
 def test_restoring_an_archive_is_an_exact_round_trip(spark, tmp_path, awkward_data):
-    archive, folder = read_table(spark, awkward_data, "feed_files"), DeliveryFolder(spark, str(tmp_path / "in [box] 5%"))
+    archive = read_table(spark, awkward_data, "feed_files")
+    folder = DeliveryFolder(spark, str(tmp_path / "in [box] 5%"))
     folder.restore(archive)
     folder.restore(archive)
     columns = ("file_id", "feed", "received_at", "byte_count", "file_hash", "csv_text")
