@@ -1,4 +1,4 @@
-"""Command line for scheduled use: a full run, a rebuild from stored bronze, or a streaming job."""
+"""Run a batch, incremental or streaming job, or a ready-made query."""
 
 import argparse
 import logging
@@ -9,16 +9,27 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from permitlake.config import DEFAULT_POLICY, Policy, RunContext
+from permitlake.feeds import CLASSES, FEEDS, REGISTRY
+from permitlake.incremental.classes import ClassUpsert
+from permitlake.incremental.people import ComplianceRefresh, LicenceHistory, StableSubjectKeys
 from permitlake.jobs.full_run import STAGES, FullRun
 from permitlake.jobs.layers import rebuild_from_bronze
+from permitlake.queries.catalog import QUERIES
 from permitlake.session import build_session
 from permitlake.sources.deliveries import SPANISH_LAYOUT, STANDARD_LAYOUT
+from permitlake.sources.tables import read_feed
 from permitlake.storage.warehouse import Warehouse
 from permitlake.streaming.alerts import ConflictingResults, InstructorOverload, LicenceWithoutExams
 from permitlake.streaming.ingest import BronzeIngest, FeedMonitor, FileIngest
 from permitlake.streaming.status import ComplianceState, RegistryState
 
 LAYOUTS = {"standard": STANDARD_LAYOUT, "spanish": SPANISH_LAYOUT}
+LOAD_JOBS = {
+    "classes": (ClassUpsert, [CLASSES]),
+    "subject-keys": (StableSubjectKeys, FEEDS),
+    "licence-history": (LicenceHistory, [REGISTRY]),
+    "compliance": (ComplianceRefresh, FEEDS),
+}
 STREAM_JOBS = {
     "files": FileIngest,
     "bronze-classes": BronzeIngest,
@@ -55,6 +66,20 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     rebuild_from_bronze(Warehouse(spark, options.output), RunContext(options.run_time), options.policy)
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    job_type, feeds = LOAD_JOBS[options.job]
+    raw = [read_feed(spark, options.feeds, spec) for spec in feeds]
+    job_type(spark, options.output, options.policy).load(*raw, until=options.until)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = QUERIES[options.name](spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = STREAM_JOBS[options.job](spark, options.landing, options.output, options.policy)
     job.start(options.interval).awaitTermination()
@@ -82,11 +107,28 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = commands.add_parser("rebuild", parents=[dated], help="rebuild silver and the star from bronze")
     rebuild.set_defaults(action=_rebuild)
 
+    load = commands.add_parser("load", parents=[common], help="merge newly loaded rows into a stored table")
+    load.add_argument("job", choices=LOAD_JOBS)
+    load.add_argument("--feeds", required=True, help="data folder with the row feeds")
+    load.add_argument("--until", type=_instant, help="leave rows loaded at or after this ISO time for later")
+    load.set_defaults(action=_load)
+
     stream = commands.add_parser("stream", parents=[common], help="run a streaming job")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--landing", required=True, help="folder to watch, with a subfolder per feed")
     stream.add_argument("--interval", help="such as '1 minute'; without it the job stops once caught up")
     stream.set_defaults(action=_stream)
+
+    query = commands.add_parser(
+        "query",
+        help="run a ready-made query",
+        epilog="\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--data", required=True, help="data folder with the input tables")
+    query.add_argument("--output", help="new folder for the result as Parquet; without it, its first rows are shown")
+    query.set_defaults(action=_query)
     return parser
 
 

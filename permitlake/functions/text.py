@@ -39,12 +39,17 @@ def clean_category(name: str) -> Column:
 def clean_name(name: str) -> Column:
     """A person's name, stripped and with each run of letters capitalised: "o'neil DE-la" is "O'Neil De-La".
 
-    `initcap` starts a word only after a space, so every run borrows one and then gives it back. Names
-    that are tidy already skip the work.
+    `initcap` starts a word only after a space, so where other marks divide a name, every run borrows a
+    space and then gives it back. Names that are tidy already skip the work.
     """
-    spaced = rf"regexp_replace({stripped_sql(name)}, r'\pL+', ' $0')"
-    titled = rf"regexp_replace(initcap({spaced}), r' (?=\pL)', '')"
-    return F.expr(f"if({name} RLIKE r'{_TIDY_NAME}', {name}, {titled})")
+    text = stripped_sql(name)
+    return F.expr(rf"""
+        CASE
+            WHEN {name} RLIKE r'{_TIDY_NAME}' THEN {name}
+            WHEN {name} RLIKE r'^[\pL ]*\z' THEN initcap(trim({name}))
+            ELSE regexp_replace(initcap(regexp_replace({text}, r'\pL+', ' $0')), r' (?=\pL)', '')
+        END
+    """)
 
 
 def unaccent(text: Column | str) -> Column:

@@ -29,8 +29,7 @@ class ClassUpsert(IncrementalJob):
     """Silver classes with running hours. A batch reworks only its people and writes only changed rows."""
 
     def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> None:
-        super().__init__(spark, root)
-        self.policy = policy
+        super().__init__(spark, root, policy)
         schema = f"{CLASS_SCHEMA}, running_hours bigint, first_batch int, last_batch int"
         self.table = KeyedTable(spark, f"{root}/classes", schema, CLASSES.grain)
 

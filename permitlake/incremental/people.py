@@ -20,13 +20,13 @@ from permitlake.storage.batches import BatchLog, KeyedTable
 class StableSubjectKeys(IncrementalJob):
     """A person dimension that only grows: newcomers get the next free keys, in order of their id."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> None:
+        super().__init__(spark, root, policy)
         self.table = BatchLog(spark, f"{root}/dim_subject", "subject_id bigint, subject_key bigint, first_batch int")
 
     def merge(self, batch: int, *raw: DataFrame) -> None:
         known = self.table.read(before=batch)
-        seen = stack(rows.select("subject_id") for rows in Feeds(*raw).map(clean_raw)).distinct()
+        seen = stack(rows.select("subject_id") for rows in Feeds(*raw).map(clean_raw, self.policy)).distinct()
         newcomers = seen.join(known, "subject_id", "left_anti")
         keyed = with_dense_keys(newcomers, "subject_key", ["subject_id"], start=known.count() + 1)
         self.table.append(batch, keyed.withColumn("first_batch", F.lit(batch)))
@@ -44,13 +44,13 @@ class LicenceHistory(IncrementalJob):
         changed_in_batch int
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> None:
+        super().__init__(spark, root, policy)
         self._updates = BatchLog(spark, f"{root}/updates", self._UPDATES)
         self.table = KeyedTable(spark, f"{root}/history", self._VERSIONS, ["subject_id", "valid_from"])
 
     def merge(self, batch: int, raw: DataFrame) -> None:
-        arrived = self._updates.append(batch, daily_updates(clean_raw(raw, REGISTRY)))
+        arrived = self._updates.append(batch, daily_updates(clean_raw(raw, REGISTRY, self.policy)))
         touched = arrived.select("subject_id").distinct()
         earlier = restrict_to(self._updates.read(before=batch), touched)
         versions = licence_history(daily_updates(earlier.unionByName(arrived)))
@@ -96,8 +96,7 @@ class ComplianceRefresh(IncrementalJob):
     """
 
     def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> None:
-        super().__init__(spark, root)
-        self.policy = policy
+        super().__init__(spark, root, policy)
         schema = ", ".join(f"{name} {data_type}" for name, data_type in _EVIDENCE_COLUMNS.items())
         self._evidence = BatchLog(spark, f"{root}/evidence", schema)
         self.table = KeyedTable(spark, f"{root}/compliance", self._VERDICTS, ["subject_id"])

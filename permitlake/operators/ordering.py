@@ -20,7 +20,7 @@ _ROW_BITS = 33
 
 
 def with_position(sorted_rows: DataFrame) -> DataFrame:
-    """Record the order of globally sorted rows. Store the result before numbering it."""
+    """Record the order of globally sorted rows. Only the order is repeatable, so store it before numbering."""
     return sorted_rows.withColumn(POSITION, F.monotonically_increasing_id())
 
 

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from permitlake.functions.numbers import or_else
 from permitlake.operators.frames import source_bytes
+from permitlake.session import size_setting
 
-ROWS_PER_TASK = 2_000_000
+SKEW_THRESHOLD_SETTING = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 
 # Any key after the thousand largest holds under a thousandth of the rows and goes through one window.
 _MOST_SPLIT_KEYS = 1_000
 _SAMPLED_ROWS_PER_TASK = 200
-_STORED_BYTES_PER_ROW = 8
+# Rough sizes of a row in a shuffle and, at the least, in a Parquet file.
+_SHUFFLED_ROW_BYTES, _STORED_ROW_BYTES = 128, 8
 
 
-def crowded_keys(rows: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> list:
-    """The keys with more rows than one task should sort, estimated from a sample of the key column."""
-    if source_bytes(rows) < rows_per_task * _STORED_BYTES_PER_ROW:
+def crowded_keys(rows: DataFrame, key: str) -> list:
+    """The keys too large for one task, by the same limit as Spark sets for joins. Samples the key column."""
+    rows_per_task = max(size_setting(rows.sparkSession, SKEW_THRESHOLD_SETTING) // _SHUFFLED_ROW_BYTES, 1)
+    if source_bytes(rows) < rows_per_task * _STORED_ROW_BYTES:
         return []
     fraction = min(_SAMPLED_ROWS_PER_TASK / rows_per_task, 1.0)
     sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()

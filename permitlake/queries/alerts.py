@@ -8,15 +8,18 @@ from permitlake.jobs.publish import write_digests, write_dossiers
 from permitlake.plans import alerts, compliance, investigation
 from permitlake.plans.silver import current, exam_conflicts
 from permitlake.plans.star import with_subject_keys
-from permitlake.queries.inputs import cleaned_feed, cleaned_feeds, current_feed, new_run, new_warehouse, stored
+from permitlake.queries.inputs import (
+    cleaned_feed,
+    cleaned_feeds,
+    current_feed,
+    find_alerts,
+    new_run,
+    new_warehouse,
+    stored,
+)
 from permitlake.sources.tables import read_table
 
 
-def find_alerts(cleaned: Feeds) -> DataFrame:
-    """The findings of all four rules, from rows to which corrections have not been applied yet."""
-    return alerts.findings(cleaned.map(current), exam_conflicts(cleaned.exams), uncorrected=cleaned)
-
-
 def fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four fraud rules and store their findings as one keyed table."""
     table = alerts.alerts_table(find_alerts(cleaned_feeds(spark, data_dir)), new_run())

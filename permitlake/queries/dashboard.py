@@ -6,8 +6,7 @@ from permitlake.feeds import CLASSES, EXAMS
 from permitlake.plans import measures
 from permitlake.plans.compliance import assess, standing
 from permitlake.plans.silver import current, days_since
-from permitlake.queries.alerts import find_alerts
-from permitlake.queries.inputs import cleaned_feeds, current_feed, new_run
+from permitlake.queries.inputs import cleaned_feeds, current_feed, find_alerts, new_run
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,7 @@ from permitlake.incremental.loads import IncrementalJob, loaded_between
 from permitlake.incremental.people import ComplianceRefresh, LicenceHistory, StableSubjectKeys
 from permitlake.incremental.tickets import AlertTickets
 from permitlake.operators.groups import NONE
-from permitlake.queries.alerts import find_alerts
-from permitlake.queries.inputs import LOAD_ENDS, YEAR_END_CLOSE, cleaned_feeds
+from permitlake.queries.inputs import LOAD_ENDS, YEAR_END_CLOSE, cleaned_feeds, find_alerts
 from permitlake.sources.tables import read_feed, read_feeds
 from permitlake.storage.scratch import materialize, scratch_path
 

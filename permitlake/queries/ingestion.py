@@ -10,26 +10,14 @@ from permitlake.feeds import Feeds
 from permitlake.incremental.loads import loaded_between
 from permitlake.jobs.ingest import ingest_deliveries, ingest_feeds, read_audit_log
 from permitlake.jobs.layers import store_silver
-from permitlake.operators.frames import spread, stack
+from permitlake.operators.frames import stack
 from permitlake.plans.bronze import bronze_rows
 from permitlake.plans.silver import undated_rows
-from permitlake.queries.inputs import LOAD_ENDS, REPORTING_TIME, new_run, new_warehouse
+from permitlake.queries.inputs import LOAD_ENDS, REPORTING_TIME, new_run, new_warehouse, read_archive, restored_folder
 from permitlake.session import concurrently
 from permitlake.sources.csv_lines import TEXT_FIELDS, check_headers, scan_lines
-from permitlake.sources.deliveries import DeliveryFolder, fingerprints, from_archive
+from permitlake.sources.deliveries import fingerprints, from_archive
 from permitlake.sources.tables import read_feeds, read_table
-from permitlake.storage.scratch import scratch_path
-
-
-def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "feed_files"), "file_id", min_bytes=256 << 10)
-
-
-def restored_folder(spark: SparkSession, data_dir: str) -> DeliveryFolder:
-    """The archived deliveries as a source folder of CSV files."""
-    folder = DeliveryFolder(spark, scratch_path(spark, "deliveries"))
-    folder.restore(read_archive(spark, data_dir))
-    return folder
 
 
 def _ingested(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from permitlake.config import RunContext
 from permitlake.feeds import Feeds, FeedSpec, arrival_order
 from permitlake.jobs.layers import store_exam_conflicts, store_silver
+from permitlake.operators.frames import spread
+from permitlake.plans.alerts import findings
 from permitlake.plans.bronze import typed
-from permitlake.plans.silver import clean_raw, current
+from permitlake.plans.silver import clean_raw, current, exam_conflicts
 from permitlake.session import concurrently
-from permitlake.sources.tables import read_feed, read_feeds
+from permitlake.sources.deliveries import DeliveryFolder
+from permitlake.sources.tables import read_feed, read_feeds, read_table
 from permitlake.storage.scratch import materialize, scratch_path
 from permitlake.storage.warehouse import Warehouse
 
@@ -45,6 +48,23 @@ def cleaned_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return read_feeds(spark, data_dir).map(clean_raw)
 
 
+def find_alerts(cleaned: Feeds) -> DataFrame:
+    """The findings of all four rules, from rows to which corrections have not been applied yet."""
+    return findings(cleaned.map(current), exam_conflicts(cleaned.exams), uncorrected=cleaned)
+
+
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived deliveries. Each row is a whole file, so even a small archive is worth sharing out."""
+    return spread(read_table(spark, data_dir, "feed_files"), "file_id", min_bytes=256 << 10)
+
+
+def restored_folder(spark: SparkSession, data_dir: str) -> DeliveryFolder:
+    """The archived deliveries as a source folder of CSV files."""
+    folder = DeliveryFolder(spark, scratch_path(spark, "deliveries"))
+    folder.restore(read_archive(spark, data_dir))
+    return folder
+
+
 def stored(*tables: DataFrame) -> list[DataFrame]:
     """Cleaned tables in scratch space, without raw text or arrival order, for plans that read them often."""
 

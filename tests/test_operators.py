@@ -18,7 +18,7 @@ from permitlake.operators.near_matches import digest, one_edit_links
 from permitlake.operators.ordering import number_by_position, with_dense_keys, with_position
 from permitlake.operators.profile import completeness
 from permitlake.operators.quantiles import Extent, exact_quantiles, extent_of, grouped_quantiles
-from permitlake.operators.running import crowded_keys, with_running_total
+from permitlake.operators.running import SKEW_THRESHOLD_SETTING, crowded_keys, with_running_total
 from permitlake.storage.scratch import materialize
 from tests.support import rows_of, settings
 
@@ -58,7 +58,8 @@ def test_running_totals_and_their_order_survive_splitting_a_crowded_key(spark, m
     keys = [7] * 700 + [chance.randrange(100) for _ in range(1_400)]
     rows = sorted((key, chance.randrange(30), tie, chance.choice([None, -1, 2, 5])) for tie, key in enumerate(keys))
     stored = materialize(literal_table(spark, rows, "key int, day int, tie int, value int"))
-    crowded = crowded_keys(stored, "key", rows_per_task=300) if split_crowded else []
+    with settings(spark, {SKEW_THRESHOLD_SETTING: "40k" if split_crowded else "256m"}):
+        crowded = crowded_keys(stored, "key")
     assert crowded == [7] * split_crowded
 
     summed = with_running_total(stored, "total", F.col("value"), ["key", "day", "tie"], crowded)

@@ -5,14 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from permitlake.feeds import CLASSES
+from permitlake.feeds import CLASSES, EXAMS
 from permitlake.incremental.loads import loaded_between
 from permitlake.operators.joins import lookup
+from permitlake.operators.running import SKEW_THRESHOLD_SETTING, crowded_keys
 from permitlake.plans.bronze import bronze_rows
-from permitlake.queries import alerts, compliance, dashboard, quality
+from permitlake.queries import alerts, compliance, dashboard, incremental, quality, tables
 from permitlake.queries.inputs import YEAR_END_CLOSE, cleaned_feed, current_feed
 from permitlake.sources.tables import read_feed
-from tests.support import RUN, plan_of, settings
+from tests.support import RUN, assert_same_table, plan_of, settings, sql_result
 
 
 @pytest.mark.parametrize(
@@ -65,7 +66,7 @@ def test_lookup_splits_a_hot_key_when_nothing_can_be_broadcast(spark, how):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "40",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        SKEW_THRESHOLD_SETTING: "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
@@ -73,3 +74,11 @@ def test_lookup_splits_a_hot_key_when_nothing_can_be_broadcast(spark, how):
         joined = lookup(rows, sizes, "key", how)
         assert joined.toArrow().num_rows == 200_000
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("query", [tables.fact_classes, incremental.exam_reload_merge])
+def test_results_are_the_same_when_the_placeholder_id_is_split(spark, awkward_data, query):
+    with settings(spark, {SKEW_THRESHOLD_SETTING: "4k"}):
+        for spec in (CLASSES, EXAMS):
+            assert 9_999_999_999 in crowded_keys(cleaned_feed(spark, awkward_data, spec), "subject_id")
+        assert_same_table(query(spark, awkward_data), sql_result(query.__name__, awkward_data))
