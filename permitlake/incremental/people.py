@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitlake.config import DEFAULT_POLICY, Policy
-from permitlake.feeds import FEEDS, REGISTRY, Feeds
+from permitlake.feeds import FEEDS, REGISTRY, Feeds, arrival_order
 from permitlake.functions.numbers import or_else
 from permitlake.incremental.loads import IncrementalJob
 from permitlake.operators.changes import differences
+from permitlake.operators.dedup import keep_latest
 from permitlake.operators.frames import stack
 from permitlake.operators.joins import restrict_to
 from permitlake.operators.ordering import with_dense_keys
@@ -106,7 +107,9 @@ class ComplianceRefresh(IncrementalJob):
 
     def merge_evidence(self, batch: int, new_evidence: DataFrame) -> None:
         """`merge` for rows that have been through `evidence` already."""
-        arrived = self._evidence.append(batch, new_evidence)
+        # Nearly every batch touches the placeholder id, so its superseded rows must not pile up in the history.
+        grain = ["subject_id", "event_date", "feed", "class_type", "exam_type"]
+        arrived = self._evidence.append(batch, keep_latest(new_evidence, grain, arrival_order(new_evidence)))
         touched = arrived.select("subject_id").distinct()
         earlier = restrict_to(self._evidence.read(before=batch), touched)
         history = earlier.unionByName(arrived)

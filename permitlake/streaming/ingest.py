@@ -52,14 +52,14 @@ class FileIngest(StreamJob):
 
     def absorb(self, batch: int, rows: DataFrame) -> None:
         earlier = self.deliveries.read(before=batch)
-        arrived = self.stage("files", stack([rows, self.folder.empty_and_large_files(known=earlier)]))
+        arrived = self.staging.write("files", stack([rows, self.folder.empty_and_large_files(known=earlier)]))
         logged = self.deliveries.append(batch, self._mark_redeliveries(arrived, earlier))
         fresh = arrived.join(logged.where("NOT is_redelivery"), "file_path", "left_semi")
 
         def append(name: str, table: DataFrame) -> DataFrame:
             return BatchLog(self.spark, f"{self.root}/{name}", table.schema).append(batch, table)
 
-        scan = self.stage("scan", scan_lines(fresh, self.folder.layout))
+        scan = self.staging.write("scan", scan_lines(fresh, self.layout, self.staging))
         self.refused.append(batch, scanned_files(scan).where("NOT accepted"))
         self.audit.append(batch, store_scan(scan, RunContext(datetime.now(UTC)), append))
 

@@ -64,9 +64,10 @@ class StreamJob(ABC):
     def cleaned_stream(self, spec: FeedSpec) -> DataFrame:
         return clean_raw(self.raw_stream(spec), spec, self.policy)
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Compute rows once for this micro-batch. The next one overwrites them, so nothing piles up."""
-        return Warehouse(self.spark, self.root).write(f"staging/{name}", rows)
+    @property
+    def staging(self) -> Warehouse:
+        """Where a micro-batch keeps intermediate tables. The next one overwrites them, so nothing piles up."""
+        return Warehouse(self.spark, f"{self.root}/staging")
 
     def _handle(self, rows: DataFrame, batch: int) -> None:
         self.absorb(batch, rows)
@@ -78,4 +79,4 @@ class AggregatingStreamJob(StreamJob):
     def _handle(self, rows: DataFrame, batch: int) -> None:
         # Computing the batch in full is what commits the state, so it must happen even on a replay
         # that finds the tables up to date.
-        self.absorb(batch, self.stage("changed_groups", rows))
+        self.absorb(batch, self.staging.write("changed_groups", rows))
