@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 
 
@@ -36,9 +36,15 @@ class Policy:
 
     @classmethod
     def from_json(cls, text: str) -> "Policy":
-        """The default policy with the settings of a JSON object applied. An unknown setting is an error."""
-        settings = json.loads(text)
-        return cls(**{name: tuple(v) if isinstance(v, list) else v for name, v in settings.items()})
+        """The default policy with the settings of a JSON object applied. Refuses unknown names and wrong types."""
+        settings = {name: tuple(v) if isinstance(v, list) else v for name, v in json.loads(text).items()}
+        defaults = asdict(cls())
+        for name, value in settings.items():
+            if name not in defaults:
+                raise TypeError(f"'{name}' is not a policy setting")
+            if type(value) is not type(defaults[name]):
+                raise TypeError(f"'{name}' needs a value like {json.dumps(defaults[name])}")
+        return cls(**settings)
 
 
 DEFAULT_POLICY = Policy()

@@ -21,33 +21,33 @@ from permitlake.sources.tables import read_table
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the four fraud rules and store their findings as one keyed table."""
+    """The stored alerts table: everything that the four fraud rules find, keyed and with a severity."""
     table = alerts.alerts_table(find_alerts(cleaned_feeds(spark, data_dir)), new_run())
     return new_warehouse(spark).write(FRAUD_ALERTS, table).drop("event_date", "detected_at")
 
 
 def alert_fast_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag people whose first and last class are under three days apart."""
+    """People whose whole training took under three days, which suggests it exists only on paper."""
     return alerts.fast_training(cleaned_feed(spark, data_dir, CLASSES))
 
 
 def alert_licence_without_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag people who hold an active licence with no exam on record."""
+    """People licensed although no exam centre has ever seen them."""
     return alerts.licence_without_exams(current_feed(spark, data_dir, REGISTRY), cleaned_feed(spark, data_dir, EXAMS))
 
 
 def alert_conflicting_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag exams recorded as both passed and failed for one person, type and day."""
+    """Exams whose result was reported both ways, as when a failure is overwritten with a pass."""
     return alerts.conflicting_results(exam_conflicts(cleaned_feed(spark, data_dir, EXAMS)))
 
 
 def alert_instructor_overload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag instructors with more than ten classes on one day."""
+    """Days on which one instructor signed for over ten classes, more than anyone can teach."""
     return alerts.instructor_overload(current_feed(spark, data_dir, CLASSES))
 
 
 def alert_instructor_collusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the exam days on which an instructor's students passed more than half of their exams."""
+    """Exam days that went well for most of one instructor's students: a first, broad sign of collusion."""
     return alerts.instructor_collusion(current_feed(spark, data_dir, CLASSES), current_feed(spark, data_dir, EXAMS))
 
 
@@ -57,20 +57,20 @@ def instructor_pass_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the alerts that each configured set of thresholds would raise."""
+    """The number of alerts under each configured set of thresholds, to size the workload before adopting one."""
     (classes,) = stored(current_feed(spark, data_dir, CLASSES))
     return alerts.compare_policies(classes, read_table(spark, data_dir, "alert_policies"))
 
 
 def alert_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the alerts into messages, critical ones singly, high ones daily and medium ones weekly."""
+    """The messages waiting in the outbox. The less severe the alerts, the more of them share a message."""
     table = alerts.alerts_table(find_alerts(cleaned_feeds(spark, data_dir)), new_run())
     messages = write_digests(new_warehouse(spark), table)
     return messages.select("first_alert_key", "cadence", "period_start", "alerts", "subjects", "first_detail")
 
 
 def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the hundred most urgent people who hold a licence without a complete process."""
+    """The hundred people to investigate first among those licensed without a complete process."""
     cleaned = cleaned_feeds(spark, data_dir)
     return investigation.investigation_queue(compliance.standing(cleaned), find_alerts(cleaned))
 
@@ -81,7 +81,7 @@ def completion_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subject_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one JSON document per person, with their tier, alerts and timeline, for lookup by id."""
+    """Each person's case file: their tier, the alerts against them and everything on record, by date."""
     cleaned = cleaned_feeds(spark, data_dir)
     silver = Feeds(*stored(*cleaned.map(current)))
     people = compliance.compliance_table(with_subject_keys(compliance.assess(silver)), new_run())

@@ -35,37 +35,37 @@ def _milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compliance_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile each person's exams and training with the licence registry, and assign a risk tier."""
+    """The central table: what each person has completed, what licence they hold, and their risk tier."""
     people = with_subject_keys(compliance.assess(cleaned_feeds(spark, data_dir).map(current)))
     return new_warehouse(spark).write(COMPLIANCE_TABLE, compliance.compliance_table(people, new_run()))
 
 
 def exam_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each person's fitness exams and say whether they are complete."""
+    """Per examinee: which exams they sat, how they did, and whether that meets the requirement."""
     summary = compliance.exam_summary(current_feed(spark, data_dir, EXAMS))
     return summary.select("subject_id", *compliance.EXAM_COLUMNS)
 
 
 def class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each person's classes and say whether their training is complete."""
+    """Per student: their theory and practice classes and hours, and whether that meets the requirement."""
     summary = compliance.class_summary(current_feed(spark, data_dir, CLASSES))
     return summary.select("subject_id", *compliance.CLASS_COLUMNS)
 
 
 def completed_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List everyone who finished both exams and training, and whether the registry agrees."""
+    """The people entitled to a licence, with the status that the registry actually gives them."""
     return measures.completed_subjects(compliance.standing(cleaned_feeds(spark, data_dir)))
 
 
 def accent_folding_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the people whose completion would change if accented class and exam types were recognised."""
+    """Whose verdict the policy setting `fold_accents` would change, to weigh up before switching it on."""
     raw, folding = read_feeds(spark, data_dir), Policy(fold_accents=True)
     folded = compliance.standing(raw.map(clean_raw, folding), folding)
     return completion_changes(compliance.standing(raw.map(clean_raw)), folded, "folded")
 
 
 def exam_retakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow failed exams to their retakes, and show who is incomplete only because of an old failure."""
+    """What happened after each failed exam, and who would be complete if a passed retake cleared it."""
     return history.exam_retakes(current_feed(spark, data_dir, EXAMS))
 
 
@@ -75,29 +75,29 @@ def licence_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def licence_status_at_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every class the licence status that was in force on its day."""
+    """For each class, what licence its student held that day; an active one is worth a look."""
     return history.licence_status_at_class(current_feed(spark, data_dir, CLASSES), _daily_updates(spark, data_dir))
 
 
 def licence_before_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find licences activated too early, also where the record has been completed since."""
+    """People licensed before they qualified. Today's tier hides those who made up for it later."""
     return history.licence_before_completion(_milestones(spark, data_dir), _daily_updates(spark, data_dir))
 
 
 def process_speed_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many starters of each month complete the process, and how fast."""
+    """Per starting month, the people who got through and the days it took: what normal speed looks like."""
     return history.process_speed_cohorts(_milestones(spark, data_dir))
 
 
 def risk_month_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the people in each risk tier as things stood at the end of each reported month."""
+    """The size of each risk tier as things stood at every month's end, to show the trend."""
     last_day = REPORTING_TIME.date() - timedelta(days=1)
     registry = cleaned_feed(spark, data_dir, REGISTRY)
     return history.risk_at_month_ends(_milestones(spark, data_dir), registry, FIRST_REPORTED_MONTH, last_day)
 
 
 def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the people who moved between risk tiers since the year-end close."""
+    """The flows between tiers since the year-end close, and whether licence or completion drove them."""
     cleaned = cleaned_feeds(spark, data_dir)
     at_close = Feeds(*(loaded_between(rows, None, YEAR_END_CLOSE) for rows in cleaned))
     return history.risk_transitions(compliance.standing(at_close), compliance.standing(cleaned))

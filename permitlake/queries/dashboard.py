@@ -10,22 +10,22 @@ from permitlake.queries.inputs import cleaned_feeds, current_feed, find_alerts,
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the people in each of the four risk tiers."""
+    """How the population divides over the four risk tiers."""
     return measures.risk_distribution(standing(cleaned_feeds(spark, data_dir)))
 
 
 def completion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many people finished their exams, their training and both."""
+    """Where people fall short: how many of all those seen completed exams, training and the whole process."""
     return measures.completion_funnel(standing(cleaned_feeds(spark, data_dir)))
 
 
 def measures_general(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People, completion and risk tiers, by licence status and in total."""
+    """People, completion and risk tiers for each licence status, and overall."""
     return measures.general_measures(standing(cleaned_feeds(spark, data_dir)), by="licence_status")
 
 
 def measures_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exam completion and pass ratio, by risk tier and in total."""
+    """Exam completion and pass ratio for each risk tier, and overall."""
     return measures.exam_measures(standing(cleaned_feeds(spark, data_dir)), by="risk_tier")
 
 
@@ -42,12 +42,12 @@ def measures_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measures_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts by severity, as a daily timeline with a total."""
+    """When the suspicious events took place: alerts of each severity per day, and overall."""
     return measures.alert_measures(find_alerts(cleaned_feeds(spark, data_dir)))
 
 
 def measures_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classes, exams and people by month, quarter, year and kind of day, with subtotals."""
+    """Classes, exams and people at every level of the calendar, weekdays and weekends apart and together."""
     return measures.calendar_measures(current_feed(spark, data_dir, CLASSES), current_feed(spark, data_dir, EXAMS))
 
 
@@ -57,5 +57,5 @@ def measures_by_instructor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measures_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily activity with to-date totals, a trailing pass ratio and the figure of a year before."""
+    """Each day's activity in context: its month and year so far, the last 30 days, and a year earlier."""
     return measures.daily_measures(current_feed(spark, data_dir, CLASSES), current_feed(spark, data_dir, EXAMS))

@@ -23,13 +23,13 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score instructors by the company they keep, spreading critical risk between them and their students."""
+    """A risk score per instructor, high if their students, or those students' other instructors, are risky."""
     cleaned = cleaned_feeds(spark, data_dir)
     return networks.risk_propagation(current(cleaned.classes, CLASSES), standing(cleaned))
 
 
 def instructor_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the misspellings of each instructor's name, which split their workload and can hide overload."""
+    """Which instructor names are typos of one another, and the spelling to use for each group."""
     return networks.instructor_aliases(current_feed(spark, data_dir, CLASSES))
 
 
@@ -40,33 +40,33 @@ def alert_overload_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subject_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each person's fraud features on speed, timing and their instructors' pass rates."""
+    """The nine figures per person that all the fraud scores are computed from."""
     cleaned = cleaned_feeds(spark, data_dir)
     classes, exams = stored(current(cleaned.classes, CLASSES), current(cleaned.exams, EXAMS))
     return features.subject_features(classes, exams, daily_updates(cleaned.registry))
 
 
 def anomaly_robust_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how far each person lies from the typical record, and name the feature that stands out."""
+    """An anomaly score that is easy to explain: the person's most extreme feature, and how extreme it is."""
     return robust_scores(materialize(subject_features(spark, data_dir)))
 
 
 def anomaly_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn without labels whose records are unusual, with an isolation forest, and flag the top percent."""
+    """An anomaly score from an isolation forest, which needs no verdicts. The highest 1% are flagged."""
     people, model = materialize(subject_features(spark, data_dir)), new_warehouse(spark)
     train_forest(people, model)
     return flag_top_percent(score_with_forest(people, model))
 
 
 def anomaly_autoencoder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train an autoencoder on the features, score everyone by reconstruction error, and flag the top percent."""
+    """An anomaly score for odd combinations of features, from an autoencoder. The highest 1% are flagged."""
     people, model = materialize(subject_features(spark, data_dir)), new_warehouse(spark)
     train_autoencoder(people, model)
     return flag_top_percent(score_with_autoencoder(people, model))
 
 
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the investigators' earlier verdicts to give every person a probability of fraud."""
+    """Each person's probability of fraud, going by what investigators confirmed in earlier cases."""
     reviews, model = read_table(spark, data_dir, "case_reviews"), new_warehouse(spark)
     people = materialize(label_people(subject_features(spark, data_dir), reviews, HOLDOUT_START))
     train_classifier(people, model)

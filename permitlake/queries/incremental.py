@@ -28,27 +28,27 @@ def _exam_extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def silver_classes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the silver classes current by upserting only newly loaded rows, late ones and corrections included."""
+    """The silver classes as built load by load, each with the loads that first and last wrote it."""
     return _after_all_loads(spark, ClassUpsert, read_feed(spark, data_dir, CLASSES)).drop("loaded_at")
 
 
 def stable_subject_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the person dimension with each load, never changing a key once it is issued."""
+    """Person keys that other systems can hold on to, since later loads only ever add new ones."""
     return _after_all_loads(spark, StableSubjectKeys, *read_feeds(spark, data_dir))
 
 
 def licence_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the licence history, splitting and joining its intervals when updates come late."""
+    """The licence history as built load by load, each version with the load that last changed it."""
     return _after_all_loads(spark, LicenceHistory, read_feed(spark, data_dir, REGISTRY))
 
 
 def compliance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reassess only the people whom each load touches, and count how often their tier changed."""
+    """Each person's verdict, reassessed only when a load concerns them, and how often their tier moved."""
     return _after_all_loads(spark, ComplianceRefresh, *read_feeds(spark, data_dir))
 
 
 def alert_ticket_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the fraud rules after each load, opening, updating and closing one ticket per distinct alert."""
+    """The investigators' tickets after a run on each load: one per alert, however often it is raised."""
     cleaned, tickets = cleaned_feeds(spark, data_dir), AlertTickets(spark, scratch_path(spark, "incremental"))
     for run_no, end in enumerate(LOAD_ENDS, start=1):
         tickets.record_run(run_no, find_alerts(Feeds(*(loaded_between(rows, None, end) for rows in cleaned))))
@@ -56,7 +56,7 @@ def alert_ticket_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare a fresh exam extract with the earlier loads by row hash: what was added, removed or changed."""
+    """The exams that a fresh full extract tells differently from what was loaded before."""
     return exam_changes(*map(fingerprinted_exams, _exam_extracts(spark, data_dir))).select(
         "subject_id",
         or_else("exam_type", NONE).alias("exam_type"),
@@ -69,7 +69,7 @@ def load_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exam_reload_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply only the inserts, updates and deletes of a fresh extract to the stored silver exams."""
+    """The silver exams brought in line with a fresh extract, each with what the merge did to it."""
     first, fresh = _exam_extracts(spark, data_dir)
     exams = ExamReload(spark, scratch_path(spark, "incremental"))
     exams.initialise(first)
@@ -78,7 +78,7 @@ def exam_reload_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update a month-partitioned class table after the year-end close, rewriting only the months affected."""
+    """Each month of the class table before and after the rows that came since the year-end close."""
     raw, table = read_feed(spark, data_dir, CLASSES), MonthlyClasses(spark, scratch_path(spark, "incremental"))
     table.backfill(loaded_between(raw, None, YEAR_END_CLOSE))
     before = materialize(table.monthly_totals().toDF("month_start", "rows_before", "hours_before"))

@@ -27,7 +27,7 @@ def _ingested(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
 
 
 def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each file's header against the columns its feed requires, naming the missing and the extra ones."""
+    """Which files can be loaded, and which columns their senders have left out or added."""
     return check_headers(read_table(spark, data_dir, "feed_files")).select(
         "file_id",
         "accepted",
@@ -37,18 +37,18 @@ def schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hash every delivered file for the audit trail, and find the files that were delivered before."""
+    """Each file's size and SHA-256, with the earliest identical file, so that a resend is recognised."""
     return fingerprints(from_archive(read_table(spark, data_dir, "feed_files")))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read a folder of dirty CSV files, each by its own header, into numbered lines of text fields."""
+    """Every data line of the accepted files, numbered and split into named fields, before any validation."""
     lines = scan_lines(restored_folder(spark, data_dir).read()).where("line_no > 0")
     return lines.select("file_id", "line_no", F.isnotnull("malformed_line").alias("malformed"), *TEXT_FIELDS)
 
 
 def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a folder of CSV files into bronze and the quarantine, and return each file's audit record."""
+    """The audit record of each delivered file after loading: how many lines were kept, and why not the rest."""
     warehouse = new_warehouse(spark)
     ingest_deliveries(warehouse, restored_folder(spark, data_dir).read(), new_run())
     counts = ("raw_rows", "valid_rows", "error_rows", "malformed_rows", "invalid_id_rows", "duplicate_rows")
@@ -56,7 +56,7 @@ def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extra_columns_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry columns that only some files have through bronze and silver, and list the values that arrive."""
+    """The values of columns nobody asked for, as they arrive in silver on the rows that survive."""
     warehouse, run = new_warehouse(spark), new_run()
     ingest_deliveries(warehouse, from_archive(read_archive(spark, data_dir)), run)
     bronze = warehouse.read_layer("bronze")
@@ -71,25 +71,25 @@ def extra_columns_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate, fingerprint, deduplicate and type the three raw feeds, and return the stored bronze rows."""
+    """The raw rows that ingestion keeps: those with a valid id, each distinct row once, with its hash."""
     columns = ("feed", "row_seq", "subject_id", "class_hours", "event_date", "row_hash")
     return _ingested(spark, data_dir, "bronze").select(*columns)
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the raw feeds and return every rejected row, unchanged and with its reason."""
+    """The raw rows that ingestion rejects, as delivered and with the reason, for senders to correct."""
     columns = ("feed", "row_seq", "subject_id", "event_date", "row_hash", "error_reason")
     return _ingested(spark, data_dir, "quarantine").select(*columns)
 
 
 def unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the bronze rows that silver drops because their date is missing or cannot be read."""
+    """The rows that pass ingestion but never reach silver, because their date is missing or makes no sense."""
     bronze = read_feeds(spark, data_dir).map(bronze_rows, new_run())
     return stack(map(undated_rows, bronze)).select("feed", "row_seq", "subject_id", "event_date", "reason")
 
 
 def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest after each of the three loads, and read the audit log back as a history of volumes and rejects."""
+    """How volumes and rejects grew from load to load, according to the audit log of three ingestions."""
     warehouse, raw = new_warehouse(spark), read_feeds(spark, data_dir)
     for end in LOAD_ENDS:
         seen = Feeds(*(loaded_between(rows, None, end) for rows in raw))

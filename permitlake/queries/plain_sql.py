@@ -1,7 +1,8 @@
 """The results of the queries stated in plain DuckDB SQL, as an independent check on the Spark code.
 
-Each file in `sql/` is one SELECT over the input tables. Where it needs the result of another file it
-says so in a line `-- uses: first, second`, and that file is put before it as a common table expression.
+`sql/` has a folder for each module of queries, and one for the steps they share. Each file is one SELECT
+over the input tables. Where it needs the result of another file it says so in a line
+`-- uses: first, second`, and that file is put before it as a common table expression.
 `${other}` stands for the whole of another file as a subquery, and `${other: part=variant}` for the same
 with one of the files it builds on exchanged, such as all raw rows for those of an earlier date.
 """
@@ -10,13 +11,17 @@ import re
 from collections.abc import Mapping
 from importlib.resources import files
 
-_FOLDER = files(__package__) / "sql"
+_FILES = {
+    file.name.removesuffix(".sql"): file
+    for folder in (files(__package__) / "sql").iterdir()
+    for file in folder.iterdir()
+}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _SUBQUERY = re.compile(r"\$\{(\w+)(?:: (\w+)=(\w+))?\}")
 
 
 def exists(name: str) -> bool:
-    return (_FOLDER / f"{name}.sql").is_file()
+    return name in _FILES
 
 
 def statement(name: str, variants: Mapping[str, str] | None = None) -> str:
@@ -25,7 +30,7 @@ def statement(name: str, variants: Mapping[str, str] | None = None) -> str:
 
     def add(part: str) -> None:
         if part not in parts:
-            text = (_FOLDER / f"{(variants or {}).get(part, part)}.sql").read_text(encoding="utf-8")
+            text = _FILES[(variants or {}).get(part, part)].read_text(encoding="utf-8")
             for line in _USES.findall(text):
                 for needed in line.split(", "):
                     add(needed)

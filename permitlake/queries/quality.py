@@ -17,17 +17,17 @@ from permitlake.sources.tables import read_feed, read_feeds, read_table
 
 
 def raw_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count repeated rows and nulls in the raw feeds, before any cleaning."""
+    """How dirty the feeds are on arrival: their share of copies, and of nulls in each field."""
     return stack(read_feeds(spark, data_dir).map(quality.raw_profile))
 
 
 def quality_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the declared data rules against the raw feeds and report each rule's outcome."""
+    """Whether each expectation in the `quality_rules` table holds, and how many raw rows break it."""
     return quality.check_rules(read_feeds(spark, data_dir), read_table(spark, data_dir, "quality_rules"))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw row between the source and silver, by feed and month of loading."""
+    """Why silver is smaller than the source: the rows lost at each step, per feed and month of loading."""
     return stack(read_feeds(spark, data_dir).map(quality.reconcile_layers))
 
 
@@ -37,17 +37,17 @@ def recoverable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exam_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the exams of each type that is not one of the three recognised."""
+    """The exam types that count towards no requirement, such as misspellings, and how common each is."""
     return quality.exam_type_violations(current_feed(spark, data_dir, EXAMS))
 
 
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the three feeds overlap in people, and how much inconsistency comes from absence in one."""
+    """People by the feeds that know them, which separates missing data from real contradictions."""
     return quality.feed_coverage(standing(cleaned_feeds(spark, data_dir)))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the silver tables and both facts: copies, nulls and exact statistics of every column."""
+    """The stored profile of every silver and fact column: nulls, copies, and exact statistics of numbers."""
     run = new_run()
     warehouse = warehouse_with_silver(spark, data_dir, run)
     layers.build_gold(warehouse, run)
@@ -55,7 +55,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the nine foreign keys of the stored star for nulls, orphans and unused dimension rows."""
+    """Whether reports can trust the star's joins: the state of each of its nine foreign keys."""
     run = new_run()
     warehouse = warehouse_with_silver(spark, data_dir, run)
     layers.build_dimensions(warehouse, run)
@@ -69,7 +69,7 @@ def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the class fact's numeric columns in one pass, with sketched quartiles and distinct counts."""
+    """A one-scan stand-in for the exact profile of the class fact, from sketches."""
     columns = ("class_key", "subject_key", "date_key", "instructor_key", "class_hours", "running_hours")
     return approximate_statistics(fact_classes(spark, data_dir), columns)
 
@@ -81,5 +81,5 @@ def approx_distinct_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find placeholder ids and shared instructor accounts: values on a suspicious share of the class rows."""
+    """Ids and instructor names on about 1% of the class rows or more, too many for one real person."""
     return sketches.frequent_keys(read_feed(spark, data_dir, CLASSES))

@@ -25,42 +25,42 @@ def _replayed(spark: SparkSession, data_dir: str, job_type: type[StreamJob], *fe
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest CSV files as they land, each content once, however often it is delivered."""
+    """Per distinct file content that landed: how often it came, and the rows stored for it, once."""
     job = _new_job(spark, FileIngest)
     replay_archive(job, read_archive(spark, data_dir), pauses=[YEAR_END_CLOSE])
     return job.read()
 
 
 def stream_bronze_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and deduplicate class rows continuously into bronze, with a quarantine."""
+    """The bronze classes as a stream builds them, turning repeats away however late they come."""
     return _replayed(spark, data_dir, BronzeIngest, CLASSES).select("row_seq", *CLASSES.fields, "row_hash")
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor each feed's volume, rejects and lateness per day of loading."""
+    """A daily health record per feed: rows received, unusable rows, and how far behind events they are."""
     return _replayed(spark, data_dir, FeedMonitor, *FEEDS)
 
 
 def stream_registry_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each person's licence status current from updates that come out of order."""
+    """Each person's newest licence update, whatever order the updates arrived in."""
     return _replayed(spark, data_dir, RegistryState, REGISTRY)
 
 
 def stream_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every person's risk tier current from all three feeds."""
+    """Each person's verdict, revised whenever a row about them arrives on any feed."""
     return _replayed(spark, data_dir, ComplianceState, *FEEDS)
 
 
 def stream_conflicting_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one critical alert as soon as a pass and a failure of the same exam have both arrived."""
+    """The log of exams reported both ways, each entered in the micro-batch that revealed it."""
     return _replayed(spark, data_dir, ConflictingResults, EXAMS)
 
 
 def stream_licence_without_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch for active licences without exams, and withdraw the alert when the evidence arrives."""
+    """The licences without exams that still stand once late exams and updates have cleared the others."""
     return _replayed(spark, data_dir, LicenceWithoutExams, EXAMS, REGISTRY)
 
 
 def stream_instructor_overload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each instructor's daily classes through repeats and corrections, flagging days above ten."""
+    """The overloaded instructor days that still stand once corrections have moved classes around."""
     return _replayed(spark, data_dir, InstructorOverload, CLASSES)

@@ -30,38 +30,38 @@ def _stored_in_order(raw: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def silver_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and deduplicate the driving-school classes, with each person's running hours."""
+    """The classes in force once corrections are applied, with each person's hours so far."""
     return _silver(spark, data_dir, CLASSES)
 
 
 def silver_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and deduplicate the fitness exams, with each person's running count of passes."""
+    """The exams in force once corrections are applied, with each person's passes so far."""
     return _silver(spark, data_dir, EXAMS)
 
 
 def silver_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the registry's updates to each person's current licence status and its age."""
+    """What the registry last said about each person, and how many days ago."""
     return _silver(spark, data_dir, REGISTRY)
 
 
 def dim_subject(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the person dimension: everyone with a usable row in any feed."""
+    """The stored person dimension: a dense key for everyone with a usable row in any feed."""
     people = star.dim_subject(_people_and_days(read_feeds(spark, data_dir)), new_run())
     return new_warehouse(spark).write("gold/dim_subject", people).drop("created_at")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the calendar dimension from the days that occur in silver."""
+    """Each day on which something happened, with its key and the attributes that reports group by."""
     return star.dim_date(_people_and_days(read_feeds(spark, data_dir)))
 
 
 def dim_instructor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the instructor dimension from the cleaned names on the classes in force."""
+    """Each cleaned instructor name with its key, in order of first appearance."""
     return star.dim_instructor(current_feed(spark, data_dir, CLASSES))
 
 
 def dim_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the current-licence dimension, with keys to the person and the day."""
+    """The stored licence dimension: one row per registered person, tied to the star by keys."""
     raw, run = read_feeds(spark, data_dir), new_run()
     seen = _people_and_days(raw)
     subjects, dates = concurrently(spark, lambda: star.dim_subject(seen, run), lambda: star.dim_date(seen))
@@ -70,7 +70,7 @@ def dim_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the class fact table, with keys to the person, the day and the instructor."""
+    """One row per class in force, with keys in place of its person, day and instructor."""
     raw = read_feeds(spark, data_dir)
     classes = _stored_in_order(raw.classes, CLASSES)
     seen = _people_and_days(raw)._replace(classes=classes)
@@ -84,7 +84,7 @@ def fact_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the exam fact table, with keys to the person and the day."""
+    """One row per exam in force, with keys in place of its person and day."""
     raw = read_feeds(spark, data_dir)
     seen = _people_and_days(raw)
     exams, subjects, dates = concurrently(

@@ -181,12 +181,14 @@ def test_missing_kpis_are_zero_in_the_executive_summary(spark):
     assert rows_of(measures.executive_summary(figures)) == [(3, 0.0, 0.0, 0.0, 0, 0.0, 0, 0, (0, 0, 3, 0))]
 
 
-def test_policy_is_read_from_json_and_refuses_unknown_settings():
+def test_policy_is_read_from_json_and_refuses_bad_settings():
     assert Policy.from_json('{"min_span_days": 5, "pass_results": ["apto"]}') == Policy(
         min_span_days=5, pass_results=("apto",)
     )
     with pytest.raises(TypeError, match="min_span"):
         Policy.from_json('{"min_span": 5}')
+    with pytest.raises(TypeError, match="pass_results"):
+        Policy.from_json('{"pass_results": "apto"}')
 
 
 def test_run_context_reports_in_utc():

@@ -10,10 +10,10 @@ from permitlake.incremental.loads import loaded_between
 from permitlake.operators.joins import lookup
 from permitlake.operators.running import SKEW_THRESHOLD_SETTING, crowded_keys
 from permitlake.plans.bronze import bronze_rows
-from permitlake.queries import alerts, compliance, dashboard, incremental, quality, tables
+from permitlake.queries import alerts, compliance, dashboard, fraud, incremental, quality, tables
 from permitlake.queries.inputs import YEAR_END_CLOSE, cleaned_feed, current_feed
 from permitlake.sources.tables import read_feed
-from tests.support import RUN, assert_same_table, plan_of, settings, sql_result
+from tests.support import RUN, assert_same_table, plan_of, rows_of, settings, sql_result
 
 
 @pytest.mark.parametrize(
@@ -82,3 +82,15 @@ def test_results_are_the_same_when_the_placeholder_id_is_split(spark, awkward_da
         for spec in (CLASSES, EXAMS):
             assert 9_999_999_999 in crowded_keys(cleaned_feed(spark, awkward_data, spec), "subject_id")
         assert_same_table(query(spark, awkward_data), sql_result(query.__name__, awkward_data))
+
+
+@pytest.mark.parametrize("query", [tables.fact_exams, fraud.fraud_rings])
+def test_a_result_is_recomputed_alike_after_all_executor_data_is_lost(spark, sample_data, query):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = query(spark, sample_data)
+        before = rows_of(result)
+        context = spark.sparkContext._jsc
+        context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+        for cached in context.getPersistentRDDs().values():
+            cached.unpersist(True)
+        assert rows_of(result) == before != []
