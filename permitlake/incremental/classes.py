@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitlake.config import DEFAULT_POLICY, Policy
-from permitlake.feeds import CLASSES
+from permitlake.feeds import CLASSES, arrival_order
 from permitlake.functions.dates import month_start
 from permitlake.functions.numbers import total
 from permitlake.incremental.loads import IncrementalJob
@@ -15,7 +15,6 @@ from permitlake.operators.running import crowded_keys
 from permitlake.plans.silver import clean_raw, current, with_running_hours
 from permitlake.storage.batches import KeyedTable
 from permitlake.storage.filesystem import Folder, escape_glob
-from permitlake.storage.scratch import materialize
 from permitlake.storage.warehouse import Warehouse
 
 CLASS_SCHEMA = """
@@ -34,7 +33,7 @@ class ClassUpsert(IncrementalJob):
         self.table = KeyedTable(spark, f"{root}/classes", schema, CLASSES.grain)
 
     def merge(self, batch: int, raw: DataFrame) -> None:
-        arrived = materialize(current(clean_raw(raw, CLASSES, self.policy), CLASSES).select(*_CLASS_COLUMNS))
+        arrived = clean_raw(raw, CLASSES, self.policy).select(*_CLASS_COLUMNS)
         stored = self.table.read(before=batch, among=arrived.select("subject_id").distinct())
         candidates = stack(
             [
@@ -42,9 +41,12 @@ class ClassUpsert(IncrementalJob):
                 arrived.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)}),
             ]
         )
-        # A class has two candidates at most: the stored row and this batch's.
-        first_batch = F.min("first_batch").over(Window.partitionBy(*CLASSES.grain))
-        winners = current(candidates.withColumn("first_batch", first_batch), CLASSES)
+        by_arrival = F.struct(*arrival_order(raw), "class_hours", "instructor", "last_batch", "stored_hours")
+        winners = (
+            candidates.groupBy(*CLASSES.grain)
+            .agg(F.max(by_arrival).alias("latest"), F.min("first_batch").alias("first_batch"))
+            .select(*CLASSES.grain, "latest.*", "first_batch")
+        )
         repaired = with_running_hours(winners, crowded_keys(candidates, "subject_id"))
         self.table.merge(batch, repaired.where(f"last_batch = {batch} OR NOT (running_hours <=> stored_hours)"))
 

@@ -20,8 +20,11 @@ def digest(text: Column | str) -> Column:
 
 def one_edit_links(texts: DataFrame, name: str) -> DataFrame:
     """Edges (`src`, `dst`) between the `digest`s of texts that differ by one code point."""
+    # Texts are about to grow a hundredfold. A fixed number of partitions keeps Spark from merging them first.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = (
         texts.select(F.col(name).alias("text"))
+        .repartition(partitions, "text")
         .distinct()
         .withColumn("node", digest("text"))
         .withColumn("blanked", F.explode(F.lit([0, 1])))

@@ -11,7 +11,7 @@ from permitlake.functions.dates import is_weekend, month_start
 from permitlake.functions.numbers import total
 from permitlake.functions.parsing import LAST_YEAR
 from permitlake.operators.frames import stack
-from permitlake.operators.ordering import number_by_position, with_dense_keys
+from permitlake.operators.ordering import POSITION, number_by_position, with_dense_keys
 
 # Each star table and its own surrogate key.
 STAR_KEYS = {
@@ -71,7 +71,9 @@ def dim_date(silver: Feeds) -> DataFrame:
 
 def dim_instructor(classes: DataFrame) -> DataFrame:
     """The instructors of the silver classes, keyed in order of first appearance."""
-    firsts = classes.groupBy("instructor").agg(F.min(F.struct(*CLASSES.grain)).alias("first_class"))
+    # The position of stored silver gives the same order as a single number, which needs no sort to aggregate.
+    place = F.col(POSITION) if POSITION in classes.columns else F.struct(*CLASSES.grain)
+    firsts = classes.groupBy("instructor").agg(F.min(place).alias("first_class"))
     named = firsts.where(F.isnotnull("instructor"))
     return with_dense_keys(named, "instructor_key", ["first_class"]).drop("first_class")
 
@@ -138,7 +140,7 @@ def monthly_activity(star: Mapping[str, DataFrame]) -> DataFrame:
         [
             star["fact_classes"].select(*keys, "class_key", "class_hours"),
             star["fact_exams"].select(*keys, "exam_key", "passed"),
-            star["dim_registry"].select(*keys, "licence_status"),
+            star["dim_registry"].select(*keys, "registry_key"),
         ]
     )
     months = star["dim_date"].select("date_key", month_start("event_date").alias("month_start"))
@@ -150,8 +152,14 @@ def monthly_activity(star: Mapping[str, DataFrame]) -> DataFrame:
             total("class_hours").alias("total_hours"),
             F.count("exam_key").alias("exams"),
             F.count_if("passed").alias("passed_exams"),
-            F.max("licence_status").alias("licence_status"),
+            F.count("registry_key").alias("updates"),
         )
     )
     people = star["dim_subject"].select("subject_key", "subject_id")
-    return people.join(activity, "subject_key").drop("subject_key")
+    licences = star["dim_registry"].select("subject_key", "licence_status")
+    return (
+        people.join(activity, "subject_key")
+        .join(licences, "subject_key", "left")
+        .withColumn("licence_status", F.when(F.col("updates") > 0, F.col("licence_status")))
+        .drop("subject_key", "updates")
+    )

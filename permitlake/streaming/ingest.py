@@ -16,6 +16,7 @@ from permitlake.jobs.ingest import store_scan
 from permitlake.operators.frames import literal_table, stack
 from permitlake.operators.joins import lookup, restrict_to, without_keys
 from permitlake.plans.bronze import as_delivered, bronze_rows, last_copies, rejected_rows, stamp, typed
+from permitlake.session import concurrently
 from permitlake.sources.csv_lines import scan_lines, scanned_files
 from permitlake.sources.deliveries import STANDARD_LAYOUT, DeliveryFolder, Layout
 from permitlake.storage.batches import BatchLog, KeyedTable
@@ -60,8 +61,11 @@ class FileIngest(StreamJob):
             return BatchLog(self.spark, f"{self.root}/{name}", table.schema).append(batch, table)
 
         scan = self.staging.write("scan", scan_lines(fresh, self.layout, self.staging))
-        self.refused.append(batch, scanned_files(scan).where("NOT accepted"))
-        self.audit.append(batch, store_scan(scan, RunContext(datetime.now(UTC)), append))
+        concurrently(
+            self.spark,
+            lambda: self.refused.append(batch, scanned_files(scan).where("NOT accepted")),
+            lambda: self.audit.append(batch, store_scan(scan, RunContext(datetime.now(UTC)), append)),
+        )
 
     def _mark_redeliveries(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         """The first file of a content is one from an earlier batch, or else the earliest of this one."""

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from permitlake.cli import main
 from permitlake.config import Policy
 from permitlake.feeds import CLASSES, EXAMS, FEEDS, REGISTRY
 from permitlake.operators.frames import stack
@@ -100,6 +101,13 @@ def test_every_file_is_logged_once_and_every_content_stored_once(spark, new_job,
         assert stored == sum(expected[column].to_pylist())
 
 
+def test_command_line_catches_up_and_stops(spark, new_job):
+    job = new_job(RegistryState)
+    land_rows(job.landing, REGISTRY, raw_feed(spark, REGISTRY, [("1", "Activa", "2025-01-01")]))
+    main(["stream", "registry", f"--landing={job.landing}", f"--output={job.root}"])
+    assert rows_of(job.read(), "subject_id", "is_active") == [(1, True)]
+
+
 def test_a_conflict_is_raised_in_the_batch_that_completes_it_and_never_again(new_job):
     job = new_job(ConflictingResults)
     feed_one_by_one(job, *((EXAMS, ("1", "Medico", result, "2025-01-01")) for result in ("Aprobado", None, "No")))
