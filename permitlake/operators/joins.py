@@ -21,20 +21,26 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return rows.join(dimension.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
 
 
+def screen(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most rows that match none of the `keys` in all of their columns.
+
+    It prepares an exact join in which few rows have a partner. The keys' hashes are broadcast as a bitmap,
+    which has a fixed greatest size however many keys there are; more keys only let more rows through.
+    """
+    hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    word, bit = F.pmod(F.shiftright("_hash", 6), _BITMAP_WORDS), F.expr("shiftleft(1L, int(_hash & 63))")
+    bitmap = keys.select(hashed.alias("_hash")).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.withColumn("_hash", hashed).join(F.broadcast(bitmap), is_set, "left_semi").drop("_hash")
+
+
 def restrict_to(history: DataFrame, keys: DataFrame, screen_above_bytes: int = 1 << 30) -> DataFrame:
     """The rows of a stored table that match one of the distinct, non-null `keys` in all of their columns.
 
-    Too many keys to broadcast would make Spark shuffle all of a large history for every batch. So it is
-    first screened, where it is read, against a bitmap of the keys' hashes. The bitmap has a fixed greatest
-    size however many keys there are; more keys only let more rows through to the exact join.
+    Too many keys to broadcast would make Spark shuffle all of a large history for every batch, so a large
+    one is first screened where it is read.
     """
-    candidates = history
-    if source_bytes(history) > screen_above_bytes:
-        hashed = F.xxhash64(*(F.col(name).cast(history.schema[name].dataType) for name in keys.columns))
-        word, bit = F.pmod(F.shiftright("_hash", 6), _BITMAP_WORDS), F.expr("shiftleft(1L, int(_hash & 63))")
-        bitmap = keys.select(hashed.alias("_hash")).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-        candidates = history.withColumn("_hash", hashed).join(F.broadcast(bitmap), is_set, "left_semi")
+    candidates = screen(history, keys) if source_bytes(history) > screen_above_bytes else history
     return lookup(candidates, keys, keys.columns, "left_semi").select(*history.columns)
 
 
