@@ -42,8 +42,8 @@ class Training:
     max_docs_per_class: int = 10_000
     max_entries: int = 200_000
     discount: float = 0.75
-    min_odds_ratio: float = 4.0
-    min_evidence: float = 4.0
+    min_odds_ratio: float = 3.0
+    min_evidence: float = 3.0
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -157,11 +157,12 @@ def _examples(docs: DataFrame, labels: DataFrame, max_docs_per_class: int) -> Da
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A pair counts once per text, or one toxic text that repeats a harmless phrase would make it a mark."""
     for batch in portions(batches):
         contexts, words, offsets = _bigrams(batch["text"])
-        cells = (2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy())[owners_of(offsets)]
-        _, firsts, counts = np.unique(pair_hash(contexts, words) + cells, return_index=True, return_counts=True)
-        yield pa.record_batch({"context": contexts[firsts], "word": words[firsts], "cell": cells[firsts], "n": counts})
+        pairs = pd.DataFrame({"context": contexts, "word": words, "row": owners_of(offsets)}).drop_duplicates()
+        pairs["cell"] = (2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy())[pairs.pop("row")]
+        yield pa.RecordBatch.from_pandas(pairs.value_counts(sort=False).reset_index(name="n"))
 
 
 def _gather_counts(examples: DataFrame, max_entries: int) -> Counts:
