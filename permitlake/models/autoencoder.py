@@ -34,7 +34,7 @@ _MODEL_SCHEMA = f"""
 class AutoencoderSettings:
     hidden: tuple[int, ...] = (16, 4, 16)
     passes: int = 6
-    # Steps of one shard in one pass. With the batch size, enough to see each of its people at least once.
+    # The fewest steps of one shard in one pass. A larger shard takes as many as it needs to see all its people.
     steps: int = 300
     batch_size: int = 128
     learning_rate: float = 0.01
@@ -87,6 +87,12 @@ class Network:
             self.weights -= learning_rate * direction / (np.sqrt(variance / (1 - _VARIANCE_DECAY**step)) + 1e-8)
 
 
+def deal_batches(people: int, settings: AutoencoderSettings, random: np.random.Generator) -> np.ndarray:
+    """The people of each step of one pass over a shard. Everyone is in at least one."""
+    steps = max(settings.steps, math.ceil(people / settings.batch_size))
+    return np.resize(random.permutation(people), (steps, settings.batch_size))
+
+
 def _training_pass(
     shards: DataFrame, weights: np.ndarray, settings: AutoencoderSettings, number: int
 ) -> tuple[np.ndarray, float]:
@@ -96,9 +102,8 @@ def _training_pass(
         points = np.stack(shard.sort_values("subject_id")["point"])
         network = Network(points.shape[1], settings.hidden, weights)
         loss = network.squared_errors(points).mean()
-        order = np.random.default_rng([settings.seed, number, shard["shard"].iloc[0]]).permutation(len(points))
-        batches = points[np.resize(order, (settings.steps, settings.batch_size))]
-        network.descend(batches, settings.learning_rate / number)
+        random = np.random.default_rng([settings.seed, number, shard["shard"].iloc[0]])
+        network.descend(points[deal_batches(len(points), settings, random)], settings.learning_rate / number)
         copy = pd.DataFrame({"slot": range(len(weights)), "weight": network.weights})
         return copy.assign(loss=loss, people=len(points))
 

@@ -24,6 +24,7 @@ from permitlake.storage.warehouse import Warehouse
 ship_with_tasks(__name__)
 
 _SETTINGS_SCHEMA = "trees int, sample_size int, max_depth int, seed int, features array<string>, medians array<double>"
+_SPARE_CANDIDATES = 1_000
 _TREE_SCHEMA = "tree int, feature array<int>, threshold array<double>, path_length array<double>"
 
 
@@ -89,6 +90,16 @@ def _point(names: Sequence[str], medians: Sequence[float]) -> Column:
     return F.array(*(or_else(F.col(name).cast("double"), median) for name, median in zip(names, medians, strict=True)))
 
 
+def pool_candidates(people: DataFrame, population: int, pool_size: int, seed: int) -> DataFrame:
+    """The people whose `lot` is low enough for the pool to be all but certainly among them: about twice its size.
+
+    Without this, every partition would send a whole pool's worth of rows to the task that takes the lowest.
+    """
+    share = (2 * pool_size + _SPARE_CANDIDATES) / max(population, 1)
+    lots = people.withColumn("lot", F.xxhash64(F.lit(seed), "subject_id"))
+    return lots.where(F.col("lot") / 2.0**64 + 0.5 <= share)
+
+
 def _deal_samples(people: DataFrame, population: int, settings: ForestSettings) -> DataFrame:
     """Give each `tree` a uniform sample, in one scan.
 
@@ -97,7 +108,7 @@ def _deal_samples(people: DataFrame, population: int, settings: ForestSettings)
     """
     pool_size = min(population, settings.trees * settings.sample_size)
     hands = max(pool_size // settings.sample_size, 1)
-    pool = people.orderBy(F.xxhash64(F.lit(settings.seed), "subject_id"), "subject_id").limit(pool_size)
+    pool = pool_candidates(people, population, pool_size, settings.seed).orderBy("lot", "subject_id").limit(pool_size)
     shuffled = Window.partitionBy("deal").orderBy(F.xxhash64(F.lit(settings.seed), "deal", "subject_id"), "subject_id")
     return (
         pool.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit((settings.trees - 1) // hands))))

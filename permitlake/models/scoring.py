@@ -12,6 +12,8 @@ from permitlake.storage.scratch import materialize
 
 SCALING_SCHEMA = "features array<string>, means array<double>, deviations array<double>"
 
+_RANK_ERROR = 0.001
+
 
 def _signed_log(name: str) -> str:
     return f"signum({name}) * log1p(abs({name}))"
@@ -51,7 +53,18 @@ def strongest(contributions: Mapping[str, Column]) -> Column:
 
 
 def flag_top_percent(scores: DataFrame, percent: float = 1) -> DataFrame:
-    """Set `is_anomaly` for exactly that percentage of people, rounded up, by `anomaly_score`, then smaller id."""
-    stored = materialize(scores)
-    ranked = with_dense_keys(stored, "rank", [F.desc("anomaly_score"), "subject_id"])
-    return ranked.withColumn("is_anomaly", F.col("rank") <= math.ceil(stored.count() * percent / 100)).drop("rank")
+    """Set `is_anomaly` for exactly that percentage of people, rounded up, by `anomaly_score`, then smaller id.
+
+    A sketch gives a score that is surely not above the last one flagged, so only the people from there up are ranked.
+    """
+    stored, score = materialize(scores), F.col("anomaly_score")
+    people = stored.count()
+    flagged = math.ceil(people * percent / 100)
+    if not flagged:
+        return stored.withColumn("is_anomaly", F.lit(False))
+    share_below = max(1 - (flagged + 1) / people - 2 * _RANK_ERROR, 0.0)
+    (floor,) = stored.approxQuantile("anomaly_score", [share_below], _RANK_ERROR)
+    contenders = stored.where(score >= floor).select("anomaly_score", "subject_id")
+    last = with_dense_keys(contenders, "rank", [score.desc(), "subject_id"]).where(F.col("rank") == flagged).first()
+    wins_tie = (score == last.anomaly_score) & (F.col("subject_id") <= last.subject_id)
+    return stored.withColumn("is_anomaly", (score > last.anomaly_score) | wins_tie)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from permitlake.functions.numbers import or_else
 from permitlake.operators.frames import source_bytes
 from permitlake.session import size_setting
+from permitlake.storage.scratch import materialize
 
 SKEW_THRESHOLD_SETTING = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 
@@ -38,11 +39,12 @@ def with_running_total(
     sorted by it, since the window's one shuffle is a range shuffle.
 
     A key listed in `crowded` is summed one step at a time, in as many tasks as it takes, and each step
-    is then raised by the total of the steps before. The list affects speed only, never the result.
+    is then raised by the total of the steps before. That reads the rows three times, so
+    they are stored first. The list affects speed only, never the result.
     """
     key, step = order[:2]
     if crowded:
-        is_crowded = F.col(key).isin(*crowded)
+        rows, is_crowded = materialize(rows), F.col(key).isin(*crowded)
         split = rows.where(is_crowded)
         earlier_steps = Window.partitionBy(key).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
         carried = (

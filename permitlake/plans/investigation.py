@@ -67,12 +67,21 @@ def timeline_entries(silver: Feeds) -> DataFrame:
 def dossiers(compliance: DataFrame, alerts: DataFrame, silver: Feeds) -> DataFrame:
     """Each person's compliance row with their sorted `alert_types` and their whole `timeline`.
 
-    A dossier is one record by definition. It is built from silver, where even a placeholder id has
-    only one row per type and day, however much of the raw feeds it holds.
+    A dossier is one record by definition. Its entries are gathered and sorted month by month, in as many tasks
+    as there are months, so that even for a placeholder id the last step only puts sorted pieces end to end.
     """
-    evidence = stack([timeline_entries(silver), alerts.select("subject_id", "alert_type").dropna()])
-    gathered = evidence.groupBy("subject_id").agg(
-        F.sort_array(F.collect_set("alert_type")).alias("alert_types"),
-        F.sort_array(F.collect_list("entry")).alias("timeline"),
+    months = (
+        timeline_entries(silver)
+        .groupBy("subject_id", F.substring("entry", 1, len("yyyy-MM")).alias("month"))
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        .select("subject_id", F.struct("month", "entries").alias("piece"))
+    )
+    gathered = (
+        stack([months, alerts.select("subject_id", "alert_type").dropna()])
+        .groupBy("subject_id")
+        .agg(
+            F.sort_array(F.collect_set("alert_type")).alias("alert_types"),
+            F.flatten(F.sort_array(F.collect_list("piece")).entries).alias("timeline"),
+        )
     )
     return compliance.join(gathered, "subject_id")

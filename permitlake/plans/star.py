@@ -57,7 +57,11 @@ def dim_subject(silver: Feeds, run: RunContext) -> DataFrame:
 def dim_date(silver: Feeds) -> DataFrame:
     """The days that occur in the silver tables, with their calendar attributes."""
     days = stack(rows.select("event_date") for rows in silver).distinct()
-    return with_dense_keys(days, "date_key", ["event_date"]).withColumns(
+    return with_calendar(with_dense_keys(days, "date_key", ["event_date"]))
+
+
+def with_calendar(days: DataFrame) -> DataFrame:
+    return days.withColumns(
         {
             "year_no": F.year("event_date"),
             "month_no": F.month("event_date"),
@@ -100,10 +104,10 @@ def fact_classes(
 ) -> DataFrame:
     """One row per class of the stored silver table. A class without an instructor has a null key for it."""
     keys = ("class_key", "subject_key", "date_key", "instructor_key")
-    return (
-        _with_person_and_day_keys(number_by_position(stored_classes, "class_key"), subjects, dates)
-        .join(instructors, "instructor", "left")
-        .select(*keys, "class_type", "class_hours", "is_practice", "running_hours", "event_date")
+    # Names can be long, so they give way to their key before the rows are shuffled by person.
+    taught = number_by_position(stored_classes, "class_key").join(instructors, "instructor", "left")
+    return _with_person_and_day_keys(taught, subjects, dates).select(
+        *keys, "class_type", "class_hours", "is_practice", "running_hours", "event_date"
     )
 
 

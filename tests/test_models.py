@@ -7,9 +7,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from permitlake.models.autoencoder import AutoencoderSettings, Network, score_with_autoencoder, train_autoencoder
+from permitlake.models.autoencoder import (
+    AutoencoderSettings,
+    Network,
+    deal_batches,
+    score_with_autoencoder,
+    train_autoencoder,
+)
 from permitlake.models.classifier import label_people, read_classifier, score_with_classifier, train_classifier
-from permitlake.models.isolation_forest import score_with_forest, train_forest
+from permitlake.models.isolation_forest import pool_candidates, score_with_forest, train_forest
 from permitlake.models.scoring import flag_top_percent
 from permitlake.operators.frames import literal_table
 from permitlake.plans.features import FEATURES
@@ -159,3 +165,14 @@ def test_without_both_labels_everyone_gets_the_share_of_fraud(spark, warehouse,
     people = literal_table(spark, rows, f"{SCHEMA}, label boolean, data_split string")
     train_classifier(people, warehouse, NAMES)
     assert rows_of(score_with_classifier(people, warehouse), "fraud_probability") == [(probability,)] * 2
+
+
+@pytest.mark.parametrize("people", [1, 38_400, 250_000])
+def test_everyone_is_trained_on_at_any_shard_size(people):
+    assert len(np.unique(deal_batches(people, AutoencoderSettings(), np.random.default_rng(0)))) == people
+
+
+def test_rows_that_reach_the_forests_pool_do_not_grow_with_the_partitions(spark):
+    populations = (spark.range(0, 500_000, 1, partitions).toDF("subject_id") for partitions in (2, 40))
+    (candidates,) = {pool_candidates(people, 500_000, 5_000, seed=1).count() for people in populations}
+    assert 10_000 < candidates < 12_000
