@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -12,7 +13,10 @@ from permitlake.config import DEFAULT_POLICY, Policy, RunContext
 from permitlake.feeds import CLASSES, FEEDS, REGISTRY
 from permitlake.incremental.classes import ClassUpsert
 from permitlake.incremental.people import ComplianceRefresh, LicenceHistory, StableSubjectKeys
+from permitlake.incremental.star import StarLoad
+from permitlake.jobs.export_names import SPANISH_NAMES, STANDARD_NAMES
 from permitlake.jobs.full_run import STAGES, FullRun
+from permitlake.jobs.ingest import reload_feed
 from permitlake.jobs.layers import rebuild_from_bronze
 from permitlake.queries.catalog import QUERIES
 from permitlake.session import build_session
@@ -24,11 +28,14 @@ from permitlake.streaming.ingest import BronzeIngest, FeedMonitor, FileIngest
 from permitlake.streaming.status import ComplianceState, RegistryState
 
 LAYOUTS = {"standard": STANDARD_LAYOUT, "spanish": SPANISH_LAYOUT}
+EXPORT_NAMES = {"standard": STANDARD_NAMES, "spanish": SPANISH_NAMES}
+FEEDS_BY_NAME = {spec.name: spec for spec in FEEDS}
 LOAD_JOBS = {
     "classes": (ClassUpsert, [CLASSES]),
     "subject-keys": (StableSubjectKeys, FEEDS),
     "licence-history": (LicenceHistory, [REGISTRY]),
     "compliance": (ComplianceRefresh, FEEDS),
+    "star": (StarLoad, FEEDS),
 }
 STREAM_JOBS = {
     "files": FileIngest,
@@ -52,24 +59,33 @@ def _policy(path: str) -> Policy:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    run = RunContext(options.run_time, options.run_key) if options.run_key else RunContext(options.run_time)
-    job = FullRun(spark, options.output, run, options.policy)
+    run_key, names = options.run_key or uuid.uuid4().hex, EXPORT_NAMES[options.export_names]
+    job = FullRun.named(spark, options.output, run_key, options.run_time, options.policy, names)
     if options.files:
-        job.from_files(options.files, LAYOUTS[options.layout], options.through)
+        job.from_files(options.files, LAYOUTS[options.layout], options.through, options.allow_missing_feeds)
     else:
         job.from_feeds(options.feeds, options.through)
     if options.through == STAGES[-1]:
         print(job.summary().toJSON().first())
 
 
+def _new_run(options: argparse.Namespace) -> RunContext:
+    return RunContext(options.run_time or datetime.now(UTC))
+
+
+def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse, spec = Warehouse(spark, options.output), FEEDS_BY_NAME[options.feed]
+    reload_feed(warehouse, spec, options.files, _new_run(options), LAYOUTS[options.layout])
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
-    rebuild_from_bronze(Warehouse(spark, options.output), RunContext(options.run_time), options.policy)
+    rebuild_from_bronze(Warehouse(spark, options.output), _new_run(options), options.policy or DEFAULT_POLICY)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     job_type, feeds = LOAD_JOBS[options.job]
     raw = [read_feed(spark, options.feeds, spec) for spec in feeds]
-    job_type(spark, options.output, options.policy).load(*raw, until=options.until)
+    job_type(spark, options.output, options.policy or DEFAULT_POLICY).load(*raw, until=options.until)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,16 +97,16 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = STREAM_JOBS[options.job](spark, options.landing, options.output, options.policy)
+    job = STREAM_JOBS[options.job](spark, options.landing, options.output, options.policy or DEFAULT_POLICY)
     job.start(options.interval).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--output", required=True, help="root folder of everything that is written")
-    common.add_argument("--policy", type=_policy, default=DEFAULT_POLICY, help="JSON file of policy settings")
+    common.add_argument("--policy", type=_policy, help="JSON file of policy settings")
     dated = argparse.ArgumentParser(add_help=False, parents=[common])
-    dated.add_argument("--run-time", type=_instant, default=datetime.now(UTC), help="ISO time to report as of")
+    dated.add_argument("--run-time", type=_instant, help="ISO time to report as of; by default now")
 
     parser = argparse.ArgumentParser(prog="permitlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -100,10 +116,18 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--files", help="folder of delivered CSV files")
     source.add_argument("--feeds", help="data folder with the three row feeds")
     run.add_argument("--layout", choices=LAYOUTS, default="standard", help="how files and columns are named")
+    run.add_argument("--export-names", choices=EXPORT_NAMES, default="standard", help="how the exports are named")
+    run.add_argument("--allow-missing-feeds", action="store_true", help="go on if a feed has no usable file")
     run.add_argument("--run-key", help="name of the run; give the name of a stopped run to resume it")
     run.add_argument("--through", choices=STAGES, default=STAGES[-1], help="last stage to run")
     run.set_defaults(action=_run)
 
+    reload = commands.add_parser("reload", parents=[dated], help="replace one feed's bronze table and quarantine")
+    reload.add_argument("feed", choices=FEEDS_BY_NAME)
+    reload.add_argument("--files", required=True, help="a CSV file of that feed, or a folder of them")
+    reload.add_argument("--layout", choices=LAYOUTS, default="standard", help="how columns are named")
+    reload.set_defaults(action=_reload)
+
     rebuild = commands.add_parser("rebuild", parents=[dated], help="rebuild silver and the star from bronze")
     rebuild.set_defaults(action=_rebuild)
 

@@ -34,6 +34,9 @@ class Policy:
     def required_exams(self) -> tuple[str, str, str]:
         return (self.medical_exam, self.psychological_exam, self.coordination_exam)
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
     @classmethod
     def from_json(cls, text: str) -> "Policy":
         """The default policy with the settings of a JSON object applied. Refuses unknown names and wrong types."""

@@ -38,6 +38,9 @@ REGISTRY = FeedSpec(
 )
 FEEDS = (CLASSES, EXAMS, REGISTRY)
 
+# The columns that rows from CSV files carry through all layers, and that a row feed therefore may not use.
+FILE_LINEAGE = ("file_id", "file_hash", "extra_columns")
+
 
 class Feeds(NamedTuple):
     """One DataFrame per feed, all at the same stage of processing."""
@@ -54,11 +57,6 @@ class Feeds(NamedTuple):
         return Feeds(*(step(rows, spec, *args) for spec, rows in self.items()))
 
 
-def row_identity(rows: DataFrame) -> list[str]:
-    """The columns that tell one raw row from all others. Rows from CSV files are numbered per file."""
-    return ["file_id", "row_seq"] if "file_id" in rows.columns else ["row_seq"]
-
-
 def arrival_order(rows: DataFrame) -> list[str]:
-    """The columns that say which of two rows came later."""
-    return ["loaded_at", *row_identity(rows)]
+    """The columns that say which of two rows came later. Rows from CSV files are numbered per file."""
+    return ["loaded_at", "file_id", "row_seq"] if set(FILE_LINEAGE) <= set(rows.columns) else ["loaded_at", "row_seq"]

@@ -10,12 +10,11 @@ from permitlake.feeds import CLASSES, arrival_order
 from permitlake.functions.dates import month_start
 from permitlake.functions.numbers import total
 from permitlake.incremental.loads import IncrementalJob
-from permitlake.operators.frames import literal_table, stack
+from permitlake.operators.frames import stack
 from permitlake.operators.running import crowded_keys
 from permitlake.plans.silver import clean_raw, current, with_running_hours
 from permitlake.storage.batches import KeyedTable
-from permitlake.storage.filesystem import Folder, escape_glob
-from permitlake.storage.warehouse import Warehouse
+from permitlake.storage.partitioned import PartitionedTable
 
 CLASS_SCHEMA = """
     row_seq bigint, loaded_at timestamp, subject_id bigint, class_type string, event_date date,
@@ -52,46 +51,22 @@ class ClassUpsert(IncrementalJob):
 
 
 class MonthlyClasses:
-    """Silver classes as a plain Parquet table partitioned by month, for readers that prune by date.
-
-    New rows are merged with their months into a staging table, whose months then replace the published
-    ones. If that swap is interrupted, the next backfill finishes it from the staged copy first.
-    """
-
-    _STATE_NOTE, _PUBLISHING = "_backfill_state", "publishing"
+    """Silver classes as a plain Parquet table partitioned by month, for readers that prune by date."""
 
     def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> None:
         self.policy = policy
-        self._warehouse = Warehouse(spark, root)
-        self._folder = Folder(spark, root)
-
-    def read(self) -> DataFrame:
-        spark, schema = self._warehouse.spark, f"{CLASS_SCHEMA}, month_start date"
-        if not self._folder.has("classes"):
-            return literal_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(escape_glob(self._warehouse.path("classes")))
+        self.table = PartitionedTable(spark, root, "classes", f"{CLASS_SCHEMA}, month_start date")
 
     def monthly_totals(self) -> DataFrame:
         """The stored `rows` and `hours` of each month."""
-        return self.read().groupBy("month_start").agg(F.count("*").alias("rows"), total("class_hours").alias("hours"))
+        months = self.table.read().groupBy("month_start")
+        return months.agg(F.count("*").alias("rows"), total("class_hours").alias("hours"))
 
     def backfill(self, raw: DataFrame) -> list[date]:
         """Merge raw rows in, and return the months that were rewritten. Other months' files are not touched."""
-        if self._folder.read_note(self._STATE_NOTE) == self._PUBLISHING:
-            self._publish()
         cleaned = clean_raw(raw, CLASSES, self.policy)
         arrived = cleaned.select(*_CLASS_COLUMNS, month_start("event_date").alias("month_start"))
         # The calendar bounds this list, and as literals the months prune the scan of the stored table.
         months = sorted(row.month_start for row in arrived.select("month_start").distinct().collect())
-        if months:
-            affected = self.read().where(F.col("month_start").isin(months))
-            self._warehouse.write("staging", current(affected.unionByName(arrived), CLASSES))
-            self._folder.write_note(self._STATE_NOTE, self._PUBLISHING)
-            self._publish()
+        self.table.rewrite(months, lambda stored: current(stored.unionByName(arrived), CLASSES))
         return months
-
-    def _publish(self) -> None:
-        staged = self._warehouse.read("staging").hint("rebalance", "month_start")
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("month_start").parquet(self._warehouse.path("classes"))
-        self._folder.write_note(self._STATE_NOTE, "published")

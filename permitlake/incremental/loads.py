@@ -1,16 +1,22 @@
-"""Remembering how far loading has got, so that each raw row is taken in exactly one numbered batch."""
+"""Remembering what each feed has delivered, so that each raw row is taken in exactly one numbered batch."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitlake.config import DEFAULT_POLICY, Policy
-from permitlake.operators.frames import stack
+from permitlake.operators.joins import lookup
+from permitlake.session import concurrently
 from permitlake.storage.batches import BatchLog, KeyedTable
 from permitlake.storage.filesystem import Folder
+from permitlake.storage.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROSECOND = timedelta(microseconds=1)
@@ -23,59 +29,83 @@ def loaded_between(raw: DataFrame, since: datetime | None, until: datetime | Non
     return raw if until is None else raw.where(F.col("loaded_at") < F.lit(until))
 
 
+def rows_not_taken(raw: DataFrame, taken: DataFrame) -> DataFrame:
+    """The rows of one feed whose `loaded_at` and `row_seq` are not in `taken`.
+
+    Rows loaded after the newest taken one are new, and that filter reaches the scan. Of the others only the loading
+    time is read: a delivery is searched by `row_seq` if it has more rows than were taken from it.
+    """
+    newest = taken.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+    if newest is None:
+        return raw
+    is_newer = F.col("loaded_at") > F.timestamp_micros(F.lit(newest))
+    older = raw.where(~is_newer)
+    balance = older.selectExpr("loaded_at", "1 AS surplus").union(taken.selectExpr("loaded_at", "-1"))
+    grown = balance.groupBy("loaded_at").agg(F.sum("surplus").alias("surplus")).where("surplus > 0")
+    stragglers, oldest = grown.agg(F.sum("surplus"), F.unix_micros(F.min("loaded_at"))).first()
+    if not stragglers:
+        return raw.where(is_newer)
+    logger.warning("%d rows showed up after rows of the same or a later loading time; taking them now", stragglers)
+    since = F.col("loaded_at") >= F.timestamp_micros(F.lit(oldest))
+    delivered, known = (lookup(rows.where(since), grown, "loaded_at", "left_semi") for rows in (older, taken))
+    return raw.where(is_newer).unionByName(delivered.join(known, "row_seq", "left_anti"))
+
+
 class LoadCursor:
-    """Cuts raw feeds into batches by loading time.
+    """Cuts raw feeds into batches. Each feed has its own record of the rows taken, so one may lag behind another.
 
-    A batch's end is recorded before its rows are merged and marked done afterwards. So a batch that
-    was interrupted is replayed with the same number and the same rows before any newer row is taken.
+    A batch's rows are staged before it is recorded, and it is marked done once they are merged. So a batch
+    that was interrupted is replayed with the same number and the same rows before any other row is taken.
     The records are the names of empty files, which cannot be half written.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
+        self._folder, self._warehouse = Folder(spark, path), Warehouse(spark, path)
 
-    def advance(
-        self, feeds: Sequence[DataFrame], merge: Callable[..., None], until: datetime | None = None
-    ) -> None:
+    def advance(self, feeds: Sequence[DataFrame], merge: Callable[..., None], until: datetime | None = None) -> None:
         """Call `merge(batch, *new rows of each feed)` for the rows not yet taken, batches counting from 1.
 
-        `until` is exclusive, and no more rows may be loaded before it afterwards. By default all rows are
-        taken. Nothing happens if loading has got that far already.
+        Rows loaded at or after `until` are left for later. Without new rows nothing happens, unless `until` is
+        later than ever before: a scheduled load keeps its number even if it is empty.
         """
-        ends = sorted(_EPOCH + int(name.removeprefix("until_")) * _MICROSECOND for name in self._planned())
-        if ends and not self._folder.has(f"done_{len(ends)}"):
-            self._run(feeds, merge, ends)
-        until = until or _end_of(feeds)
-        if until is not None and (not ends or until > ends[-1]):
-            self._folder.write_note(f"until_{(until - _EPOCH) // _MICROSECOND}")
-            self._run(feeds, merge, [*ends, until])
+        planned = [name.split("_")[2] for name in self._folder.matching("planned_*")]
+        batch, numbers = len(planned), range(len(feeds))
+        if batch and not self._folder.has(f"done_{batch}"):
+            self._run(batch, [self._warehouse.read(f"staged_{feed}") for feed in numbers], merge)
 
-    def _planned(self) -> list[str]:
-        return self._folder.matching("until_*")
+        def stage(feed: int) -> DataFrame:
+            visible = loaded_between(feeds[feed], None, until)
+            fresh = rows_not_taken(visible, self._taken(feed).read()) if batch else visible
+            return self._warehouse.write(f"staged_{feed}", fresh)
 
-    def _run(self, feeds: Sequence[DataFrame], merge: Callable[..., None], ends: list[datetime]) -> None:
-        since, until = [None, *ends][-2:]
-        merge(len(ends), *(loaded_between(raw, since, until) for raw in feeds))
-        self._folder.write_note(f"done_{len(ends)}")
+        staged = concurrently(self._warehouse.spark, *(partial(stage, feed) for feed in numbers))
+        end = "" if until is None else (until - _EPOCH) // _MICROSECOND
+        is_due = until is not None and all(end > int(earlier) for earlier in planned if earlier)
+        if is_due or not all(rows.isEmpty() for rows in staged):
+            self._folder.write_note(f"planned_{batch + 1}_{end}")
+            self._run(batch + 1, staged, merge)
 
+    def _taken(self, feed: int) -> BatchLog:
+        path = self._warehouse.path(f"taken_{feed}")
+        return BatchLog(self._warehouse.spark, path, "loaded_at timestamp, row_seq bigint")
 
-def _end_of(feeds: Sequence[DataFrame]) -> datetime | None:
-    """The first instant after the newest load, or None without rows."""
-    newest = stack(raw.select("loaded_at") for raw in feeds).agg(F.unix_micros(F.max("loaded_at"))).first()[0]
-    return None if newest is None else _EPOCH + (newest + 1) * _MICROSECOND
+    def _run(self, batch: int, staged: Sequence[DataFrame], merge: Callable[..., None]) -> None:
+        records = (partial(self._taken(feed).append, batch, rows) for feed, rows in enumerate(staged))
+        concurrently(self._warehouse.spark, partial(merge, batch, *staged), *records)
+        self._folder.write_note(f"done_{batch}")
 
 
 class IncrementalJob(ABC):
-    """A job that keeps its `table` under `root` current. Subclasses say how one batch is merged."""
+    """A job that keeps its tables under `root` current. Subclasses say how one batch is merged."""
 
-    table: BatchLog | KeyedTable
+    table: KeyedTable
 
     def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> None:
         self.policy = policy
         self._cursor = LoadCursor(spark, f"{root}/_loads")
 
     def load(self, *raw: DataFrame, until: datetime | None = None) -> None:
-        """Merge the raw rows loaded since the last call, and before `until` if given, as the next batch."""
+        """Merge the raw rows that no call has taken yet, if loaded before `until`, as the next batch."""
         self._cursor.advance(raw, self.merge, until)
 
     @abstractmethod

@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitlake.config import DEFAULT_POLICY, Policy
-from permitlake.feeds import FEEDS, REGISTRY, Feeds, arrival_order
+from permitlake.feeds import FEEDS, REGISTRY, Feeds
 from permitlake.functions.numbers import or_else
+from permitlake.incremental.dimensions import GrowingDimension
 from permitlake.incremental.loads import IncrementalJob
 from permitlake.operators.changes import differences
 from permitlake.operators.dedup import keep_latest
 from permitlake.operators.frames import stack
-from permitlake.operators.joins import restrict_to
-from permitlake.operators.ordering import with_dense_keys
 from permitlake.plans.compliance import standing
 from permitlake.plans.history import daily_updates, licence_history
 from permitlake.plans.silver import clean_raw
-from permitlake.storage.batches import BatchLog, KeyedTable
+from permitlake.storage.batches import KeyedTable
+
+_ARRIVAL = ("loaded_at", "row_seq")
 
 
 class StableSubjectKeys(IncrementalJob):
@@ -23,14 +24,12 @@ class StableSubjectKeys(IncrementalJob):
 
     def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(spark, root, policy)
-        self.table = BatchLog(spark, f"{root}/dim_subject", "subject_id bigint, subject_key bigint, first_batch int")
+        self._subjects = GrowingDimension(spark, f"{root}/dim_subject", "subject_id bigint, subject_key bigint")
+        self.table = self._subjects.table
 
     def merge(self, batch: int, *raw: DataFrame) -> None:
-        known = self.table.read(before=batch)
-        seen = stack(rows.select("subject_id") for rows in Feeds(*raw).map(clean_raw, self.policy)).distinct()
-        newcomers = seen.join(known, "subject_id", "left_anti")
-        keyed = with_dense_keys(newcomers, "subject_key", ["subject_id"], start=known.count() + 1)
-        self.table.append(batch, keyed.withColumn("first_batch", F.lit(batch)))
+        cleaned = Feeds(*raw).map(clean_raw, self.policy)
+        self._subjects.extend(batch, stack(rows.select("subject_id") for rows in cleaned))
 
 
 class LicenceHistory(IncrementalJob):
@@ -47,14 +46,13 @@ class LicenceHistory(IncrementalJob):
 
     def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(spark, root, policy)
-        self._updates = BatchLog(spark, f"{root}/updates", self._UPDATES)
+        self._updates = KeyedTable(spark, f"{root}/updates", self._UPDATES, ["subject_id", "event_date"], _ARRIVAL)
         self.table = KeyedTable(spark, f"{root}/history", self._VERSIONS, ["subject_id", "valid_from"])
 
     def merge(self, batch: int, raw: DataFrame) -> None:
-        arrived = self._updates.append(batch, daily_updates(clean_raw(raw, REGISTRY, self.policy)))
+        arrived = self._updates.merge(batch, daily_updates(clean_raw(raw, REGISTRY, self.policy)))
         touched = arrived.select("subject_id").distinct()
-        earlier = restrict_to(self._updates.read(before=batch), touched)
-        versions = licence_history(daily_updates(earlier.unionByName(arrived)))
+        versions = licence_history(self._updates.read(before=batch + 1, among=touched))
         changes = differences(
             self.table.read(before=batch, among=touched),
             versions.withColumn("changed_in_batch", F.lit(batch)),
@@ -99,7 +97,8 @@ class ComplianceRefresh(IncrementalJob):
     def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(spark, root, policy)
         schema = ", ".join(f"{name} {data_type}" for name, data_type in _EVIDENCE_COLUMNS.items())
-        self._evidence = BatchLog(spark, f"{root}/evidence", schema)
+        grain = ["subject_id", "event_date", "feed", "class_type", "exam_type"]
+        self.evidence = KeyedTable(spark, f"{root}/evidence", schema, grain, _ARRIVAL)
         self.table = KeyedTable(spark, f"{root}/compliance", self._VERDICTS, ["subject_id"])
 
     def merge(self, batch: int, *raw: DataFrame) -> None:
@@ -107,12 +106,9 @@ class ComplianceRefresh(IncrementalJob):
 
     def merge_evidence(self, batch: int, new_evidence: DataFrame) -> None:
         """`merge` for rows that have been through `evidence` already."""
-        # Nearly every batch touches the placeholder id, so its superseded rows must not pile up in the history.
-        grain = ["subject_id", "event_date", "feed", "class_type", "exam_type"]
-        arrived = self._evidence.append(batch, keep_latest(new_evidence, grain, arrival_order(new_evidence)))
+        arrived = self.evidence.merge(batch, keep_latest(new_evidence, self.evidence.key, _ARRIVAL))
         touched = arrived.select("subject_id").distinct()
-        earlier = restrict_to(self._evidence.read(before=batch), touched)
-        history = earlier.unionByName(arrived)
+        history = self.evidence.read(before=batch + 1, among=touched)
         verdicts = standing(Feeds(*(history.where(F.col("feed") == spec.name) for spec in FEEDS)), self.policy)
         previous = self.table.read(before=batch, among=touched).select(
             "subject_id", "tier_changes", F.col("risk_tier").alias("previous_tier")

@@ -2,9 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from permitlake.operators.running import crowded_keys
+
+
+def _recency(key: Sequence[str], order: Sequence[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*key).orderBy(*(F.desc(name) for name in order if name not in key)))
+
 
 def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest `order` for each key; a null is a key value like any other.
@@ -12,6 +18,22 @@ def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     Spark plans this as a window group limit, which every map task applies before the shuffle. A key
     with billions of copies therefore sends one row per map task to its reducer, not all of them.
     """
-    latest_first = Window.partitionBy(*key).orderBy(*(F.desc(name) for name in order if name not in key))
-    ranked = rows.withColumn("_recency", F.row_number().over(latest_first))
-    return ranked.where("_recency = 1").drop("_recency")
+    return rows.withColumn("_recency", _recency(key, order)).where("_recency = 1").drop("_recency")
+
+
+def mark_latest(
+    rows: DataFrame, name: str, key: Sequence[str], order: Sequence[str], may_be_crowded: DataFrame | None = None
+) -> DataFrame:
+    """All rows, flagged if `keep_latest` would keep them. `order` must be non-null and tell all rows apart.
+
+    The rows are shuffled once. Those of a key that is too large for one task are not shuffled at all, but compared
+    with their key's latest where they are read. Such keys are looked for in `may_be_crowded`, by default all rows.
+    """
+    hashed, is_latest = F.xxhash64(*key), _recency(key, order) == 1
+    crowded = crowded_keys((may_be_crowded or rows).select(hashed.alias("hashed")), "hashed")
+    if not crowded:
+        return rows.withColumn(name, is_latest)
+    copies = rows.where(hashed.isin(*crowded))
+    latest = keep_latest(copies, key, order).select(*order, F.lit(True).alias(name))
+    marked = copies.join(latest, list(order), "left").fillna(False, [name])
+    return rows.where(~hashed.isin(*crowded)).withColumn(name, is_latest).unionByName(marked)

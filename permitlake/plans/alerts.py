@@ -35,11 +35,14 @@ CONFLICTING_RESULTS = Rule(
 INSTRUCTOR_OVERLOAD = Rule("F5_INSTRUCTOR_SOBRECARGADO", MEDIUM, "Instructor %s con %d clases el %s")
 
 
+def _trained_too_fast(policy: Policy) -> Column:
+    is_short = F.col("span_days") < policy.min_span_days
+    return is_short & F.col("training_complete") if policy.fast_training_needs_completion else is_short
+
+
 def fast_training(classes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """People whose first and last class lie too few days apart. Repeated rows make no difference."""
-    suspects = class_summary(classes).where(F.col("span_days") < policy.min_span_days)
-    if policy.fast_training_needs_completion:
-        suspects = suspects.where("training_complete")
+    suspects = class_summary(classes).where(_trained_too_fast(policy))
     return suspects.select(
         "subject_id",
         F.col("last_class_date").alias("event_date"),
@@ -119,6 +122,24 @@ def findings(
     )
 
 
+def severities(
+    people: DataFrame, classes: DataFrame, conflicts: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Just the `severity` of each of the `findings`. Those about a person alone follow from their assessment."""
+    unexamined = F.col("is_active") & ~F.col("in_exams")
+    own = F.array(
+        F.when(_trained_too_fast(policy), FAST_TRAINING.severity), F.when(unexamined, LICENCE_WITHOUT_EXAMS.severity)
+    )
+    reversals = conflicts.where(F.lit(policy.flag_conflicting_results))
+    return stack(
+        [
+            people.select(F.explode(F.array_compact(own)).alias("severity")),
+            reversals.select(F.lit(CONFLICTING_RESULTS.severity).alias("severity")),
+            instructor_overload(classes, policy).select(F.lit(INSTRUCTOR_OVERLOAD.severity).alias("severity")),
+        ]
+    )
+
+
 def alerts_table(found: DataFrame, run: RunContext) -> DataFrame:
     """The findings with dense keys, rule after rule, and the time of detection."""
     order = ["alert_type", "precedence", "subject_id", "topic", "event_date"]

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitlake.config import RunContext
-from permitlake.feeds import FeedSpec, arrival_order, row_identity
+from permitlake.feeds import FeedSpec
 from permitlake.functions.parsing import parse_id, parse_whole_number
 from permitlake.functions.text import row_hash
-from permitlake.operators.dedup import keep_latest
-from permitlake.operators.frames import keep_where_defined, stack
+from permitlake.operators.dedup import keep_latest, mark_latest
+from permitlake.operators.frames import keep_where_defined
 
 # Reasons for rejecting a row, as the readers of the quarantine know them.
 INVALID_ID = "ID_ciudadano inválido o nulo"
@@ -39,34 +39,51 @@ def as_delivered(rows: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def last_copies(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Of rows equal in all raw fields, the one that came last. Rows from files are compared per file."""
-    scope = row_identity(raw)[:-1]
-    return keep_latest(raw, [*spec.fields, *scope], arrival_order(raw))
+    """Of a row feed's rows that are equal in all raw fields, the one that came last."""
+    return keep_latest(raw, spec.fields, ["loaded_at", "row_seq"])
 
 
 def bronze_rows(raw: DataFrame, spec: FeedSpec, run: RunContext) -> DataFrame:
-    """The bronze table of one feed. Unreadable dates and hours are no reason to reject a row here."""
-    return typed(stamp(last_copies(raw.drop("malformed_line"), spec), spec, run), spec)
+    """The bronze table of a row feed. Unreadable dates and hours are no reason to reject a row here."""
+    return typed(stamp(last_copies(raw, spec), spec, run), spec)
+
+
+def _error_reason(raw: DataFrame, is_copy: Column) -> Column:
+    reason = F.when(F.isnull(parse_id("subject_id")), INVALID_ID).when(is_copy, EXACT_DUPLICATE)
+    if "malformed_line" in raw.columns:
+        return F.when(F.isnotnull("malformed_line"), MALFORMED_LINE).otherwise(reason)
+    return reason
 
 
 def rejected_rows(raw: DataFrame, spec: FeedSpec, run: RunContext, bronze: DataFrame) -> DataFrame:
-    """Every raw row that is not in `bronze`, unchanged, with lineage and its `error_reason`.
+    """Every row of a row feed that is not in `bronze`, unchanged, with lineage and its `error_reason`."""
+    rejected = raw.join(bronze.select("row_seq"), "row_seq", "left_anti")
+    return stamp(rejected, spec, run).withColumn("error_reason", _error_reason(raw, F.lit(True)))
+
+
+def triage(
+    raw: DataFrame, compared: Sequence[str], order: Sequence[str], may_be_crowded: DataFrame | None = None
+) -> DataFrame:
+    """Add an `error_reason` that is null for the rows of bronze, so that one shuffle serves both it and the quarantine.
 
-    Rows are matched by identity, which is unique, so even a huge group of copies spreads evenly.
+    Rows that are equal in the `compared` columns are copies, of which the last in `order` counts.
     """
-    identity = row_identity(raw)
-    reason = F.when(F.isnull(parse_id("subject_id")), INVALID_ID).otherwise(EXACT_DUPLICATE)
-    if "malformed_line" in raw.columns:
-        reason = F.when(F.isnotnull("malformed_line"), MALFORMED_LINE).otherwise(reason)
-    rejected = raw.join(bronze.select(*identity), identity, "left_anti")
-    return stamp(rejected, spec, run).withColumn("error_reason", reason)
+    marked = mark_latest(raw, "_is_last", compared, order, may_be_crowded)
+    return marked.withColumn("error_reason", _error_reason(raw, ~F.col("_is_last"))).drop("_is_last")
+
+
+def accepted_rows(triaged: DataFrame, spec: FeedSpec, run: RunContext) -> DataFrame:
+    return typed(stamp(triaged.where("error_reason IS NULL").drop("error_reason", "malformed_line"), spec, run), spec)
+
+
+def quarantined_rows(triaged: DataFrame, spec: FeedSpec, run: RunContext) -> DataFrame:
+    return stamp(triaged.where("error_reason IS NOT NULL"), spec, run)
 
 
-def audit_counts(bronze: DataFrame, quarantine: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def outcome_counts(triaged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many rows were read, kept and rejected, and why; `raw_rows = valid_rows + error_rows`."""
     reason = F.col("error_reason")
-    outcomes = stack([bronze.select(*by), quarantine.select(*by, reason)])
-    return outcomes.groupBy(*by).agg(
+    return triaged.groupBy(*by).agg(
         F.count("*").alias("raw_rows"),
         F.count_if(F.isnull(reason)).alias("valid_rows"),
         F.count(reason).alias("error_rows"),

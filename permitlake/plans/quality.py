@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitlake.config import DEFAULT_POLICY, Policy
-from permitlake.feeds import CLASSES, EXAMS, FEEDS, REGISTRY, Feeds, FeedSpec
+from permitlake.feeds import CLASSES, EXAMS, FEEDS, REGISTRY, Feeds, FeedSpec, arrival_order
 from permitlake.functions.dates import month_start, utc_day
 from permitlake.functions.numbers import or_else, percentage, total, two_places
 from permitlake.functions.parsing import parse_day, parse_id, parse_whole_number, repair_id
@@ -43,7 +43,8 @@ FOREIGN_KEYS = (
 
 def count_bad_dates(bronze: DataFrame, spec: FeedSpec) -> int:
     """How many bronze rows silver drops for their date. Exact copies count once, removed already or not."""
-    return last_copies(undated_rows(as_delivered(bronze, spec)), spec).count()
+    per_file = [name for name in arrival_order(bronze) if name == "file_id"]
+    return undated_rows(as_delivered(bronze, spec)).select(*spec.fields, *per_file).distinct().count()
 
 
 def silver_metrics(silver: DataFrame, spec: FeedSpec, bad_dates: int, policy: Policy = DEFAULT_POLICY) -> DataFrame:

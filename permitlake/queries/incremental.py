@@ -9,9 +9,10 @@ from permitlake.incremental.classes import ClassUpsert, MonthlyClasses
 from permitlake.incremental.exams import ExamReload, exam_changes, fingerprinted_exams
 from permitlake.incremental.loads import IncrementalJob, loaded_between
 from permitlake.incremental.people import ComplianceRefresh, LicenceHistory, StableSubjectKeys
+from permitlake.incremental.star import StarLoad
 from permitlake.incremental.tickets import AlertTickets
 from permitlake.operators.groups import NONE
-from permitlake.queries.inputs import LOAD_ENDS, YEAR_END_CLOSE, cleaned_feeds, find_alerts
+from permitlake.queries.inputs import LOAD_ENDS, MID_YEAR_CLOSE, YEAR_END_CLOSE, cleaned_feeds, find_alerts
 from permitlake.sources.tables import read_feed, read_feeds
 from permitlake.storage.scratch import materialize, scratch_path
 
@@ -37,6 +38,23 @@ def stable_subject_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_all_loads(spark, StableSubjectKeys, *read_feeds(spark, data_dir))
 
 
+def _without_latest(raw: DataFrame) -> DataFrame:
+    """A feed as it looks while the last row of its newest delivery has yet to show up."""
+    latest = raw.agg(F.max_by("row_seq", F.struct("loaded_at", "row_seq"))).first()[0]
+    return raw.where(~F.col("row_seq").eqNullSafe(latest))
+
+
+def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star's facts and licences after three loads: one that sees deliveries in part, one with the exams lagging."""
+    raw, star = read_feeds(spark, data_dir), StarLoad(spark, scratch_path(spark, "incremental"))
+    in_part = Feeds(*(_without_latest(loaded_between(rows, None, MID_YEAR_CLOSE)) for rows in raw))
+    for visible, end in zip((in_part, raw._replace(exams=in_part.exams), raw), LOAD_ENDS, strict=True):
+        star.load(*visible, until=end)
+    return star.events().select(
+        "feed", "row_seq", "subject_key", "subject_id", "event_date", "instructor", "running_total", "load_no"
+    )
+
+
 def licence_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence history as built load by load, each version with the load that last changed it."""
     return _after_all_loads(spark, LicenceHistory, read_feed(spark, data_dir, REGISTRY))

@@ -1,21 +1,34 @@
 """Delivered files and raw rows: what came in, what was kept and what was set aside."""
 
+from contextlib import suppress
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from permitlake.config import RunContext
-from permitlake.feeds import Feeds
+from permitlake.feeds import EXAMS, Feeds
+from permitlake.functions.dates import utc_day
 from permitlake.incremental.loads import loaded_between
-from permitlake.jobs.ingest import ingest_deliveries, ingest_feeds, read_audit_log
+from permitlake.jobs.ingest import MissingFeedsError, ingest_feeds, ingest_scan, read_audit_log, reload_feed
 from permitlake.jobs.layers import store_silver
 from permitlake.operators.frames import stack
-from permitlake.plans.bronze import bronze_rows
+from permitlake.plans.bronze import bronze_rows, outcome_counts
 from permitlake.plans.silver import undated_rows
-from permitlake.queries.inputs import LOAD_ENDS, REPORTING_TIME, new_run, new_warehouse, read_archive, restored_folder
+from permitlake.queries.inputs import (
+    LOAD_ENDS,
+    MID_YEAR_CLOSE,
+    REPORTING_TIME,
+    YEAR_END_CLOSE,
+    folder_of,
+    new_run,
+    new_warehouse,
+    read_archive,
+    restored_folder,
+)
 from permitlake.session import concurrently
-from permitlake.sources.csv_lines import TEXT_FIELDS, check_headers, scan_lines
+from permitlake.sources.csv_lines import TEXT_FIELDS, check_headers, scan_lines, scan_texts
 from permitlake.sources.deliveries import fingerprints, from_archive
 from permitlake.sources.tables import read_feeds, read_table
 
@@ -43,22 +56,47 @@ def file_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the accepted files, numbered and split into named fields, before any validation."""
-    lines = scan_lines(restored_folder(spark, data_dir).read()).where("line_no > 0")
+    lines = scan_lines(restored_folder(spark, data_dir)).where("line_no > 0")
     return lines.select("file_id", "line_no", F.isnotnull("malformed_line").alias("malformed"), *TEXT_FIELDS)
 
 
 def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit record of each delivered file after loading: how many lines were kept, and why not the rest."""
     warehouse = new_warehouse(spark)
-    ingest_deliveries(warehouse, restored_folder(spark, data_dir).read(), new_run())
+    ingest_scan(warehouse, scan_lines(restored_folder(spark, data_dir)), new_run(), allow_missing_feeds=True)
     counts = ("raw_rows", "valid_rows", "error_rows", "malformed_rows", "invalid_id_rows", "duplicate_rows")
     return read_audit_log(warehouse).select("file_id", "feed", "accepted", "file_hash", *counts)
 
 
+def single_feed_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's audit trail and stored rows after the exams alone were reloaded, from mid-year on."""
+    archive, warehouse = read_archive(spark, data_dir), new_warehouse(spark)
+
+    def exams_since(start: datetime) -> Column:
+        return (F.col("feed") == EXAMS.name) & (F.col("received_at") >= F.lit(start))
+
+    first = folder_of(archive.where(~exams_since(YEAR_END_CLOSE)))
+    ingest_scan(warehouse, scan_lines(first), RunContext(YEAR_END_CLOSE), allow_missing_feeds=True)
+    with suppress(MissingFeedsError):
+        reload_feed(warehouse, EXAMS, folder_of(archive.where(exams_since(MID_YEAR_CLOSE))).uri, new_run())
+
+    stored = stack([*warehouse.read_layer("bronze"), *warehouse.read_layer("quarantine")])
+    counts = outcome_counts(stored, ["file_id"]).selectExpr(
+        "file_id", "valid_rows AS bronze_rows", "error_rows AS quarantined_rows"
+    )
+    return (
+        read_audit_log(warehouse)
+        .groupBy("file_id", "feed", "file_name")
+        .agg(F.count("*").alias("audit_records"), F.max(utc_day("run_time")).alias("ingested_on"))
+        .join(counts, "file_id", "left")
+        .fillna(0, ["bronze_rows", "quarantined_rows"])
+    )
+
+
 def extra_columns_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of columns nobody asked for, as they arrive in silver on the rows that survive."""
     warehouse, run = new_warehouse(spark), new_run()
-    ingest_deliveries(warehouse, from_archive(read_archive(spark, data_dir)), run)
+    ingest_scan(warehouse, scan_texts(from_archive(read_archive(spark, data_dir))), run, allow_missing_feeds=True)
     bronze = warehouse.read_layer("bronze")
     silver = concurrently(spark, *(partial(store_silver, warehouse, rows, spec, run) for spec, rows in bronze.items()))
     return stack(silver).select(

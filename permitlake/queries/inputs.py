@@ -58,13 +58,17 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "feed_files"), "file_id", min_bytes=256 << 10)
 
 
-def restored_folder(spark: SparkSession, data_dir: str) -> DeliveryFolder:
-    """The archived deliveries as a source folder of CSV files."""
-    folder = DeliveryFolder(spark, scratch_path(spark, "deliveries"))
-    folder.restore(read_archive(spark, data_dir))
+def folder_of(archived: DataFrame) -> DeliveryFolder:
+    """Some archived deliveries as a new source folder of CSV files."""
+    folder = DeliveryFolder(archived.sparkSession, scratch_path(archived.sparkSession, "deliveries"))
+    folder.restore(archived)
     return folder
 
 
+def restored_folder(spark: SparkSession, data_dir: str) -> DeliveryFolder:
+    return folder_of(read_archive(spark, data_dir))
+
+
 def stored(*tables: DataFrame) -> list[DataFrame]:
     """Cleaned tables in scratch space, without raw text or arrival order, for plans that read them often."""
 

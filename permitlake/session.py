@@ -1,8 +1,10 @@
 """Session settings, and helpers for running work within one Spark application."""
 
 import sys
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,13 +16,10 @@ RECOMMENDED_SETTINGS = {
     # Placeholder ids and shared accounts make hot join keys; splitting them is worth an extra shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Stream state never expires, because old evidence still counts, so it has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike the legacy encoding, this one has statistics, so filters on loading time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # By default Spark looks up each of a micro-batch's files in a task of its own, which takes longer than reading it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # A run compiles several hundred plan fragments, and micro-batches repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Otherwise every stream gets a class loader of its own, and compiles all its code again.
@@ -29,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_settings_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. They affect speed only: results are the same without them."""
@@ -38,6 +39,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session's owner has not chosen."""
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def size_setting(spark: SparkSession, name: str) -> int:
     """A setting such as '256MB' in bytes."""
     return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))

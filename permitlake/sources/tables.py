@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from permitlake.feeds import FEEDS, Feeds, FeedSpec
+from permitlake.feeds import FEEDS, FILE_LINEAGE, Feeds, FeedSpec
 from permitlake.operators.frames import spread
 from permitlake.session import concurrently
 from permitlake.storage.filesystem import escape_glob
@@ -21,11 +21,15 @@ class MissingColumnsError(ValueError):
 
 
 def require_columns(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The raw rows unchanged, or a `MissingColumnsError` naming what they lack. Extra columns are allowed."""
+    """The raw rows, or a `MissingColumnsError` naming what they lack.
+
+    Extra columns are allowed. One whose name has a meaning in ingestion is kept as `source_<name>`.
+    """
     present = set(raw.columns)
     if missing := [name for name in ("row_seq", "loaded_at", *spec.fields) if name not in present]:
         raise MissingColumnsError(spec.name, missing)
-    return raw
+    clashing = present & {*FILE_LINEAGE, "malformed_line", "error_reason"}
+    return raw.withColumnsRenamed({name: f"source_{name}" for name in clashing}) if clashing else raw
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

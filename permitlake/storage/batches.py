@@ -6,18 +6,23 @@ before its batch, so a batch that is replayed after a failure computes the same
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from permitlake.operators.changes import REMOVED
 from permitlake.operators.dedup import keep_latest
 from permitlake.operators.frames import literal_table, stack
-from permitlake.operators.joins import restrict_to
+from permitlake.operators.joins import restrict_to, without_keys
 from permitlake.storage.filesystem import Folder, escape_glob
+from permitlake.storage.partitioned import PartitionedTable
 from permitlake.storage.warehouse import replacing
 
 
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema))
+
+
 class BatchLog:
     """An append-only table."""
 
@@ -35,8 +40,7 @@ class BatchLog:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is complete already, and return it as stored."""
         if not self._folder.has(f"batch={batch}/_SUCCESS"):
-            typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema))
-            replacing(typed).parquet(f"{self._folder.uri}/batch={batch}")
+            replacing(_conformed(rows, self.schema)).parquet(f"{self._folder.uri}/batch={batch}")
         return self.read_batches([batch])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -50,39 +54,62 @@ class BatchLog:
 
 
 def _live(versions: DataFrame) -> DataFrame:
-    return versions.where("NOT _deleted").drop("_batch", "_deleted")
+    return versions.where("NOT _deleted").drop("_batch", "_deleted", "part")
+
+
+def _distinct_values(rows: DataFrame, part: Column | str) -> list[int]:
+    """The partitions that some rows fall in. The calendar or the number of buckets bounds them."""
+    return rows.agg(F.collect_set(part)).first()[0]
 
 
 class KeyedTable:
-    """A table with one row per key, where a batch writes only the rows that it changes.
+    """A table with one row per key, where a batch reads and writes only the partitions that it touches.
 
-    Reading takes each key's newest version. Every `snapshot_every` batches the whole table is written
-    out, so a read never merges more than that many batches.
+    It is partitioned by the first column of the key: by month if that is a date, and otherwise into as many hash
+    buckets as the session had shuffle partitions when the table was created.
+
+    A batch writes its changes into a free slot under `changes/`, and reading takes each key's newest version: the
+    greatest in the columns `newest_by`, then the one of the latest batch. Once `compact_every` slots are in use, all
+    but the latest are folded into the partitions of `compacted/` that they touch, and the slots are used again. So
+    superseded rows do not pile up, and only the latest batch is sure to be replayable.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        newest_by: Sequence[str] = (),
+        compact_every: int = 10,
     ) -> None:
-        self.key = list(key)
-        self._snapshot_every = snapshot_every
-        self._changes = BatchLog(spark, f"{path}/changes", f"{schema}, _batch bigint, _deleted boolean")
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", self._changes.schema)
+        self.spark, self.key = spark, list(key)
+        self._order, self._compact_every = [*newest_by, "_batch"], compact_every
+        self._folder = Folder(spark, path)
+        self._schema = StructType.fromDDL(f"{schema}, _batch bigint, _deleted boolean")
+        self._stored_schema = f"{self._schema.toDDL()}, part int"
+        self._compacted = PartitionedTable(spark, path, "compacted", self._stored_schema, key)
 
     def next_batch(self) -> int:
-        return max(self._changes.batches() + self._snapshots.batches(), default=-1) + 1
+        return max(self._slots(), default=-1) + 1
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was before a batch.
+        """The table now, or as it was before a batch that has not been compacted. Valid until the next merge.
 
-        With `among`, which holds distinct non-null values of some key columns, only the matching rows.
-        They are picked out before versions are merged, so the rest of the table is merely scanned.
+        With `among`, which holds distinct non-null values of the first and any other key columns, only the
+        matching rows. Other partitions are not read, and rows are picked out before versions are merged.
         """
-        snapshot, changes = self._parts(before)
-        versions = self._snapshots.read_batches(snapshot).unionByName(self._changes.read_batches(changes))
-        if among is not None:
-            versions = restrict_to(versions, among)
-        if len(snapshot) + len(changes) > 1:
-            versions = keep_latest(versions, self.key, ["_batch"])
+        slots, has_compacted = self._slots(), self._compacted.exists()
+        if before is not None:
+            self._require_uncompacted(before, slots)
+        earlier = [slot for batch, slot in slots.items() if before is None or batch < before]
+        versions = self._changes(earlier)
+        if has_compacted:
+            versions = versions.unionByName(self._compacted.read())
+        if among is not None and (earlier or has_compacted):
+            versions = restrict_to(versions.where(F.col("part").isin(_distinct_values(among, self._part()))), among)
+        if has_compacted + len(earlier) > 1:
+            versions = keep_latest(versions, self.key, self._order)
         return _live(versions)
 
     def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
@@ -90,21 +117,60 @@ class KeyedTable:
         versions = upserts.withColumn("_deleted", F.lit(False))
         if deletes is not None:
             versions = stack([versions, deletes.select(*self.key, F.lit(True).alias("_deleted"))])
-        self._commit(batch, versions)
-        return _live(self._changes.read_batches([batch]))
+        return _live(self._commit(batch, versions))
+
+    def add_new(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Insert the rows whose distinct, non-null keys no earlier batch has stored, and return them as stored."""
+        return self.merge(batch, without_keys(rows, self.read(before=batch, among=rows.select(*self.key)), self.key))
 
     def apply(self, batch: int, changes: DataFrame) -> None:
         """Merge the result of `differences`, reading it only once."""
         deleted = F.col("change_kind") == REMOVED
         self._commit(batch, changes.select(*self.key, "new.*", deleted.alias("_deleted")))
 
-    def _commit(self, batch: int, versions: DataFrame) -> None:
-        self._changes.append(batch, versions.withColumn("_batch", F.lit(batch)))
-        if len(self._parts(batch + 1)[1]) >= self._snapshot_every:
-            whole = self.read(batch + 1).withColumns({"_batch": F.lit(batch), "_deleted": F.lit(False)})
-            self._snapshots.append(batch, whole)
-
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the batches of changes after it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [batch for batch in self._changes.batches(before) if batch > max(snapshot, default=-1)]
+    def _part(self) -> Column:
+        first = self._schema[self.key[0]]
+        if first.dataType == DateType():
+            return F.coalesce(F.year(first.name) * 100 + F.month(first.name), F.lit(0))
+        if not self._folder.read_note("_buckets"):
+            self._folder.write_note("_buckets", self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return F.pmod(F.hash(F.col(first.name).cast(first.dataType)), int(self._folder.read_note("_buckets")))
+
+    def _slots(self) -> dict[int, int]:
+        """The slot of each batch that is complete and not yet compacted. A free slot's note is empty."""
+        notes = {name: self._folder.read_note(name) for name in self._folder.matching("_slot_*")}
+        return {int(batch): int(name.removeprefix("_slot_")) for name, batch in notes.items() if batch}
+
+    def _require_uncompacted(self, batch: int, slots: dict[int, int]) -> None:
+        if batch < min(slots, default=batch) and self._compacted.exists():
+            raise ValueError(f"batch {batch} of {self._folder.uri} has been compacted")
+
+    def _changes(self, slots: Sequence[int]) -> DataFrame:
+        if not slots:
+            return literal_table(self.spark, [], self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", f"{self._folder.uri}/changes")
+        return reader.parquet(*(f"{escape_glob(self._folder.uri)}/changes/slot={slot}" for slot in slots)).drop("slot")
+
+    def _commit(self, batch: int, versions: DataFrame) -> DataFrame:
+        slots = self._slots()
+        self._require_uncompacted(batch, slots)
+        if batch not in slots:
+            slots[batch] = min(set(range(len(slots) + 1)) - set(slots.values()))
+            typed = _conformed(versions.withColumn("_batch", F.lit(batch)), self._schema)
+            parts = typed.withColumn("part", self._part()).hint("rebalance", "part")
+            writer = replacing(parts.sortWithinPartitions("part", *self.key), ["part"])
+            writer.parquet(f"{self._folder.uri}/changes/slot={slots[batch]}")
+            self._folder.write_note(f"_slot_{slots[batch]}", str(batch))
+        if len(slots) >= self._compact_every:
+            self._compact([slots[earlier] for earlier in sorted(slots) if earlier < batch])
+        return self._changes([slots[batch]])
+
+    def _compact(self, slots: Sequence[int]) -> None:
+        """A deletion is kept until its partition is next compacted, so no partition is ever left empty."""
+        changes = self._changes(slots)
+        self._compacted.rewrite(
+            _distinct_values(changes, "part"),
+            lambda stored: keep_latest(stored.where("NOT _deleted").unionByName(changes), self.key, self._order),
+        )
+        for slot in slots:
+            self._folder.write_note(f"_slot_{slot}", "")

@@ -46,9 +46,9 @@ class Warehouse:
         """Whether the output has been written to its end."""
         return Folder(self.spark, self.path(name)).has("_SUCCESS")
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, even with no rows, and return it as stored."""
-        replacing(rows).parquet(self.path(name))
+        replacing(rows, partition_by).parquet(self.path(name))
         self._schemas[name] = rows.schema
         return self.read(name)
 
@@ -73,8 +73,11 @@ class Warehouse:
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an export with CSV part files that each have a header, and return it as stored."""
         replacing(rows).options(**_CSV_DIALECT).csv(self.path(name), emptyValue="")
-        reader = self.spark.read.options(**_CSV_DIALECT)
-        return reader.csv(escape_glob(self.path(name)), schema=rows.schema, multiLine=True, mode="FAILFAST")
+        return self.read_csv(name, rows.schema)
+
+    def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
+        reader = self.spark.read.options(**_CSV_DIALECT, enforceSchema=False)
+        return reader.csv(escape_glob(self.path(name)), schema=schema, multiLine=True, mode="FAILFAST")
 
     def append_log(self, name: str, entry: str, records: DataFrame) -> None:
         """Add records to a JSON Lines log. An entry has its own folder, so writing it twice adds it once."""

@@ -51,13 +51,14 @@ class ConflictingResults(AggregatingStreamJob):
     def __post_init__(self) -> None:
         schema = "subject_id bigint, exam_type string, event_date date, severity string, detail string"
         self.alerts = BatchLog(self.spark, f"{self.root}/alerts", schema)
+        self._raised = KeyedTable(self.spark, f"{self.root}/raised", schema, ["event_date", "subject_id", "exam_type"])
 
     def stream(self) -> DataFrame:
         found = conflicting_results(exam_conflicts(self.cleaned_stream(EXAMS)))
         return found.withColumn("severity", F.lit(CONFLICTING_RESULTS.severity))
 
     def absorb(self, batch: int, rows: DataFrame) -> None:
-        self.alerts.append(batch, rows.join(self.alerts.read(before=batch), list(EXAMS.grain), "left_anti"))
+        self.alerts.append(batch, self._raised.add_new(batch, rows))
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -99,12 +100,13 @@ class InstructorOverload(StreamJob):
     the counts are adjusted by differences and no day is ever counted again.
     """
 
-    _DAY = ("instructor", "event_date")
+    _DAY = ("event_date", "instructor")
     _DAY_SCHEMA = "instructor string, event_date date, classes bigint, total_hours bigint"
 
     def __post_init__(self) -> None:
         with_replaced = f"{CLASS_SCHEMA}, old_instructor string, old_hours int"
-        self._classes = KeyedTable(self.spark, f"{self.root}/classes", with_replaced, CLASSES.grain)
+        by_day = ["event_date", "subject_id", "class_type"]
+        self._classes = KeyedTable(self.spark, f"{self.root}/classes", with_replaced, by_day)
         self.days = KeyedTable(self.spark, f"{self.root}/instructor_days", self._DAY_SCHEMA, self._DAY)
         self.alerts = OpenAlerts(self.spark, self.root, self._DAY_SCHEMA, self._DAY)
 
@@ -112,10 +114,10 @@ class InstructorOverload(StreamJob):
         return self.cleaned_stream(CLASSES).select("row_seq", "loaded_at", *CLASSES.fields)
 
     def absorb(self, batch: int, rows: DataFrame) -> None:
-        stored = self._classes.read(before=batch, among=rows.select("subject_id", "event_date").distinct())
+        arrived = self.staging.write("classes", current(rows, CLASSES))
+        stored = self._classes.read(before=batch, among=arrived.select("event_date", "subject_id").distinct())
         replacements = (
-            current(rows, CLASSES)
-            .alias("new")
+            arrived.alias("new")
             .join(stored.alias("old"), same_key("new", "old", CLASSES.grain), "left")
             .where("old.row_seq IS NULL OR (new.loaded_at, new.row_seq) > (old.loaded_at, old.row_seq)")
             .selectExpr("new.*", "old.instructor AS old_instructor", "old.class_hours AS old_hours")

@@ -1,7 +1,7 @@
 """Continuous ingestion of CSV files and of raw rows, and monitoring of what arrives."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +11,18 @@ from permitlake.feeds import CLASSES, FEEDS, FeedSpec
 from permitlake.functions.dates import utc_day
 from permitlake.functions.numbers import or_else
 from permitlake.functions.parsing import parse_day, parse_id
-from permitlake.functions.text import row_hash
-from permitlake.jobs.ingest import store_scan
+from permitlake.jobs.ingest import stage_scan, staged_files, store_scan
 from permitlake.operators.frames import literal_table, stack
-from permitlake.operators.joins import lookup, restrict_to, without_keys
-from permitlake.plans.bronze import as_delivered, bronze_rows, last_copies, rejected_rows, stamp, typed
+from permitlake.plans.bronze import bronze_rows, last_copies, rejected_rows, stamp, typed
 from permitlake.session import concurrently
-from permitlake.sources.csv_lines import scan_lines, scanned_files
+from permitlake.sources.csv_lines import scan_lines
 from permitlake.sources.deliveries import STANDARD_LAYOUT, DeliveryFolder, Layout
 from permitlake.storage.batches import BatchLog, KeyedTable
 from permitlake.streaming.job import AggregatingStreamJob, StreamJob
 
 LATE_AFTER_DAYS = 7
+# Where rows without a readable day are remembered; no readable day is this late.
+_UNDATED = date(9999, 1, 1)
 
 
 @dataclass
@@ -47,33 +47,31 @@ class FileIngest(StreamJob):
         self.deliveries = BatchLog(self.spark, f"{self.root}/deliveries", f"{self._FILE}, is_redelivery boolean")
         self.audit = BatchLog(self.spark, f"{self.root}/audit", f"{self._FILE}, accepted boolean, {self._COUNTS}")
         self.refused = BatchLog(self.spark, f"{self.root}/refused", f"{self._FILE}, missing_columns array<string>")
+        contents = "file_hash string, feed string, file_path string"
+        self._contents = KeyedTable(self.spark, f"{self.root}/contents", contents, ["file_hash", "feed"])
 
     def stream(self) -> DataFrame:
-        return self.folder.read_stream(self.max_files_per_batch)
+        return self.folder.watch(self.max_files_per_batch)
 
     def absorb(self, batch: int, rows: DataFrame) -> None:
-        earlier = self.deliveries.read(before=batch)
-        arrived = self.staging.write("files", stack([rows, self.folder.empty_and_large_files(known=earlier)]))
-        logged = self.deliveries.append(batch, self._mark_redeliveries(arrived, earlier))
-        fresh = arrived.join(logged.where("NOT is_redelivery"), "file_path", "left_semi")
+        listed = self.folder.landed(self.checkpoint, batch)
+        arrived = self.staging.write("files", self.folder.read(listed))
+        earliest = F.min_by("file_path", F.struct("received_at", "file_id", "file_path")).alias("file_path")
+        firsts = self._contents.add_new(batch, arrived.groupBy(*self._CONTENT).agg(earliest))
+        marked = arrived.join(firsts.selectExpr("file_path", "false AS is_redelivery"), "file_path", "left")
+        fresh = arrived.join(firsts, "file_path", "left_semi")
 
-        def append(name: str, table: DataFrame) -> DataFrame:
-            return BatchLog(self.spark, f"{self.root}/{name}", table.schema).append(batch, table)
+        def append(name: str, table: DataFrame) -> None:
+            BatchLog(self.spark, f"{self.root}/{name}", table.schema).append(batch, table)
 
-        scan = self.staging.write("scan", scan_lines(fresh, self.layout, self.staging))
+        staged = stage_scan(scan_lines(self.folder, listed, fresh, self.staging), self.staging)
         concurrently(
             self.spark,
-            lambda: self.refused.append(batch, scanned_files(scan).where("NOT accepted")),
-            lambda: self.audit.append(batch, store_scan(scan, RunContext(datetime.now(UTC)), append)),
+            lambda: self.deliveries.append(batch, marked.fillna(True, ["is_redelivery"])),
+            lambda: self.refused.append(batch, staged_files(staged).where("NOT accepted")),
+            lambda: self.audit.append(batch, store_scan(staged, RunContext(datetime.now(UTC)), append)),
         )
 
-    def _mark_redeliveries(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The first file of a content is one from an earlier batch, or else the earliest of this one."""
-        candidates = stack([earlier.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
-        first = F.min_by("file_path", F.struct("is_new", "received_at", "file_id", "file_path"))
-        firsts = candidates.groupBy(*self._CONTENT).agg(first.alias("first_path"))
-        return lookup(arrived, firsts, self._CONTENT).withColumn("is_redelivery", F.expr("file_path != first_path"))
-
     def read(self) -> DataFrame:
         """Per feed and content: how often it was delivered, and the rows stored for it."""
         counts = self.deliveries.read().groupBy(*self._CONTENT).agg(F.count("*").alias("deliveries"))
@@ -85,8 +83,8 @@ class FileIngest(StreamJob):
 class BronzeIngest(StreamJob):
     """Appends each distinct valid row of one feed to `bronze`, and every other row to `quarantine`.
 
-    Bronze itself is the memory of what has been seen, so a repeat is caught however late it comes and
-    no second copy of the feed is held as stream state.
+    A table of SHA-256 digests, partitioned by the rows' own month, is the memory of what has been seen.
+    So a repeat is caught however late it comes, and no second copy of the feed is held as stream state.
     """
 
     spec: FeedSpec = CLASSES
@@ -97,16 +95,22 @@ class BronzeIngest(StreamJob):
         kept, rejected = bronze_rows(no_rows, spec, run), rejected_rows(no_rows, spec, run, no_rows)
         self.bronze = BatchLog(self.spark, f"{self.root}/bronze/{spec.name}", kept.schema)
         self.quarantine = BatchLog(self.spark, f"{self.root}/quarantine/{spec.name}", rejected.schema)
+        seen = "event_day date, digest binary, row_seq bigint"
+        self._seen = KeyedTable(self.spark, f"{self.root}/seen/{spec.name}", seen, ["event_day", "digest"])
 
     def stream(self) -> DataFrame:
         return self.raw_stream(self.spec)
 
     def absorb(self, batch: int, rows: DataFrame) -> None:
         spec, run = self.spec, RunContext(datetime.now(UTC))
-        # Hashes only narrow the history down to likely repeats; the fields themselves decide.
-        hashes = rows.select(row_hash(spec.fields).alias("row_hash")).distinct()
-        likely = restrict_to(self.bronze.read(before=batch), hashes)
-        unseen = without_keys(last_copies(rows, spec), as_delivered(likely, spec), spec.fields)
+        # A repeat has the same date, so only the batch's own months are searched.
+        marks = last_copies(rows, spec).select(
+            or_else(parse_day("event_date"), _UNDATED).alias("event_day"),
+            F.unhex(F.sha2(F.to_json(F.array(*spec.fields)), 256)).alias("digest"),
+            "row_seq",
+        )
+        firsts = self._seen.add_new(batch, self.staging.write("marks", marks))
+        unseen = rows.join(firsts, "row_seq", "left_semi")
         stored = self.bronze.append(batch, typed(stamp(unseen, spec, run), spec))
         self.quarantine.append(batch, rejected_rows(rows, spec, run, stored))
 

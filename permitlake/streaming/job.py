@@ -9,9 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from permitlake.config import DEFAULT_POLICY, Policy
 from permitlake.feeds import FeedSpec
 from permitlake.plans.silver import clean_raw
+from permitlake.session import defaults
 from permitlake.storage.filesystem import Folder, escape_glob
 from permitlake.storage.warehouse import Warehouse
 
+# State never expires, because old evidence still counts, so it has to live off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass
 class StreamJob(ABC):
@@ -48,7 +57,9 @@ class StreamJob(ABC):
         """Resume from the saved progress. Without an interval such as '1 minute', stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream().writeStream.outputMode("update").foreachBatch(self._handle).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.root}/_checkpoint").start()
+        # A query copies the session's settings when it starts.
+        with defaults(self.spark, _STATE_SETTINGS):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self) -> None:
         """Process everything that has landed, then stop."""
@@ -64,6 +75,10 @@ class StreamJob(ABC):
     def cleaned_stream(self, spec: FeedSpec) -> DataFrame:
         return clean_raw(self.raw_stream(spec), spec, self.policy)
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/_checkpoint"
+
     @property
     def staging(self) -> Warehouse:
         """Where a micro-batch keeps intermediate tables. The next one overwrites them, so nothing piles up."""

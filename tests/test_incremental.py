@@ -10,9 +10,12 @@ from permitlake.incremental.classes import ClassUpsert, MonthlyClasses
 from permitlake.incremental.exams import ExamReload
 from permitlake.incremental.loads import LoadCursor
 from permitlake.incremental.people import ComplianceRefresh, LicenceHistory, StableSubjectKeys
+from permitlake.incremental.star import StarLoad
 from permitlake.incremental.tickets import AlertTickets
 from permitlake.operators.frames import literal_table
-from tests.support import instant, raw_feed, raw_feeds, rows_of
+from permitlake.sources.tables import read_feeds
+from permitlake.storage.scratch import materialize
+from tests.support import assert_same_table, instant, raw_feed, raw_feeds, rows_of, sql_result
 
 FIRST, SECOND, THIRD = (instant(f"2025-0{month}-01") for month in (6, 7, 8))
 
@@ -38,6 +41,47 @@ def test_cursor_replays_an_interrupted_batch_before_taking_newer_rows(spark, tmp
     assert merged == [(1, [(1,)]), (2, [(2,)]), (2, [(2,)]), (3, [(3,)])]
 
 
+def test_rows_at_the_boundary_from_a_lagging_feed_or_far_behind_are_all_taken_once(spark, tmp_path, caplog):
+    def lesson(person: str, day: int, loaded):
+        return (person, "Teorica", "2", "Vega", f"2025-01-0{day}", loaded)
+
+    raw = raw_feeds(
+        spark,
+        classes=[lesson("7", 2, FIRST), lesson("7", 3, THIRD), lesson("3", 1, THIRD), lesson("7", 1, FIRST)],
+        exams=[("5", "Medico", "Aprobado", "2025-01-01", SECOND)],
+    )
+    job = StarLoad(spark, str(tmp_path))
+    job.load(raw.classes.where("row_seq <= 2"), raw.exams.limit(0), raw.registry)
+    first_dates = rows_of(job.dates.keys())
+    job.load(*raw)
+    job.load(*raw)
+    assert "2 rows showed up" in caplog.text
+    assert rows_of(job.events(), "feed", "row_seq", "subject_id", "subject_key", "running_total", "load_no") == [
+        ("classes", 1, 7, 1, 4, 1),
+        ("classes", 2, 7, 1, 6, 1),
+        ("classes", 3, 3, 2, 2, 2),
+        ("classes", 4, 7, 1, 2, 2),
+        ("exams", 1, 5, 3, 1, 2),
+    ]
+    assert rows_of(job.dates.keys()) == [(date(2025, 1, 1), 3), *first_dates]
+
+
+def test_a_star_load_that_stops_between_its_tables_is_replayed_as_a_rebuild(spark, tmp_path, awkward_data, monkeypatch):
+    raw, stopped = read_feeds(spark, awkward_data), StarLoad(spark, str(tmp_path))
+    stopped.load(*(rows.where("row_seq % 3 = 0") for rows in raw))
+    monkeypatch.setattr(stopped.exams, "merge", None)
+    with pytest.raises(TypeError):
+        stopped.load(*(rows.where("row_seq % 3 != 1") for rows in raw))
+
+    resumed = StarLoad(spark, str(tmp_path))
+    resumed.load(*raw)
+    events = materialize(resumed.events())
+    for feed, total in (("classes", "running_hours"), ("exams", "running_passes")):
+        columns = ["row_seq", "subject_id", "event_date", total]
+        loaded = events.where(f"feed = '{feed}'").withColumnRenamed("running_total", total)
+        assert_same_table(loaded.select(columns), sql_result(f"silver_{feed}", awkward_data).select(columns))
+
+
 def test_a_late_class_repairs_later_running_hours_and_writes_nothing_else(spark, tmp_path):
     raw = raw_feed(
         spark,
@@ -62,7 +106,7 @@ def test_a_late_class_repairs_later_running_hours_and_writes_nothing_else(spark,
         (5, 11, 2, 2),
         (6, 31, 1, 2),
     ]
-    assert rows_of(spark.read.parquet(str(tmp_path / "classes/changes/batch=2")), "row_seq") == [(3,), (5,), (6,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "classes/changes/slot=1")), "row_seq") == [(3,), (5,), (6,)]
 
 
 def test_issued_keys_never_change(spark, tmp_path):
@@ -151,7 +195,7 @@ def test_backfill_rewrites_only_affected_months_and_finishes_an_interrupted_swap
             file.unlink()
         raise OSError("stopped")
 
-    monkeypatch.setattr(table, "_publish", lose_february_and_stop)
+    monkeypatch.setattr(table.table, "_publish", lose_february_and_stop)
     with pytest.raises(OSError, match="stopped"):
         table.backfill(late)
 

@@ -8,7 +8,17 @@ from permitlake.config import Policy, RunContext
 from permitlake.feeds import CLASSES, EXAMS, REGISTRY
 from permitlake.operators.frames import literal_table
 from permitlake.plans import alerts, history, measures, quality
-from permitlake.plans.bronze import EXACT_DUPLICATE, INVALID_ID, audit_counts, bronze_rows, rejected_rows, typed
+from permitlake.plans.bronze import (
+    EXACT_DUPLICATE,
+    INVALID_ID,
+    accepted_rows,
+    bronze_rows,
+    outcome_counts,
+    quarantined_rows,
+    rejected_rows,
+    triage,
+    typed,
+)
 from permitlake.plans.compliance import assess, exam_summary
 from permitlake.plans.silver import clean_raw, current, exam_conflicts, silver_table, undated_rows
 from tests.support import RUN, instant, raw_feed, raw_feeds, rows_of
@@ -56,7 +66,10 @@ def test_bronze_and_quarantine_share_out_the_raw_rows(spark):
         (6, "x", INVALID_ID),
         (7, "x", INVALID_ID),
     ]
-    assert rows_of(audit_counts(bronze, rejected)) == [(7, 3, 4, 0, 3, 1)]
+    triaged = triage(raw, REGISTRY.fields, ["loaded_at", "row_seq"])
+    assert rows_of(accepted_rows(triaged, REGISTRY, RUN)) == rows_of(bronze)
+    assert rows_of(quarantined_rows(triaged, REGISTRY, RUN), *rejected.columns) == rows_of(rejected)
+    assert rows_of(outcome_counts(triaged)) == [(7, 3, 4, 0, 3, 1)]
 
 
 def test_undated_rows_say_why(spark):

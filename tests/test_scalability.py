@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from permitlake.feeds import CLASSES, EXAMS
 from permitlake.incremental.loads import loaded_between
+from permitlake.operators.dedup import keep_latest, mark_latest
 from permitlake.operators.joins import lookup
 from permitlake.operators.running import SKEW_THRESHOLD_SETTING, crowded_keys
 from permitlake.plans.bronze import bronze_rows
@@ -94,3 +95,13 @@ def test_a_result_is_recomputed_alike_after_all_executor_data_is_lost(spark, sam
         for cached in context.getPersistentRDDs().values():
             cached.unpersist(True)
         assert rows_of(result) == before != []
+
+
+def test_a_crowd_of_copies_is_judged_without_a_shuffle_by_its_key(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, NULL, id DIV 2) AS key")
+    plain = rows_of(mark_latest(rows, "is_last", ["key"], ["id"]))
+    with settings(spark, {SKEW_THRESHOLD_SETTING: "16k"}):
+        split = mark_latest(rows, "is_last", ["key"], ["id"])
+        assert "Union" in plan_of(split)
+        assert rows_of(split) == plain
+    assert [row[:2] for row in plain if row[2]] == rows_of(keep_latest(rows, ["key"], ["id"]))

@@ -1,15 +1,17 @@
 """Reading delivered CSV files. The files, broken ones included, are made up for the tests."""
 
+import gzip
 import hashlib
 import os
 
 import pytest
 
 from permitlake.feeds import CLASSES, REGISTRY
+from permitlake.operators.frames import literal_table
 from permitlake.sources.csv_lines import feed_rows, scan_lines, scanned_files
 from permitlake.sources.deliveries import SPANISH_LAYOUT, DeliveryFolder, from_archive
 from permitlake.sources.tables import MissingColumnsError, read_table, require_columns
-from tests.support import assert_same_table, instant, raw_feed, rows_of, settings
+from tests.support import LOADED, assert_same_table, instant, raw_feed, rows_of, settings
 
 
 def folder_with(spark, root, files: dict[str, bytes], **options) -> DeliveryFolder:
@@ -27,7 +29,7 @@ def test_lines_bind_by_their_own_header_and_none_is_lost(spark, tmp_path):
         '"NA",null,8\r\n'
         "2025-01-01,South,9,Activa,\r\n"
     )
-    scan = scan_lines(folder_with(spark, tmp_path, {"registry/a [1].csv": text.encode()}).read())
+    scan = scan_lines(folder_with(spark, tmp_path, {"registry/a [1].csv": text.encode()}))
     columns = ("row_seq", *REGISTRY.fields, "extra_columns", "malformed_line")
     assert rows_of(feed_rows(scan, REGISTRY), *columns) == [
         (1, " 7 ", "Activa", "2025-01-01", {"branch": 'North, "old"'}, None),
@@ -44,7 +46,7 @@ def test_refused_files_are_listed_with_what_they_lack(spark, tmp_path):
         "registry/_SUCCESS": b"",
         "registry/.upload": b"subject_id",
     }
-    scan = scan_lines(folder_with(spark, tmp_path, files).read())
+    scan = scan_lines(folder_with(spark, tmp_path, files))
     assert rows_of(scan, "file_name", "line_no", "accepted", "missing_columns") == [
         ("empty.csv", 0, False, list(REGISTRY.fields)),
         ("misspelt.csv", 0, False, ["subject_id", "event_date"]),
@@ -57,7 +59,7 @@ def test_a_file_without_a_receipt_is_dated_by_its_modification_and_hashed_by_its
     folder = folder_with(spark, tmp_path, {"registry/2025/a.csv": latin_1})
     modified = instant("2025-05-06 07:08:09").timestamp()
     os.utime(tmp_path / "registry/2025/a.csv", (modified, modified))
-    scan = scan_lines(folder.read())
+    scan = scan_lines(folder)
     (file,) = scanned_files(scan).collect()
     assert (file.received_at.timestamp(), file.file_hash) == (modified, hashlib.sha256(latin_1).hexdigest())
     assert rows_of(feed_rows(scan, REGISTRY), "licence_status") == [("En tr\N{REPLACEMENT CHARACTER}mite",)]
@@ -65,16 +67,19 @@ def test_a_file_without_a_receipt_is_dated_by_its_modification_and_hashed_by_its
 
 def test_spanish_layout_maps_file_and_column_names(spark, tmp_path):
     files = {"cea_clases.csv": b"ID_ciudadano,clase,horas,instructor,fecha\n5,Teorica,2,Vega,2025-01-01\n"}
-    scan = scan_lines(folder_with(spark, tmp_path, files, layout=SPANISH_LAYOUT).read(), SPANISH_LAYOUT)
+    scan = scan_lines(folder_with(spark, tmp_path, files, layout=SPANISH_LAYOUT))
     assert rows_of(feed_rows(scan, CLASSES), *CLASSES.fields) == [("5", "Teorica", "2", "Vega", "2025-01-01")]
 
 
 def test_restoring_an_archive_is_an_exact_round_trip(spark, tmp_path, awkward_data):
-    archive = read_table(spark, awkward_data, "feed_files")
+    names = ["a b (copia) [1].csv", "ñ" * 300, "50% + *.csv.gz", "../_up/~/~", "", "1~2~x~encoded"]
+    odd = [(-at - 1, "exams", name, LOADED, "text" * (at % 3)) for at, name in enumerate(names)]
+    given = read_table(spark, awkward_data, "feed_files")
+    archive = given.union(literal_table(spark, odd, given.schema))
     folder = DeliveryFolder(spark, str(tmp_path / "in [box] 5%"))
     folder.restore(archive)
     folder.restore(archive)
-    columns = ("file_id", "feed", "received_at", "byte_count", "file_hash", "csv_text")
+    columns = ("file_id", "feed", "file_name", "received_at", "byte_count", "file_hash", "csv_text")
     assert rows_of(folder.read(), *columns) == rows_of(from_archive(archive), *columns)
     assert os.listdir(tmp_path) == ["in [box] 5%"]
 
@@ -82,11 +87,44 @@ def test_restoring_an_archive_is_an_exact_round_trip(spark, tmp_path, awkward_da
 def test_large_files_read_in_blocks_give_the_same_scan(spark, tmp_path, awkward_data):
     path = str(tmp_path / "in [box]")
     DeliveryFolder(spark, path).restore(read_table(spark, awkward_data, "feed_files"))
-    whole = scan_lines(DeliveryFolder(spark, path).read()).toArrow()
+    whole = scan_lines(DeliveryFolder(spark, path)).toArrow()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        deliveries = DeliveryFolder(spark, path, max_whole_bytes=2).read()
+        folder = DeliveryFolder(spark, path, max_whole_bytes=2)
+        deliveries = folder.read()
         assert deliveries.where("is_large").count() == deliveries.where("byte_count > 2").count() > 0
-        assert_same_table(scan_lines(deliveries), whole)
+        assert_same_table(scan_lines(folder), whole)
+
+
+@pytest.mark.parametrize("max_whole_bytes", [1 << 20, 0])
+def test_line_ends_and_compressed_files_fare_alike_at_any_size(spark, tmp_path, max_whole_bytes):
+    header, mark = b"subject_id,licence_status,event_date", "\N{BYTE ORDER MARK}".encode()
+    cases = {
+        "ended.csv": (header + b"\r\n1,a,x\r\n", [("1", "x")]),
+        "lone return.csv": (header + b"\n1,a,x\r", [("1", "x\r")]),
+        "marked.csv": (mark + header + b"\n\n1,a,x\r\r\n2,a,\xffy\r", [("1", "x\r"), ("2", "\ufffdy\r")]),
+        "only a return.csv": (header + b"\n1,a,x\n \r\n\r", [("1", "x"), ("\r", None)]),
+        "late header.csv": (b" \r\n" * 30 + header + b"\n1,a\rb,x", [("1", "x")]),
+        "unended header.csv": (header + b"\r", None),
+        "only a mark.csv": (mark, None),
+        "packed.csv.gz": (gzip.compress(header + b"\n1,a,x\n"), None),
+        "misnamed.csv.gz": (header + b"\n1,a,x\n", None),
+    }
+    files = {f"registry/{name}": content for name, (content, _) in cases.items()}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20", "spark.sql.files.openCostInBytes": "1"}):
+        scan = scan_lines(folder_with(spark, tmp_path, files, max_whole_bytes=max_whole_bytes))
+        rows = rows_of(scan, "file_name", "line_no", "accepted", "subject_id", "event_date")
+    found = {name: [] if accepted else None for name, _, accepted, *_ in rows}
+    for name, line_no, _, *fields in rows:
+        if line_no:
+            found[name].append((line_no, tuple(fields)))
+    assert found == {name: lines and list(enumerate(lines, start=1)) for name, (_, lines) in cases.items()}
+
+
+def test_a_folder_is_listed_through_hadoop(spark, tmp_path):
+    folder_with(spark, tmp_path, {"exams/empty.csv": b"", "exams/a.csv": b"subject_id\n"})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.deliveries.link./in", tmp_path.as_uri())
+    mounted = DeliveryFolder(spark, "viewfs://deliveries/in")
+    assert rows_of(scan_lines(mounted), "feed", "file_name") == [("exams", "a.csv"), ("exams", "empty.csv")]
 
 
 def test_a_row_feed_without_required_columns_fails_naming_them(spark):

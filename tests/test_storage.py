@@ -1,14 +1,16 @@
 """The warehouse, scratch space and the tables that grow by batches."""
 
-from pathlib import Path
+import re
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
 
 from permitlake.operators.frames import literal_table
 from permitlake.storage.batches import BatchLog, KeyedTable
+from permitlake.storage.partitioned import PartitionedTable
 from permitlake.storage.scratch import CHECKPOINT_SETTING, scratch_path
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 SCHEMA = "k string, v bigint"
 
@@ -50,20 +52,62 @@ def test_a_half_written_batch_is_invisible_and_gets_replaced(spark, tmp_path):
     assert rows_of(log.read(before=1)) == [("whole", 0)]
 
 
-def test_keyed_table_upserts_and_deletes_across_snapshots(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], snapshot_every=2)
+def test_keyed_table_upserts_deletes_and_replays_across_compactions(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path / "table [1]"), SCHEMA, ["k"], compact_every=2)
     steps = [({"a": 1, "b": 1, None: 1}, []), ({"a": 2}, ["b"]), ({"b": 3}, [None]), ({}, []), ({"c": 5}, ["a"])]
-    states = [{}]
+    state = {}
     for batch, (upserts, deletes) in enumerate(steps):
         keyed.merge(batch, table(spark, *upserts.items()), table(spark, *((key, None) for key in deletes)))
-        states.append({key: value for key, value in (states[-1] | upserts).items() if key not in deletes})
+        keyed.merge(batch, table(spark, ("replayed", 0)))
+        assert dict(rows_of(keyed.read(before=batch))) == state
+        state = {key: value for key, value in (state | upserts).items() if key not in deletes}
+        assert dict(rows_of(keyed.read())) == state
 
-    assert [dict(rows_of(keyed.read(before=batch))) for batch in range(6)] == states
     assert rows_of(keyed.read(among=table(spark, ("a", 0), ("b", 0)).select("k"))) == [("b", 3)]
-    assert {Path(file).parts[-3:-1] for file in keyed.read().inputFiles()} == {
-        ("snapshots", "batch=3"),
-        ("changes", "batch=4"),
-    }
+    with pytest.raises(ValueError, match="compacted"):
+        keyed.read(before=2)
+
+
+def test_superseded_versions_do_not_pile_up(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], newest_by=["v"], compact_every=2)
+    for batch, value in enumerate([3, 9, 4, 1, 2, 8]):
+        keyed.merge(batch, table(spark, ("hot", value)))
+    assert rows_of(keyed.read()) == [("hot", 9)]
+    assert spark.read.parquet(*keyed.read().inputFiles()).count() == 2
+    assert len(list(tmp_path.rglob("*.parquet"))) == 4
+
+
+def test_a_batch_reads_and_compacts_only_its_own_months(spark, tmp_path):
+    def days(*months: int):
+        return literal_table(spark, [(date(2025, month, 1), month) for month in months], "day date, v bigint")
+
+    keyed = KeyedTable(spark, str(tmp_path), "day date, v bigint", ["day"], compact_every=2)
+    keyed.merge(0, days(1, 2, 3))
+    keyed.merge(1, days(3))
+    january = set((tmp_path / "compacted/part=202501").iterdir())
+    keyed.merge(2, days(3))
+    assert set((tmp_path / "compacted/part=202501").iterdir()) == january
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", plan_of(keyed.read(among=days(3).select("day"))))
+    assert len(filters) == 2 and all("= 202503" in condition for condition in filters)
+
+
+def test_a_compaction_that_stops_midway_loses_nothing(spark, tmp_path, monkeypatch):
+    def lose_files_and_stop(_):
+        for file in (tmp_path / "compacted").rglob("*.parquet"):
+            file.unlink()
+        raise OSError("stopped")
+
+    keyed = KeyedTable(spark, str(tmp_path), f"bucket int, {SCHEMA}", ["bucket", "k"], compact_every=2)
+    batches = [table(spark, (key, 0)).selectExpr("0 AS bucket", "*") for key in "abcd"]
+    keyed.merge(0, batches[0])
+    keyed.merge(1, batches[1])
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(PartitionedTable, "_publish", lose_files_and_stop)
+        keyed.merge(2, batches[2])
+    assert rows_of(keyed.read(before=2), "k") == [("a",), ("b",)]
+    keyed.merge(2, batches[2])
+    keyed.merge(3, batches[3])
+    assert rows_of(keyed.read(), "k") == [(key,) for key in "abcd"]
 
 
 def session_on(spark, master: str, checkpoint_dir: str | None) -> Mock:

@@ -1,5 +1,6 @@
 """Streaming jobs: arrival order, batch sizes and crashes must not change their result. People are made up."""
 
+import os
 from datetime import date
 
 import pytest
@@ -14,7 +15,7 @@ from permitlake.streaming.alerts import ConflictingResults, InstructorOverload,
 from permitlake.streaming.ingest import BronzeIngest, FeedMonitor, FileIngest
 from permitlake.streaming.replay import land_rows
 from permitlake.streaming.status import ComplianceState, RegistryState
-from tests.support import assert_same_table, raw_feed, rows_of, sql_result
+from tests.support import assert_same_table, raw_feed, rows_of, settings, sql_result
 
 
 @pytest.fixture
@@ -101,6 +102,32 @@ def test_every_file_is_logged_once_and_every_content_stored_once(spark, new_job,
         assert stored == sum(expected[column].to_pylist())
 
 
+def test_a_micro_batch_handles_just_its_own_files_whatever_their_size(spark, new_job, tmp_path):
+    job = new_job(FileIngest, max_files_per_batch=1)
+    job.folder.max_whole_bytes = 10
+    (landing := tmp_path / "in [box]/registry").mkdir(parents=True)
+    for at, text in enumerate(["subject_id,licence_status,event_date\n1", "", "large but refused"]):
+        (landing / f"{at}.csv").write_text(text)
+        os.utime(landing / f"{at}.csv", (at, at))
+    with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        before = spark.conf.getAll
+        job.catch_up()
+        assert spark.conf.getAll == before
+    logged = [job.deliveries.read_batches([batch]) for batch in job.deliveries.batches()]
+    assert [rows_of(files.selectExpr("file_name", "unix_seconds(received_at)")) for files in logged] == [
+        [(f"{at}.csv", at)] for at in range(3)
+    ]
+    assert rows_of(job.read(), "valid_rows") == [(0,), (0,), (1,)]
+
+
+def test_state_is_kept_off_the_heap_in_any_session(spark, new_job):
+    job = new_job(RegistryState)
+    land_rows(job.landing, REGISTRY, raw_feed(spark, REGISTRY, [("1", "Activa", "2025-01-01")]))
+    query = job.start()
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+
+
 def test_command_line_catches_up_and_stops(spark, new_job):
     job = new_job(RegistryState)
     land_rows(job.landing, REGISTRY, raw_feed(spark, REGISTRY, [("1", "Activa", "2025-01-01")]))
