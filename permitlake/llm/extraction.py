@@ -19,26 +19,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from permitlake.llm.arrays import pair_hash
-from permitlake.llm.markup import HEADINGS, Element, Page
+from permitlake.llm.markup import HEADINGS, Block, Element, Page
 from permitlake.llm.tasks import portions, text_function, text_or_empty
 from permitlake.storage.scratch import materialize
 
 _ROOT = 0
 _TOKENS = "host bigint, token bigint, parent bigint, tag string, uses bigint, prose bigint, vector bigint"
 _RECORD_TAGS = ("article", "div", "li", "section")
-# The share of an element's prose that one child must hold to be taken for the article in its place.
-_DOMINANCE = 0.7
+# The share of an element's prose that a child must hold to be taken for the article in its place: if it has the
+# headline, if it has a name of its own, and if it may just be one of several sections.
+_HEADLINE_SHARE, _NAMED_SHARE, _PLAIN_SHARE = 0.2, 0.5, 0.7
 
 
 @dataclass(frozen=True)
 class Deduction:
-    """A class is frequent if it is on `min_pages` pages and on `min_share` of its host's.
+    """A class is frequent if it is on two pages and on `min_share` of its host's.
 
-    The share bounds a template at 1 / `min_share` times the tokens of an average page. Templates are broadcast if
-    they have at most `broadcast_tokens` in all, and joined by a shuffle otherwise.
+    The share bounds a template at 1 / `min_share` times the tokens of an average page. A few articles may share a
+    line by chance, so a class's text is cut out of articles only if it is on `min_pages`. Templates are broadcast
+    if they have at most `broadcast_tokens` in all, and joined by a shuffle otherwise.
     """
 
-    min_pages: int = 4
+    min_pages: int = 5
     min_share: float = 0.05
     broadcast_tokens: int = 2_000_000
 
@@ -89,7 +91,7 @@ def _frequent_tokens(pages: DataFrame, deduction: Deduction) -> DataFrame:
         pages.mapInArrow(_occurrences, _TOKENS)
         .groupBy("host", "token", "parent", "tag")
         .agg(F.count("*").alias("pages"), *(F.sum(name).alias(name) for name in ("uses", "prose", "vector")))
-        .where(F.col("pages") >= deduction.min_pages)
+        .where("pages > 1")
     )
     hosts = totals.where(F.col("token") == _ROOT).selectExpr("host", "pages AS host_pages")
     frequent = totals.join(hosts, "host").where(F.col("pages") >= deduction.min_share * F.col("host_pages"))
@@ -97,7 +99,7 @@ def _frequent_tokens(pages: DataFrame, deduction: Deduction) -> DataFrame:
 
 
 def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> DataFrame:
-    """One row for each host that has enough pages (`url`, `html`): `host` as a hash, and the fields of `Template`.
+    """One row for each host with several pages (`url`, `html`): `host` as a hash, and the fields of `Template`.
 
     A record is a box that a page may repeat, with two or more slots that are not headings, as comments and teasers
     have.
@@ -121,7 +123,7 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> Da
         slotted.withColumn("is_record", F.col("is_valid") & repeats & (fields >= 2))
         .groupBy("host")
         .agg(
-            F.collect_list(F.when(is_fixed, F.col("token"))).alias("fixed"),
+            F.collect_list(F.when(is_fixed & (F.col("pages") >= deduction.min_pages), F.col("token"))).alias("fixed"),
             F.collect_list(F.when(F.col("is_record"), F.col("token"))).alias("records"),
             F.map_from_entries(F.collect_list(F.when(is_markup, F.struct("token", "slot_prose")))).alias("slots"),
         )
@@ -164,19 +166,44 @@ def _slot_weights(page: Page, template: Template) -> dict[Element, float]:
     return weights
 
 
+def _own_records(page: Page) -> set[int]:
+    """The records that one page shows by itself, whose occurrence vectors have just this page's counts."""
+    uses, fields, tops = Counter(element.role for element in page.elements), defaultdict(set), {}
+    for element in page.elements[1:]:
+        is_top = uses[element.role] != uses[element.parent.role]
+        tops[element] = element if is_top else tops.get(element.parent)
+    for block in page.blocks:
+        top = tops.get(block.element)
+        if top and top.tag in _RECORD_TAGS and block.prose and block.element.tag not in HEADINGS:
+            fields[top.role].add(block.element.role)
+    return {role for role, own in fields.items() if len(own) >= 2}
+
+
 def _article_root(page: Page, weights: dict[Element, float]) -> Element:
     """Go down to where the prose divides, or an article starts, or paragraphs stand beside the largest part."""
-    marks = {element: weights[element] for element in page.elements if element.tag in ("article", "main")}
-    declared = _subtree_sums(page, marks, set())
+
+    def holding(*tags: str) -> dict[Element, float]:
+        return _subtree_sums(page, {own: weights[own] for own in page.elements if own.tag in tags}, set())
+
+    declared, headlines = holding("article", "main"), holding("h1")
+
+    def inner(root: Element) -> Element | None:
+        parts = sorted((child for child in root.children if weights[child]), key=weights.__getitem__, reverse=True)
+        for part in parts:
+            has_body = weights[part] - headlines[part] >= _HEADLINE_SHARE * weights[root]
+            if headlines[part] and (declared[part] or has_body):
+                return part
+        if len(holders := [part for part in parts if declared[part]]) == 1:
+            return holders[0]
+        if not parts or not parts[0].children or (root.parent and any(part.tag == "p" for part in parts)):
+            return None
+        is_alone = not any(part.role == parts[0].role for part in parts[1:])
+        share = _NAMED_SHARE if parts[0].is_named else _PLAIN_SHARE
+        return parts[0] if is_alone and weights[parts[0]] >= share * weights[root] else None
+
     root = page.elements[0]
-    while root.children and root.tag != "article":
-        holders = [child for child in root.children if declared[child] and weights[child]]
-        best = max(holders or root.children, key=weights.__getitem__)
-        has_paragraphs = root.parent and any(child.tag == "p" and weights[child] for child in root.children)
-        is_dominant = best.children and weights[best] >= _DOMINANCE * weights[root] and not has_paragraphs
-        if len(holders) != 1 and not is_dominant:
-            break
-        root = best
+    while root.tag != "article" and (part := inner(root)):
+        root = part
     return root
 
 
@@ -188,18 +215,24 @@ def _descendants(page: Page, root: Element, excluded: set[Element]) -> set[Eleme
     return found
 
 
+def _is_links(block: Block) -> bool:
+    return 2 * block.prose < len(block.text) and block.element.tag not in ("p", *HEADINGS)
+
+
 def main_text(markup: str, template: Template = Template()) -> str:
     """The blocks of a page's article. Without a template, every text is a slot and the page's own prose decides."""
     page = Page(markup)
     top, furniture = page.elements[0], _furniture(page)
-    excluded = furniture | {element for element in page.elements if element.role in template.records}
+    records = template.records | {role for role in _own_records(page) if role not in template.slots}
+    excluded = furniture | {element for element in page.elements if element.role in records}
     weights = _subtree_sums(page, _slot_weights(page, template), excluded)
-    if not weights[top] and template.slots:
-        # The host's pages are copies of one another or lists of records, so they tell nothing about this one.
-        return main_text(markup)
+    if not weights[top]:
+        # The host's pages are copies of one another or lists of records, so all text is taken as it is.
+        template, excluded = Template(), furniture
+        weights = _subtree_sums(page, _slot_weights(page, template), excluded)
     root = _article_root(page, weights)
     inside = _descendants(page, root, excluded)
-    article = [block for block in page.blocks if block.element in inside]
+    article = [block for block in page.blocks if block.element in inside and not _is_links(block)]
 
     # A headline may stand in the article's header, or just before the part that holds its body.
     headers = {element for element in furniture if element.parent in inside or element.parent is root.parent is not top}
@@ -233,7 +266,7 @@ def extract_main_text(pages: DataFrame, deduction: Deduction = Deduction()) -> D
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by a blank
     line. Null or empty markup, or a page without an article, gives an empty text. A page whose address is null or
-    has no host, or whose host has too few pages or only copies of one, is judged by its own markup. Null and
+    has no host, or whose host has no other page or only copies of it, is judged by its own markup. Null and
     repeated ids pass through, other columns are ignored, and an empty table gives an empty one.
     """
     templates = materialize(deduce_templates(pages, deduction))

@@ -39,7 +39,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PARTS = re.compile("(?<![a-z0-9])[A-Z]?[a-z]++(?![0-9]+[a-z])|[A-Z][a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]{3,}\b")
 _OVERLONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -59,6 +60,7 @@ class Element:
     tag: str
     role: int
     parent: "Element | None" = None
+    is_named: bool = False
     is_furniture: bool = False
     is_suspect: bool = False
     children: list["Element"] = field(default_factory=list)
@@ -78,16 +80,23 @@ class Block:
 def _open(parent: Element, tag: str, attributes: str) -> Element:
     """Furniture is certain, from the tag or from being hidden. A suspect is only named like furniture, or a form."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    labels = (values[key] for key in ("class", "id", "role") if key in values)
-    names = [part.lower() for label in labels for part in _NAME_PARTS.findall(label)]
+    names = _SERIAL_NUMBER.sub("", values.get("class") or values.get("id", "")).split() if values else []
     step = " ".join([tag, *names])
-    if not names and tag in ("div", "td"):
+    if not names and tag in ("div", "tr", "td"):
         # Nothing but their order tells such boxes apart.
         parent.plain_boxes += 1
         step = f"{tag} {parent.plain_boxes}"
+    labels = (values[key] for key in ("class", "id", "role") if key in values)
+    is_labelled = any(part.lower() in _FURNITURE_WORDS for label in labels for part in _NAME_PARTS.findall(label))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    element = Element(tag, _fingerprint(step, parent.role), parent, is_furniture=is_hidden or tag in _FURNITURE_TAGS)
-    element.is_suspect = tag == "form" or (tag not in ("article", "main") and not _FURNITURE_WORDS.isdisjoint(names))
+    element = Element(
+        tag,
+        _fingerprint(step, parent.role),
+        parent,
+        is_named=bool(names),
+        is_furniture=is_hidden or tag in _FURNITURE_TAGS,
+        is_suspect=tag == "form" or (is_labelled and tag not in ("main", "h1")),
+    )
     parent.children.append(element)
     return element
 

@@ -59,8 +59,8 @@ def test_each_hosts_template_is_deduced_and_left_out(spark, deduction):
     assert found == [(at, "\n\n".join(blocks(at))) for at in range(60)]
 
 
-def test_a_page_alone_does_not_tell_its_template():
-    assert main_text(unlabelled_page(4)) != "\n\n".join(blocks(4))
+def test_a_page_alone_shows_its_records_but_not_its_fixed_text():
+    assert main_text(unlabelled_page(4)) == "\n\n".join([*blocks(4), "Join our club today."])
     assert main_text(labelled_page(4)) == "\n\n".join(blocks(4))
 
 
@@ -71,12 +71,14 @@ def test_a_page_alone_does_not_tell_its_template():
         ("<script>var t='</p><p>no';</script><style>p{}</style><!-- <p>no --><p title='a>b'>x < y", "x < y"),
         ("<article>a<ul><li>b<li>c</ul>d<p hidden>no</p></div></article>", "a\n\nb\n\nc\n\nd"),
         ("<form><div><p>a whole page in a form</p></div></form>", "a whole page in a form"),
+        ("<div class=ad3f><h1>a</h1><p>b c</p><ul><li><a href=/>more</a></ul></div><div class=ad3>no", "a\n\nb c"),
+        ("<div><section><p>a much longer part</p></section><section><p>b</section>", "a much longer part\n\nb"),
         ("no markup at all", "no markup at all"),
         ("<nav>menu</nav><script>never ends", ""),
         (f"<p>&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_markup_is_read_tolerantly(markup, expected):
     assert main_text(markup) == expected
