@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from permitlake.operators.frames import source_bytes, stack
 
-# 4 million words of 64 bits: about 70 MB to broadcast at the very most.
-_BITMAP_WORDS = 1 << 22
+# Up to 268 million bits, in rows of eight 64-bit words: about 70 MB to broadcast at the very most.
+_MOST_BITMAP_ROWS, _ROW_WORDS = 1 << 19, 8
+# With this many keys in a row of 512 bits, 3% of the rows without a partner get through.
+_KEYS_PER_ROW = 16
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -21,16 +23,20 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return rows.join(dimension.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
 
 
-def screen(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def screen(rows: DataFrame, keys: DataFrame, key_count: int | None = None) -> DataFrame:
     """Drop, without a shuffle, most rows that match none of the `keys` in all of their columns.
 
     It prepares an exact join in which few rows have a partner. The keys' hashes are broadcast as a bitmap,
     which has a fixed greatest size however many keys there are; more keys only let more rows through.
+    If the `key_count` is known, the bitmap is no larger than they need.
     """
     hashed = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
-    word, bit = F.pmod(F.shiftright("_hash", 6), _BITMAP_WORDS), F.expr("shiftleft(1L, int(_hash & 63))")
-    bitmap = keys.select(hashed.alias("_hash")).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    size = _MOST_BITMAP_ROWS if key_count is None else min(key_count // _KEYS_PER_ROW + 1024, _MOST_BITMAP_ROWS)
+    row, word = F.pmod(F.shiftright("_hash", 16), size), F.pmod(F.shiftright("_hash", 6), _ROW_WORDS).cast("int")
+    bit = F.expr("shiftleft(1L, int(_hash & 63))")
+    words = F.array(*(F.bit_or(F.when(word == at, bit).otherwise(0)) for at in range(_ROW_WORDS)))
+    bitmap = keys.select(hashed.alias("_hash")).groupBy(row.alias("_row")).agg(words.alias("_words"))
+    is_set = (row == F.col("_row")) & (bit.bitwiseAND(F.get("_words", word)) != 0)
     return rows.withColumn("_hash", hashed).join(F.broadcast(bitmap), is_set, "left_semi").drop("_hash")
 
 
