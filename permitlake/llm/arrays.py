@@ -81,15 +81,18 @@ def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress integer columns of one length. Bytes of equal weight lie together, so small values cost little."""
-    planes = np.array(columns, dtype="<i8").view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-    return bytes([len(columns)]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The columns that were given to `pack`, as the rows of a matrix."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], 8, -1)
-    columns = np.zeros((packed[0], planes.shape[2], 8), np.uint8)
-    for column, weight in zip(*np.nonzero(planes.any(axis=2))):
-        columns[column, :, weight] = planes[column, weight]
-    return columns.view("<i8")[:, :, 0]
+    """Compress integer columns. Each one's bytes of equal weight are coded together, so small values cost little."""
+    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    parts = [stream.compress(np.array([len(columns), *map(len, columns)], "<i8"))]
+    for column in columns:
+        for plane in np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8).T:
+            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, stream.flush()])
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """The columns that were given to `pack`."""
+    data = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(packed), "<i8")
+    sizes, values = np.split(data[1:], data[:1])
+    planes = (part.view(np.uint8).reshape(8, -1) for part in np.split(values, np.cumsum(sizes)[:-1]))
+    return [np.stack(list(own), axis=1).view("<i8").ravel() for own in planes]

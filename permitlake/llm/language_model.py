@@ -7,15 +7,17 @@ The seating is sampled by blocked Gibbs. Given the parent's word distribution an
 all dishes' table counts are independent; given the table counts, so are those variables. A sweep is therefore one
 parallel pass over the repeated word pairs and one over the words. Predictions are averaged over the last sweeps.
 
-Word pairs are dealt into *shards* by their hash, so no word is a hot key, and travel as compressed blocks. Only the
-*head* is broadcast: the commonest words, which get short codes, and the commonest pairs, which are scored where they
-are read. Its size is fixed. The figures of all other words are joined to the shards that need them.
+Word pairs are dealt into *shards* and travel as compressed blocks. Only the *head* is broadcast, whose size is fixed:
+the commonest words, which get short codes, and the commonest pairs, which are scored where they are read. So neither
+is a hot key. The figures of all other words, the *tail*, are joined to the shards that need them.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
+from itertools import islice
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,10 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permitlake.llm.arrays import mix, offsets_of, owners_of, pack, pair_hash, run_offsets, unpack
+from permitlake.llm.arrays import mix, owners_of, pair_hash, run_offsets
+from permitlake.llm.pair_blocks import Sharding, pack_pairs, unpack_all, unpack_each
 from permitlake.llm.seating import TableSampler, draw_gamma
-from permitlake.llm.tasks import portions, share, text_or_empty
+from permitlake.llm.tasks import Shared, portions, release_shuffles, text_or_empty
 from permitlake.llm.words import folded_words
+from permitlake.operators.frames import literal_table
 from permitlake.storage.scratch import materialize
 
 # Words are known by 63-bit hashes, all negative. This one stands for the start and the end of a text.
@@ -34,16 +38,23 @@ _BOUNDARY = -1
 _SIGN_BIT = np.int64(-(2**63))
 _BLOCK_BYTES = 6 << 20
 # Repeated pairs are a small part of all, so a sweep takes several shards at a time.
-_SHARDS_PER_SWEEP_TASK = 8
+_SHARDS_PER_SWEEP_TASK = 4
 _PAIR_TABLES, _PARENT_TABLES, _RESTAURANT_RATE, _PARENT_WEIGHT = _DRAWS = range(4)
 _SUMS = ("n_tokens", "n_known", "log_counts", "score")
+# A word's tables as a restaurant and its servings as a dish, beyond the first table of each pair.
+_EXTRAS = "code bigint, servings bigint, extra_tables bigint, extra_servings bigint"
+# Weights are added up as whole multiples of this, which gives the same total in any order.
+_WEIGHT_UNIT = 2.0**-16
+
+Columns = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
 class PitmanYor:
     """The discount and strength of the restaurants and of their parent, and the sweeps discarded and averaged.
 
-    `head_size` bounds what is broadcast and `shard_tokens` what one task holds. Neither changes the result.
+    `head_size` bounds what is broadcast, `shard_tokens` what one task holds, and `fan_out` how many shards one
+    step sends to. None of them changes the result.
     """
 
     discount: float = 0.85
@@ -54,18 +65,23 @@ class PitmanYor:
     samples: int = 3
     seed: int = 0
     head_size: int = 1 << 19
-    shard_tokens: int = 1 << 20
+    shard_tokens: int = 1 << 21
+    fan_out: int = 256
 
     def keys(self, hashes: np.ndarray, sweep: int, draw: int) -> np.ndarray:
         return mix(mix(hashes, self.seed), sweep * len(_DRAWS) + draw)
 
+    def gamma(self, shape: float, sweep: int, draw: int) -> float:
+        """A Gamma variate that belongs to no word."""
+        return float(draw_gamma(np.array([shape]), self.keys(np.zeros(1, np.int64), sweep, draw))[0])
+
     @property
     def kept_sweeps(self) -> range:
         return range(self.burn_in + 1, self.burn_in + self.samples + 1)
 
 
 def _tokens(texts: pa.Array, head: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The codes of the texts' words in order, the numbers in it of each token's context and word, and its text's.
+    """The sorted codes of the texts' words, and for each token the numbers of its context, its word and its text.
 
     A head word's code is its rank, and any other's is its hash.
     """
@@ -77,290 +93,321 @@ def _tokens(texts: pa.Array, head: pd.Index) -> tuple[np.ndarray, np.ndarray, np
     return codes, contexts, following, owners_of(offsets)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _nominate_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The candidates for the head, which are the words that a block repeats. The boundary stands for all tokens."""
     for batch in portions(batches, _BLOCK_BYTES):
-        words, training = folded_words(batch["text"]), batch["training"].to_numpy(zero_copy_only=False)
-        taught, size = words.ids[training[owners_of(words.offsets)]], len(words.vocabulary)
-        yield pa.record_batch(
-            {
-                "word": np.append(words.vocabulary_hashes() | _SIGN_BIT, _BOUNDARY),
-                "count": np.append(np.bincount(taught, minlength=size), training.sum()),
-                "uses": np.append(np.bincount(words.ids, minlength=size), len(batch)),
-            }
-        )
-
-
-def _by_shard(contexts: np.ndarray, words: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The places, in ascending order, of the pairs of codes that belong to each shard."""
-    shard = (pair_hash(contexts, words) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    return ((int(shard[order[start]]), order[start:end]) for start, end in pairwise(run_offsets(shard[order])))
-
-
-def _pack_pairs(contexts: np.ndarray, words: np.ndarray, values: np.ndarray) -> bytes:
-    """Pairs that are sorted by context, with a number each."""
-    return pack(np.diff(contexts, prepend=0), words, values)
-
-
-def _unpack_pairs(blocks: pa.ChunkedArray) -> list[np.ndarray]:
-    """For each block that is not null, the matrix of its contexts, words and numbers."""
-    matrices = [unpack(block.as_py()) for block in blocks.drop_null()]
-    for matrix in matrices:
-        np.cumsum(matrix[0], out=matrix[0])
-    return matrices
-
-
-def _joined(matrices: list[np.ndarray]) -> np.ndarray:
-    return np.hstack([np.empty((3, 0), np.int64), *matrices])
+        words = folded_words(batch["text"])
+        uses = np.bincount(words.ids)
+        repeated = words._replace(vocabulary=words.vocabulary.filter(uses > 1))
+        hashes = np.append(repeated.vocabulary_hashes() | _SIGN_BIT, _BOUNDARY)
+        yield pa.record_batch({"word": hashes, "uses": np.append(uses[uses > 1], len(words.ids) + len(batch))})
 
 
 def _count_pairs(
-    head_words: Callable[[], np.ndarray], shards: int, batches: Iterator[pa.RecordBatch]
+    head_words: Shared[np.ndarray], sharding: Sharding, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Blocks of distinct pairs with their training counts. Pairs that are only to be scored count zero."""
     head = pd.Index(head_words())
     for batch in portions(batches, _BLOCK_BYTES):
         codes, contexts, words, rows = _tokens(batch["text"], head)
-        marked = np.sort((contexts * len(codes) + words) * 2 + batch["training"].to_numpy(zero_copy_only=False)[rows])
+        marked = np.sort(contexts << 32 | words << 1 | batch["training"].to_numpy(zero_copy_only=False)[rows])
         runs = run_offsets(marked >> 1)[:-1]
-        contexts, words = (codes[numbers] for numbers in np.divmod(marked[runs] >> 1, len(codes)))
-        counts, blocks = np.add.reduceat(marked & 1, runs), {}
-        for shard, own in _by_shard(contexts, words, shards):
-            blocks[shard] = _pack_pairs(contexts[own], words[own], counts[own])
-        yield pa.record_batch({"shard": list(blocks), "pairs": list(blocks.values())})
+        contexts, words = codes[marked[runs] >> 32], codes[(marked[runs] & 0xFFFFFFFF) >> 1]
+        yield from sharding.deal(np.array([contexts, words, np.add.reduceat(marked & 1, runs)])).to_batches()
 
 
 def _merge_shard(blocks: pa.Table) -> pa.Table:
-    """A shard's pairs with their total counts, those that repeat, and the words outside the head that either has."""
-    contexts, words, counts = _joined(_unpack_pairs(blocks["pairs"]))
-    numbers, codes = pd.factorize(np.concatenate([contexts, words]), sort=True)
-    keys = numbers[: len(words)] * len(codes) + numbers[len(words) :]
+    """A shard's pairs with their total counts, those that repeat, and the tail words of either."""
+    contexts, words, counts = unpack_all(blocks["pairs"])
+    numbers, _ = pd.factorize(np.concatenate([contexts, words]), sort=True)
+    keys = numbers[: len(words)] << 32 | numbers[len(words) :]
     order = np.argsort(keys)
     runs = run_offsets(keys[order])[:-1]
     pairs = np.array([contexts[order[runs]], words[order[runs]], np.add.reduceat(counts[order], runs)])
     columns = {"shard": blocks["shard"][:1]}
     for name, own in (("pairs", pairs), ("repeated", pairs[:, pairs[2] > 1])):
-        columns |= {name: [_pack_pairs(*own)], f"{name}_need": [np.unique(own[:2][own[:2] < 0])]}
+        columns |= {name: [pack_pairs(*own)], f"{name}_tail": [pd.unique(own[:2][own[:2] < 0])]}
     return pa.table(columns)
 
 
-class _WordFigures:
-    """The columns of a word table, for the head and for the other words of one shard."""
+def _sum_by_word(contexts: np.ndarray, words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct words of some pairs, with the sums of the pairs' values where each is first and second."""
+    numbers, distinct = pd.factorize(np.concatenate([contexts, words]))
+    return distinct, *(np.bincount(own, values, len(distinct)).astype(np.int64) for own in numbers.reshape(2, -1))
 
-    def __init__(self, head: pa.Table, tail: pa.Table) -> None:
-        self._head, self._tail = head, tail
-        self._tail_words = pd.Index(tail["word"].to_numpy())
+
+def _first_tables(head_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word's training count, tables and servings if every pair has one table. The head is summed per task."""
+    names, head = ["code", "count", "tables", "servings"], np.zeros((3, head_size), np.int64)
+    for contexts, words, counts in (pairs for batch in batches for pairs in unpack_each(batch["pairs"])):
+        numbers, codes = pd.factorize(np.concatenate([contexts, words]))
+        first, second = numbers.reshape(2, -1)
+        terms = ((first, counts), (first, counts > 0), (second, counts > 0))
+        sums = np.array([np.bincount(*term, len(codes)) for term in terms], np.int64)
+        head[:, codes[codes >= 0]] += sums[:, codes >= 0]
+        yield pa.record_batch([codes[codes < 0], *sums[:, codes < 0]], names)
+    seen = np.flatnonzero(head.any(axis=0))
+    yield pa.record_batch([seen, *head[:, seen]], names)
+
+
+@dataclass(frozen=True)
+class _Parent:
+    """The parent restaurant after a sweep. With its totals, each word's variables follow from its own tables."""
+
+    model: PitmanYor
+    sweep: int
+    outcomes: int
+    rate: float
+    customers: int = 0
+    tables: int = 0
+    weight: float = 0.0
+
+    def seat(self, hashes: np.ndarray, servings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's tables here, its discounted customers, and its weight in the drawn word distribution."""
+        keys, discount = partial(self.model.keys, hashes, self.sweep), self.model.parent_discount
+        tables = TableSampler(discount).draw(servings, np.full(len(hashes), self.rate), keys(_PARENT_TABLES))
+        mass = servings - discount * tables
+        return tables, mass, (mass > 0) * draw_gamma(np.where(mass > 0, mass, 1), keys(_PARENT_WEIGHT))
+
+    def totals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in (pa.Table.from_batches(some) for some in iter(lambda: list(islice(batches, 32)), [])):
+            hashes, servings, signs = (words[name].to_numpy() for name in ("word", "servings", "sign"))
+            tables, _, weights = self.seat(hashes, servings)
+            terms = {"customers": servings, "tables": tables, "weight": np.rint(weights / _WEIGHT_UNIT).astype(int)}
+            yield pa.record_batch({name: [signs @ values] for name, values in terms.items()})
+
+    def variables(self, hashes: np.ndarray, tables: np.ndarray, servings: np.ndarray) -> Columns:
+        """Per word: its restaurant's `rate` and weight of a `new_table`, and its drawn and predicted share here."""
+        model = self.model
+        _, mass, weights = self.seat(hashes, servings)
+        new_mass = model.parent_strength + model.parent_discount * self.tables
+        new_weight = model.gamma(new_mass, self.sweep, _PARENT_WEIGHT)
+        keys = model.keys(hashes, self.sweep, _RESTAURANT_RATE)
+        variables = {
+            "rate": model.discount * draw_gamma(model.strength / model.discount + tables, keys),
+            "new_table": model.strength + model.discount * tables,
+            "drawn": (weights + new_weight / self.outcomes) / (self.weight + new_weight),
+            "predicted": (mass + new_mass / self.outcomes) / (model.parent_strength + self.customers),
+        }
+        return {f"{name}_{self.sweep}": values.astype(np.float32) for name, values in variables.items()}
+
+
+class _State(NamedTuple):
+    """The sampler after a sweep: the parent, the words that have `_EXTRAS`, and the variables of the head."""
+
+    parent: _Parent
+    extras: DataFrame
+    head: Shared[Columns]
+
+
+class _Words:
+    """The figures and variables, by name, of the head followed by the tail words of one shard."""
+
+    def __init__(
+        self, head: Sequence[Shared[Columns]], tail: pa.Table | None = None, parents: Sequence[_Parent] = ()
+    ) -> None:
+        self._head = {name: values for columns in head for name, values in columns().items()}
+        self._tail = {name: values[:0] for name, values in self._head.items()}
+        if tail is not None:
+            self._tail = own = {name: tail[name].fill_null(0).to_numpy() for name in tail.column_names}
+            for parent in parents:
+                seated = (own[name] + own[f"extra_{name}_{parent.sweep}"] for name in ("tables", "servings"))
+                own |= parent.variables(own["word"], *seated)
+        self._tail_words = pd.Index(self._tail["word"])
 
     def rows(self, codes: np.ndarray) -> np.ndarray:
         rows, in_tail = codes.copy(), np.flatnonzero(codes < 0)
-        rows[in_tail] = len(self._head) + self._tail_words.get_indexer(codes[in_tail])
+        rows[in_tail] = len(self._head["word"]) + self._tail_words.get_indexer(codes[in_tail])
         return rows
 
     def __getitem__(self, name: str) -> np.ndarray:
-        return np.concatenate([self._head[name].to_numpy(), self._tail[name].to_numpy()])
-
-
-def _visit(
-    blocks: DataFrame,
-    needs: DataFrame,
-    words: DataFrame,
-    work: Callable[[pa.Table, _WordFigures], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Apply `work` to the blocks of each `shard`, and to the figures of the head and of the words it `needs`."""
-    listed = words.where("rank IS NOT NULL").toArrow().sort_by("rank")
-    head = share(words.sparkSession, listed.drop_columns("rank").combine_chunks())
-    tail = needs.join(words.where("rank IS NULL").drop("rank"), "word")
-    grouped = blocks.groupBy("shard").cogroup(tail.withColumnRenamed("shard", "asking").groupBy("asking"))
-    return grouped.applyInArrow(lambda own, asked: work(own, _WordFigures(head(), asked)), schema)
-
-
-def _pair_tables(
-    model: PitmanYor, figures: _WordFigures, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, sweep: int
-) -> np.ndarray:
+        return np.concatenate([self._head[name], self._tail[name]])
+
+
+def _pair_tables(model: PitmanYor, words: _Words, pairs: np.ndarray, sweep: int) -> np.ndarray:
     """The number of tables of each pair in a sweep, given the variables of the sweep before."""
-    tables, repeated = np.minimum(counts, 1), np.flatnonzero(counts > 1)
-    contexts, words, hashes = contexts[repeated], words[repeated], figures["word"]
-    rates = figures[f"rate_{sweep - 1}"][contexts].astype(float) * figures[f"share_{sweep - 1}"][words]
-    keys = model.keys(pair_hash(hashes[contexts], hashes[words]), sweep, _PAIR_TABLES)
-    tables[repeated] = TableSampler(model.discount).draw(counts[repeated], rates, keys)
+    tables, repeated = np.minimum(pairs[2], 1), np.flatnonzero(pairs[2] > 1)
+    first, second, hashes = words.rows(pairs[0, repeated]), words.rows(pairs[1, repeated]), words["word"]
+    rates = words[f"rate_{sweep - 1}"][first].astype(float) * words[f"drawn_{sweep - 1}"][second]
+    keys = model.keys(pair_hash(hashes[first], hashes[second]), sweep, _PAIR_TABLES)
+    tables[repeated] = TableSampler(model.discount).draw(pairs[2, repeated], rates, keys)
     return tables
 
 
-def _seat_shard(model: PitmanYor, sweep: int, blocks: pa.Table, figures: _WordFigures) -> pa.Table:
-    """Tables by word, as restaurant and as dish: in sweep 0 every pair's first table, and later the further ones."""
-    contexts, words, counts = _joined(_unpack_pairs(blocks["pairs"]))
-    contexts, words, hashes = figures.rows(contexts), figures.rows(words), figures["word"]
-    tables = _pair_tables(model, figures, contexts, words, counts, sweep) - 1 if sweep else np.minimum(counts, 1)
-    sums = np.array([np.bincount(rows, tables, len(hashes)) for rows in (contexts, words)], np.int64)
-    seated = sums.any(axis=0)
-    return pa.table({"word": hashes[seated], "tables": sums[0, seated], "servings": sums[1, seated]})
+def _seat_shard(model: PitmanYor, sweep: int, blocks: pa.Table, words: _Words) -> pa.Table:
+    pairs = unpack_all(blocks["repeated"])
+    extra = _pair_tables(model, words, pairs, sweep) - 1
+    codes, tables, servings = _sum_by_word(*pairs[:2, extra > 0], extra[extra > 0])
+    first_servings = words["servings"][words.rows(codes)]
+    return pa.table({"code": codes, "servings": first_servings, "extra_tables": tables, "extra_servings": servings})
 
 
-def _seat_parent(
-    model: PitmanYor, sweep: int, parent_rate: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Seat each word's tables in the parent, then draw its restaurant's rate and its weight in the parent."""
-    sampler = TableSampler(model.parent_discount)
-    for batch in batches:
-        hashes, tables, servings = (batch[name].to_numpy() for name in ("word", "tables", "servings"))
-        keys = partial(model.keys, hashes, sweep)
-        parent_tables = sampler.draw(servings, np.full(len(batch), parent_rate), keys(_PARENT_TABLES))
-        mass = servings - model.parent_discount * parent_tables
-        rates = model.discount * draw_gamma(model.strength / model.discount + tables, keys(_RESTAURANT_RATE))
-        weights = (mass > 0) * draw_gamma(np.where(mass > 0, mass, 1), keys(_PARENT_WEIGHT))
-        drawn = {"parent_tables": parent_tables, "rate": rates.astype(np.float32), "weight": weights.astype(np.float32)}
-        yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | drawn)
-
-
-def _pair_scores(model: PitmanYor, figures: _WordFigures, pairs: np.ndarray) -> np.ndarray:
-    """What one occurrence of each pair adds to each of `_SUMS`."""
-    contexts, words, counts = figures.rows(pairs[0]), figures.rows(pairs[1]), pairs[2]
-    word_counts, mass = figures["count"], 0.0
+def _log_probabilities(model: PitmanYor, words: _Words, pairs: np.ndarray) -> np.ndarray:
+    """The log10 of each pair's predictive probability, averaged over the kept sweeps."""
+    first, second, mass = words.rows(pairs[0]), words.rows(pairs[1]), 0.0
     for sweep in model.kept_sweeps:
-        seated = counts - model.discount * _pair_tables(model, figures, contexts, words, counts, sweep)
-        new_table = model.strength + model.discount * figures[f"tables_{sweep}"][contexts]
-        mass = mass + seated + new_table * figures[f"parent_{sweep}"][words]
-    probabilities = mass / model.samples / (model.strength + word_counts[contexts])
-    known = word_counts[words]
-    return np.array([np.ones(len(known)), known > 0, np.log10(known + 1), np.log10(probabilities)])
+        seated = pairs[2] - model.discount * _pair_tables(model, words, pairs, sweep)
+        mass = mass + seated + words[f"new_table_{sweep}"][first].astype(float) * words[f"predicted_{sweep}"][second]
+    return np.log10(mass / model.samples / (model.strength + words["count"][first]))
 
 
-def _sums_by_row(rows: np.ndarray, scores: np.ndarray, at: np.ndarray, size: int) -> dict[str, np.ndarray]:
-    return {name: np.bincount(rows, values[at], size).astype(float) for name, values in zip(_SUMS, scores)}
+def _unigram_sums(rows: np.ndarray, counts: np.ndarray, size: int) -> list[np.ndarray]:
+    """The first three of `_SUMS` for each of `size` texts, from the training counts of their tokens."""
+    return [np.bincount(rows, values, size) for values in (None, counts > 0, np.log10(counts + 1))]
 
 
 def _score_head(
-    head_words: Callable[[], np.ndarray],
-    head_pairs: Callable[[], pa.Table],
-    shards: int,
-    batches: Iterator[pa.RecordBatch],
+    head: Shared[Columns], scored_pairs: Shared[pa.Table], sharding: Sharding, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Sum the scores of each text's head pairs, and address its other pairs to their shards."""
-    head, table = pd.Index(head_words()), head_pairs()
-    index, scores = pd.Index(table["pair"].to_numpy()), np.array([table[name].to_numpy() for name in _SUMS])
+    """Sum what the head tells about each text, and address its other pairs to their shards."""
+    head_words, head_counts = itemgetter("word", "count")(head())
+    head_pairs, head_scores = (column.to_numpy() for column in scored_pairs().columns)
+    head_words, head_pairs = pd.Index(head_words), pd.Index(head_pairs)
     for batch in portions(batches, _BLOCK_BYTES):
-        codes, contexts, words, rows = _tokens(batch["text"], head)
-        at = index.get_indexer(pair_hash(codes[contexts], codes[words]))
-        sums = _sums_by_row(rows[at >= 0], scores, at[at >= 0], len(batch))
-        # These sums are complete, and ride along to any one shard.
-        carrier = int(mix(codes).sum() % shards)
-        blocks = [(carrier, None, batch["doc_id"], np.concatenate(list(sums.values())))]
+        codes, first, second, rows = _tokens(batch["text"], head_words)
+        contexts, words = codes[first], codes[second]
+        at = np.where((contexts | words) < 0, -1, head_pairs.get_indexer(contexts << 32 | words))
+        sums = _unigram_sums(rows[words >= 0], head_counts[words[words >= 0]], len(batch))
+        sums.append(np.bincount(rows[at >= 0], head_scores[at[at >= 0]], len(batch)))
         rest = np.flatnonzero(at < 0)
-        rest = rest[np.argsort(contexts[rest])]
-        contexts, words, rows = codes[contexts[rest]], codes[words[rest]], rows[rest]
-        for shard, own in _by_shard(contexts, words, shards):
-            numbers, askers = pd.factorize(rows[own], sort=True)
-            blocks.append((shard, _pack_pairs(contexts[own], words[own], numbers), batch["doc_id"].take(askers), None))
-        types = (pa.int64(), pa.binary(), pa.list_(batch["doc_id"].type), pa.list_(pa.float64()))
-        yield pa.record_batch(list(map(pa.array, zip(*blocks), types)), ["shard", "uses", "doc_ids", "sums"])
-
-
-def _score_shard(model: PitmanYor, blocks: pa.Table, figures: _WordFigures) -> pa.Table:
+        rest = np.sort(first[rest] << 32 | rest) & 0xFFFFFFFF
+        blocks = sharding.deal(np.array([contexts[rest], words[rest], rows[rest]]), batch["doc_id"])
+        # The sums need no shard, and ride along to any one.
+        rider = {
+            "shard": [mix(codes).sum() % min(sharding.count, sharding.fan_out)],
+            "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+            "sums": [np.concatenate(sums, dtype=float)],
+        }
+        yield from pa.concat_tables([blocks, pa.table(rider)], promote_options="default").to_batches()
+
+
+def _score_shard(model: PitmanYor, blocks: pa.Table, words: _Words) -> pa.Table:
     """Each document's sums over its pairs in one shard."""
-    pairs = _joined(_unpack_pairs(blocks["pairs"]))
-    index, scores = pd.Index(pair_hash(pairs[0], pairs[1])), _pair_scores(model, figures, pairs)
-    asked, parts = blocks.filter(blocks["doc_ids"].is_valid()), [np.empty((len(_SUMS), 0))]
-    for uses, doc_ids, sums in zip(asked["uses"], asked["doc_ids"], asked["sums"]):
-        if uses.is_valid:
-            steps, words, rows = unpack(uses.as_py())
-            at = index.get_indexer(pair_hash(np.cumsum(steps), words))
-            parts.append(list(_sums_by_row(rows, scores, at, len(doc_ids)).values()))
-        else:
-            parts.append(sums.values.to_numpy().reshape(len(_SUMS), -1))
-    return pa.table({"doc_id": asked["doc_ids"].combine_chunks().flatten(), **dict(zip(_SUMS, np.hstack(parts)))})
+    pairs, counts = unpack_all(blocks["pairs"]), words["count"]
+    index, scores = pd.Index(pair_hash(pairs[0], pairs[1])), _log_probabilities(model, words, pairs)
+    riders, asked = (blocks.filter(blocks[name].is_valid()) for name in ("sums", "uses"))
+    parts = [np.empty((len(_SUMS), 0)), *(sums.values.to_numpy().reshape(len(_SUMS), -1) for sums in riders["sums"])]
+    for (first, second, rows), doc_ids in zip(unpack_each(asked["uses"]), asked["doc_ids"]):
+        score = np.bincount(rows, scores[index.get_indexer(pair_hash(first, second))], len(doc_ids))
+        parts.append([*_unigram_sums(rows[second < 0], counts[words.rows(second[second < 0])], len(doc_ids)), score])
+    doc_ids = pa.concat_tables([riders, asked])["doc_ids"].combine_chunks().flatten()
+    return pa.table({"doc_id": doc_ids, **dict(zip(_SUMS, np.hstack(parts)))})
 
 
 class _Corpus:
-    """The counts of a table of `text`s and `training` flags, stored: a row per word, and a row per shard of pairs."""
+    """The counts of a table of `text`s and `training` flags, stored: a row per shard of pairs and a row per word."""
 
     def __init__(self, texts: DataFrame, model: PitmanYor) -> None:
-        self.model, spark = model, texts.sparkSession
-        counted = texts.mapInArrow(_count_words, "word bigint, count bigint, uses bigint")
-        counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
-        totals = counts.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("uses")).first()
-        self.train_tokens, self.vocabulary, tokens = (total or 0 for total in totals)
-        self.shard_count = max(spark.sparkContext.defaultParallelism, -(-tokens // model.shard_tokens))
-
-        common = counts.where(F.col("uses") >= self._least_head_uses(counts)).select("word", "uses").toArrow()
-        head = common.sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy()
-        self.head_words = head_words = share(spark, head)
-
-        def rank(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            index = pd.Index(head_words())
-            for ranks in (index.get_indexer(words.to_numpy()) for words in batches):
-                yield pa.array(ranks, mask=ranks < 0)
-
-        self._counts = counts.select("word", "count", F.arrow_udf(rank, "bigint")("word").alias("rank"))
-        blocks = texts.mapInArrow(partial(_count_pairs, head_words, self.shard_count), "shard bigint, pairs binary")
-        schema = "shard bigint, pairs binary, pairs_need array<bigint>, repeated binary, repeated_need array<bigint>"
-        self.shards = materialize(blocks.groupBy("shard").applyInArrow(_merge_shard, schema))
-
-    def _least_head_uses(self, counts: DataFrame) -> int:
-        """The lowest frequency that leaves at most `head_size` words. N tokens have under sqrt(2N) frequencies."""
-        histogram = counts.groupBy("uses").agg(F.count("*").alias("words")).toArrow().sort_by([("uses", "descending")])
-        excluded = histogram["uses"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) > self.model.head_size]
-        return int(excluded.max(initial=0)) + 1
-
-    def needs(self, pairs: str = "pairs") -> DataFrame:
-        return self.shards.select("shard", F.explode(f"{pairs}_need").alias("word"))
-
-    def _tables(self, words: DataFrame, sweep: int) -> DataFrame:
-        """The rows of `_seat_shard` for all shards."""
-        name, together = ("repeated", _SHARDS_PER_SWEEP_TASK) if sweep else ("pairs", 1)
-        task = F.expr(f"shard DIV {together}")
-        blocks, needs = self.shards.select(task.alias("shard"), F.col(name).alias("pairs")), self.needs(name)
-        work, schema = partial(_seat_shard, self.model, sweep), "word bigint, tables bigint, servings bigint"
-        return _visit(blocks, needs.withColumn("shard", task), words, work, schema)
-
-    def sample(self) -> DataFrame:
-        """Run the sampler from one table per pair. Returns for every word what predictions need of the kept sweeps."""
+        self.model, self.spark = model, texts.sparkSession
+        head, tokens = self._choose_head(texts)
+        shard_count = max(self.spark.sparkContext.defaultParallelism, -(-tokens // model.shard_tokens))
+        self.sharding = Sharding(shard_count, model.fan_out)
+        head_words = Shared(self.spark, head)
+        count_pairs = partial(_count_pairs, head_words, self.sharding)
+        blocks = self.sharding.deliver(texts.mapInArrow(count_pairs, "shard bigint, pairs binary"))
+        schema = "shard bigint, pairs binary, pairs_tail array<bigint>, repeated binary, repeated_tail array<bigint>"
+        self.shards = materialize(self.sharding.group(blocks, "shard").applyInArrow(_merge_shard, schema))
+        head_words.release()
+
+        figures = ("count", "tables", "servings")
+        schema = ", ".join(f"{name} bigint" for name in ("code", *figures))
+        seated = self.shards.select("pairs").mapInArrow(partial(_first_tables, len(head)), schema)
+        self.words = materialize(seated.groupBy("code").agg(*(F.sum(name).alias(name) for name in figures)))
+        totals = self.words.agg(F.sum("count"), F.count_if(F.col("count") > 0)).first()
+        self.train_tokens, self.vocabulary = (total or 0 for total in totals)
+        self.head = {"word": head}
+        self.head |= self._head_columns(self.words)
+        self.shared_head = Shared(self.spark, self.head)
+
+    def _choose_head(self, texts: DataFrame) -> tuple[np.ndarray, int]:
+        """At most `head_size` common words, commonest first, and the number of all tokens.
+
+        The threshold comes from a histogram of frequencies, of which N tokens have fewer than sqrt(2N).
+        """
+        nominated = texts.select("text").mapInArrow(_nominate_words, "word bigint, uses bigint")
+        uses = materialize(nominated.groupBy("word").agg(F.sum("uses").alias("uses")))
+        histogram = uses.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
+        frequencies = histogram["uses"].to_numpy()
+        too_rare = frequencies[np.cumsum(histogram["count"].to_numpy()) > self.model.head_size].max(initial=0)
+        head = uses.where(F.col("uses") > int(too_rare)).toArrow().sort_by([("uses", "descending")])
+        return head["word"].to_numpy(), int(frequencies.max(initial=0))
+
+    def _head_columns(self, words: DataFrame) -> Columns:
+        """The head's part of a table of whole numbers by `code`, with zeros for the words that it lacks."""
+        listed = words.where("code >= 0").toArrow()
+        columns = {name: np.zeros(len(self.head["word"]), np.int64) for name in words.columns if name != "code"}
+        for name, values in columns.items():
+            values[listed["code"].to_numpy()] = listed[name].to_numpy()
+        return columns
+
+    def tail_of(self, pairs: str) -> DataFrame:
+        """For each `shard`, the tail words of its 'pairs' or of the 'repeated' ones, with their figures."""
+        return self.shards.select("shard", F.explode(f"{pairs}_tail").alias("code")).join(self.words, "code")
+
+    def visit(
+        self,
+        blocks: DataFrame,
+        tail: DataFrame,
+        states: Sequence[_State],
+        work: Callable[[pa.Table, _Words], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Apply `work` to the blocks of each `shard`, and to the variables that its words have in some states."""
+        parents, head = [state.parent for state in states], self._head_in(states)
+        for parent, extras, _ in states:
+            named = (F.col(name).alias(f"{name}_{parent.sweep}") for name in ("extra_tables", "extra_servings"))
+            tail = tail.join(extras.where("code < 0").select("code", *named), "code", "left")
+        asking = self.sharding.group(tail.withColumnsRenamed({"shard": "asking", "code": "word"}), "asking")
+        grouped = self.sharding.group(blocks, "shard").cogroup(asking)
+        return grouped.applyInArrow(lambda own, asked: work(own, _Words(head, asked, parents)), schema)
+
+    def _head_in(self, states: Sequence[_State]) -> list[Shared[Columns]]:
+        return [self.shared_head, *(state.head for state in states)]
+
+    def _state(self, sweep: int, extras: DataFrame, parent_tables: int) -> _State:
+        """Reseat the parent. Its totals are those of one table per pair, corrected for the words with extras."""
         model, outcomes = self.model, self.vocabulary + 1
-        sums = [F.max("rank").alias("rank"), *(F.sum(name).alias(name) for name in ("count", "tables", "servings"))]
-
-        def add(words: DataFrame, tables: DataFrame) -> DataFrame:
-            return words.unionByName(tables, allowMissingColumns=True).groupBy("word").agg(*sums)
-
-        def gamma(shape: float, sweep: int, draw: int) -> float:
-            return float(draw_gamma(np.array([shape]), model.keys(np.zeros(1, np.int64), sweep, draw))[0])
-
-        unseated = materialize(self._counts.withColumns({"tables": F.lit(0), "servings": F.lit(0)}))
-        first_tables = seated = materialize(add(unseated, self._tables(unseated.select("word", "rank"), 0)))
-        figures, parent_tables = first_tables.select("word", "rank", "count"), self.vocabulary
-        for sweep in range(model.kept_sweeps.stop):
-            if sweep:
-                seated = add(first_tables, self._tables(drawn.select("word", "rank", *variables), sweep))
-            shape = model.parent_strength / model.parent_discount + parent_tables
-            parent_rate = model.parent_discount * gamma(shape, sweep, _RESTAURANT_RATE) / outcomes
-            schema = f"{seated.schema.toDDL()}, parent_tables bigint, rate float, weight float"
-            drawn = materialize(seated.mapInArrow(partial(_seat_parent, model, sweep, parent_rate), schema))
-            # Decimals add up to the same total in any order, which keeps all later draws reproducible.
-            totals = drawn.agg(F.sum("servings"), F.sum("parent_tables"), F.sum(F.col("weight").cast("decimal(28, 6)")))
-            servings, parent_tables, weight = (float(total or 0) for total in totals.first())
-            new_mass = model.parent_strength + model.parent_discount * parent_tables
-            new_weight = gamma(new_mass, sweep, _PARENT_WEIGHT)
-            drawn_share = (F.col("weight") + new_weight / outcomes) / (weight + new_weight)
-            variables = [F.col("rate").alias(f"rate_{sweep}"), drawn_share.cast("float").alias(f"share_{sweep}")]
-            needed = variables if sweep + 1 in model.kept_sweeps else []
-            if sweep in model.kept_sweeps:
-                mass = F.col("servings") - model.parent_discount * F.col("parent_tables") + new_mass / outcomes
-                parent = (mass / (model.parent_strength + servings)).cast("float")
-                needed = [*needed, F.col("tables").alias(f"tables_{sweep}"), parent.alias(f"parent_{sweep}")]
-            if needed:
-                figures = figures.join(drawn.select("word", *needed), "word")
-        return materialize(figures)
-
-    def head_pairs(self, figures: DataFrame) -> pa.Table:
-        """The scores of the pairs that make up over 1 / `head_size` of the training tokens, so fewer than that many."""
-        model, least = self.model, self.train_tokens / self.model.head_size
-
-        def score(blocks: pa.Table, words: _WordFigures) -> pa.Table:
-            pairs = _joined(_unpack_pairs(blocks["repeated"]))
-            pairs = pairs[:, pairs[2] > least]
-            return pa.table({"pair": pair_hash(*pairs[:2]), **dict(zip(_SUMS, _pair_scores(model, words, pairs)))})
-
-        schema = "pair bigint, " + ", ".join(f"{name} double" for name in _SUMS)
-        return _visit(self.shards.select("shard", "repeated"), self.needs("repeated"), figures, score, schema).toArrow()
+        shape = model.parent_strength / model.parent_discount + parent_tables
+        rate = model.parent_discount * model.gamma(shape, sweep, _RESTAURANT_RATE) / outcomes
+        parent, head_extras = _Parent(model, sweep, outcomes, rate), self._head_columns(extras)
+        tables, servings = (self.head[name] + head_extras[f"extra_{name}"] for name in ("tables", "servings"))
+        head = pa.record_batch({"word": self.head["word"], "servings": servings, "sign": np.ones(len(servings), int)})
+        corrections = extras.selectExpr("code", "stack(2, servings, -1, servings + extra_servings, 1)")
+        tail = self.words.selectExpr("code AS word", "servings", "1 AS sign").union(corrections).where("word < 0")
+        sums = tail.mapInArrow(parent.totals, "customers bigint, tables bigint, weight bigint").groupBy().sum().first()
+        own = next(parent.totals(iter([head]))).to_pylist()[0].values()
+        customers, parent_tables, weight = (of_head + (of_tail or 0) for of_head, of_tail in zip(own, sums))
+        parent = replace(parent, customers=customers, tables=parent_tables, weight=weight * _WEIGHT_UNIT)
+        return _State(parent, extras, Shared(self.spark, parent.variables(self.head["word"], tables, servings)))
+
+    def sample(self) -> list[_State]:
+        """Run the sampler from one table per pair. Returns the states of the kept sweeps and of the one before."""
+        task = F.expr(f"shard DIV {_SHARDS_PER_SWEEP_TASK}")
+        blocks = self.shards.select(task.alias("shard"), "repeated")
+        tail = materialize(self.tail_of("repeated").withColumn("shard", task).distinct())
+        states = [self._state(0, literal_table(self.spark, [], _EXTRAS), self.vocabulary)]
+        for sweep in range(1, self.model.kept_sweeps.stop):
+            release_shuffles(self.spark)
+            seated = self.visit(blocks, tail, states[-1:], partial(_seat_shard, self.model, sweep), _EXTRAS)
+            sums = (F.sum(name).alias(name) for name in ("extra_tables", "extra_servings"))
+            extras = materialize(seated.groupBy("code", "servings").agg(*sums))
+            states.append(self._state(sweep, extras, states[-1].parent.tables))
+            if sweep <= self.model.burn_in:
+                states.pop(0).head.release()
+        return states
+
+    def head_pairs(self, states: Sequence[_State]) -> pa.Table:
+        """The scores of the pairs of head words that make up over 1 / `head_size` of the training tokens."""
+        model, head, least = self.model, self._head_in(states), self.train_tokens / self.model.head_size
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words = _Words(head)
+            for pairs in (pairs for batch in batches for pairs in unpack_each(batch["repeated"])):
+                pairs = pairs[:, (pairs[2] > least) & ((pairs[0] | pairs[1]) >= 0)]
+                scores = _log_probabilities(model, words, pairs)
+                yield pa.record_batch({"pair": pairs[0] << 32 | pairs[1], "score": scores})
+
+        return self.shards.select("repeated").mapInArrow(score, "pair bigint, score double").toArrow()
 
 
 def score_documents(docs: DataFrame, training: str | None = None, model: PitmanYor = PitmanYor()) -> DataFrame:
@@ -377,17 +424,19 @@ def score_documents(docs: DataFrame, training: str | None = None, model: PitmanY
     is_training = F.coalesce(F.col(training), F.lit(False)) if training else F.lit(True)
     texts = docs.select("doc_id", text_or_empty("text").alias("text"), is_training.alias("training"))
     corpus = _Corpus(texts.drop("doc_id"), model)
-    figures = corpus.sample()
+    states = corpus.sample()
 
+    head_pairs = Shared(docs.sparkSession, corpus.head_pairs(states).combine_chunks())
+    release_shuffles(docs.sparkSession)
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    head_pairs = share(docs.sparkSession, corpus.head_pairs(figures).combine_chunks())
-    uses = texts.drop("training").mapInArrow(
-        partial(_score_head, corpus.head_words, head_pairs, corpus.shard_count),
-        f"shard bigint, uses binary, doc_ids array<{id_type}>, sums array<double>",
+    dealt = texts.drop("training").mapInArrow(
+        partial(_score_head, corpus.shared_head, head_pairs, corpus.sharding),
+        f"shard bigint, pairs binary, doc_ids array<{id_type}>, sums array<double>",
     )
+    uses = corpus.sharding.deliver(dealt).withColumnRenamed("pairs", "uses")
     blocks = uses.unionByName(corpus.shards.select("shard", "pairs"), allowMissingColumns=True)
     schema = f"doc_id {id_type}, " + ", ".join(f"{name} double" for name in _SUMS)
-    parts = _visit(blocks, corpus.needs(), figures, partial(_score_shard, model), schema)
+    parts = corpus.visit(blocks, corpus.tail_of("pairs"), states, partial(_score_shard, model), schema)
     n_tokens, log_total = F.col("n_tokens"), np.log10(corpus.train_tokens + corpus.vocabulary + 1)
     return (
         parts.groupBy("doc_id")

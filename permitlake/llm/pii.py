@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from permitlake.llm.arrays import owners_of, run_offsets
 from permitlake.llm.crf import ChainCrf
-from permitlake.llm.tasks import share, text_function, text_or_empty
+from permitlake.llm.tasks import Shared, text_function, text_or_empty
 from permitlake.llm.words import Words, locate_words, opens_character, utf8_bytes
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
@@ -200,7 +200,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     span is added unless they cover it. A null or empty text has none. Each row is searched by its text alone, so
     null and repeated ids pass through; other columns are ignored, and an empty table gives an empty one.
     """
-    shared = share(docs.sparkSession, tagger)
+    shared = Shared(docs.sparkSession, tagger)
     spans = text_function(lambda: SpanFinder(shared()).spans, _SPANS, text_or_empty("text"))
     return docs.select("doc_id", spans.alias("spans"))
 
@@ -210,7 +210,7 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     Spans that overlap become one mark, of the first one's kind. A null text stays null.
     """
-    shared = share(docs.sparkSession, tagger)
+    shared = Shared(docs.sparkSession, tagger)
     redacted = text_function(lambda: SpanFinder(shared()).redacted, "string", F.make_valid_utf8("text"))
     return docs.withColumn("text", redacted)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from permitlake.llm.arrays import bounded_slices, lockstep, offsets_of, owners_of, uniform
 from permitlake.llm.pieces import PieceVocabulary
-from permitlake.llm.tasks import PORTION_BYTES, share, text_function
+from permitlake.llm.tasks import PORTION_BYTES, Shared, text_function
 from permitlake.llm.words import strings_at, utf8_bytes
 
 _CODE_POINT_BITS = 21
@@ -151,7 +151,7 @@ def _decode(encodings: pa.Array, ids: pa.Array) -> pa.Array:
 
 def decode_pieces(spark: SparkSession, piece_ids: Column | str, vocabulary: PieceVocabulary) -> Column:
     """The text of an array of ids of the vocabulary. A null array gives null; null and control ids give nothing."""
-    shared = share(spark, pa.array(vocabulary.encodings(), pa.large_binary()))
+    shared = Shared(spark, pa.array(vocabulary.encodings(), pa.large_binary()))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encodings = shared()
@@ -171,7 +171,7 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, alpha: float = 0
     ignored, an empty table gives an empty one, and nothing is shuffled.
     """
     tools = PieceSampler(vocabulary, alpha), pa.array(vocabulary.encodings(), pa.large_binary())
-    shared = share(docs.sparkSession, tools)
+    shared = Shared(docs.sparkSession, tools)
 
     def start() -> Callable[[pa.Array, pa.Array], pa.Array]:
         sampler, encodings = shared()

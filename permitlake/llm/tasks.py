@@ -1,10 +1,12 @@
 """How texts and models get from Spark into Python tasks, in portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
-from typing import TypeVar
+from itertools import starmap
+from typing import Generic, TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +24,20 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, which would each hold on to their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _portions(texts: pa.Array, limit: int) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
 def portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """Recut batches to about `limit` bytes of their column `text`. A text is never split."""
-    return (batch[rows] for batch in batches for rows in _portions(batch["text"], limit))
+    yield from (batch[rows] for batch in batches for rows in _portions(batch["text"], limit))
+    release_memory()
 
 
 def text_function(start: Callable[[], Callable[..., pa.Array]], result: str, text: Column, *others: Column) -> Column:
@@ -38,19 +47,32 @@ def text_function(start: Callable[[], Callable[..., pa.Array]], result: str, tex
     """
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = start()
-        for batch in batches:
-            for rows in _portions(batch.field(0), PORTION_BYTES):
-                yield function(*batch[rows].flatten())
+        yield from starmap(
+            start(), (batch[rows].flatten() for batch in batches for rows in _portions(batch.field(0), PORTION_BYTES))
+        )
+        release_memory()
 
     arguments = (column.alias(f"_{at}") for at, column in enumerate([text, *others]))
     return F.arrow_udf(evaluate, result)(F.struct(*arguments))
 
 
-def share(spark: SparkSession, value: T) -> Callable[[], T]:
-    """Broadcast an object of bounded size, with its class. Tasks call the result to get their copy."""
-    broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: cloudpickle.loads(broadcast.value)
+class Shared(Generic[T]):
+    """A broadcast object of bounded size, sent with its class. Tasks call it to get their copy."""
+
+    def __init__(self, spark: SparkSession, value: T) -> None:
+        self._broadcast = spark.sparkContext.broadcast(zstandard.compress(cloudpickle.dumps(value), 1))
+
+    def __call__(self) -> T:
+        return cloudpickle.loads(zstandard.decompress(self._broadcast.value))
+
+    def release(self) -> None:
+        """Free the copies on all machines, once no task that is yet to run or to be retried needs the object."""
+        self._broadcast.destroy()
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps now, rather than at its next half-hourly collection."""
+    spark._jvm.System.gc()
 
 
 def sampled(key: Column, fraction: Column | float) -> Column:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from permitlake.llm.pieces import PieceVocabulary
-from permitlake.llm.tasks import share, text_function, text_or_empty
+from permitlake.llm.tasks import Shared, text_function, text_or_empty
 from permitlake.llm.words import split_words
 
 _WORD_START, _WORD_REST, _DEAD_END = 0, 1, -1
@@ -95,7 +95,7 @@ def count_tokens(docs: DataFrame, counter: WordPieceCounter) -> DataFrame:
     unknown token. A null or blank text counts zeros. Each row is counted by its text alone, so null and repeated
     ids pass through; other columns are ignored, and an empty table gives an empty one.
     """
-    shared = share(docs.sparkSession, counter)
+    shared = Shared(docs.sparkSession, counter)
 
     def start() -> Callable[[pa.Array], pa.Array]:
         count_word = lru_cache(_CACHED_WORDS)(shared().count)

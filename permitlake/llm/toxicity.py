@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitlake.llm.arrays import owners_of, pair_hash
-from permitlake.llm.tasks import portions, sampled, share, text_function, text_or_empty
+from permitlake.llm.tasks import Shared, portions, sampled, text_function, text_or_empty
 from permitlake.llm.words import bare_words
 from permitlake.operators.joins import screen
 from permitlake.storage.scratch import materialize
@@ -198,7 +198,7 @@ def _gather_counts(examples: DataFrame, max_entries: int) -> Counts:
 
 def _out_of_fold_ratios(examples: DataFrame, counts: Counts, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """Each example's log-ratio under models that have not seen it, and its label."""
-    by_fold = share(examples.sparkSession, [ClassModels(counts, training, fold) for fold in range(_FOLDS)])
+    by_fold = Shared(examples.sparkSession, [ClassModels(counts, training, fold) for fold in range(_FOLDS)])
 
     def start() -> Callable[[pa.Array, pa.Array], pa.Array]:
         models = by_fold()
@@ -244,4 +244,4 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     examples = materialize(_examples(docs, labels, training.max_docs_per_class))
     counts = _gather_counts(examples, training.max_entries)
     slope, intercept = _calibrate(*_out_of_fold_ratios(examples, counts, training))
-    return ToxicityModel(share(docs.sparkSession, ClassModels(counts, training)), slope, intercept)
+    return ToxicityModel(Shared(docs.sparkSession, ClassModels(counts, training)), slope, intercept)

@@ -28,10 +28,10 @@ def test_bare_words_lose_case_and_punctuation():
     assert spelt(bare_words(pa.array(["Ñu,ÑU!! -- a1", "", "..."]))) == [["ñu", "ñu", "a1"], [], []]
 
 
-@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 300))))
-def test_packing_is_a_round_trip(rows):
-    columns = np.array(rows, np.int64).reshape(-1, 2).T
-    assert unpack(pack(*columns)).tolist() == columns.tolist()
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1)), min_size=1, max_size=4))
+def test_packing_is_a_round_trip(columns):
+    packed = pack(*(np.array(column, np.int64) for column in columns))
+    assert [column.tolist() for column in unpack(packed)] == columns
 
 
 @given(st.lists(st.integers(0, 5)))
@@ -44,8 +44,8 @@ def test_lockstep_visits_every_element_just_after_its_predecessor(sizes):
 
 @given(st.lists(st.integers(0, 4)).map(sorted), st.integers(1, 4))
 def test_recut_batches_keep_each_key_whole(keys, size):
-    batches = pa.table({"key": pa.array(keys, pa.int64())}).to_batches(size)
-    runs = [batch["key"][a:b].to_pylist() for batch, offsets in whole_runs(batches, "key") for a, b in pairwise(offsets)]
+    recut = whole_runs(pa.table({"key": pa.array(keys, pa.int64())}).to_batches(size), "key")
+    runs = [batch["key"][start:end].to_pylist() for batch, offsets in recut for start, end in pairwise(offsets)]
     assert runs == [[key] * keys.count(key) for key in sorted(set(keys))]
 
 

@@ -78,7 +78,8 @@ def test_all_texts_together_have_probability_one(spark):
 def test_head_size_shards_and_partitions_do_not_change_scores(spark):
     docs = documents(spark, (prose(at, 150, vocabulary=400) for at in range(200)))
     whole = rows_of(score_documents(docs, model=BRIEF))
-    split = rows_of(score_documents(docs.repartition(3), model=replace(BRIEF, head_size=20, shard_tokens=2000)))
+    relayed = replace(BRIEF, head_size=20, shard_tokens=2000, fan_out=3)
+    split = rows_of(score_documents(docs.repartition(3), model=relayed))
     assert np.array(split) == pytest.approx(np.array(whole), rel=1e-9)
 
 

@@ -24,8 +24,9 @@ def data_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     labelled = [(key, int(key >= 200)) for key, _ in CLEAN[:50] + TOXIC[:20]]
     docs = literal_table(spark, CLEAN + TOXIC + NEAR_COPIES + LEAKED + PRIVATE + ODD_ROWS, DOCUMENTS)
+    described = docs.selectExpr("*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars")
     tables = {
-        "documents": with_clashing_columns(docs.selectExpr("*", "string(NULL) AS lang", "bigint(length(text)) n_chars")),
+        "documents": with_clashing_columns(described),
         "labels": literal_table(spark, labelled, "doc_id bigint, toxic int"),
         "benchmark": literal_table(spark, [(0, LEAK)], "item_id bigint, text string"),
     }

@@ -45,7 +45,8 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(vocabulary, samp
 
     weights = {way: math.exp(0.1 * sum(map(vocabulary.log_probabilities.get, way))) for way in segmentations(" then a")}
     draws = 40_000
-    seen = Counter(map(tuple, sampler.encode(pa.array(["then a"] * draws), pa.array(mix(np.arange(draws)))).to_pylist()))
+    encoded = sampler.encode(pa.array(["then a"] * draws), pa.array(mix(np.arange(draws))))
+    seen = Counter(map(tuple, encoded.to_pylist()))
     assert set(seen) == set(weights)
     for way, weight in weights.items():
         expected = draws * weight / sum(weights.values())

@@ -92,6 +92,7 @@ def test_an_empty_table(spark, known):
 
 
 def test_query_is_accurate_on_the_held_out_third(spark, larger_data):
-    judged = toxicity_scores(spark, larger_data).where("held_out").join(read_table(spark, larger_data, "labels"), "doc_id")
+    held_out = toxicity_scores(spark, larger_data).where("held_out")
+    judged = held_out.join(read_table(spark, larger_data, "labels"), "doc_id")
     toxic, predicted = np.array(rows_of(judged, "toxic", "predicted")).T
     assert predicted[toxic == 1].mean() > 0.5 and predicted[toxic == 0].mean() < 0.05
