@@ -22,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -281,8 +282,17 @@ def _score_head(
         yield from pa.concat_tables([blocks, pa.table(rider)], promote_options="default").to_batches()
 
 
-def _score_shard(model: PitmanYor, blocks: pa.Table, words: _Words) -> pa.Table:
-    """Each document's sums over its pairs in one shard."""
+def _sum_by_document(sums: pa.Table) -> pa.Table:
+    summed = sums.group_by("doc_id", use_threads=False).aggregate([(name, "sum") for name in _SUMS])
+    return summed.rename_columns({f"{name}_sum": name for name in _SUMS})
+
+
+def _sum_bucket(bundles: pa.Table) -> pa.Table:
+    return _sum_by_document(pa.table({name: pc.list_flatten(bundles[name]) for name in ("doc_id", *_SUMS)}))
+
+
+def _score_shard(model: PitmanYor, buckets: int, blocks: pa.Table, words: _Words) -> pa.Table:
+    """Each document's sums over its pairs in one shard, as a row of arrays for each `bucket` of documents."""
     pairs, counts = unpack_all(blocks["pairs"]), words["count"]
     index, scores = pd.Index(pair_hash(pairs[0], pairs[1])), _log_probabilities(model, words, pairs)
     riders, asked = (blocks.filter(blocks[name].is_valid()) for name in ("sums", "uses"))
@@ -291,7 +301,10 @@ def _score_shard(model: PitmanYor, blocks: pa.Table, words: _Words) -> pa.Table:
         score = np.bincount(rows, scores[index.get_indexer(pair_hash(first, second))], len(doc_ids))
         parts.append([*_unigram_sums(rows[second < 0], counts[words.rows(second[second < 0])], len(doc_ids)), score])
     doc_ids = pa.concat_tables([riders, asked])["doc_ids"].combine_chunks().flatten()
-    return pa.table({"doc_id": doc_ids, **dict(zip(_SUMS, np.hstack(parts)))})
+    sums = _sum_by_document(pa.table({"doc_id": doc_ids, **dict(zip(_SUMS, np.hstack(parts)))}))
+    bucketed = sums.append_column("bucket", pa.array(mix(sums["doc_id"].fill_null(0).to_numpy()) % buckets))
+    bundles = bucketed.group_by("bucket", use_threads=False).aggregate([(name, "list") for name in sums.column_names])
+    return bundles.rename_columns({f"{name}_list": name for name in sums.column_names})
 
 
 class _Corpus:
@@ -417,37 +430,37 @@ def score_documents(docs: DataFrame, training: str | None = None, model: PitmanY
     `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, the log10 probability under an add-one unigram
     model as `base_score` and under this model as `score`, and `perplexity`.
 
-    A null or blank text is its end token alone, and a null flag is false. Rows that share a `doc_id`, null included,
-    all train the model and are scored together as one document. Without training rows every token has probability
-    1, as the unknown word. Other columns are ignored, and an empty table gives an empty one.
+    A null or blank text is its end token alone, and a null flag is false. Rows that share an integer `doc_id`, or
+    have none, all train the model and are scored together as one document. Without training rows every token has
+    probability 1, as the unknown word. Other columns are ignored, and an empty table gives an empty one.
     """
     is_training = F.coalesce(F.col(training), F.lit(False)) if training else F.lit(True)
-    texts = docs.select("doc_id", text_or_empty("text").alias("text"), is_training.alias("training"))
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"), is_training.alias("training")
+    )
     corpus = _Corpus(texts.drop("doc_id"), model)
     states = corpus.sample()
 
     head_pairs = Shared(docs.sparkSession, corpus.head_pairs(states).combine_chunks())
     release_shuffles(docs.sparkSession)
-    id_type = texts.schema["doc_id"].dataType.simpleString()
     dealt = texts.drop("training").mapInArrow(
         partial(_score_head, corpus.shared_head, head_pairs, corpus.sharding),
-        f"shard bigint, pairs binary, doc_ids array<{id_type}>, sums array<double>",
+        "shard bigint, pairs binary, doc_ids array<bigint>, sums array<double>",
     )
     uses = corpus.sharding.deliver(dealt).withColumnRenamed("pairs", "uses")
     blocks = uses.unionByName(corpus.shards.select("shard", "pairs"), allowMissingColumns=True)
-    schema = f"doc_id {id_type}, " + ", ".join(f"{name} double" for name in _SUMS)
-    parts = corpus.visit(blocks, corpus.tail_of("pairs"), states, partial(_score_shard, model), schema)
+    bundle_schema = "bucket bigint, doc_id array<bigint>, " + ", ".join(f"{name} array<double>" for name in _SUMS)
+    score_shard = partial(_score_shard, model, corpus.sharding.count)
+    bundles = corpus.visit(blocks, corpus.tail_of("pairs"), states, score_shard, bundle_schema)
+    schema = "doc_id bigint, " + ", ".join(f"{name} double" for name in _SUMS)
+    sums = corpus.sharding.group(bundles, "bucket").applyInArrow(_sum_bucket, schema)
     n_tokens, log_total = F.col("n_tokens"), np.log10(corpus.train_tokens + corpus.vocabulary + 1)
-    return (
-        parts.groupBy("doc_id")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
-        .select(
-            "doc_id",
-            n_tokens.cast("bigint"),
-            F.col("n_known").cast("bigint"),
-            F.lit(corpus.train_tokens).cast("bigint").alias("train_tokens"),
-            (F.col("log_counts") - n_tokens * log_total).alias("base_score"),
-            "score",
-            F.pow(10.0, -F.col("score") / n_tokens).alias("perplexity"),
-        )
+    return sums.select(
+        "doc_id",
+        n_tokens.cast("bigint"),
+        F.col("n_known").cast("bigint"),
+        F.lit(corpus.train_tokens).cast("bigint").alias("train_tokens"),
+        (F.col("log_counts") - n_tokens * log_total).alias("base_score"),
+        "score",
+        F.pow(10.0, -F.col("score") / n_tokens).alias("perplexity"),
     )
