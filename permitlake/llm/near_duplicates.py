@@ -113,7 +113,7 @@ def _prefix_postings(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """The lists that have to be merged. A value that no other signature has is the rarest of all, and needs none."""
     postings = distinct.select("node", F.explode("postings").alias("group"))
     lists = materialize(postings.groupBy("group").count().where("count > 1"))
-    shared = screen(postings, lists.select("group")).join(lists, "group")
+    shared = screen(postings, lists.select("group"), lists.count()).join(lists, "group")
     rarest_first = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "group"))).alias("lists"))
     length = F.size("lists") - (similarity.min_collisions - 1)
     prefixes = rarest_first.where(length > 0).select("node", F.slice("lists.group", 1, length).alias("prefix"))
@@ -128,8 +128,9 @@ def _prefix_postings(distinct: DataFrame, similarity: Similarity) -> DataFrame:
 def _family_texts(texts: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts of the candidates. No other text is shuffled."""
     weight = F.greatest(F.octet_length("text") / similarity.block_bytes, F.lit(1 / similarity.block_docs))
-    candidates = screen(texts.withColumnRenamed("doc_id", "node"), families.select("node")).dropDuplicates(["node"])
-    return candidates.join(families, "node").select(
+    candidates = screen(texts.withColumnRenamed("doc_id", "node"), families.select("node"), families.count())
+    members = candidates.dropDuplicates(["node"]).join(families, "node")
+    return members.select(
         F.col("component").alias("group"),
         "node",
         F.col("text").alias("payload"),

@@ -125,7 +125,7 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     fresh = chunks.where("NOT seen_above")
     holders = fresh.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     shared = materialize(holders.where("first < last").select("digest", "first"))
-    seen_elsewhere = screen(fresh, shared.select("digest")).join(shared, "digest").where("rank > first")
+    seen_elsewhere = screen(fresh, shared.select("digest"), shared.count()).join(shared, "digest").where("rank > first")
     duplicates = (
         seen_elsewhere.unionByName(chunks.where("seen_above"), allowMissingColumns=True)
         .groupBy("row")

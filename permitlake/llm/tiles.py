@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitlake.llm.arrays import whole_runs
+from permitlake.llm.tasks import release_memory
 from permitlake.operators.joins import lookup
 from permitlake.storage.scratch import materialize
 
@@ -47,6 +48,7 @@ def _tile_roots(members: DataFrame, tiles: Column, link: Linker) -> DataFrame:
             yield batch.select(["group", "node", "blocks"]).append_column(
                 "root", batch["node"].take(np.concatenate(roots))
             )
+        release_memory()
 
     return (
         members.withColumn("tile", F.explode(tiles))

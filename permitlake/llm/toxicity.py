@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitlake.llm.arrays import owners_of, pair_hash
-from permitlake.llm.tasks import Shared, portions, sampled, text_function, text_or_empty
+from permitlake.llm.tasks import Shared, portions, release_memory, sampled, text_function, text_or_empty
 from permitlake.llm.words import bare_words
 from permitlake.operators.joins import screen
 from permitlake.storage.scratch import materialize
@@ -77,7 +77,7 @@ class ClassModels:
         self._training = training
         folds = np.arange(_FOLDS) != without_fold
         continuations, contexts, totals, pairs = (
-            table[:, folds].sum(axis=1)
+            table[:, folds].sum(axis=1, dtype=float)
             for table in (counts.continuations, counts.contexts, counts.all_continuations, counts.pairs)
         )
         self.words = pd.Index(counts.words)
@@ -125,7 +125,7 @@ class ClassModels:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Broadcast class models, and the logistic curve that turns their log-ratio into a probability."""
+    """How a task gets the class models, and the logistic curve that turns their log-ratio into a probability."""
 
     models: Callable[[], ClassModels]
     slope: float
@@ -172,15 +172,17 @@ def _gather_counts(examples: DataFrame, max_entries: int) -> Counts:
     # Rows are already summed by batch, and far narrower than partial sums for every cell would be.
     grouped = counted.repartition("context", "word").groupBy("context", "word")
     pairs = materialize(grouped.agg(F.sum("n").alias("n"), *by_cell))
-    continuations = F.array(*(F.coalesce(F.sum(F.col(cell) / F.col("n")), F.lit(0.0)) for cell in _CELLS))
-    as_word = pairs.groupBy("word").agg(F.count("*").alias("n"), continuations.alias("continuations"))
-    as_context = pairs.groupBy(F.col("context").alias("word")).agg(F.array(*map(F.sum, _CELLS)).alias("contexts"))
-    words = as_word.join(as_context, "word").orderBy(F.desc("n"), "word").limit(max_entries).toArrow()
+    shares = (F.coalesce(F.sum(F.col(cell) / F.col("n")), F.lit(0.0)) for cell in _CELLS)
+    continuations, contexts = (F.array(*own).cast("array<float>") for own in (shares, map(F.sum, _CELLS)))
+    commonest = pairs.groupBy("word").count().orderBy(F.desc("count"), "word").limit(max_entries).select("word")
+    as_word = pairs.groupBy("word").agg(continuations.alias("continuations"))
+    as_context = pairs.groupBy(F.col("context").alias("word")).agg(contexts.alias("contexts"))
+    words = as_word.join(as_context, "word").join(commonest, "word").toArrow().sort_by("word")
     repeated = pairs.where("n > 2").orderBy(F.desc("n"), "context", "word").limit(max_entries)
-    listed = repeated.select("context", "word", F.array(*_CELLS).alias("cells")).toArrow()
+    listed = repeated.select("context", "word", F.array(*_CELLS).cast("array<float>").alias("cells")).toArrow()
 
     def cells(column: pa.ChunkedArray) -> np.ndarray:
-        return column.combine_chunks().flatten().to_numpy().astype(float).reshape(-1, _FOLDS, 2)
+        return column.combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS, 2)
 
     index = pd.Index(words["word"].to_numpy())
     context_at, word_at = (index.get_indexer(listed[end].to_numpy()) for end in ("context", "word"))
@@ -196,12 +198,11 @@ def _gather_counts(examples: DataFrame, max_entries: int) -> Counts:
     )
 
 
-def _out_of_fold_ratios(examples: DataFrame, counts: Counts, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """Each example's log-ratio under models that have not seen it, and its label."""
-    by_fold = Shared(examples.sparkSession, [ClassModels(counts, training, fold) for fold in range(_FOLDS)])
+def _out_of_fold_ratios(examples: DataFrame, build: Callable[[int], ClassModels]) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's log-ratio under models that were built without its fold, and its label."""
 
     def start() -> Callable[[pa.Array, pa.Array], pa.Array]:
-        models = by_fold()
+        models = [build(fold) for fold in range(_FOLDS)]
 
         def log_ratio(texts: pa.Array, folds: pa.Array) -> pa.Array:
             ratios = np.empty(len(texts))
@@ -242,6 +243,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     frequency as its score, and with none at all 0.5. Other columns are ignored.
     """
     examples = materialize(_examples(docs, labels, training.max_docs_per_class))
-    counts = _gather_counts(examples, training.max_entries)
-    slope, intercept = _calibrate(*_out_of_fold_ratios(examples, counts, training))
-    return ToxicityModel(Shared(docs.sparkSession, ClassModels(counts, training)), slope, intercept)
+    counts = Shared(docs.sparkSession, _gather_counts(examples, training.max_entries))
+    release_memory()
+
+    def build(without_fold: int | None = None) -> ClassModels:
+        return ClassModels(counts(), training, without_fold)
+
+    return ToxicityModel(build, *_calibrate(*_out_of_fold_ratios(examples, build)))
