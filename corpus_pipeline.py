@@ -15,6 +15,7 @@ from permitlake.llm.pii import fit_tagger, redact_personal_data
 from permitlake.llm.pii_examples import starter_examples
 from permitlake.llm.queries import TOXIC_SCORE
 from permitlake.llm.segmentation import encode_pieces
+from permitlake.llm.tasks import prefer_small_batches
 from permitlake.llm.toxicity import fit_toxicity
 from permitlake.operators.frames import spread
 from permitlake.operators.joins import without_keys
@@ -24,12 +25,14 @@ from permitlake.storage.scratch import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that score as ordinary under models of the labelled ones. Without labels all stay."""
+    prefer_small_batches(spark)
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
     return docs.where(model.score("text") < TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group, and one of any rows with the same id and text."""
+    prefer_small_batches(spark)
     surplus = materialize(group_near_duplicates(docs).where("NOT kept").select("doc_id"))
     kept = without_keys(docs, surplus, ["doc_id"])
     packed = kept.select("doc_id", F.xxhash64("text").alias("digest"), F.struct("*").alias("row"))
@@ -44,12 +47,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by marks such as `[EMAIL]` in every row, and bring `n_chars` up to date if it is there."""
+    prefer_small_batches(spark)
     redacted = redact_personal_data(docs, fit_tagger(starter_examples(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """For every row: `doc_id`, its sampled `piece_ids`, `n_pieces`, and whether decoding them is `lossless`."""
+    prefer_small_batches(spark)
     return encode_pieces(docs, PieceVocabulary.load())
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from permitlake.llm.arrays import mix, owners_of, pair_hash, run_offsets
 from permitlake.llm.pair_blocks import Sharding, pack_pairs, unpack_all, unpack_each
 from permitlake.llm.seating import TableSampler, draw_gamma
-from permitlake.llm.tasks import Shared, portions, release_shuffles, text_or_empty
+from permitlake.llm.tasks import Shared, portions, release_memory, release_shuffles, text_or_empty
 from permitlake.llm.words import folded_words
 from permitlake.operators.frames import literal_table
 from permitlake.storage.scratch import materialize
@@ -371,8 +371,12 @@ class _Corpus:
             named = (F.col(name).alias(f"{name}_{parent.sweep}") for name in ("extra_tables", "extra_servings"))
             tail = tail.join(extras.where("code < 0").select("code", *named), "code", "left")
         asking = self.sharding.group(tail.withColumnsRenamed({"shard": "asking", "code": "word"}), "asking")
-        grouped = self.sharding.group(blocks, "shard").cogroup(asking)
-        return grouped.applyInArrow(lambda own, asked: work(own, _Words(head, asked, parents)), schema)
+
+        def on_shard(own: pa.Table, asked: pa.Table) -> pa.Table:
+            release_memory()
+            return work(own, _Words(head, asked, parents))
+
+        return self.sharding.group(blocks, "shard").cogroup(asking).applyInArrow(on_shard, schema)
 
     def _head_in(self, states: Sequence[_State]) -> list[Shared[Columns]]:
         return [self.shared_head, *(state.head for state in states)]

@@ -13,6 +13,7 @@ from permitlake.llm.pii_examples import starter_examples
 from permitlake.llm.quality import REPETITIVE, TOO_SHORT, judge_quality
 from permitlake.llm.segmentation import encode_pieces
 from permitlake.llm.substrings import remove_repeated_passages
+from permitlake.llm.tasks import prefer_small_batches
 from permitlake.llm.token_counts import WordPieceCounter, count_tokens
 from permitlake.llm.toxicity import fit_toxicity
 from permitlake.operators.frames import spread
@@ -21,8 +22,9 @@ from permitlake.sources.tables import read_table
 TOXIC_SCORE = 0.7
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"), "doc_id")
+def _documents(spark: SparkSession, data_dir: str, table: str = "documents", key: str = "doc_id") -> DataFrame:
+    prefer_small_batches(spark)
+    return spread(read_table(spark, data_dir, table), key)
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -97,5 +99,5 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text, with its length."""
-    articles = extract_main_text(spread(read_table(spark, data_dir, "pages"), "page_id"))
+    articles = extract_main_text(_documents(spark, data_dir, "pages", "page_id"))
     return articles.withColumn("n_chars", F.length("text").cast("bigint"))

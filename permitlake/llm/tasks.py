@@ -17,6 +17,17 @@ T = TypeVar("T")
 
 # Spark's batches are bounded in rows. Working arrays take some tens of bytes for each byte of text.
 PORTION_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about two portions at a time from now on, unless the session sets a size of its own.
+
+    The default is 64 MB, of which the JVM and the worker each hold several copies outside the heap. The setting is
+    read when a result is computed, so jobs call this once for their session; operators never do.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * PORTION_BYTES)
 
 
 def text_or_empty(text: Column | str) -> Column:
