@@ -32,7 +32,7 @@ class ClassUpsert(IncrementalJob):
         self.table = KeyedTable(spark, f"{root}/classes", schema, CLASSES.grain)
 
     def merge(self, batch: int, raw: DataFrame) -> None:
-        arrived = clean_raw(raw, CLASSES, self.policy).select(*_CLASS_COLUMNS)
+        arrived = self._staging.write("classes", clean_raw(raw, CLASSES, self.policy).select(*_CLASS_COLUMNS))
         stored = self.table.read(before=batch, among=arrived.select("subject_id").distinct())
         candidates = stack(
             [

@@ -32,22 +32,25 @@ def loaded_between(raw: DataFrame, since: datetime | None, until: datetime | Non
 def rows_not_taken(raw: DataFrame, taken: DataFrame) -> DataFrame:
     """The rows of one feed whose `loaded_at` and `row_seq` are not in `taken`.
 
-    Rows loaded after the newest taken one are new, and that filter reaches the scan. Of the others only the loading
-    time is read: a delivery is searched by `row_seq` if it has more rows than were taken from it.
+    Rows loaded after the newest taken one are new, and that filter reaches the scan. Otherwise only loading times
+    are read: an earlier delivery is searched by `row_seq` if it has more rows than were taken from it.
     """
-    newest = taken.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
-    if newest is None:
+    sides = raw.selectExpr("loaded_at", "1 AS seen", "0 AS taken").union(taken.selectExpr("loaded_at", "0", "1"))
+    deliveries = sides.groupBy("loaded_at").agg(*(F.sum(name).alias(name) for name in ("seen", "taken")))
+    newest_taken, oldest_grown = deliveries.selectExpr(
+        "unix_micros(max(loaded_at) FILTER (WHERE taken > 0))",
+        "unix_micros(min(loaded_at) FILTER (WHERE seen > taken))",
+    ).first()
+    if newest_taken is None:
         return raw
-    is_newer = F.col("loaded_at") > F.timestamp_micros(F.lit(newest))
-    older = raw.where(~is_newer)
-    balance = older.selectExpr("loaded_at", "1 AS surplus").union(taken.selectExpr("loaded_at", "-1"))
-    grown = balance.groupBy("loaded_at").agg(F.sum("surplus").alias("surplus")).where("surplus > 0")
-    stragglers, oldest = grown.agg(F.sum("surplus"), F.unix_micros(F.min("loaded_at"))).first()
-    if not stragglers:
+    is_newer = F.col("loaded_at") > F.timestamp_micros(F.lit(newest_taken))
+    if oldest_grown is None or oldest_grown > newest_taken:
         return raw.where(is_newer)
+    is_behind = ~is_newer & (F.col("loaded_at") >= F.timestamp_micros(F.lit(oldest_grown)))
+    grown = deliveries.where(is_behind).where("seen > taken")
+    stragglers = grown.selectExpr("sum(seen - taken)").first()[0]
     logger.warning("%d rows showed up after rows of the same or a later loading time; taking them now", stragglers)
-    since = F.col("loaded_at") >= F.timestamp_micros(F.lit(oldest))
-    delivered, known = (lookup(rows.where(since), grown, "loaded_at", "left_semi") for rows in (older, taken))
+    delivered, known = (lookup(rows.where(is_behind), grown, "loaded_at", "left_semi") for rows in (raw, taken))
     return raw.where(is_newer).unionByName(delivered.join(known, "row_seq", "left_anti"))
 
 
@@ -103,6 +106,7 @@ class IncrementalJob(ABC):
     def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> None:
         self.policy = policy
         self._cursor = LoadCursor(spark, f"{root}/_loads")
+        self._staging = Warehouse(spark, f"{root}/_staging")
 
     def load(self, *raw: DataFrame, until: datetime | None = None) -> None:
         """Merge the raw rows that no call has taken yet, if loaded before `until`, as the next batch."""

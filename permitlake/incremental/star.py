@@ -17,7 +17,6 @@ from permitlake.plans.silver import clean_raw, current, with_running_hours, with
 from permitlake.plans.star import with_calendar
 from permitlake.session import concurrently
 from permitlake.storage.batches import KeyedTable
-from permitlake.storage.warehouse import Warehouse
 
 _CALENDAR = "year_no int, month_no int, day_no int, quarter_no int, month_name string, is_weekend boolean"
 _EVENT = "subject_key bigint, date_key bigint, event_date date, loaded_at timestamp, row_seq bigint, load_no int"
@@ -34,7 +33,6 @@ class StarLoad(IncrementalJob):
 
     def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(spark, root, policy)
-        self._staging = Warehouse(spark, f"{root}/_staging")
         self.subjects = GrowingDimension(spark, f"{root}/dim_subject", "subject_id bigint, subject_key bigint")
         self.dates = GrowingDimension(
             spark, f"{root}/dim_date", f"event_date date, date_key bigint, {_CALENDAR}", with_calendar

@@ -110,32 +110,29 @@ def findings(
         .join(students, "subject_id", "left")
         .withColumns({"in_exams": F.lit(False), "licence_date": F.col("event_date")})
     )
-    reversals = conflicting_results(conflicts).where(F.lit(policy.flag_conflicting_results))
-    overloads = instructor_overload(silver.classes, policy)
     return stack(
         [
             _labelled(FAST_TRAINING, fast_training(attended.classes, policy), "subject_id"),
             _labelled(LICENCE_WITHOUT_EXAMS, unexamined, "subject_id", subject_precedence().alias("precedence")),
-            _labelled(CONFLICTING_RESULTS, reversals, "subject_id", F.col("exam_type").alias("topic")),
-            _labelled(INSTRUCTOR_OVERLOAD, overloads, F.col("instructor").alias("topic")),
+            findings_about_days(silver.classes, conflicts, policy),
         ]
     )
 
 
-def severities(
-    people: DataFrame, classes: DataFrame, conflicts: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Just the `severity` of each of the `findings`. Those about a person alone follow from their assessment."""
+def own_severities(policy: Policy = DEFAULT_POLICY) -> Column:
+    """For an assessed person, the severities of the findings about them alone. It saves reading their rows again."""
     unexamined = F.col("is_active") & ~F.col("in_exams")
-    own = F.array(
-        F.when(_trained_too_fast(policy), FAST_TRAINING.severity), F.when(unexamined, LICENCE_WITHOUT_EXAMS.severity)
-    )
-    reversals = conflicts.where(F.lit(policy.flag_conflicting_results))
+    raised = {FAST_TRAINING: _trained_too_fast(policy), LICENCE_WITHOUT_EXAMS: unexamined}
+    return F.array_compact(F.array(*(F.when(applies, rule.severity) for rule, applies in raised.items())))
+
+
+def findings_about_days(classes: DataFrame, conflicts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The other `findings`: those about one day of an exam or of an instructor."""
+    reversals = conflicting_results(conflicts).where(F.lit(policy.flag_conflicting_results))
     return stack(
         [
-            people.select(F.explode(F.array_compact(own)).alias("severity")),
-            reversals.select(F.lit(CONFLICTING_RESULTS.severity).alias("severity")),
-            instructor_overload(classes, policy).select(F.lit(INSTRUCTOR_OVERLOAD.severity).alias("severity")),
+            _labelled(CONFLICTING_RESULTS, reversals, "subject_id", F.col("exam_type").alias("topic")),
+            _labelled(INSTRUCTOR_OVERLOAD, instructor_overload(classes, policy), F.col("instructor").alias("topic")),
         ]
     )
 

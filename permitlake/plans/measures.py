@@ -34,18 +34,20 @@ def _count_and_ratio(flag: str, prefix: str) -> list[Column]:
     return [flagged.alias(f"{prefix}_subjects"), F.try_divide(flagged, _people()).alias(f"{prefix}_ratio")]
 
 
-def kpis(people: DataFrame, alerts: DataFrame) -> DataFrame:
-    """One row of headline figures over assessed people and their alerts."""
+def kpis(people: DataFrame, alerts: DataFrame, own_severities: Column | None = None) -> DataFrame:
+    """One row of headline figures over assessed people and their alerts, given as rows or as an array per person."""
     completion = ("process_complete", "exams_complete", "training_complete")
-    verdicts = people.select("subject_id", "risk_tier", "inconsistent", *completion)
+    own = F.array().cast("array<string>") if own_severities is None else own_severities
+    verdicts = people.select("subject_id", "risk_tier", "inconsistent", *completion, own.alias("own"))
+    own_critical = F.array_size("own") - F.array_size(F.array_remove("own", severities.CRITICAL))
     return stack([verdicts, alerts.select("severity")]).agg(
         _people().alias("subjects"),
         *(percentage(F.count_if(flag), _people()).alias(f"pct_{flag}") for flag in completion),
         F.count_if("inconsistent").alias("inconsistent_subjects"),
         percentage(F.count_if("inconsistent"), _people()).alias("pct_inconsistent"),
         *_tier_counts(),
-        F.count("severity").alias("alerts"),
-        F.count_if(F.col("severity") == severities.CRITICAL).alias("critical_alerts"),
+        (F.count("severity") + total(F.array_size("own"))).alias("alerts"),
+        (F.count_if(F.col("severity") == severities.CRITICAL) + total(own_critical)).alias("critical_alerts"),
     )
 
 
