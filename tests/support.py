@@ -74,6 +74,14 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as the loss of every executor would."""
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in overrides}

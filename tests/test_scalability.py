@@ -14,7 +14,7 @@ from permitlake.plans.bronze import bronze_rows
 from permitlake.queries import alerts, compliance, dashboard, fraud, incremental, quality, tables
 from permitlake.queries.inputs import YEAR_END_CLOSE, cleaned_feed, current_feed
 from permitlake.sources.tables import read_feed
-from tests.support import RUN, assert_same_table, plan_of, rows_of, settings, sql_result
+from tests.support import RUN, assert_same_table, lose_executor_data, plan_of, rows_of, settings, sql_result
 
 
 @pytest.mark.parametrize(
@@ -90,10 +90,7 @@ def test_a_result_is_recomputed_alike_after_all_executor_data_is_lost(spark, sam
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = query(spark, sample_data)
         before = rows_of(result)
-        context = spark.sparkContext._jsc
-        context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
-        for cached in context.getPersistentRDDs().values():
-            cached.unpersist(True)
+        lose_executor_data(spark)
         assert rows_of(result) == before != []
 
 
