@@ -103,7 +103,7 @@ class ChainCrf:
         word_ids: np.ndarray,
         offsets: np.ndarray,
         labels: np.ndarray,
-        min_count: int = 4,
+        min_count: int = 6,
         penalty: float = 0.01,
         iterations: int = 80,
     ) -> "ChainCrf":

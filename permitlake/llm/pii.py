@@ -175,7 +175,8 @@ class SpanFinder:
         for row, span in self._tagged(texts):
             if row not in matched or not matched[row][span.start : span.end].all():
                 found[row].append(span)
-        return [sorted(spans, key=lambda span: span.start) for spans in found]
+        kinds = (*PATTERN_KINDS, *self._tagger.kinds)
+        return [sorted(spans, key=lambda span: (span.start, kinds.index(span.kind))) for spans in found]
 
     def spans(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.find(texts), _ARROW_SPANS)
@@ -196,7 +197,7 @@ def _redact(text: str | None, spans: list[Span]) -> str | None:
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """For every row: `doc_id` and the `spans` (`kind`, `start`, `end`, `by_pattern`) of its whole text.
 
-    Spans are ordered by start, then as `PATTERN_KINDS`, then the tagger's. Pattern spans always stay, and a tagged
+    Spans are ordered by start, then by kind with `PATTERN_KINDS` first. Pattern spans always stay, and a tagged
     span is added unless they cover it. A null or empty text has none. Each row is searched by its text alone, so
     null and repeated ids pass through; other columns are ignored, and an empty table gives an empty one.
     """

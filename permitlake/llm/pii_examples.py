@@ -31,6 +31,8 @@ _FORMS = {
     "secret": (
         "{token|key|secret|api_key} = \"<{" + "^" * 32 + "|" + "^" * 40 + "|" + "*" * 32 + "}>\"",
         "{token:|key:|secret:|Bearer} <{" + "^" * 40 + "|" + "*" * 24 + "|" + "*" * 40 + "}>",
+        "<{password|token|api_key|SECRET_KEY}={" + "^" * 20 + "|" + "*" * 12 + "|" + "*" * 32 + "}>",
+        "<{sk-|key_|}" + "*" * 20 + "{|" + "*" * 16 + "}>",
         "{password:|Password:|password =|passwd:} <{&99|~999|*********9}>",
     ),
     "name": (
@@ -56,6 +58,7 @@ _HARMLESS = (
     "{commit|checksum|sha1} " + "^" * 40,
 )
 _ENDINGS = ("",) * 24 + (".", ".", ".", ",", ",", ",", ":", ";", "?", "!", "!!", "...", "###", "***", "%%%", " |", " -")
+_RUN_STYLES = ("~", "~", "~", "&", "&", "&", "Is", "Name")
 _ALPHABETS = {"9": string.digits, "^": "0123456789abcdef", "*": string.ascii_letters + string.digits}
 
 
@@ -75,26 +78,28 @@ def _fill(form: str, rng: random.Random) -> str:
 def _filler(rng: random.Random) -> list[str]:
     """A few mixed words, or now and then a long run in one style, as in headlines, lists and spam."""
     if rng.random() < 0.1:
-        style = rng.choice("~&") + rng.choice(_ENDINGS)
+        style = rng.choice(_RUN_STYLES) + rng.choice(_ENDINGS)
         return [_fill(style, rng) for _ in range(rng.randint(6, 30))]
     forms = rng.choices(["~", "&", *_HARMLESS], [40, 14, *[1] * len(_HARMLESS)], k=rng.randint(0, 5))
     return [_fill(form, rng) + rng.choice(_ENDINGS) for form in forms]
 
 
 def labelled_lines(count: int, seed: int = 0) -> list[tuple[str, list[tuple[str, int, int]]]]:
-    """Lines with one labelled span each, and every third with a harmless look-alike instead.
+    """Lines with a labelled span, or now and then two side by side, and every third with a look-alike instead.
 
-    Some are all in capitals, but not those whose span is told by its capitals.
+    Some are all in capitals, but not those with a span that is told by its capitals.
     """
     rng, lines = random.Random(seed), []
     forms = [(kind, form) for kind, own in _FORMS.items() for form in own]
     weights = [3 if kind in _CAPITALISED_KINDS else 1 for kind, _ in forms]
     for number in range(count):
-        kind, form = rng.choices(forms, weights)[0] if number % 3 else (None, rng.choice(_HARMLESS))
-        marked = " ".join([*_filler(rng), _fill(form, rng) + rng.choice(_ENDINGS), *_filler(rng)])
-        if kind not in _CAPITALISED_KINDS and rng.random() < 0.12:
+        chosen = dict(rng.choices(forms, weights, k=1 + (rng.random() < 0.2))) if number % 3 else {}
+        values = (_fill(form, rng) + rng.choice(_ENDINGS) for form in chosen.values() or [rng.choice(_HARMLESS)])
+        marked = " ".join([*_filler(rng), *values, *_filler(rng)])
+        if chosen.keys().isdisjoint(_CAPITALISED_KINDS) and rng.random() < 0.12:
             marked = marked.upper()
-        spans = [(kind, marked.index("<"), marked.index(">") - 1)] if kind else []
+        brackets = enumerate(zip(chosen, re.finditer("<.*?>", marked)))
+        spans = [(kind, match.start() - 2 * at, match.end() - 2 * (at + 1)) for at, (kind, match) in brackets]
         lines.append((re.sub("[<>]", "", marked), spans))
     return lines
 
