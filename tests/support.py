@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,6 +70,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def approximately(rows: Iterable[tuple]) -> list[tuple]:
+    """The rows with their doubles allowed to differ in the last digits."""
+    return [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in rows]
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after an action on the frame, the one that adaptive execution settled on."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -8,7 +8,7 @@ from permitlake.jobs.publish import write_digests
 from permitlake.plans.alerts import alerts_table
 from permitlake.queries.catalog import QUERIES
 from permitlake.queries.inputs import cleaned_feeds, find_alerts
-from tests.support import RUN, instant, rows_of, write_data_folder
+from tests.support import RUN, approximately, instant, rows_of, write_data_folder
 
 EARLY, LATE = instant("2025-06-15"), instant("2026-02-15")
 ALL_EXAMS = ("Medico", "Psicologico", "Coordinacion")
@@ -238,7 +238,7 @@ AT_SCHOOL = {
     ],
 )
 def test_query_gives_the_rows_worked_out_by_hand(spark, request, folder, name, expected):
-    assert rows_of(QUERIES[name](spark, request.getfixturevalue(folder))) == list(map(pytest.approx, sorted(expected)))
+    assert rows_of(QUERIES[name](spark, request.getfixturevalue(folder))) == approximately(sorted(expected))
 
 
 def test_risk_at_month_ends_follows_the_days_of_events(spark, town):
