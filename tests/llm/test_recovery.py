@@ -3,7 +3,7 @@
 import pytest
 
 from permitlake.llm import queries
-from tests.support import lose_executor_data, rows_of, settings
+from tests.support import approximately, lose_executor_data, rows_of, settings
 
 
 @pytest.mark.parametrize("query", [queries.near_duplicates, queries.language_model_scores, queries.repeated_passages])
@@ -12,4 +12,4 @@ def test_a_result_is_recomputed_alike_after_all_executor_data_is_lost(spark, sam
         result = query(spark, sample_data)
         before = rows_of(result)
         lose_executor_data(spark)
-        assert rows_of(result) == list(map(pytest.approx, before)) != []
+        assert rows_of(result) == approximately(before) != []
