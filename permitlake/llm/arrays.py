@@ -1,5 +1,6 @@
 """NumPy and Arrow building blocks for the work inside one task."""
 
+import io
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -81,18 +82,24 @@ def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress integer columns. Each one's bytes of equal weight are coded together, so small values cost little."""
+    """Compress integer columns. Each keeps only the bytes that it needs, those of equal weight coded together."""
+    unsigned = [np.ascontiguousarray(column, "<i8").view("<u8") for column in columns]
+    shapes = [(len(column), (int(column.max(initial=0)).bit_length() + 7) // 8) for column in unsigned]
     stream = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [stream.compress(np.array([len(columns), *map(len, columns)], "<i8"))]
-    for column in columns:
-        for plane in np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8).T:
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    parts = [bytes([len(columns)]), stream.compress(np.array(shapes, "<i8").tobytes())]
+    for column, (_, width) in zip(unsigned, shapes):
+        for weight in range(width):
+            plane = (column >> np.uint64(8 * weight)).astype(np.uint8)
+            parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
     """The columns that were given to `pack`."""
-    data = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(packed), "<i8")
-    sizes, values = np.split(data[1:], data[:1])
-    planes = (part.view(np.uint8).reshape(8, -1) for part in np.split(values, np.cumsum(sizes)[:-1]))
-    return [np.stack(list(own), axis=1).view("<i8").ravel() for own in planes]
+    data, columns = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(packed[1:])), []
+    for size, width in np.frombuffer(data.read(16 * packed[0]), "<i8").reshape(-1, 2):
+        column = np.zeros((size, 8), np.uint8)
+        for weight in range(width):
+            column[:, weight] = np.frombuffer(data.read(size), np.uint8)
+        columns.append(column.view("<i8").ravel())
+    return columns

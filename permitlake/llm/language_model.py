@@ -252,9 +252,9 @@ def _log_probabilities(model: PitmanYor, words: _Words, pairs: np.ndarray) -> np
     return np.log10(mass / model.samples / (model.strength + words["count"][first]))
 
 
-def _unigram_sums(rows: np.ndarray, counts: np.ndarray, size: int) -> list[np.ndarray]:
-    """The first three of `_SUMS` for each of `size` texts, from the training counts of their tokens."""
-    return [np.bincount(rows, values, size) for values in (None, counts > 0, np.log10(counts + 1))]
+def _unigram_terms(counts: np.ndarray) -> list[np.ndarray]:
+    """What tokens with these training counts add to the first three of `_SUMS`."""
+    return [np.ones(len(counts)), counts > 0, np.log10(counts + 1)]
 
 
 def _score_head(
@@ -263,13 +263,15 @@ def _score_head(
     """Sum what the head tells about each text, and address its other pairs to their shards."""
     head_words, head_counts = itemgetter("word", "count")(head())
     head_pairs, head_scores = (column.to_numpy() for column in scored_pairs().columns)
-    head_words, head_pairs = pd.Index(head_words), pd.Index(head_pairs)
+    head_words, head_pairs, head_scores = pd.Index(head_words), pd.Index(head_pairs), np.append(head_scores, 0)
     for batch in portions(batches, _BLOCK_BYTES):
         codes, first, second, rows = _tokens(batch["text"], head_words)
         contexts, words = codes[first], codes[second]
         at = np.where((contexts | words) < 0, -1, head_pairs.get_indexer(contexts << 32 | words))
-        sums = _unigram_sums(rows[words >= 0], head_counts[words[words >= 0]], len(batch))
-        sums.append(np.bincount(rows[at >= 0], head_scores[at[at >= 0]], len(batch)))
+        by_code, starts = np.zeros((3, len(codes))), run_offsets(rows)[:-1]
+        by_code[:, codes >= 0] = _unigram_terms(head_counts[codes[codes >= 0]])
+        sums = [np.add.reduceat(terms[second], starts) for terms in by_code]
+        sums.append(np.add.reduceat(head_scores[at], starts))
         rest = np.flatnonzero(at < 0)
         rest = np.sort(first[rest] << 32 | rest) & 0xFFFFFFFF
         blocks = sharding.deal(np.array([contexts[rest], words[rest], rows[rest]]), batch["doc_id"])
@@ -277,7 +279,7 @@ def _score_head(
         rider = {
             "shard": [mix(codes).sum() % min(sharding.count, sharding.fan_out)],
             "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-            "sums": [np.concatenate(sums, dtype=float)],
+            "sums": [np.concatenate(sums)],
         }
         yield from pa.concat_tables([blocks, pa.table(rider)], promote_options="default").to_batches()
 
@@ -299,7 +301,8 @@ def _score_shard(model: PitmanYor, buckets: int, blocks: pa.Table, words: _Words
     parts = [np.empty((len(_SUMS), 0)), *(sums.values.to_numpy().reshape(len(_SUMS), -1) for sums in riders["sums"])]
     for (first, second, rows), doc_ids in zip(unpack_each(asked["uses"]), asked["doc_ids"]):
         score = np.bincount(rows, scores[index.get_indexer(pair_hash(first, second))], len(doc_ids))
-        parts.append([*_unigram_sums(rows[second < 0], counts[words.rows(second[second < 0])], len(doc_ids)), score])
+        of_tail = _unigram_terms(counts[words.rows(second[second < 0])])
+        parts.append([*(np.bincount(rows[second < 0], terms, len(doc_ids)) for terms in of_tail), score])
     doc_ids = pa.concat_tables([riders, asked])["doc_ids"].combine_chunks().flatten()
     sums = _sum_by_document(pa.table({"doc_id": doc_ids, **dict(zip(_SUMS, np.hstack(parts)))}))
     bucketed = sums.append_column("bucket", pa.array(mix(sums["doc_id"].fill_null(0).to_numpy()) % buckets))

@@ -58,7 +58,8 @@ class Sharding:
         """The blocks of a matrix of pairs, one for each range of `width` shards. `deliver` takes them from there."""
         contexts, words, numbers = pairs
         owner = np.where(contexts < 0, contexts, np.where(words < 0, words, contexts << 32 | words))
-        ranges = (mix(owner) % self.count // (width or self._first_width)).astype(np.min_scalar_type(self.count))
+        shards = ((mix(owner) & 0xFFFFFFFF) * self.count >> 32).astype(np.min_scalar_type(self.count))
+        ranges = shards // (width or self._first_width)
         order = np.argsort(ranges, kind="stable")
         offsets, blocks, holders = run_offsets(ranges[order]), [], [np.empty(0, np.int64)]
         for own in (order[start:end] for start, end in pairwise(offsets)):
