@@ -167,7 +167,7 @@ IN_TOWN = {
         ("registry", day("06-01"), 3, 0, 0, 0, 2, 1),
         ("registry", date(2026, 2, 1), 3, 0, 0, 0, 0, 3),
     ],
-    # The two scores always add up to 1/2. Their difference starts at 1/2 and each round quarters its distance to 1/3.
+    # The two scores always add up to 1/2. Their difference starts at 1/2 and each pass quarters its distance to 1/3.
     "risk_propagation": [
         ("Soto", 2, 1, (1 / 2 + (1 / 3 + 4**-9 / 6)) / 2),
         ("Vega", 2, 0, (1 / 2 - (1 / 3 + 4**-9 / 6)) / 2),
