@@ -117,14 +117,20 @@ def _count_pairs(
         yield from sharding.deal(np.array([contexts, words, np.add.reduceat(marked & 1, runs)])).to_batches()
 
 
+def _total_counts(pairs: np.ndarray) -> np.ndarray:
+    hashes = pair_hash(pairs[0], pairs[1])
+    order = np.argsort(hashes)
+    runs = run_offsets(hashes[order])[:-1]
+    totals = pairs[:, order[runs]]
+    totals[2] = np.add.reduceat(pairs[2, order], runs)
+    return totals
+
+
 def _merge_shard(blocks: pa.Table) -> pa.Table:
     """A shard's pairs with their total counts, those that repeat, and the tail words of either."""
-    contexts, words, counts = unpack_all(blocks["pairs"])
-    numbers, _ = pd.factorize(np.concatenate([contexts, words]), sort=True)
-    keys = numbers[: len(words)] << 32 | numbers[len(words) :]
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])[:-1]
-    pairs = np.array([contexts[order[runs]], words[order[runs]], np.add.reduceat(counts[order], runs)])
+    release_memory()
+    pairs = _total_counts(unpack_all(blocks["pairs"]))
+    pairs = pairs[:, np.lexsort((pairs[1], pairs[0]))]
     columns = {"shard": blocks["shard"][:1]}
     for name, own in (("pairs", pairs), ("repeated", pairs[:, pairs[2] > 1])):
         columns |= {name: [pack_pairs(*own)], f"{name}_tail": [pd.unique(own[:2][own[:2] < 0])]}
@@ -141,7 +147,7 @@ def _first_tables(head_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     """Each word's training count, tables and servings if every pair has one table. The head is summed per task."""
     names, head = ["code", "count", "tables", "servings"], np.zeros((3, head_size), np.int64)
     for contexts, words, counts in (pairs for batch in batches for pairs in unpack_each(batch["pairs"])):
-        numbers, codes = pd.factorize(np.concatenate([contexts, words]))
+        numbers, codes = pd.factorize(np.concatenate([contexts, words]), size_hint=1)
         first, second = numbers.reshape(2, -1)
         terms = ((first, counts), (first, counts > 0), (second, counts > 0))
         sums = np.array([np.bincount(*term, len(codes)) for term in terms], np.int64)
@@ -293,10 +299,16 @@ def _sum_bucket(bundles: pa.Table) -> pa.Table:
     return _sum_by_document(pa.table({name: pc.list_flatten(bundles[name]) for name in ("doc_id", *_SUMS)}))
 
 
-def _score_shard(model: PitmanYor, buckets: int, blocks: pa.Table, words: _Words) -> pa.Table:
-    """Each document's sums over its pairs in one shard, as a row of arrays for each `bucket` of documents."""
-    pairs, counts = unpack_all(blocks["pairs"]), words["count"]
-    index, scores = pd.Index(pair_hash(pairs[0], pairs[1])), _log_probabilities(model, words, pairs)
+def _scored_pairs(model: PitmanYor, words: _Words, pairs: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """The pairs' hashes and scores, worked out a part at a time to keep the intermediate arrays small."""
+    scores = [_log_probabilities(model, words, part) for part in np.array_split(pairs, 3, axis=1)]
+    return pd.Index(pair_hash(pairs[0], pairs[1])), np.concatenate(scores)
+
+
+def _block_sums(model: PitmanYor, blocks: pa.Table, words: _Words) -> pa.Table:
+    """The sums of each document of each block that was sent to one shard."""
+    index, scores = _scored_pairs(model, words, unpack_all(blocks["pairs"]))
+    counts = words["count"]
     riders, asked = (blocks.filter(blocks[name].is_valid()) for name in ("sums", "uses"))
     parts = [np.empty((len(_SUMS), 0)), *(sums.values.to_numpy().reshape(len(_SUMS), -1) for sums in riders["sums"])]
     for (first, second, rows), doc_ids in zip(unpack_each(asked["uses"]), asked["doc_ids"]):
@@ -304,7 +316,14 @@ def _score_shard(model: PitmanYor, buckets: int, blocks: pa.Table, words: _Words
         of_tail = _unigram_terms(counts[words.rows(second[second < 0])])
         parts.append([*(np.bincount(rows[second < 0], terms, len(doc_ids)) for terms in of_tail), score])
     doc_ids = pa.concat_tables([riders, asked])["doc_ids"].combine_chunks().flatten()
-    sums = _sum_by_document(pa.table({"doc_id": doc_ids, **dict(zip(_SUMS, np.hstack(parts)))}))
+    return pa.table({"doc_id": doc_ids, **dict(zip(_SUMS, np.hstack(parts)))})
+
+
+def _score_shard(model: PitmanYor, buckets: int, blocks: pa.Table, words: _Words) -> pa.Table:
+    """Each document's sums over its pairs in one shard, as a row of arrays for each `bucket` of documents."""
+    sums = _block_sums(model, blocks, words)
+    release_memory()
+    sums = _sum_by_document(sums)
     bucketed = sums.append_column("bucket", pa.array(mix(sums["doc_id"].fill_null(0).to_numpy()) % buckets))
     bundles = bucketed.group_by("bucket", use_threads=False).aggregate([(name, "list") for name in sums.column_names])
     return bundles.rename_columns({f"{name}_list": name for name in sums.column_names})
