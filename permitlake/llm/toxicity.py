@@ -4,6 +4,8 @@ A text's evidence is the difference of its two log-likelihoods per token. Models
 differ by chance on every rare word, and by topic or language on every common one, which drowns the few words that
 matter. So both draw on one set of shared, discounted counts. An expression's count is divided between the classes
 as observed only as far as it is clearly a mark of toxic text, and otherwise as the backoff distributions expect.
+
+Pairs back off to words, and words to their stems, so a rare or unseen form of an insult is judged by the others.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ from permitlake.storage.scratch import materialize
 
 _ORDINARY, _TOXIC = 0, 1
 _BOUNDARY = 0
+# A word's stem is its first letters. Their hash is the upper part of the word's code.
+_STEM_LETTERS, _FORM_BITS = 5, 32
 _FOLDS = 4
 # Counts are kept by fold and class, so that a model can be built without any one fold.
 _CELLS = [f"cell_{cell}" for cell in range(2 * _FOLDS)]
@@ -52,7 +57,13 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = bare_words(texts)
-    return words.bigrams(words.vocabulary_hashes(), _BOUNDARY)
+    stems = words._replace(vocabulary=pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS))
+    codes = (stems.vocabulary_hashes() << _FORM_BITS) | (words.vocabulary_hashes() % (1 << _FORM_BITS))
+    return words.bigrams(codes, _BOUNDARY)
+
+
+def _sum_by(groups: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, own, size) for own in counts.T])
 
 
 class Counts(NamedTuple):
@@ -70,7 +81,8 @@ class Counts(NamedTuple):
 class ClassModels:
     """Interpolated Kneser-Ney for both classes: `P(word | context) = direct[pair] + backoff[context] * unigram[word]`.
 
-    Each table has a column per class, and a last row for whatever is not listed.
+    Each table has a column per class, and a last row for whatever is not listed. After the listed `words`, `unigram`
+    has a row for each of their `stems`, which stands for all its other forms.
     """
 
     def __init__(self, counts: Counts, training: Training, without_fold: int | None = None) -> None:
@@ -82,16 +94,29 @@ class ClassModels:
         )
         self.words = pd.Index(counts.words)
         self.pairs = pd.Index(pair_hash(counts.words[counts.pair_contexts], counts.words[counts.pair_words]))
-        even = 1 / (len(counts.words) + 1)
-        direct, backoff = self._level(continuations, np.zeros(len(continuations), int), totals, even)
-        self.unigram = np.vstack([direct, [0, 0]]) + backoff * even
+        stem_of, self.stems = pd.Index(counts.words >> _FORM_BITS).factorize()
+        by_stem = self._form_probabilities(continuations, stem_of)
+        direct, backoff = self._level(continuations, np.zeros(len(continuations), int), totals, by_stem[stem_of])
+        self.unigram = np.vstack([direct + backoff * by_stem[stem_of], backoff * by_stem])
         direct, backoff = self._level(pairs, counts.pair_contexts, contexts, self.unigram[counts.pair_words])
         self.direct, self.backoff = np.vstack([direct, [0, 0]]), np.vstack([backoff, [1, 1]])
 
-    def _toxic_share(self, counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        """The part of each shared count that goes to the toxic model."""
+    def _form_probabilities(self, continuations: np.ndarray, stem_of: np.ndarray) -> np.ndarray:
+        """The lowest order: a stem counts its distinct forms, and its probability is split evenly among them."""
+        size, seen = len(self.stems), continuations.sum(axis=1, keepdims=True)
+        forms = _sum_by(stem_of, continuations / np.where(seen > 0, seen, 1), size)
+        even = 1 / (size + 1)
+        direct, backoff = self._level(forms, np.zeros(size, int), forms.sum(axis=0, keepdims=True), even)
+        return (np.vstack([direct, [0, 0]]) + backoff * even) / (np.bincount(stem_of, minlength=size + 1)[:, None] + 1)
+
+    def _toxic_share(self, counts: np.ndarray, expected: np.ndarray, neutral: np.ndarray) -> np.ndarray:
+        """The part of each shared count that goes to the toxic model.
+
+        An entry that is seen in ordinary texts loses the mark that it inherits from the backoff, down to `neutral`.
+        """
         ratio, total = self._training.min_odds_ratio, counts.sum(axis=1)
         observed = (counts[:, _TOXIC] + expected / 2) / (total + 0.5)
+        expected = np.minimum(expected, np.maximum(observed, neutral))
         tolerated = np.minimum(observed, ratio * expected / (1 + (ratio - 1) * expected))
         evidence = counts[:, _TOXIC] * np.log(observed / tolerated)
         evidence += counts[:, _ORDINARY] * np.log((1 - observed) / (1 - tolerated))
@@ -104,16 +129,20 @@ class ClassModels:
         """One order of both models: each entry's discounted probability, and each context's backoff weight."""
         priors = (totals + 0.5) / (totals + 0.5).sum(axis=1, keepdims=True)
         joint = priors[context] * lower
-        toxic = self._toxic_share(counts, np.clip(joint[:, _TOXIC] / joint.sum(axis=1), 1e-6, 1 - 1e-6))
+        expected = np.clip(joint[:, _TOXIC] / joint.sum(axis=1), 1e-6, 1 - 1e-6)
+        toxic = self._toxic_share(counts, expected, priors[context, _TOXIC])
         discounted = np.maximum(counts.sum(axis=1) - self._training.discount, 0)
         kept = discounted[:, None] * np.column_stack([1 - toxic, toxic])
         freed = totals.sum(axis=1) - np.bincount(context, discounted, len(totals))
         reserve = np.maximum(freed, self._training.discount)[:, None] * priors
-        mass = reserve + np.column_stack([np.bincount(context, own, len(totals)) for own in kept.T])
+        mass = reserve + _sum_by(context, kept, len(totals))
         return kept / mass[context], reserve / mass
 
     def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        lower = self.backoff[self.words.get_indexer(contexts)] * self.unigram[self.words.get_indexer(words)]
+        rows = self.words.get_indexer(words)
+        stems = self.stems.get_indexer(words[rows < 0] >> _FORM_BITS)
+        rows[rows < 0] = np.where(stems < 0, -1, len(self.words) + stems)
+        lower = self.backoff[self.words.get_indexer(contexts)] * self.unigram[rows]
         return self.direct[self.pairs.get_indexer(pair_hash(contexts, words))] + lower
 
     def log_ratio(self, texts: pa.Array) -> np.ndarray:

@@ -52,11 +52,23 @@ def test_held_out_texts_are_told_apart(model, corpus):
 
 def test_both_models_are_distributions_in_every_context(model):
     models = model.models()
-    outcomes = np.append(models.words.to_numpy(), 12345)
-    for context in outcomes[[0, 1, 50, -2, -1]]:
+    unlisted = (np.append(models.stems.to_numpy(), 12345) << 32) + 12345
+    outcomes = np.append(models.words.to_numpy(), unlisted)
+    for context in outcomes[[0, 1, 50, len(models.words) - 1, -2, -1]]:
         assert models.probabilities(np.full(len(outcomes), context), outcomes).sum(axis=0) == pytest.approx([1, 1])
 
 
+def test_unseen_forms_of_an_insult_count_but_a_harmless_word_with_its_stem_does_not(spark):
+    def among_prose(seed: int, words: list[str]) -> str:
+        return " ".join(f"{prose((seed, at), 30)} {word}" for at, word in enumerate(words))
+
+    rude = [among_prose(at, [f"gronk{at}{ending}" for ending in "aei"]) for at in range(60)]
+    calm = [among_prose(at, ["gronkery" if at % 2 else "and"] * 3) for at in range(60, 300)]
+    docs = documents(spark, rude + calm)
+    model = fit_toxicity(docs, labels(spark, [(at, int(at < 60)) for at in range(20, 250)]))
+    assert [score >= 0.7 for score in scores(model, docs)] == [at < 60 for at in range(300)]
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     calm = prose("calm", 20_000)
     quiet, rude = scores(model, documents(spark, [calm, f"{calm} {' '.join(INSULTS * 150)}"]))
