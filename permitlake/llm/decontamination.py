@@ -3,7 +3,8 @@
 Texts become *templates*: lower-case words without punctuation, in which every number, name and unit is a typed
 slot. Windows of the documents' templates are hash-joined with those of the items. The windows that put an item
 at one place of a document form an *alignment*, which counts only if it fills the slots consistently: where the
-item says Tom twice the document may say Ana twice, but not Ana and then Luis.
+item says Tom twice the document may say Ana twice, but not Ana and then Luis. A window that is nearly all slots,
+as in an equation or a title, would fit too many texts as a template, and is joined by its own values instead.
 
 Only built-in functions are used. Document windows are screened where they are made, against a bitmap of fixed
 size, so only likely matches are shuffled however large the benchmark is.
@@ -37,7 +38,7 @@ UNIT_WORDS = """
 """.split()
 
 _TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,:/]\p{N}++){0,8}|[$€£¥%°]"
-# A window of slots and one or two repeated words fits too many texts to be evidence.
+# A window with fewer different words fits too many texts to be evidence.
 _MIN_DISTINCT_WORDS = 3
 
 
@@ -47,12 +48,15 @@ class MatchRule:
 
     An alignment's consistency is 1 if the item's and the document's slot values correspond one to one, and falls
     with every value that has a second partner. It must reach `min_consistency`.
+
+    An item shorter than the `window` is found only whole and with its own values, if it has `min_item_tokens`.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.6
     min_consistency: float = 0.85
+    min_item_tokens: int = 5
 
 
 def _canonical(token: Column, folded: Column) -> Column:
@@ -64,34 +68,45 @@ def _canonical(token: Column, folded: Column) -> Column:
     )
 
 
-def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """Replace `text` by its windows: the place `at`, the `template`, its hash `window`, and the raw `tokens`."""
+def _is_telling(window: Column) -> Column:
+    return F.size(F.array_except(window, F.lit(list(SLOTS)))) >= _MIN_DISTINCT_WORDS
+
+
+def _windows(texts: DataFrame, widths: Column, widest: int) -> DataFrame:
+    """Replace `text` by its windows: the place `at`, the `template`, the join key `window`, and the raw `tokens`."""
     others = [name for name in texts.columns if name != "text"]
     split = texts.select(*others, F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
     templated = split.withColumn("template", F.zip_with("tokens", F.transform("tokens", F.lower), _canonical))
+    at, width = F.col("at"), F.col("width")
     places = F.when(F.size("tokens") >= width, F.sequence(F.lit(0), F.size("tokens") - width))
-    at = F.col("at")
-    return templated.withColumn("at", F.explode(places)).select(
+    placed = templated.withColumn("width", F.explode(widths)).withColumn("at", F.explode(places))
+
+    def members(name: str) -> list[Column]:
+        return [F.when(width > step, F.get(name, at + step)) for step in range(widest)]
+
+    template = F.slice("template", at + 1, width)
+    by_values = F.xxhash64(width, *map(F.lower, members("tokens")))
+    return placed.select(
         *others,
         at,
         F.size("tokens").alias("n_tokens"),
-        F.xxhash64(*(F.get("template", at + step) for step in range(width))).alias("window"),
-        F.slice("template", at + 1, width).alias("template"),
+        F.when(_is_telling(template), F.xxhash64(*members("template"))).otherwise(by_values).alias("window"),
+        template.alias("template"),
         F.slice("tokens", at + 1, width).alias("tokens"),
     )
 
 
-def _item_windows(items: DataFrame, width: int) -> DataFrame:
-    """The telling windows of each distinct item, as written and, for copies all in one case, without names."""
+def _item_windows(items: DataFrame, rule: MatchRule) -> DataFrame:
+    """The telling windows of each distinct item: as written, and in the cases that hide its names or add some."""
     distinct = items.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    readings = distinct.select(
-        F.xxhash64("text").alias("item"),
-        "item_id",
-        F.explode(F.array_distinct(F.array("text", F.lower("text"), F.upper("text")))).alias("text"),
-    )
+    cases = F.array_distinct(F.array("text", F.lower("text"), F.upper("text"), F.initcap("text")))
+    readings = distinct.select(F.xxhash64("text").alias("item"), "item_id", F.explode(cases).alias("text"))
+    width = F.least(F.greatest(F.size("tokens"), F.lit(rule.min_item_tokens)), F.lit(rule.window))
     return (
-        _windows(readings, width)
-        .where(F.size(F.array_except("template", F.lit(list(SLOTS)))) >= _MIN_DISTINCT_WORDS)
+        _windows(readings, F.array(width), rule.window)
+        .where(_is_telling(F.col("tokens")))
+        # A window that is joined by its values has no slots left to fill, whichever reading it came from.
+        .withColumn("template", F.when(_is_telling(F.col("template")), F.col("template")).otherwise(F.col("tokens")))
         .dropDuplicates(["item", "at", "window"])
         .withColumnsRenamed({"at": "item_at", "tokens": "item_tokens", "n_tokens": "item_length"})
     )
@@ -126,16 +141,18 @@ def find_items(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRul
     Returns `doc_id`, `item_id`, `matched_tokens`, their share of the item as `coverage`, and `reparameterised`,
     which says that a slot holds another value. Any capitalised word may be a name.
 
-    Null texts are empty, and a text or item shorter than one window matches nothing. Items with the same text are
+    Null texts are empty, and a text or item under `min_item_tokens` matches nothing. Items with the same text are
     reported under their smallest id. Rows that share a `doc_id`, null included, are judged as one document. Other
     columns are ignored, and either table may be empty.
     """
-    items = materialize(_item_windows(benchmark.select("item_id", text_or_empty("text").alias("text")), rule.window))
-    windows = _windows(docs.select("doc_id", text_or_empty("text").alias("text")), rule.window)
+    items = materialize(_item_windows(benchmark.select("item_id", text_or_empty("text").alias("text")), rule))
+    widths = items.agg(F.collect_set(F.size("template"))).first()[0] or [rule.window]
+    windows = _windows(docs.select("doc_id", text_or_empty("text").alias("text")), F.lit(widths), rule.window)
     matches = screen(windows.select("doc_id", "at", "window", "tokens"), items.select("window")).join(items, "window")
     covered = (
         _alignments(matches)
         .where(F.col("consistency") >= rule.min_consistency)
+        .where((F.col("item_length") >= rule.window) | ~F.col("reparameterised"))
         .withColumn("token", F.explode("covered"))
         .groupBy("doc_id", "item", "item_id", "item_length")
         .agg(

@@ -29,6 +29,7 @@ def test_copies_and_consistent_variants_are_found_and_others_are_not(spark):
     cases = {
         question(): (True, False),
         question().upper(): (True, False),
+        question().title(): (True, False),
         re.sub("[,?]", "", question().lower()).replace(" ", " \n "): (True, False),
         question(a="Ana", b="Luis", n="twelve", m="1,200", unit="km"): (True, True),
         question().replace("market", "harbour"): (True, False),
@@ -43,9 +44,27 @@ def test_copies_and_consistent_variants_are_found_and_others_are_not(spark):
     assert (found[3].item_id, found[3].matched_tokens, found[3].coverage) == (7, 25, 1.0)
 
 
-def test_windows_of_slots_alone_are_no_evidence(spark):
-    table = " ".join(f"{number} km" for number in range(30))
-    assert find_items(documents(spark, [table]), items(spark, (1, table))).isEmpty()
+def test_items_of_little_but_slots_are_found_by_their_own_values_only(spark):
+    table, other_table = (" ".join(f"{number} km" for number in range(start, start + 30)) for start in (0, 100))
+    equations, other_equations = "3x + 2y = 17, 5x - 4y = 21", "6x + 9y = 12, 8x - 7y = 30"
+    zeros = "0 " * 30
+    docs = documents(spark, [table, other_table, f"Solve {equations} now", f"Solve {other_equations} now", zeros])
+    found = find_items(docs, items(spark, (1, table), (2, equations), (3, zeros)))
+    assert rows_of(found, "doc_id", "item_id", "coverage") == [(0, 1, 1.0), (2, 2, 1.0)]
+
+
+def test_items_shorter_than_a_window_are_found_whole_and_unchanged(spark):
+    benchmark = items(spark, (1, "What is the capital of Norland?"), (2, "Who wrote the Blue Harbour in 1851?"))
+    texts = [
+        "What is the capital of Norland?",
+        f"{prose(1, 40)} who wrote the blue harbour in 1851",
+        f"{prose(2, 40)} WHAT IS THE CAPITAL OF NORLAND {question()}",
+        "What is the capital of Sudland?",
+        "Who wrote the Blue Harbour in a week?",
+        "Is that true or false?",
+    ]
+    found = find_items(documents(spark, texts), benchmark.union(items(spark, (3, "true or false"), (4, question()))))
+    assert rows_of(found, "doc_id", "item_id", "matched_tokens") == [(0, 1, 6), (1, 2, 7), (2, 1, 6), (2, 4, 25)]
 
 
 def test_odd_rows_and_items(spark):
