@@ -11,6 +11,9 @@ size, so only likely matches are shuffled however large the benchmark is.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations, starmap
+from operator import and_, ne
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,11 +89,15 @@ def _windows(texts: DataFrame, widths: Column, widest: int) -> DataFrame:
 
     template = F.slice("template", at + 1, width)
     by_values = F.xxhash64(width, *map(F.lower, members("tokens")))
+    # Most windows open with enough different words, which is far cheaper to see than building their set.
+    opening = members("template")[:_MIN_DISTINCT_WORDS]
+    differ = [*(~token.isin(*SLOTS) for token in opening), *starmap(ne, combinations(opening, 2))]
+    is_telling = reduce(and_, differ) | _is_telling(template)
     return placed.select(
         *others,
         at,
         F.size("tokens").alias("n_tokens"),
-        F.when(_is_telling(template), F.xxhash64(*members("template"))).otherwise(by_values).alias("window"),
+        F.when(is_telling, F.xxhash64(*members("template"))).otherwise(by_values).alias("window"),
         template.alias("template"),
         F.slice("tokens", at + 1, width).alias("tokens"),
     )
