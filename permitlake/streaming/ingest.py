@@ -55,7 +55,9 @@ class FileIngest(StreamJob):
 
     def absorb(self, batch: int, rows: DataFrame) -> None:
         listed = self.folder.landed(self.checkpoint, batch)
-        arrived = self.staging.write("files", self.folder.read(listed))
+        scanned = self.staging.write("files", rows)
+        empty = self.staging.write("empty_files", self.folder.empty_files(listed, scanned.select("file_path")))
+        arrived = scanned.unionByName(empty)
         earliest = F.min_by("file_path", F.struct("received_at", "file_id", "file_path")).alias("file_path")
         firsts = self._contents.add_new(batch, arrived.groupBy(*self._CONTENT).agg(earliest))
         marked = arrived.join(firsts.selectExpr("file_path", "false AS is_redelivery"), "file_path", "left")
