@@ -1,7 +1,15 @@
 """Jobs move and store no more than they have to. All people and files are made up for the tests."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from permitlake.feeds import FEEDS
+from permitlake.plans.bronze import bronze_rows
+from permitlake.plans.silver import clean, current, silver_table
+from permitlake.sources.tables import read_feed
+from permitlake.storage.scratch import materialize
 from permitlake.streaming.ingest import FileIngest
-from tests.support import rows_of
+from tests.support import RUN, assert_same_table, plan_of, rows_of
 
 
 def write_small_files(folder: Path, count: int) -> str:
@@ -26,3 +34,15 @@ def test_a_micro_batch_takes_no_task_per_file_in_a_session_with_default_settings
     assert rows_of(job.read(), "valid_rows") == [(1,)] * count
     assert len(query.lastProgress.sources) == 1
     assert plain.conf.getAll == before
+
+
+@pytest.mark.parametrize("spec", FEEDS, ids=lambda spec: spec.name)
+def test_silver_takes_one_shuffle_without_the_hash_and_keeps_every_column(spark, awkward_data, spec):
+    raw = read_feed(spark, awkward_data, spec).withColumn("branch.no", F.col("row_seq") % 3)
+    bronze = materialize(bronze_rows(raw, spec, RUN))
+    silver, in_force = silver_table(bronze, spec, RUN), current(clean(bronze, spec), spec)
+    _, *shuffled = plan_of(silver).split("Exchange")
+    assert len(shuffled) == 1
+    assert "row_hash" not in shuffled[0]
+    assert silver.columns[: len(in_force.columns)] == in_force.columns
+    assert_same_table(silver.toArrow().select(in_force.columns), in_force)
