@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from permitlake.feeds import FEEDS
+from permitlake.jobs import ingest
 from permitlake.plans.bronze import bronze_rows
 from permitlake.plans.silver import clean, current, silver_table
 from permitlake.sources.tables import read_feed
 from permitlake.storage.scratch import materialize
 from permitlake.streaming.ingest import FileIngest
-from tests.support import RUN, assert_same_table, plan_of, rows_of
+from tests.support import RUN, assert_same_table, plan_of, raw_feeds, rows_of
 
 
 def write_small_files(folder: Path, count: int) -> str:
@@ -46,3 +47,20 @@ def test_silver_takes_one_shuffle_without_the_hash_and_keeps_every_column(spark,
     assert "row_hash" not in shuffled[0]
     assert silver.columns[: len(in_force.columns)] == in_force.columns
     assert_same_table(silver.toArrow().select(in_force.columns), in_force)
+
+
+def classes_of(people: range) -> list[tuple]:
+    return [(str(person), "Teorica", "2", "Vega", "2025-01-01") for person in people]
+
+
+def test_ingestion_stages_only_the_rows_that_it_may_reject(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(ingest, "_scratch", lambda _: warehouse)
+    ingest.ingest_feeds(warehouse, raw_feeds(spark, classes_of(range(-2, 1000)) + classes_of(range(-1, 5))), RUN)
+    assert warehouse.read("classes").count() < 50
+    counts = ("feed", "raw_rows", "valid_rows", "invalid_id_rows", "duplicate_rows")
+    assert rows_of(ingest.read_audit_log(warehouse), *counts) == [
+        ("classes", 1008, 1000, 3, 5),
+        ("exams", 0, 0, 0, 0),
+        ("registry", 0, 0, 0, 0),
+    ]
+    assert rows_of(warehouse.read("quarantine/classes"), "row_seq") == [(seq,) for seq in (*range(1, 8), 1003)]
