@@ -16,7 +16,7 @@ from permitlake.operators.frames import literal_table, stack
 from permitlake.operators.joins import restrict_to, without_keys
 from permitlake.storage.filesystem import Folder, escape_glob
 from permitlake.storage.partitioned import PartitionedTable
-from permitlake.storage.warehouse import replacing
+from permitlake.storage.warehouse import replace_table
 
 
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -40,7 +40,7 @@ class BatchLog:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is complete already, and return it as stored."""
         if not self._folder.has(f"batch={batch}/_SUCCESS"):
-            replacing(_conformed(rows, self.schema)).parquet(f"{self._folder.uri}/batch={batch}")
+            replace_table(_conformed(rows, self.schema), f"{self._folder.uri}/batch={batch}")
         return self.read_batches([batch])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -158,8 +158,8 @@ class KeyedTable:
             slots[batch] = min(set(range(len(slots) + 1)) - set(slots.values()))
             typed = _conformed(versions.withColumn("_batch", F.lit(batch)), self._schema)
             parts = typed.withColumn("part", self._part()).hint("rebalance", "part")
-            writer = replacing(parts.sortWithinPartitions("part", *self.key), ["part"])
-            writer.parquet(f"{self._folder.uri}/changes/slot={slots[batch]}")
+            path = f"{self._folder.uri}/changes/slot={slots[batch]}"
+            replace_table(parts.sortWithinPartitions("part", *self.key), path, ["part"])
             self._folder.write_note(f"_slot_{slots[batch]}", str(batch))
         if len(slots) >= self._compact_every:
             self._compact([slots[earlier] for earlier in sorted(slots) if earlier < batch])

@@ -1,5 +1,7 @@
 """Jobs move and store no more than they have to. All people and files are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from permitlake.plans.silver import clean, current, silver_table
 from permitlake.sources.tables import read_feed
 from permitlake.storage.scratch import materialize
 from permitlake.streaming.ingest import FileIngest
-from tests.support import RUN, assert_same_table, plan_of, raw_feeds, rows_of
+from tests.support import RUN, assert_same_table, plan_of, raw_feeds, rows_of, settings
 
 
 def write_small_files(folder: Path, count: int) -> str:
@@ -64,3 +66,13 @@ def test_ingestion_stages_only_the_rows_that_it_may_reject(spark, warehouse, mon
         ("registry", 0, 0, 0, 0),
     ]
     assert rows_of(warehouse.read("quarantine/classes"), "row_seq") == [(seq,) for seq in (*range(1, 8), 1003)]
+
+
+def test_stored_hashes_take_little_more_than_their_bits_unless_the_session_names_a_codec(spark, warehouse):
+    def bytes_per_hash(name: str) -> float:
+        warehouse.write(name, spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS row_hash"))
+        return sum(file.stat().st_size for file in Path(warehouse.path(name)).glob("*.parquet")) / 20_000
+
+    assert bytes_per_hash("by_default") < 22
+    with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert bytes_per_hash("by_choice") > 30
