@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from permitlake.functions.dates import utc_day
 from permitlake.functions.numbers import or_else
 from permitlake.functions.parsing import parse_day, parse_id
 from permitlake.jobs.ingest import stage_scan, staged_files, store_scan
+from permitlake.operators.dedup import flag_possible_copies
 from permitlake.operators.frames import literal_table, stack
+from permitlake.operators.joins import flag_possible_matches, without_keys
 from permitlake.plans.bronze import bronze_rows, last_copies, rejected_rows, stamp, typed
 from permitlake.session import concurrently
 from permitlake.sources.csv_lines import scan_lines
@@ -105,16 +108,23 @@ class BronzeIngest(StreamJob):
 
     def absorb(self, batch: int, rows: DataFrame) -> None:
         spec, run = self.spec, RunContext(datetime.now(UTC))
+        doubtful = F.col("_doubtful")
+        within_batch = flag_possible_copies(rows, "_doubtful", spec.fields, partial(self.staging.write, "hashes"))
+        distinct = within_batch.where(~doubtful).unionByName(last_copies(within_batch.where(doubtful), spec))
         # A repeat has the same date, so only the batch's own months are searched.
-        marks = last_copies(rows, spec).select(
+        marks = distinct.select(
             or_else(parse_day("event_date"), _UNDATED).alias("event_day"),
             F.unhex(F.sha2(F.to_json(F.array(*spec.fields)), 256)).alias("digest"),
             "row_seq",
         )
         firsts = self._seen.add_new(batch, self.staging.write("marks", marks))
-        unseen = rows.join(firsts, "row_seq", "left_semi")
+        # Whole rows are shuffled only if they may be turned away. The others are stored from where they are read.
+        repeats = self.staging.write("repeats", rows.select("row_seq").join(firsts, "row_seq", "left_anti"))
+        flagged = flag_possible_matches(rows, "_doubtful", repeats, repeats.count())
+        unseen = flagged.where(~doubtful).unionByName(without_keys(flagged.where(doubtful), repeats, ["row_seq"]))
         stored = self.bronze.append(batch, typed(stamp(unseen, spec, run), spec))
-        self.quarantine.append(batch, rejected_rows(rows, spec, run, stored))
+        suspects = flagged.where(doubtful | F.isnull(parse_id("subject_id")))
+        self.quarantine.append(batch, rejected_rows(suspects, spec, run, stored))
 
     def read(self) -> DataFrame:
         return self.bronze.read()

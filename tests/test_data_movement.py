@@ -2,17 +2,19 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from permitlake.feeds import FEEDS
+from permitlake.feeds import CLASSES, FEEDS
 from permitlake.jobs import ingest
 from permitlake.plans.bronze import bronze_rows
 from permitlake.plans.silver import clean, current, silver_table
 from permitlake.sources.tables import read_feed
 from permitlake.storage.scratch import materialize
-from permitlake.streaming.ingest import FileIngest
-from tests.support import RUN, assert_same_table, plan_of, raw_feeds, rows_of, settings
+from permitlake.streaming.ingest import BronzeIngest, FileIngest
+from permitlake.streaming.replay import land_rows
+from tests.support import RUN, assert_same_table, plan_of, raw_feed, raw_feeds, rows_of, settings
 
 
 def write_small_files(folder: Path, count: int) -> str:
@@ -76,3 +78,17 @@ def test_stored_hashes_take_little_more_than_their_bits_unless_the_session_names
     assert bytes_per_hash("by_default") < 22
     with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
         assert bytes_per_hash("by_choice") > 30
+
+
+def test_a_stream_stores_new_rows_without_shuffling_them(spark, tmp_path):
+    job = BronzeIngest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    raw = raw_feed(spark, CLASSES, classes_of(range(-2, 1000)) + classes_of(range(5)))
+    land_rows(job.landing, CLASSES, raw.coalesce(1).sortWithinPartitions(F.desc("row_seq")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job.catch_up()
+    files = (tmp_path / "out/bronze").rglob("*.parquet")
+    longest = max((pq.ParquetFile(file).read()["row_seq"].to_pylist() for file in files), key=len)
+    assert len(longest) > 950
+    assert longest == sorted(longest, reverse=True)
+    assert rows_of(job.read(), "row_seq") == [(seq,) for seq in range(8, 1008)]
+    assert rows_of(job.quarantine.read(), "row_seq") == [(seq,) for seq in range(1, 8)]
