@@ -12,8 +12,8 @@ from permitlake.incremental.dimensions import GrowingDimension
 from permitlake.incremental.loads import IncrementalJob
 from permitlake.operators.frames import stack
 from permitlake.operators.joins import lookup
-from permitlake.operators.running import crowded_keys
-from permitlake.plans.silver import clean_raw, current, with_running_hours, with_running_passes
+from permitlake.operators.running import Settle, crowded_keys
+from permitlake.plans.silver import clean_raw, corrections, current, with_running_hours, with_running_passes
 from permitlake.plans.star import with_calendar
 from permitlake.session import concurrently
 from permitlake.storage.batches import KeyedTable
@@ -76,20 +76,23 @@ class StarLoad(IncrementalJob):
         rows = current(clean_raw(raw.select("row_seq", "loaded_at", *spec.fields), spec, self.policy), spec)
         return self._staging.write(spec.name, rows.drop(*(f"raw_{name}" for name in spec.fields)))
 
-    @staticmethod
     def _revise(
+        self,
         batch: int,
         fact: KeyedTable,
         arrived: DataFrame,
         spec: FeedSpec,
-        with_totals: Callable[[DataFrame, Sequence[int]], DataFrame],
+        with_totals: Callable[[DataFrame, Sequence[int], Settle], DataFrame],
     ) -> None:
         """Apply a load to a fact whose last column is its running total. The person's key stands in for their id."""
-        stored = fact.read(before=batch, among=arrived.select("subject_key").distinct())
+        # Both sides come out of joins and are read several times.
+        arrived = self._staging.write(f"keyed_{spec.name}", arrived)
+        affected = fact.read(before=batch, among=arrived.select("subject_key").distinct())
+        stored = self._staging.write(f"affected_{spec.name}", affected)
         running = stored.columns[-1]
         candidates = stack([stored.withColumnRenamed(running, "stored_total"), arrived.select(*stored.columns[:-1])])
         people = candidates.withColumnRenamed("subject_key", "subject_id")
-        repaired = with_totals(current(people, spec), crowded_keys(people, "subject_id"))
+        repaired = with_totals(people, crowded_keys(people, "subject_id"), corrections(people))
         changed = repaired.where(f"load_no = {batch} OR NOT ({running} <=> stored_total)")
         fact.merge(batch, changed.withColumnRenamed("subject_id", "subject_key"))
 

@@ -1,5 +1,6 @@
 """Jobs move and store no more than they have to. All people and files are made up for the tests."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from permitlake.feeds import CLASSES, FEEDS
+from permitlake.incremental.star import StarLoad
 from permitlake.jobs import ingest
 from permitlake.plans.bronze import bronze_rows
 from permitlake.plans.silver import clean, current, silver_table
@@ -92,3 +94,23 @@ def test_a_stream_stores_new_rows_without_shuffling_them(spark, tmp_path):
     assert longest == sorted(longest, reverse=True)
     assert rows_of(job.read(), "row_seq") == [(seq,) for seq in range(8, 1008)]
     assert rows_of(job.quarantine.read(), "row_seq") == [(seq,) for seq in range(1, 8)]
+
+
+def merged_plans(table, monkeypatch) -> list[str]:
+    """A list that gains the plan of each batch that is merged into the table from now on."""
+    plans, merge = [], table.merge
+
+    def record_and_merge(batch, rows):
+        plans.append(plan_of(rows))
+        return merge(batch, rows)
+
+    monkeypatch.setattr(table, "merge", record_and_merge)
+    return plans
+
+
+def test_a_star_load_corrects_and_totals_a_fact_in_one_shuffle(spark, tmp_path, monkeypatch):
+    star = StarLoad(spark, str(tmp_path))
+    plans = merged_plans(star.classes, monkeypatch)
+    star.load(*raw_feeds(spark, [*classes_of(range(2)), ("1", "Teorica", "5", "Soto", "2025-01-01")]))
+    assert [re.findall("Exchange|Join", plan) for plan in plans] == [["Exchange"]]
+    assert rows_of(star.events(), "subject_id", "instructor", "running_total") == [(0, "Vega", 2), (1, "Soto", 5)]
