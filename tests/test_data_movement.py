@@ -12,6 +12,7 @@ from permitlake.incremental.star import StarLoad
 from permitlake.jobs import ingest
 from permitlake.plans.bronze import bronze_rows
 from permitlake.plans.silver import clean, current, silver_table
+from permitlake.sources.deliveries import DeliveryFolder
 from permitlake.sources.tables import read_feed
 from permitlake.storage.scratch import materialize
 from permitlake.streaming.ingest import BronzeIngest, FileIngest
@@ -114,3 +115,12 @@ def test_a_star_load_corrects_and_totals_a_fact_in_one_shuffle(spark, tmp_path,
     star.load(*raw_feeds(spark, [*classes_of(range(2)), ("1", "Teorica", "5", "Soto", "2025-01-01")]))
     assert [re.findall("Exchange|Join", plan) for plan in plans] == [["Exchange"]]
     assert rows_of(star.events(), "subject_id", "instructor", "running_total") == [(0, "Vega", 2), (1, "Soto", 5)]
+
+
+def test_many_small_files_share_a_task(spark, tmp_path):
+    count = 40 * spark.sparkContext.defaultParallelism
+    folder = DeliveryFolder(spark, write_small_files(tmp_path, count))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        tasks = rows_of(folder.read().select(F.spark_partition_id()))
+    assert len(tasks) == count
+    assert len(set(tasks)) <= count / 20
