@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from permitlake.feeds import CLASSES, FEEDS
+from permitlake.feeds import CLASSES, EXAMS, FEEDS
 from permitlake.incremental.star import StarLoad
 from permitlake.jobs import ingest
+from permitlake.operators import running
+from permitlake.operators.ordering import POSITION
 from permitlake.plans.bronze import bronze_rows
 from permitlake.plans.silver import clean, current, silver_table
 from permitlake.sources.deliveries import DeliveryFolder
@@ -124,3 +126,20 @@ def test_many_small_files_share_a_task(spark, tmp_path):
         tasks = rows_of(folder.read().select(F.spark_partition_id()))
     assert len(tasks) == count
     assert len(set(tasks)) <= count / 20
+
+
+@pytest.mark.parametrize("spec", [CLASSES, EXAMS], ids=lambda spec: spec.name)
+def test_silver_sorts_and_stores_only_crowded_people_ahead_of_its_shuffle(spark, awkward_data, monkeypatch, spec):
+    bronze = materialize(bronze_rows(read_feed(spark, awkward_data, spec), spec, RUN))
+    plain, stored = silver_table(bronze, spec, RUN), []
+    assert "Sort" not in plan_of(plain).split("Exchange")[-1]
+
+    def record_and_store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(running, "materialize", record_and_store)
+    with settings(spark, {running.SKEW_THRESHOLD_SETTING: "4k"}):
+        crowded, split = running.crowded_keys(bronze, "subject_id"), silver_table(bronze, spec, RUN)
+    assert [{row.subject_id for row in rows.collect()} for rows in stored] == [set(crowded)]
+    assert_same_table(split.drop(POSITION), plain.drop(POSITION))
