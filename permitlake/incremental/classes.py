@@ -1,5 +1,6 @@
 """Keeping the silver classes current as late classes and corrections are loaded."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,17 @@ CLASS_SCHEMA = """
 _CLASS_COLUMNS = ("row_seq", "loaded_at", *CLASSES.fields)
 
 
+def _winners(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row of each key that came last, with the batch in which the key first appeared."""
+    order = [*arrival_order(candidates), "class_hours", "instructor", "last_batch"]
+    others = [name for name in candidates.columns if name not in (*key, *order, "first_batch")]
+    return (
+        candidates.groupBy(*key)
+        .agg(F.max(F.struct(*order, *others)).alias("latest"), F.min("first_batch").alias("first_batch"))
+        .select(*key, "latest.*", "first_batch")
+    )
+
+
 class ClassUpsert(IncrementalJob):
     """Silver classes with running hours. A batch reworks only its people and writes only changed rows."""
 
@@ -40,13 +52,10 @@ class ClassUpsert(IncrementalJob):
                 arrived.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)}),
             ]
         )
-        by_arrival = F.struct(*arrival_order(raw), "class_hours", "instructor", "last_batch", "stored_hours")
-        winners = (
-            candidates.groupBy(*CLASSES.grain)
-            .agg(F.max(by_arrival).alias("latest"), F.min("first_batch").alias("first_batch"))
-            .select(*CLASSES.grain, "latest.*", "first_batch")
-        )
-        repaired = with_running_hours(winners, crowded_keys(candidates, "subject_id"))
+        # They are read more than once, and picking out the stored ones takes a join. The first batch has none.
+        if batch > 1:
+            candidates = self._staging.write("candidates", candidates)
+        repaired = with_running_hours(candidates, crowded_keys(candidates, "subject_id"), _winners)
         self.table.merge(batch, repaired.where(f"last_batch = {batch} OR NOT (running_hours <=> stored_hours)"))
 
 

@@ -8,18 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from permitlake.feeds import CLASSES, EXAMS, FEEDS
+from permitlake.incremental.classes import ClassUpsert
 from permitlake.incremental.star import StarLoad
 from permitlake.jobs import ingest
 from permitlake.operators import running
 from permitlake.operators.ordering import POSITION
 from permitlake.plans.bronze import bronze_rows
 from permitlake.plans.silver import clean, current, silver_table
+from permitlake.queries.incremental import incremental_star_load, silver_classes_upsert
 from permitlake.sources.deliveries import DeliveryFolder
 from permitlake.sources.tables import read_feed
 from permitlake.storage.scratch import materialize
 from permitlake.streaming.ingest import BronzeIngest, FileIngest
 from permitlake.streaming.replay import land_rows
-from tests.support import RUN, assert_same_table, plan_of, raw_feed, raw_feeds, rows_of, settings
+from tests.support import RUN, assert_same_table, plan_of, raw_feed, raw_feeds, rows_of, settings, sql_result
 
 
 def write_small_files(folder: Path, count: int) -> str:
@@ -143,3 +145,19 @@ def test_silver_sorts_and_stores_only_crowded_people_ahead_of_its_shuffle(spark,
         crowded, split = running.crowded_keys(bronze, "subject_id"), silver_table(bronze, spec, RUN)
     assert [{row.subject_id for row in rows.collect()} for rows in stored] == [set(crowded)]
     assert_same_table(split.drop(POSITION), plain.drop(POSITION))
+
+
+def test_an_upsert_picks_winners_and_totals_them_in_one_shuffle(spark, tmp_path, monkeypatch):
+    job, first = ClassUpsert(spark, str(tmp_path)), classes_of(range(2))
+    plans = merged_plans(job.table, monkeypatch)
+    job.load(raw_feed(spark, CLASSES, first))
+    job.load(raw_feed(spark, CLASSES, [*first, ("1", "Teorica", "5", "Soto", "2025-01-01")]))
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+    columns = ("subject_id", "running_hours", "first_batch", "last_batch")
+    assert rows_of(job.table.read(), *columns) == [(0, 2, 1, 1), (1, 5, 1, 2)]
+
+
+@pytest.mark.parametrize("query", [silver_classes_upsert, incremental_star_load])
+def test_loads_give_the_same_rows_when_a_crowded_person_is_settled_apart(spark, awkward_data, query):
+    with settings(spark, {running.SKEW_THRESHOLD_SETTING: "2k"}):
+        assert_same_table(query(spark, awkward_data), sql_result(query.__name__, awkward_data))
