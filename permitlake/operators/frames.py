@@ -1,5 +1,6 @@
 """Small building blocks for putting DataFrames together."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -9,8 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from permitlake.session import size_setting
+
 # The default of `spark.sql.files.openCostInBytes`.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# Roughly how many times larger rows are in a task's memory than in a Parquet file.
+_UNPACKED_GROWTH = 16
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -51,6 +56,18 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
 
 
+def tasks_to_hold(rows: DataFrame) -> int | None:
+    """How many tasks must share all that a plan reads, for each to hold about a file split's size in memory.
+
+    None, which leaves the choice to Spark, if a task for each core is enough or a source's size is unknown.
+    """
+    spark, stored = rows.sparkSession, source_bytes(rows)
+    if stored >= size_setting(spark, "spark.sql.defaultSizeInBytes"):
+        return None
+    tasks = math.ceil(stored * _UNPACKED_GROWTH / size_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
 def spread(rows: DataFrame, unique_key: str, min_bytes: int = 2 << 20) -> DataFrame:
     """Give every core a share of a scan that is worth sharing but too small for Spark to split.
 

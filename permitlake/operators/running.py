@@ -40,6 +40,7 @@ def with_running_total(
     order: Sequence[str],
     crowded: Sequence = (),
     settle: Settle | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the sum of `value` over each key's rows so far, nulls counting as 0.
 
@@ -52,6 +53,8 @@ def with_running_total(
 
     With `settle`, rows that tie in `order` are first reduced to one, within the same shuffle. Only those of
     crowded keys are settled ahead of it, and only they are stored, so `rows` should be cheap to read again.
+
+    The shuffle has as many ranges as there are `tasks`, by default the session's number of partitions.
     """
     key, step = order[:2]
     if crowded:
@@ -71,7 +74,7 @@ def with_running_total(
         blocks, block, opening_total = rows, [key], F.lit(0)
 
     so_far = Window.partitionBy(*block).orderBy(*order[1:]).rowsBetween(Window.unboundedPreceding, 0)
-    ranged = blocks.repartitionByRange(*block)
+    ranged = blocks.repartitionByRange(tasks, *block) if tasks else blocks.repartitionByRange(*block)
     settled = settle(ranged, [*block, *order[1:]]) if settle else ranged
     return (
         settled.withColumn(name, opening_total + or_else(F.sum(value).over(so_far), 0))

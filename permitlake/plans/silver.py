@@ -19,7 +19,7 @@ from permitlake.functions.numbers import or_else
 from permitlake.functions.parsing import parse_day
 from permitlake.functions.text import clean_category, clean_name, fold_accents, is_filled, is_one_of, row_hash
 from permitlake.operators.dedup import keep_latest
-from permitlake.operators.frames import keep_where_defined, quoted
+from permitlake.operators.frames import keep_where_defined, quoted, tasks_to_hold
 from permitlake.operators.ordering import with_position
 from permitlake.operators.running import Settle, crowded_keys, with_running_total
 from permitlake.plans.bronze import typed
@@ -88,15 +88,19 @@ def current(cleaned: DataFrame, spec: FeedSpec) -> DataFrame:
     return corrections(cleaned)(cleaned, spec.grain)
 
 
-def with_running_hours(classes: DataFrame, crowded: Sequence[int] = (), settle: Settle | None = None) -> DataFrame:
+def with_running_hours(
+    classes: DataFrame, crowded: Sequence[int] = (), settle: Settle | None = None, tasks: int | None = None
+) -> DataFrame:
     """Add each person's hours through this class. The total is null where the class's own hours are."""
-    summed = with_running_total(classes, "running_hours", F.col("class_hours"), CLASSES.grain, crowded, settle)
+    summed = with_running_total(classes, "running_hours", F.col("class_hours"), CLASSES.grain, crowded, settle, tasks)
     return summed.withColumn("running_hours", F.when(F.isnotnull("class_hours"), F.col("running_hours")))
 
 
-def with_running_passes(exams: DataFrame, crowded: Sequence[int] = (), settle: Settle | None = None) -> DataFrame:
+def with_running_passes(
+    exams: DataFrame, crowded: Sequence[int] = (), settle: Settle | None = None, tasks: int | None = None
+) -> DataFrame:
     """Add each person's passes through this exam."""
-    return with_running_total(exams, "running_passes", F.col("passed").cast("int"), EXAMS.grain, crowded, settle)
+    return with_running_total(exams, "running_passes", F.col("passed").cast("int"), EXAMS.grain, crowded, settle, tasks)
 
 
 def days_since(day: str, run: RunContext) -> Column:
@@ -118,7 +122,8 @@ def silver_table(
     """One feed's silver table, ready to be stored.
 
     Classes and exams come out ordered by person, day and type, with their position in that order,
-    from which the fact tables take their keys without sorting again.
+    from which the fact tables take their keys without sorting again. A larger feed is sorted in more tasks,
+    not in larger ones.
     """
     cleaned = clean(bronze, spec, policy)
     derived = _derived_text(cleaned, spec, policy)
@@ -129,7 +134,8 @@ def silver_table(
         rows = current(narrow, spec).withColumn("days_since_update", days_since("event_date", run))
     else:
         with_totals = with_running_hours if spec == CLASSES else with_running_passes
-        rows = with_position(with_totals(narrow, crowded_keys(bronze, "subject_id"), corrections(narrow)))
+        crowded = crowded_keys(bronze, "subject_id")
+        rows = with_position(with_totals(narrow, crowded, corrections(narrow), tasks_to_hold(bronze)))
     whole = rows.withColumns({name: F.coalesce(name, text) for name, text in usual.items()}).withColumns(derived)
     return whole.select(*map(quoted, dict.fromkeys([*cleaned.columns, *rows.columns])))
 
