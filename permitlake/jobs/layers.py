@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from permitlake.config import DEFAULT_POLICY, Policy, RunContext
 from permitlake.feeds import EXAMS, FeedSpec
+from permitlake.operators.joins import screen
 from permitlake.plans import quality, star
 from permitlake.plans.silver import clean, exam_conflicts, silver_table
 from permitlake.session import concurrently
+from permitlake.storage.scratch import materialize
 from permitlake.storage.warehouse import Warehouse
 
 METRICS_LOG = "logs/metrics"
@@ -33,8 +35,13 @@ def store_silver(
 
 
 def store_exam_conflicts(warehouse: Warehouse, bronze_exams: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
-    """Keep beside silver the contradictions that it resolves, for the fraud rules to see."""
-    warehouse.write(EXAM_CONFLICTS, exam_conflicts(clean(bronze_exams, EXAMS, policy)))
+    """Keep beside silver the contradictions that it resolves, for the fraud rules to see.
+
+    A contradiction takes a failure, so most exams that were only ever passed are dropped before any are grouped.
+    """
+    exams = clean(bronze_exams, EXAMS, policy)
+    failed = materialize(exams.where("NOT passed").select(*EXAMS.grain))
+    warehouse.write(EXAM_CONFLICTS, exam_conflicts(screen(exams, failed, failed.count())))
 
 
 def refine_feed(
