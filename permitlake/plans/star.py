@@ -83,10 +83,9 @@ def dim_instructor(classes: DataFrame) -> DataFrame:
 
 
 def _with_person_and_day_keys(rows: DataFrame, subjects: DataFrame, dates: DataFrame) -> DataFrame:
-    """The calendar is bounded, so it is broadcast. People are not: Spark picks that join by size."""
-    return rows.join(F.broadcast(dates.select("event_date", "date_key")), "event_date", "left").join(
-        subjects.select("subject_id", "subject_key"), "subject_id", "left"
-    )
+    """Spark picks the join with people by size. The calendar is bounded, so it is broadcast, after any shuffle."""
+    with_people = rows.join(subjects.select("subject_id", "subject_key"), "subject_id", "left")
+    return with_people.join(F.broadcast(dates.select("event_date", "date_key")), "event_date", "left")
 
 
 def dim_registry(registry: DataFrame, subjects: DataFrame, dates: DataFrame) -> DataFrame:
