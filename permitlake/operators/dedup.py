@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from permitlake.operators.joins import flag_possible_matches
+from permitlake.operators.repeats import KEY_HASH, repeated_hashes, with_key_hash
 from permitlake.operators.running import crowded_keys
 from permitlake.storage.scratch import materialize
 
@@ -32,12 +33,12 @@ def flag_possible_copies(
 ) -> DataFrame:
     """All rows, flagged unless their key is sure to occur at most `allowed` times.
 
-    It prepares an exact comparison of the flagged rows. Only a 64-bit hash of each key is shuffled, and the hashes
-    that occur too often are kept with `store`.
+    It prepares an exact comparison of the flagged rows. Only four bytes of each key's hash are shuffled, and the
+    hashes that occur too often are kept with `store`.
     """
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
-    repeated = store(hashed.groupBy("_key_hash").count().where(F.col("count") > allowed).select("_key_hash"))
-    return flag_possible_matches(hashed, name, repeated, repeated.count()).drop("_key_hash")
+    hashed = with_key_hash(rows, key)
+    repeated = store(repeated_hashes(hashed, allowed))
+    return flag_possible_matches(hashed, name, repeated, repeated.count()).drop(KEY_HASH)
 
 
 def mark_latest(

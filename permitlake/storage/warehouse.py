@@ -19,6 +19,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_FORMAT_SETTING = "parquet.writer.version"
 
 
 def replacing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
@@ -32,9 +33,14 @@ def replacing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWri
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a Parquet table. Unless the session names a codec it is Zstandard: Snappy cannot shrink hex digests."""
-    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
-    replacing(rows, partition_by).parquet(path, compression=codec)
+    """Replace a Parquet table. Unless the session names a codec it is Zstandard: Snappy cannot shrink hex digests.
+
+    Unless it names a format version it is the second, whose delta encoding stores rising numbers in next to no room.
+    """
+    conf = rows.sparkSession.conf
+    codec = conf.get("spark.sql.parquet.compression.codec", "zstd")
+    version = conf.get(_FORMAT_SETTING, conf.get(f"spark.hadoop.{_FORMAT_SETTING}", "v2"))
+    replacing(rows, partition_by).option(_FORMAT_SETTING, version).parquet(path, compression=codec)
 
 
 class Warehouse:

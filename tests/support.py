@@ -2,8 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
@@ -80,6 +80,24 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action leaves in a local session."""
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in blocks.localDirsString()]
+
+    def sizes() -> dict[str, int]:
+        found = {}
+        for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+            # Spark may remove the files of earlier jobs at any time.
+            with suppress(FileNotFoundError):
+                found[file.name] = file.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for name, size in sizes().items() if name not in before)
+
+
 def lose_executor_data(spark: SparkSession) -> None:
     """Forget all shuffle output and cached blocks, as the loss of every executor would."""
     context = spark.sparkContext._jsc
